@@ -1,6 +1,7 @@
 """The file readers and writers on their own. Each plan returns what it reads back from the files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagtide.analyses import events, geography, hashtags, keywords
 from tagtide.operators.counts import count_by
@@ -101,11 +102,15 @@ def sink_profile_json(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     posts = dumps.posts_from_lines(tables.lines(), ["created_at", "text"])
     profile = hashtags.hourly_profile(posts, tables.stop_list())
-    documents = spark.read.text(write_profiles(profile, scratch_folder(spark, "reports").path))
+    output = scratch_folder(spark, "reports").path
+    write_profiles(profile, output)
+    file_name = F.substring_index(dumps.source_file(), "/", -1).alias("file_name")
     parsed = "from_json(value, 'map<string, map<string, array<bigint>>>')"
-    return documents.selectExpr(
-        "_metadata.file_name", f"explode({parsed}) AS (hashtag, days)"
-    ).selectExpr("file_name", "hashtag", "explode(days) AS (day_label, hours)")
+    return (
+        spark.read.text(output)
+        .select(file_name, F.expr(f"explode({parsed}) AS (hashtag, days)"))
+        .selectExpr("file_name", "hashtag", "explode(days) AS (day_label, hours)")
+    )
 
 
 SINK_PROFILE_JSON_SQL = f"""

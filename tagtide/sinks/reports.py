@@ -45,13 +45,12 @@ def profile_documents(profile: DataFrame) -> DataFrame:
     )
 
 
-def write_profiles(profile: DataFrame, output: str, k: int = 10) -> list[str]:
-    """Write one file ``<batch>-top-<k>-hashtag.json`` per batch. Returns their paths."""
+def write_profiles(profile: DataFrame, output: str, k: int = 10) -> None:
+    """Write one file ``<batch>-top-<k>-hashtag.json`` per batch."""
     root = SharedPath(profile.sparkSession, output)
     drafts = root / f"_draft-{uuid.uuid4().hex}"
     name = F.format_string(_PROFILE_NAME.format(batch="%s", k=k), "batch")
     named = profile_documents(profile).select(name.alias("name"), "document")
-    written = []
     try:
         named.write.partitionBy("name").text(drafts.path)
         for folder in drafts.children("name="):
@@ -59,7 +58,5 @@ def write_profiles(profile: DataFrame, output: str, k: int = 10) -> list[str]:
             target = root / unquote(folder.name.removeprefix("name="))
             target.set_aside(root)
             part.move_to(target)
-            written.append(target.path)
     finally:
         drafts.discard()
-    return written

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.operators.lookup import Lookup
 from tagtide.operators.once import with_column_once
 from tagtide.operators.posts import as_posts
+from tagtide.storage.scratch import materialize
 
 POINT_TYPE = "struct<type: string, coordinates: array<double>>"
 PLACE_TYPE = "struct<country: string, country_code: string, full_name: string>"
@@ -40,12 +42,35 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
     A dump that is stored in parts, in a folder named ``dump=<path>``, counts as that one file.
     """
+    return _scan(spark, paths).drop("split_start")
+
+
+def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """As ``read_lines``, with a ``line_id`` from 1 that follows the file paths and their lines.
+
+    Lines are numbered inside the split that a task reads and shifted by the sizes of the splits
+    before it. Only one row per split is sorted, and no line is shuffled.
+    """
+    lines = materialize(_scan(spark, paths).withColumn("place", F.monotonically_increasing_id()))
+    shifts = (
+        lines.groupBy("file_path", "split_start")
+        .agg(F.expr("count(1) AS n"), F.expr("max(place) AS last_place"))
+        .selectExpr("*", "sum(n) OVER (ORDER BY file_path, split_start) - last_place AS shift")
+    )
+    shifted = Lookup(shifts, "file_path", "split_start").join(lines)
+    return shifted.selectExpr("place + shift AS line_id", "file_path", "raw_line")
+
+
+def source_file() -> Column:
+    """The path of the file that a row was read from, without percent-encoding."""
+    return F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+
+
+def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     lines = spark.read.text(list(paths))
-    if "dump" in lines.columns:
-        file_path = "string(dump)"
-    else:
-        file_path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    return lines.selectExpr(f"{file_path} AS file_path", "value AS raw_line")
+    file_path = F.expr("string(dump)") if "dump" in lines.columns else source_file()
+    located = lines.select(file_path, "value", "_metadata.file_block_start")
+    return located.toDF("file_path", "raw_line", "split_start")
 
 
 def write_dumps(lines: DataFrame, folder: str) -> None:
