@@ -3,7 +3,6 @@
 from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tagtide.graphs.components import both_directions, follow, label_components
 from tagtide.operators.counts import sum_by

@@ -1,18 +1,25 @@
 """Connected components by randomized contraction.
 
-In every step each node joins the neighbour, or itself, that hashes lowest, and the edges are
+In every step each node joins the node that hashes lowest among those near it, and the edges are
 rewritten between these leaders. The graph shrinks by a constant factor on average whatever its
 shape, so even a long chain takes a logarithmic number of steps (Bögeholz, Brand and Todor,
-"In-database connected component analysis", 2020).
+"In-database connected component analysis", 2020). Here *near* means connected within any one
+task's share of the edges, which reaches further than the direct neighbours and saves steps.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import batched, count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.lookup import Lookup
-from tagtide.storage.scratch import materialize, materialize_measured
+from tagtide.storage.scratch import materialize
+
+# A task holds this many Arrow batches of edges at a time, by default a million edges.
+_BATCHES_IN_MEMORY = 100
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -29,22 +36,23 @@ def follow(leaders: Lookup, rows: DataFrame, column: str) -> DataFrame:
 
 
 def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add ``component`` to rows with a ``node``: one node, the same for all that are connected."""
+    """Add ``component`` to rows with a ``node``: one node, the same for all that are connected.
+
+    Nodes are strings or numbers, and ``edges`` has the columns ``a`` and ``b``.
+    """
     labelled = nodes.selectExpr("*", "node AS component")
-    edges = edges.select("a", "b").where("a != b")
     for step in count(1):
-        edges, size = materialize_measured(edges, step, n="count(1)")
-        if size["n"] == 0:
-            break
-        own, other = (
-            f"struct(xxhash64({step}, {end}) AS draw, {end} AS node)"
-            for end in ("node", "neighbour")
+        stars = materialize(_local_stars(edges, step), step)
+        choices = stars.groupBy(F.expr("a AS node")).agg(
+            F.expr(f"min(struct(xxhash64({step}, b), b)).b AS leader"),
+            F.expr("min(b) != max(b) AS is_bridge"),
         )
-        lowest = F.expr(f"min(least({own}, {other})).node AS leader")
-        leaders = Lookup(both_directions(edges).groupBy("node").agg(lowest), "node")
+        leaders = Lookup(choices, "node", bridges="count_if(is_bridge)")
         labelled = follow(leaders, labelled, "component")
+        if leaders.metrics["bridges"] == 0:
+            break
         edges = (
-            follow(leaders, follow(leaders, edges, "a"), "b")
+            follow(leaders, follow(leaders, stars, "a"), "b")
             .where("a != b")
             .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
             .distinct()
@@ -52,6 +60,35 @@ def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return labelled
 
 
+def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
+    """Edges from each node ``a`` of a task's edges to the lowest-hashing node ``b`` it reaches."""
+
+    # Nested, so that it is shipped by value and executors need no copy of this package.
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(batches, _BATCHES_IN_MEMORY):
+            a, b, hash_a, hash_b = pa.Table.from_batches(chunk).columns
+            encoded = pa.concat_arrays(a.chunks + b.chunks).dictionary_encode()
+            ends = encoded.indices.to_numpy()
+            hashes = np.empty(len(encoded.dictionary), dtype=np.int64)
+            hashes[ends] = np.concatenate([hash_a, hash_b])
+            by_hash = np.argsort(hashes)
+            left, right = np.argsort(by_hash)[ends].reshape(2, -1)
+
+            # Hook each edge's higher root under its lower one, and flatten, until all agree.
+            root = np.arange(len(by_hash))
+            while (left != right).any():
+                np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+                while (root != root[root]).any():
+                    root = root[root]
+                left, right = root[left], root[right]
+            nodes = encoded.dictionary.take(by_hash)
+            yield pa.record_batch([nodes, nodes.take(root)], names=["a", "b"])
+
+    hashed = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS x", f"xxhash64({seed}, b) AS y")
+    node_type = hashed.schema["a"].dataType.simpleString()
+    return hashed.mapInArrow(connect, f"a {node_type}, b {node_type}")
+
+
 def name_groups(labelled: DataFrame, label: str) -> DataFrame:
     """Each ``node`` with the smallest node of its group as ``name``, and the group's size."""
     labelled = materialize(labelled.select("node", label))

@@ -2,10 +2,14 @@
 
 Random jumps and the score of nodes without outgoing edges both spread evenly, so PageRank is
 proportional to the series 1 + M1 + M²1 + ..., where M passes the damped mass along the edges.
-The series is summed term by term and scaled to 1 at the end, which needs no global sum per step.
+Terms are added until they shrink by nearly the same ratio at every node. The rest is then a
+geometric series, and the sums are scaled to 1.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +20,30 @@ from tagtide.storage.scratch import materialize, materialize_measured
 
 HUB_DEGREE = 100_000
 
-_TERMS_PER_CHECKPOINT = 5
+_TERMS_PER_CHECKPOINT = 4
+
+
+class _Links(NamedTuple):
+    """Edges from ``node`` to ``dst`` with the ``share`` of mass that they carry.
+
+    Ordinary edges stay partitioned by source, so that a term costs one shuffle. Those of hubs would
+    overload their partitions: they stay where they are, and the few hubs' masses are broadcast.
+    """
+
+    ordinary: DataFrame
+    hubs: DataFrame | None = None
+    from_hubs: DataFrame | None = None
+
+    def carrying(self, received: DataFrame) -> DataFrame:
+        sent = self.ordinary.join(received.hint("shuffle_hash"), "node", "left")
+        if self.hubs is None:
+            return sent
+        at_hubs, _ = split_by_keys(received, self.hubs)
+        return sent.unionByName(self.from_hubs.join(F.broadcast(at_hubs), "node", "left"))
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4, hub_degree: int = HUB_DEGREE
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, hub_degree: int = HUB_DEGREE
 ) -> DataFrame:
     """``node``, ``in_degree`` and ``score`` for distinct directed edges ``src``, ``dst``.
 
@@ -28,58 +51,74 @@ def pagerank(
     """
     edges = materialize(edges.select("src", "dst"))
     ends = "array(struct(src AS node, 1 AS leaves), struct(dst AS node, 0 AS leaves))"
-    degrees = edges.selectExpr(f"inline({ends})").groupBy("node")
-    nodes = Lookup(
-        degrees.agg(F.expr("sum(leaves) AS out_degree"), F.expr("sum(1 - leaves) AS in_degree")),
-        "node",
+    degrees = (
+        edges.selectExpr(f"inline({ends})")
+        .groupBy("node")
+        .agg(F.expr("sum(leaves) AS out_degree"), F.expr("sum(1 - leaves) AS in_degree"))
     )
+    nodes = Lookup(degrees, "node", n_hubs=f"count_if(out_degree > {hub_degree:d})")
     shares = nodes.join(edges.toDF("node", "dst")).selectExpr(
-        "node", "dst", f"{damping:f}D / out_degree AS share"
+        "node", "dst", f"{damping!r}D / out_degree AS share"
     )
-    largest = nodes.table.where(f"out_degree > {hub_degree:d}").orderBy(F.desc("out_degree"))
-    hubs = Lookup(largest.limit(MAX_HOT_KEYS).select("node"), "node")
-    received, total = _sum_series(shares, hubs, tolerance)
+    with _prepared_links(shares, nodes) as links:
+        first = _pass_on(shares.selectExpr("*", "0D AS mass", "1D AS term", "0D AS previous"))
+        # Scaling to a sum of 1 can double the error.
+        received, total = _sum_series(first, links, tolerance / (2 + tolerance))
     return nodes.table.join(received, "node", "left").selectExpr(
         "node", "in_degree", f"(1 + coalesce(mass, 0)) / {nodes.n_rows + total!r}D AS score"
     )
 
 
-def _sum_series(shares: DataFrame, hubs: Lookup, tolerance: float) -> tuple[DataFrame, float]:
-    """The ``mass`` that each node receives over its incoming edges, and the total of it.
-
-    Edges stay partitioned by source, so a term costs one shuffle. Those of hubs would overload
-    their partitions: they stay where they are, and the few hubs' masses are broadcast to them.
-    """
-    from_hubs, ordinary = split_by_keys(shares, hubs.table) if hubs.n_rows else (None, shares)
-    ordinary = ordinary.repartition(shuffle_partitions(shares), "node").persist()
-    received = _pass_on(shares.selectExpr("*", "0D AS mass", "1D AS term"))
-    # With hubs every term is read twice, so a longer chain of terms would multiply the plan.
-    terms_per_step = 2 if hubs.n_rows else _TERMS_PER_CHECKPOINT
+@contextmanager
+def _prepared_links(shares: DataFrame, nodes: Lookup) -> Iterator[_Links]:
+    hubs = from_hubs = None
+    if n_hubs := min(nodes.metrics["n_hubs"], MAX_HOT_KEYS):
+        hubs = materialize(nodes.table.orderBy(F.desc("out_degree")).limit(n_hubs).select("node"))
+        from_hubs, shares = split_by_keys(shares, hubs)
+        from_hubs = materialize(from_hubs)
+    ordinary = shares.repartition(shuffle_partitions(shares), "node").persist()
     try:
-        for step in count(1):
-            for _ in range(terms_per_step):
-                sent = ordinary.join(received.hint("shuffle_hash"), "node", "left")
-                if from_hubs is not None:
-                    at_hubs, _ = split_by_keys(received, hubs.table)
-                    sent = sent.unionByName(from_hubs.join(F.broadcast(at_hubs), "node", "left"))
-                received = _pass_on(sent)
-            received, last = materialize_measured(
-                received,
-                step,
-                total="coalesce(sum(mass), 0)",
-                term="coalesce(max(term), 0)",
-                fraction="coalesce(max(term / (1 + mass)), 0)",
-            )
-            # Both are upper bounds on the rest of any node's series, relative to its sum.
-            if min(last["term"], last["fraction"] * (step * terms_per_step + 2)) <= tolerance:
-                return received, last["total"]
+        ordinary.count()
+        yield _Links(ordinary, hubs, from_hubs)
     finally:
         ordinary.unpersist()
 
 
+def _sum_series(first: DataFrame, links: _Links, max_error: float) -> tuple[DataFrame, float]:
+    """The ``mass`` that each node receives over its incoming edges, and the total of it."""
+    received = _pass_on(links.carrying(first).withColumn("previous", F.lit(1.0)))
+    # With hubs every term is read twice, so a longer chain of terms would multiply the plan.
+    terms_per_step = _TERMS_PER_CHECKPOINT if links.hubs is None else 2
+    for step in count(1):
+        for _ in range(terms_per_step):
+            received = _pass_on(links.carrying(received))
+        received, found = materialize_measured(
+            received,
+            step,
+            ratio="coalesce(try_divide(sum(term), sum(previous)), 0)",
+            newest="coalesce(max(term / (1 + mass)), 0)",
+        )
+        n_terms = 3 + step * terms_per_step
+        unsummed = found["newest"] * n_terms
+        if unsummed > 0.5:
+            continue
+        ratio = f"{found['ratio']!r}D"
+        completed = received.selectExpr(
+            "node",
+            f"mass + term * {ratio} / (1 - {ratio}) AS mass",
+            f"abs(term - {ratio} * previous) / (1 - {ratio}) / (1 + mass) AS residual",
+        )
+        total, residual = completed.agg(F.sum("mass"), F.max("residual")).first()
+        # A vector that is nowhere above a fraction of the sums so far adds at most about n_terms
+        # times that fraction when passed on for ever. This bounds the rest, and so the error.
+        if (residual or 0) * n_terms / (1 - unsummed) <= max_error:
+            return completed, total or 0.0
+
+
 def _pass_on(sent: DataFrame) -> DataFrame:
-    """Move the sum so far, ``mass``, and its newest ``term`` one edge further."""
+    """Move the sum so far, ``mass``, its newest ``term`` and the ``previous`` one edge further."""
     return sent.groupBy(F.expr("dst AS node")).agg(
         F.expr("sum(share * (1 + coalesce(mass, 0))) AS mass"),
         F.expr("sum(share * coalesce(term, 0)) AS term"),
+        F.expr("sum(share * coalesce(previous, 0)) AS previous"),
     )
