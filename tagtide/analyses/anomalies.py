@@ -129,7 +129,7 @@ def detect_events(
         .where(f"n_posts >= {min_posts:d} AND {hours:d} * n_posts > {factor:d} * n_before")
     )
     # A hashtag's bursts in consecutive hours form a run, which enters the graph as one node.
-    run = "struct(item, slot - row_number() OVER (PARTITION BY item ORDER BY slot) AS shift)"
+    run = "concat(item, ' ', slot - row_number() OVER (PARTITION BY item ORDER BY slot))"
     bursting = Lookup(found.selectExpr("slot", "item", "n_posts", f"{run} AS node"), "slot", "item")
     members = bursting.join(baskets.members(sets)).selectExpr(
         "basket", "weight", "slot", "struct(node, n_posts) AS item"

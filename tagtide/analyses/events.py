@@ -86,7 +86,7 @@ def core_spans(posts: DataFrame, stop: StopList) -> DataFrame:
 
 
 def _accumulated_timeline(posts: DataFrame, stop: StopList) -> DataFrame:
-    return series.running_totals(timeline(posts, stop), ["hashtag"], "unix_seconds(ts)", DAY)
+    return series.running_totals(timeline(posts, stop), "hashtag", "unix_seconds(ts)", DAY)
 
 
 def episodes(posts: DataFrame, stop: StopList, gap_seconds: int = QUIET_GAP) -> DataFrame:
@@ -122,9 +122,9 @@ def words_during_events(
     placed = with_column_once(days.join(with_slot(dated(posts), DAY)), "segment", segment)
     covers = "span.first <= segment AND segment < span.after"
     covered = placed.where(f"exists(spans, span -> {covers})").select("slot", "segment", "text")
-    per_segment = count_by(tokens.word_uses(covered, stop), "slot", "segment", "word")
+    per_segment = count_by(tokens.word_candidates(covered), "slot", "segment", "word")
     per_span = (
-        days.join(per_segment)
+        days.join(tokens.drop_stopped_counts(per_segment, stop))
         .selectExpr("segment", "word", "n", "explode(spans) AS span")
         .where(covers)
         .select("span.hashtag", "word", "n")

@@ -91,9 +91,8 @@ def first_uses(uses: DataFrame) -> DataFrame:
 
 def top_words_of_hashtag(posts: DataFrame, stop: StopList, hashtag: str, k: int = 20) -> DataFrame:
     """The commonest words, the empty one included, of the posts that carry one hashtag."""
-    candidates = posts.where(F.contains("text", F.lit(hashtag)))
-    carrying = tokens.extract_hashtags(candidates, stop).where(F.array_contains("hashtags", hashtag))
-    return _top_words(carrying, stop, k)
+    candidates = tokens.extract_hashtags(posts.where(F.contains("text", F.lit(hashtag))), stop)
+    return _top_words(candidates.where(F.array_contains("hashtags", hashtag)), stop, k)
 
 
 def top_words_if_seen(posts: DataFrame, stop: StopList, hashtag: str, k: int = 20) -> DataFrame:
@@ -103,8 +102,8 @@ def top_words_if_seen(posts: DataFrame, stop: StopList, hashtag: str, k: int = 2
 
 
 def _top_words(posts: DataFrame, stop: StopList, k: int) -> DataFrame:
-    counts = count_by(tokens.word_uses(posts, stop, keep_empty=True), "word")
-    return ranking.top_k(counts, "word", k)
+    counts = count_by(tokens.word_candidates(posts, keep_empty=True), "word")
+    return ranking.top_k(tokens.drop_stopped_counts(counts, stop), "word", k)
 
 
 def top_words_per_hashtag(posts: DataFrame, stop: StopList, k: int = 20) -> DataFrame:

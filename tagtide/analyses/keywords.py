@@ -7,26 +7,27 @@ number of matching words.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.functions import text
 from tagtide.functions.times import HOUR, slot_start
 from tagtide.operators import tokens
 from tagtide.operators.counts import count_by, sum_by
-from tagtide.operators.once import with_column_once
+from tagtide.operators.once import pin_column
 from tagtide.operators.posts import dated, with_slot
 from tagtide.operators.ranking import largest_first, number_rows, top_k_per
 from tagtide.operators.stop_list import StopList
 from tagtide.operators.watchlist import Watchlist
 from tagtide.storage.scratch import materialize_measured
 
+_HOLDS_KEYWORD = "contains(lower(text), keyword)"
 
-def matching_posts(
-    posts: DataFrame, stop: StopList, keyword: str, keep_empty: bool = False
-) -> DataFrame:
-    """The posts with a matching word, with their ``words``, ``matches`` and ``weight``.
 
-    Only texts that hold the keyword somewhere are tokenized.
+def matching_posts(posts: DataFrame, stop: StopList, keyword: str) -> DataFrame:
+    """The posts with a matching word, with those words as ``matches`` and their ``weight``.
+
+    Only texts that hold the keyword somewhere are split.
     """
-    candidates = _with_keyword(posts, keyword).where("contains(lower(text), keyword)")
-    return _with_matches(candidates, stop, keep_empty).where("weight > 0")
+    candidates = _with_keyword(posts, keyword).where(_HOLDS_KEYWORD)
+    return _with_matches(candidates, stop).where("weight > 0")
 
 
 def watched_posts(posts: DataFrame, stop: StopList, watchlist: Watchlist) -> DataFrame:
@@ -35,8 +36,8 @@ def watched_posts(posts: DataFrame, stop: StopList, watchlist: Watchlist) -> Dat
 
 
 def weigh_posts(posts: DataFrame, stop: StopList, keyword: str) -> DataFrame:
-    """All posts with their ``words``, ``matches`` and ``weight``, which may be 0."""
-    return _with_matches(_with_keyword(posts, keyword), stop)
+    """All posts with their ``matches`` and ``weight``, which may be 0."""
+    return _with_matches(_with_keyword(posts, keyword), stop, f"IF({_HOLDS_KEYWORD}, text, '')")
 
 
 def _with_keyword(posts: DataFrame, keyword: str) -> DataFrame:
@@ -45,10 +46,17 @@ def _with_keyword(posts: DataFrame, keyword: str) -> DataFrame:
     return posts.withColumn("keyword", F.lower(F.lit(keyword)))
 
 
-def _with_matches(posts: DataFrame, stop: StopList, keep_empty: bool = False) -> DataFrame:
-    worded = tokens.extract_words(posts, stop, keep_empty)
-    matches = F.expr("filter(words, word -> contains(word, keyword))")
-    return with_column_once(worded, "matches", matches).selectExpr("*", "size(matches) AS weight")
+def _with_matches(posts: DataFrame, stop: StopList, searched: str = "text") -> DataFrame:
+    holding = F.expr(f"filter(split(lower({searched}), ' '), piece -> contains(piece, keyword))")
+    found = posts.withColumn("matches", F.filter(holding, text.is_word))
+    listed = pin_column(stop.drop_elements(found, "matches"), "matches")
+    return listed.selectExpr("*", "size(matches) AS weight")
+
+
+def _weighted_words(posts: DataFrame, stop: StopList, *keys: str, keep_empty: bool) -> DataFrame:
+    """Per keys and word, the sum ``n`` of its occurrences' weights."""
+    counts = sum_by(tokens.word_candidates(posts, keep_empty), *keys, "word", of="weight")
+    return tokens.drop_stopped_counts(counts, stop)
 
 
 def keyword_posts(posts: DataFrame, stop: StopList, keyword: str) -> DataFrame:
@@ -59,8 +67,7 @@ def keyword_posts(posts: DataFrame, stop: StopList, keyword: str) -> DataFrame:
 
 def keyword_cooccurrence(posts: DataFrame, stop: StopList, keyword: str) -> DataFrame:
     """The words of the matching posts, the empty word included, counted by their posts' weights."""
-    matching = matching_posts(posts, stop, keyword, keep_empty=True)
-    return sum_by(matching.selectExpr("weight", "explode(words) AS word"), "word", of="weight")
+    return _weighted_words(matching_posts(posts, stop, keyword), stop, keep_empty=True)
 
 
 def keyword_ranked_words(posts: DataFrame, stop: StopList, keyword: str) -> DataFrame:
@@ -71,18 +78,18 @@ def keyword_ranked_words(posts: DataFrame, stop: StopList, keyword: str) -> Data
 def keyword_word_pairs(posts: DataFrame, stop: StopList, keyword: str) -> DataFrame:
     """``keyword_cooccurrence`` kept apart by ``token``, the form in which the keyword appears."""
     forms = (
-        matching_posts(posts, stop, keyword, keep_empty=True)
-        .selectExpr("words", "matches", "explode(array_distinct(matches)) AS token")
-        .selectExpr("words", "token", "size(filter(matches, form -> form = token)) AS n")
+        matching_posts(posts, stop, keyword)
+        .selectExpr("text", "matches", "explode(array_distinct(matches)) AS token")
+        .selectExpr("text", "token", "size(filter(matches, form -> form = token)) AS weight")
     )
-    return sum_by(forms.selectExpr("token", "n", "explode(words) AS word"), "token", "word")
+    return _weighted_words(forms, stop, "token", keep_empty=True)
 
 
 def keyword_word_lift(posts: DataFrame, stop: StopList, keyword: str) -> DataFrame:
     """How many times likelier each word is in a matching post than in any post."""
-    # Every post also lists the null word, whose counts are the two totals.
+    # The added space gives every post the empty piece, whose counts are then the two totals.
     uses = weigh_posts(posts.where("text IS NOT NULL"), stop, keyword).selectExpr(
-        "weight", "explode(array_distinct(words) || array(string(NULL))) AS word"
+        "weight", "explode(array_distinct(split(lower(text) || ' ', ' '))) AS word"
     )
     counts = uses.groupBy("word").agg(
         F.expr("count_if(weight > 0) AS n_with"), F.expr("count(1) AS n_all")
@@ -93,22 +100,23 @@ def keyword_word_lift(posts: DataFrame, stop: StopList, keyword: str) -> DataFra
         posts="coalesce(max(n_all), 1)",
     )
     lift = f"(n_with / {totals['matching']}) / (n_all / {totals['posts']})"
-    return counts.where("word IS NOT NULL").selectExpr("*", f"{lift} AS lift")
+    words = stop.drop_rows(counts.where(text.is_word("word")), "word")
+    return words.selectExpr("*", f"{lift} AS lift")
 
 
 def watchlist_cooccurrence(
     posts: DataFrame, stop: StopList, watchlist: Watchlist, k: int = 20
 ) -> DataFrame:
     """Each watched keyword's ``k`` leading companions, counted by their posts' weights."""
-    uses = watched_posts(posts, stop, watchlist).selectExpr(
-        "keyword", "weight", "explode(words) AS word"
-    )
-    return top_k_per(sum_by(uses, "keyword", "word", of="weight"), ["keyword"], "word", k)
+    matching = watched_posts(posts, stop, watchlist)
+    counts = _weighted_words(matching, stop, "keyword", keep_empty=False)
+    return top_k_per(counts, ["keyword"], "word", k)
 
 
 def watchlist_hourly_share(posts: DataFrame, stop: StopList, watchlist: Watchlist) -> DataFrame:
     """The share of each UTC hour's posts that match each watched keyword, zeros included."""
-    hours = count_by(with_slot(dated(posts.where("text IS NOT NULL")), HOUR), "slot", name="n_total")
+    texts = dated(posts.where("text IS NOT NULL"))
+    hours = count_by(with_slot(texts, HOUR), "slot", name="n_total")
     matching = with_slot(dated(watched_posts(posts, stop, watchlist)), HOUR)
     return (
         watchlist.for_each_keyword(hours)

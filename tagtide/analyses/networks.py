@@ -51,7 +51,8 @@ def hashtag_clusters(
 def hashtag_communities(posts: DataFrame, stop: StopList) -> DataFrame:
     """Themes: a division of the whole co-occurrence network into densely connected groups."""
     edges = baskets.pair_counts(_hashtag_sets(posts, stop)).toDF("a", "b", "weight")
-    return name_groups(find_communities(edges), "community").toDF("hashtag", "community", "n_members")
+    named = name_groups(find_communities(edges), "community")
+    return named.toDF("hashtag", "community", "n_members")
 
 
 def hashtag_neighbourhood(

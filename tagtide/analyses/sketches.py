@@ -50,7 +50,7 @@ def reach(sketches: DataFrame) -> DataFrame:
 
 
 def event_quantiles(posts: DataFrame, stop: StopList, accuracy: int = 1_000) -> DataFrame:
-    """When each hashtag reached 5%, 50% and 95% of its uses, to 1 / ``accuracy`` of their number."""
+    """When each hashtag reached 5%, 50% and 95% of its uses, within 1 / ``accuracy`` of them."""
     quantiles = f"percentile_approx(unix_seconds(ts), array(0.05, 0.5, 0.95), {accuracy:d})"
     return (
         tokens.dated_hashtag_uses(posts, stop)

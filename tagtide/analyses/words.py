@@ -1,7 +1,6 @@
 """Which tokens, words and phrases lead: overall, per hour, per language and per daily file."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,21 +11,18 @@ from tagtide.functions.times import HOUR, slot_start
 from tagtide.operators import baskets, tokens
 from tagtide.operators.counts import count_by, sum_by
 from tagtide.operators.lookup import Lookup
-from tagtide.operators.once import with_column_once
+from tagtide.operators.once import pin_column, with_column_once
 from tagtide.operators.posts import ALL_HOURS, dated, filter_hours, with_hour, with_slot
 from tagtide.operators.ranking import largest_first, number_rows, top_k, top_k_per
-from tagtide.operators.series import running_totals, trailing
+from tagtide.operators.series import trailing
 from tagtide.operators.stop_list import StopList
 
-_RANKS_PER_BLOCK = 250_000
-
 
 def trending_words(
     posts: DataFrame, stop: StopList, hours: tuple[int, int] = ALL_HOURS, k: int = 10
 ) -> DataFrame:
     """The ``k`` commonest tokens of the posts written in a range of hours."""
-    uses = tokens.token_uses(filter_hours(posts, *hours), stop)
-    return top_k(count_by(uses, "token"), "token", k)
+    return top_k(tokens.token_counts(filter_hours(posts, *hours), stop), "token", k)
 
 
 def trending_hashtag_tokens(
@@ -40,10 +36,7 @@ def trending_hashtag_tokens(
 
 def vocabulary(posts: DataFrame, stop: StopList) -> DataFrame:
     """Every token with its count, its rank and the running total of the counts down to it."""
-    counts = count_by(tokens.token_uses(posts, stop), "token")
-    ranked = number_rows(counts, largest_first("token"))
-    totals = running_totals(ranked, [], "rank", _RANKS_PER_BLOCK)
-    return totals.select("token", "n", "rank", "running_n")
+    return number_rows(tokens.token_counts(posts, stop), largest_first("token"), running="n")
 
 
 def token_lists(posts: DataFrame, stop: StopList) -> DataFrame:
@@ -66,7 +59,8 @@ def mention_counts(posts: DataFrame, stop: StopList) -> DataFrame:
         tokens.filter_noise_tokens(entries, stop)
         .groupBy(F.expr("token AS mention"), "user_id")
         .agg(
-            F.expr("count_if(place < n_found) AS n"), F.expr("count_if(place >= n_found) AS n_posts")
+            F.expr("count_if(place < n_found) AS n"),
+            F.expr("count_if(place >= n_found) AS n_posts"),
         )
     )
     return per_author.groupBy("mention").agg(
@@ -111,7 +105,7 @@ def top_words_per_time_frame(
     # A day has 300 distinct ranges of hours, however many frames ask for them.
     ranges = clipped.select(*bounds).distinct()
     range_hours = ranges.selectExpr("*", "explode(sequence(first_hour, last_hour)) AS hour")
-    hourly = count_by(tokens.token_uses(with_hour(dated(posts)), stop), "hour", "token")
+    hourly = tokens.token_counts(with_hour(dated(posts)), stop, "hour")
     counts = sum_by(hourly.join(F.broadcast(range_hours), "hour"), *bounds, "token")
     charts = top_k_per(counts, bounds, "token", k)
     return clipped.join(charts, bounds).select("frame_id", "token", "n", "rank")
@@ -121,18 +115,18 @@ def top_words_by_language(
     posts: DataFrame, stop: StopList, stop_by_lang: Mapping[str, StopList], k: int = 10
 ) -> DataFrame:
     """Each language's commonest tokens. A language without a list of its own uses ``stop``."""
-    others = posts.where(f"lang IS NULL OR NOT {in_strings('lang', stop_by_lang)}")
-    uses = [tokens.token_uses(others, stop)] + [
-        tokens.token_uses(posts.where(F.col("lang") == lang), own_list)
-        for lang, own_list in stop_by_lang.items()
-    ]
-    counts = count_by(reduce(DataFrame.unionByName, uses), "lang", "token")
-    return top_k_per(counts, ["lang"], "token", k)
+    counts = pin_column(count_by(tokens.piece_uses(posts), "lang", "token"), "token")
+    lists = {in_strings("lang", [lang]): own_list for lang, own_list in stop_by_lang.items()}
+    lists[f"{in_strings('lang', stop_by_lang)} IS NOT TRUE"] = stop
+    for applies, stop_list in lists.items():
+        flagged = stop_list.flag(counts, "token", "stopped")
+        counts = flagged.where(f"(stopped AND {applies}) IS NOT TRUE").drop("stopped")
+    return top_k_per(counts.where(~text.is_noise("token")), ["lang"], "token", k)
 
 
 def rising_words(posts: DataFrame, stop: StopList, k: int = 10) -> DataFrame:
     """Per UTC hour, the tokens that grew most against the hour before, by add-one ratio."""
-    hourly = count_by(tokens.token_uses(with_slot(dated(posts), HOUR), stop), "slot", "token")
+    hourly = tokens.token_counts(with_slot(dated(posts), HOUR), stop, "slot")
     risers = (
         hourly.selectExpr("*", f"{trailing('sum(n)', 'token', 1)} AS n_before")
         .where("n > n_before")
@@ -154,7 +148,7 @@ def trending_phrases(
         f"struct({length:d} AS n_words, {_joined_words(length)} AS phrase)" for length in lengths
     )
     uses = (
-        with_column_once(marked, "words", F.col("words"))
+        pin_column(marked, "words")
         .selectExpr("*", "posexplode(words) AS (place, word)")
         .where("word IS NOT NULL")
         .selectExpr("batch", f"inline(array({phrases}))")
@@ -172,10 +166,10 @@ def stop_word_candidates(posts: DataFrame, stop: StopList, one_in: int = 100) ->
     """Unlisted words that at least one in ``one_in`` posts holds, in every batch."""
     texts = posts.where("text IS NOT NULL")
     batches = Lookup(count_by(texts, "batch", name="n_texts"), "batch")
-    counts = count_by(tokens.distinct_word_uses(texts, stop), "batch", "word")
+    counts = count_by(tokens.word_candidates(texts, once=True), "batch", "word")
+    common = batches.join(counts).where(f"n * {one_in:d} >= n_texts")
     return (
-        batches.join(counts)
-        .where(f"n * {one_in:d} >= n_texts")
+        tokens.drop_stopped_counts(common, stop)
         .groupBy("word")
         .agg(
             F.expr("count(1) AS n_batches"),

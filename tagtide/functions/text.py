@@ -21,9 +21,9 @@ def pieces(text: Column | str) -> Column:
 
 def lower_pieces(text: Column | str) -> Column:
     """Lower-cased pieces without the trailing empty ones. The empty text keeps its one piece."""
-    lowered = F.lower(text)
-    has_pieces = F.nullif(F.rtrim(text), F.lit("")).isNotNull() | (F.octet_length(text) == 0)
-    return F.when(has_pieces, pieces(F.rtrim(lowered))).otherwise(F.array())
+    trimmed = F.rtrim(text)
+    has_pieces = (trimmed != "") | (F.octet_length(text) == 0)
+    return F.when(has_pieces, pieces(F.lower(trimmed))).otherwise(F.array())
 
 
 def stop_key_sql(piece: str) -> str:
@@ -91,8 +91,7 @@ def hashtag_stem(hashtag: Column | str) -> Column:
 
     A hashtag that starts with such a character is its own stem.
     """
-    run = F.regexp_extract(hashtag, r"\A#[\p{L}\p{M}\p{Nd}_]+", 0)
-    return F.lower(F.when(run == "", F.concat(hashtag)).otherwise(run))
+    return F.lower(F.regexp_extract(hashtag, r"(?s)\A#([\p{L}\p{M}\p{Nd}_]+|.*)", 0))
 
 
 def mentioned_handle(piece: Column | str) -> Column:

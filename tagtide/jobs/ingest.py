@@ -14,6 +14,7 @@ from tagtide.storage.paths import SharedPath
 POST_COLUMNS = ("line_id", "post_id", "text", "created_at", "ts", "local_ts", "batch", "country")
 
 _FURTHER_POST_COLUMNS = ("lang", "user_id", "screen_name", "geo", "coordinates")
+_QUARANTINE_COLUMNS = ("file_path", "raw_line", "reason")
 _SCHEMA = (
     "line_id bigint, post_id bigint, text string, created_at string, ts timestamp, "
     "local_ts timestamp_ntz, country string, lang string, user_id bigint, screen_name string, "
@@ -38,7 +39,7 @@ def sort_lines(lines: DataFrame) -> DataFrame:
         "record.place.country",
         "record.user.id AS user_id",
         "record.user.screen_name",
-        *(f"IF({rejected}, {name}, NULL) AS {name}" for name in ("file_path", "raw_line", "reason")),
+        *(f"IF({rejected}, {name}, NULL) AS {name}" for name in _QUARANTINE_COLUMNS),
     )
     return as_posts(flat).withColumnRenamed("id", "post_id")
 
@@ -54,7 +55,7 @@ class PostTable:
         self._table = BatchTable(SharedPath(spark, folder), _SCHEMA, "section")
 
     def ingest(self, lines: DataFrame) -> None:
-        """Load ``line_id``, ``file_path`` and ``raw_line``, replacing the batches they belong to."""
+        """Load ``line_id``, ``file_path`` and ``raw_line``, replacing their batches."""
         batches = set()
         if self._table.folder.exists():
             labels = lines.select(dumps.batch_label("file_path").alias("batch"))
@@ -67,7 +68,7 @@ class PostTable:
 
     def quarantine(self) -> DataFrame:
         stored = self._table.read().where("section = 'quarantine'")
-        return stored.select("line_id", "file_path", "raw_line", "reason", "batch")
+        return stored.select("line_id", *_QUARANTINE_COLUMNS, "batch")
 
 
 class DateArchive:

@@ -31,10 +31,12 @@ def require_inputs(spark: SparkSession, dump_paths: Sequence[str], stop_file: st
 
 
 def _load(
-    spark: SparkSession, dump_paths: Sequence[str], stop_file: str, *fields: str
+    spark: SparkSession, dump_paths: Sequence[str], stop_file: str, *fields: str, keyword: str = ""
 ) -> tuple[DataFrame, StopList]:
+    """The stop list and the posts' texts and other ``fields``, decoding no more than is needed."""
     require_inputs(spark, dump_paths, stop_file)
-    return dumps.read_posts(spark, dump_paths, ["text", *fields]), read_stop_list(spark, stop_file)
+    lines = dumps.may_hold(dumps.read_lines(spark, dump_paths), keyword)
+    return dumps.posts_from_lines(lines, ["text", *fields]), read_stop_list(spark, stop_file)
 
 
 def trending_words(
@@ -71,7 +73,8 @@ def keyword_posts(
     spark: SparkSession, dump_paths: Sequence[str], stop_file: str, keyword: str, output: str
 ) -> DataFrame:
     """Write a post's text once per word that matches the keyword to ``output/keyword-posts``."""
-    found = materialize(keywords.keyword_posts(*_load(spark, dump_paths, stop_file, "id"), keyword))
+    posts, stop = _load(spark, dump_paths, stop_file, "id", keyword=keyword)
+    found = materialize(keywords.keyword_posts(posts, stop, keyword))
     write_lines(found, "text", output, "keyword-posts")
     return found
 
@@ -80,7 +83,7 @@ def keyword_cooccurrence(
     spark: SparkSession, dump_paths: Sequence[str], stop_file: str, keyword: str, output: str
 ) -> DataFrame:
     """Write the counts of the words used with the keyword to ``output/keyword-words``."""
-    posts, stop = _load(spark, dump_paths, stop_file)
+    posts, stop = _load(spark, dump_paths, stop_file, keyword=keyword)
     counts = materialize(keywords.keyword_cooccurrence(posts, stop, keyword))
     write_counts(counts, "word", output, "keyword-words")
     return counts
@@ -94,7 +97,7 @@ def keyword_countries(
     The dumps' number of top-level fields is logged and written to ``output/input-fields.txt``, as
     a quick sign of a change in the feed's format.
     """
-    posts, stop = _load(spark, dump_paths, stop_file, "place")
+    posts, stop = _load(spark, dump_paths, stop_file, "place", keyword=keyword)
     ranked = geography.keyword_countries(posts, stop, keyword)
     write_counts(ranked, "country", output, "keyword-countries")
 

@@ -29,7 +29,7 @@ class PostStore:
         self._table = VersionedTable(SharedPath(spark, folder), self._SCHEMA)
 
     def merge_files(self, lines: DataFrame) -> None:
-        """Merge the files of ``line_id``, ``file_path`` and ``raw_line`` that are not merged yet."""
+        """Merge the unmerged files of a table of ``line_id``, ``file_path`` and ``raw_line``."""
         for file_path in distinct_labels(lines, "file_path"):
             self.merge_file(lines.where(F.col("file_path") == file_path), file_path)
 

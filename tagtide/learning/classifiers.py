@@ -17,15 +17,18 @@ MAX_CLASSES = 2_000
 
 # The model has one weight per class and word, and every task holds a copy. Where the training
 # words would exceed this, the commonest ones make up the vocabulary.
-MAX_MODEL_WEIGHTS = 16_000_000
+MAX_MODEL_WEIGHTS = 8_000_000
 MAX_VOCABULARY = 1_000_000
 
 
-def classify_texts(rows: DataFrame, stop: StopList, smoothing: float = 1.0) -> DataFrame:
+def classify_texts(
+    rows: DataFrame, stop: StopList, smoothing: float = 1.0, min_posts: int = 1
+) -> DataFrame:
     """Add ``split`` and ``predicted`` to rows of ``id``, ``text`` and a nullable ``label``.
 
     Labelled rows whose id is divisible by 5 are held out as 'test'. Multinomial naive Bayes learns
-    from the words of the other labelled rows, and then scores all rows without a shuffle.
+    from the words that ``min_posts`` of the other labelled rows hold, and then scores all rows
+    without a shuffle. With nothing to learn from, it predicts the commonest label, if there is one.
     """
     split = "CASE WHEN label IS NULL THEN 'unlabelled' WHEN id % 5 = 0 THEN 'test' ELSE 'train' END"
     rows = materialize(rows.selectExpr("*", f"{split} AS split"))
@@ -35,13 +38,15 @@ def classify_texts(rows: DataFrame, stop: StopList, smoothing: float = 1.0) -> D
     sizes = dict(count_by(train, "label").take(MAX_CLASSES + 1))
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"cannot learn more than {MAX_CLASSES} different labels")
-    if len(sizes) < 2 or train.where("size(words) > 0").isEmpty():
+    n_words = min(MAX_VOCABULARY, MAX_MODEL_WEIGHTS // max(len(sizes), 1))
+    counter = CountVectorizer(
+        inputCol="words", outputCol="features", vocabSize=n_words, minDF=min_posts
+    ).fit(train)
+    if len(sizes) < 2 or counter.transform(train).first().features.size == 0:
         commonest = min(sizes, key=lambda label: (-sizes[label], label), default=None)
         return rows.withColumn("predicted", F.lit(commonest).cast("string"))
 
     classes = f"array({string_list(sizes)})"
-    n_words = min(MAX_VOCABULARY, MAX_MODEL_WEIGHTS // len(sizes))
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=n_words).fit(train)
     examples = train.selectExpr("words", f"array_position({classes}, label) - 1 AS class")
     model = NaiveBayes(labelCol="class", smoothing=smoothing).fit(counter.transform(examples))
     scored = model.transform(counter.transform(tokens.extract_words(rows, stop)))
@@ -51,17 +56,33 @@ def classify_texts(rows: DataFrame, stop: StopList, smoothing: float = 1.0) -> D
 def predict_country(posts: DataFrame, stop: StopList) -> DataFrame:
     """Estimate every distinct post's country from the wording of the posts that have one."""
     rows = _identified(posts).selectExpr("id", "text", "nullif(country, '') AS label").distinct()
-    # With many small classes, add-one smoothing would drown their words.
-    return classify_texts(rows, stop, smoothing=0.5).withColumnRenamed("label", "country")
+    # With many small classes, adding one for every rare word would drown the telling ones.
+    classified = classify_texts(rows, stop, smoothing=0.5, min_posts=2)
+    return classified.withColumnRenamed("label", "country")
 
 
 def predict_sentiment(posts: DataFrame, stop: StopList, verdicts: DataFrame) -> DataFrame:
     """Score every distinct post's mood, learned from raters' ``post_id`` and ``sentiment``."""
-    given = verdicts.where("sentiment IS NOT NULL").selectExpr("post_id AS id", "sentiment AS label")
+    given = verdicts.selectExpr("post_id AS id", "sentiment AS label").where("label IS NOT NULL")
     majority = top_k_per(count_by(given, "id", "label"), ["id"], "label", 1).select("id", "label")
     rows = Lookup(majority, "id").join(_identified(posts).select("id", "text").distinct(), "left")
     return classify_texts(rows, stop)
 
 
+def hashtag_mood(scored: DataFrame, stop: StopList) -> DataFrame:
+    """From ``predict_sentiment``, each hashtag's ``mood``, from -1 for negative to 1."""
+    listed = tokens.extract_hashtags(tokens.tagged(scored), stop)
+    return (
+        listed.selectExpr("predicted", "explode(array_distinct(hashtags)) AS hashtag")
+        .groupBy("hashtag")
+        .agg(
+            F.expr("count(1) AS n_posts"),
+            F.expr("count_if(predicted = 'positive') AS n_positive"),
+            F.expr("count_if(predicted = 'negative') AS n_negative"),
+        )
+        .selectExpr("*", "(n_positive - n_negative) / n_posts AS mood")
+    )
+
+
 def _identified(posts: DataFrame) -> DataFrame:
     return posts.where("id IS NOT NULL AND text IS NOT NULL")

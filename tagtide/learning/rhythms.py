@@ -37,7 +37,8 @@ def shape_clusters(
         if moved <= tolerance:
             break
         cluster, means = nearest, next_means
-    own_mean = f"array({', '.join(_array_sql(means.get(group, [])) for group in range(k))})[cluster]"
+    all_means = ", ".join(_array_sql(means.get(group, [])) for group in range(k))
+    own_mean = f"array({all_means})[cluster]"
     return shapes.selectExpr("*", f"{cluster} AS cluster").selectExpr(
         "hashtag", "n", "cluster", f"sqrt({_squared_distance_sql(own_mean)}) AS distance"
     )
@@ -91,10 +92,11 @@ def forecast_hours(posts: DataFrame, stop: StopList, target_batch: str) -> DataF
         .where(f"size(array_distinct(filter(cells, it -> it.is_history).batch)) = {max(n_days, 1)}")
     )
     seen = "filter(cells, it -> it.is_history AND it.hour = hour).n"
+    held_out = "filter(cells, it -> NOT it.is_history AND it.hour = hour).n"
     hours = everyday.selectExpr("*", "explode(sequence(0, 23)) AS hour").selectExpr(
         "hashtag",
         "hour",
-        "coalesce(get(filter(cells, it -> NOT it.is_history AND it.hour = hour).n, 0), 0) AS actual",
+        f"coalesce(get({held_out}, 0), 0) AS actual",
         f"sort_array(array_repeat(0L, {n_days} - size({seen})) || {seen}) AS days",
     )
     median = "(days[(size(days) - 1) div 2] + days[size(days) div 2]) / 2"

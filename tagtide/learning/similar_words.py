@@ -34,13 +34,15 @@ def similar_words(
     keywords = _keyword_vectors(watched_posts(posts, stop, watchlist), stop, associations)
 
     entries = F.expr("collect_list(struct(keyword, strength AS keyword_strength)) AS keywords")
-    by_context = Lookup(_unit_length(keywords, "keyword").groupBy("context").agg(entries), "context")
-    products = (
-        by_context.join(_unit_length(words, "word"))
+    by_context = _unit_length(keywords, "keyword").groupBy("context").agg(entries)
+    cosines = (
+        Lookup(by_context, "context")
+        .join(_unit_length(words, "word"))
         .selectExpr("word", "strength", "inline(keywords)")
         .where("NOT contains(word, keyword)")
+        .groupBy("keyword", "word")
+        .agg(F.expr("sum(strength * keyword_strength) AS similarity"))
     )
-    cosines = sum_by(products, "keyword", "word", of="strength * keyword_strength", name="similarity")
     return top_k_per(cosines, ["keyword"], "word", k, by="similarity")
 
 
@@ -61,4 +63,4 @@ def _keyword_vectors(matching: DataFrame, stop: StopList, associations: Associat
 
 def _unit_length(vectors: DataFrame, owner: str) -> DataFrame:
     squares = Lookup(sum_by(vectors, owner, of="strength * strength", name="squares"), owner)
-    return squares.join(vectors).selectExpr(owner, "context", "strength / sqrt(squares) AS strength")
+    return squares.join(vectors).withColumn("strength", F.expr("strength / sqrt(squares)"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagtide.operators import baskets
 from tagtide.operators.counts import sum_by
 from tagtide.operators.lookup import Lookup
-from tagtide.operators.once import with_column_once
+from tagtide.operators.once import pin_column
 from tagtide.operators.stop_list import StopList
 from tagtide.storage.scratch import materialize
 
@@ -21,7 +21,7 @@ def extract_terms(posts: DataFrame, stop: StopList) -> DataFrame:
     plain = F.regexp_replace(F.lower("text"), _MARKUP, " ")
     found = F.array_distinct(F.regexp_extract_all(plain, F.lit(_TERM), 0))
     listed = stop.drop_elements(posts.withColumn("terms", found), "terms")
-    return with_column_once(listed, "terms", F.col("terms"))
+    return pin_column(listed, "terms")
 
 
 class Associations:

@@ -50,7 +50,9 @@ def attach_untagged_posts(
     event_posts = _find_events(uses, min_posts, max_hours).join(uses)
     vocabulary = materialize(_vocabulary(event_posts, tagged, totals["n_tagged"]))
 
-    by_term = vocabulary.groupBy("term").agg(F.expr("collect_list(struct(event, weight)) AS events"))
+    # Few events can each hold the required share of a term, which keeps these lists short.
+    events = F.expr("collect_list(struct(event, weight)) AS events")
+    by_term = vocabulary.groupBy("term").agg(events)
     untagged = described.where("size(hashtags) = 0").selectExpr("*", "explode(terms) AS term")
     post = ["id", "ts", "text"]
     candidates = (
@@ -95,13 +97,13 @@ def _vocabulary(event_posts: DataFrame, tagged: DataFrame, n_tagged: int) -> Dat
             f"(n_term - n + 1) / ({n_tagged:d} - n_event + 2) AS q",
         )
         .where(f"p >= {_MIN_LIFT} * q")
-        .selectExpr("event", "term", "ln((1 - p) / (1 - q)) AS if_absent", "ln(p / q) AS if_present")
-        .selectExpr("event", "term", "if_absent", "if_present - if_absent AS weight")
+        .selectExpr("*", "ln((1 - p) / (1 - q)) AS if_absent")
+        .selectExpr("event", "term", "if_absent", "ln(p / q) - if_absent AS weight")
     )
 
 
 def _starting_odds(event_posts: DataFrame, tagged: DataFrame, vocabulary: DataFrame) -> Lookup:
-    """Per event and hour in which it is active, the ``log_odds`` of a post with none of its terms."""
+    """Per event and active hour, the ``log_odds`` of a post with none of its terms."""
     hours = Lookup(count_by(tagged, "slot", name="n_hour"), "slot")
     silence = Lookup(sum_by(vocabulary, "event", of="if_absent", name="if_silent"), "event")
     active = silence.join(hours.join(count_by(event_posts, "event", "slot")))

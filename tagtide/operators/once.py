@@ -12,3 +12,8 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     generator that produces the column, and a one-element generator costs next to nothing.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def pin_column(rows: DataFrame, name: str) -> DataFrame:
+    """Make later filters on an existing column run here, and not further down the plan."""
+    return with_column_once(rows, name, F.col(name))

@@ -61,18 +61,32 @@ def restrict_to_top_keys(rows: DataFrame, chart: DataFrame, *keys: str) -> DataF
     return Lookup(chart.select(*keys), *keys).join(rows, "semi")
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Sort by a total order and number all rows from 1. The result stays in that order.
+def number_rows(
+    rows: DataFrame, order: Sequence[Column], name: str = "rank", running: str | None = None
+) -> DataFrame:
+    """Sort by a total order and number all rows from 1.
 
     Rows are numbered inside their range partition and shifted by the sizes of the partitions
-    before it. The checkpoint pins the sampled range bounds, so that sizes and rows agree.
+    before it. The checkpoint pins the sampled range bounds, so that sizes and rows agree. The
+    result stays in order, unless ``running`` names a count to add up as ``running_<count>`` too.
     """
-    ranged = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
-    partition = f"int(shiftright(_place, {_ROW_BITS}))"
-    sizes = dict(ranged.groupBy(F.expr(partition)).count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    first = f"array({', '.join(f'{number}L' for number in firsts)})[{partition}]"
-    return ranged.selectExpr("* EXCEPT (_place)", f"{first} + _place % {1 << _ROW_BITS} AS {name}")
+    placed = rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id())
+    ranged = materialize(placed).selectExpr("*", f"int(shiftright(_place, {_ROW_BITS})) AS _part")
+    totals = ranged.groupBy("_part").agg(F.expr("count(1)"), F.expr(f"sum({running or 0})"))
+    parts = totals.collect()
+    rows_before = _total_before({part: size for part, size, _ in parts})
+    added = [f"{rows_before} + _place % {1 << _ROW_BITS} + 1 AS {name}"]
+    if running:
+        sum_before = _total_before({part: total for part, _, total in parts})
+        so_far = "OVER (PARTITION BY _part ORDER BY _place ROWS UNBOUNDED PRECEDING)"
+        added.append(f"{sum_before} + sum({running}) {so_far} AS running_{running}")
+    return ranged.selectExpr("* EXCEPT (_place, _part)", *added)
+
+
+def _total_before(per_part: dict[int, int]) -> str:
+    """SQL for the sum of one number per partition over the partitions before a row's own."""
+    numbers = (per_part.get(part, 0) for part in range(max(per_part, default=0)))
+    return f"array({', '.join(f'{total}L' for total in accumulate(numbers, initial=0))})[_part]"
 
 
 def number_copies(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import slot_of
+from tagtide.storage.scratch import materialize
 
 
 def count_vector(
@@ -23,7 +24,8 @@ def count_vector(
         F.expr(f"sort_array(collect_list(struct(int({slot}) AS slot, n))) AS _filled")
     )
     skipped = "entry.slot - coalesce(get(_filled, i - 1).slot, -1) - 1"
-    head = f"flatten(transform(_filled, (entry, i) -> array_repeat(0L, {skipped}) || array(entry.n)))"
+    padded = f"array_repeat(0L, {skipped}) || array(entry.n)"
+    head = f"flatten(transform(_filled, (entry, i) -> {padded}))"
     tail = f"array_repeat(0L, {size - 1:d} - element_at(_filled, -1).slot)"
     return filled.selectExpr(*keys, f"{head} || {tail} AS {name}")
 
@@ -34,30 +36,31 @@ def trailing(aggregate: str, key: str, slots: int) -> str:
     return f"coalesce({aggregate} OVER (PARTITION BY {key} ORDER BY slot {frame}), 0)"
 
 
-def running_totals(counts: DataFrame, keys: Sequence[str], order: str, block_size: int) -> DataFrame:
-    """Accumulate ``n`` along ``order``, a SQL integer that is unique within the keys.
+def running_totals(counts: DataFrame, key: str, order: str, block_size: int) -> DataFrame:
+    """Accumulate ``n`` along ``order``, a SQL integer that is unique within a key.
 
-    Adds ``running_n`` and ``running_rows``, which include the row itself, and the keys'
+    Adds ``running_n`` and ``running_rows``, which include the row itself, and the key's
     ``total_n`` and ``total_rows``. No task sees more than ``block_size`` rows of a series: blocks
     are accumulated on their own and shifted by the totals of the blocks before them.
     """
-    blocked = counts.selectExpr("*", f"{order} AS _order", f"{order} div {block_size:d} AS _block")
-    series = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    before = f"{series} ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    blocked = materialize(counts).selectExpr(
+        "*", f"{order} AS _order", f"floor({order} / {block_size:d}) AS _block"
+    )
+    before = f"PARTITION BY {key} ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     shifts = (
-        blocked.groupBy(*keys, "_block")
+        blocked.groupBy(key, "_block")
         .agg(F.expr("sum(n) AS n"), F.expr("count(1) AS n_rows"))
         .selectExpr(
-            *keys,
+            key,
             "_block",
             f"coalesce(sum(n) OVER ({before}), 0) AS _n_before",
             f"coalesce(sum(n_rows) OVER ({before}), 0) AS _rows_before",
-            f"sum(n) OVER ({series}) AS total_n",
-            f"sum(n_rows) OVER ({series}) AS total_rows",
+            f"sum(n) OVER (PARTITION BY {key}) AS total_n",
+            f"sum(n_rows) OVER (PARTITION BY {key}) AS total_rows",
         )
     )
-    block = f"PARTITION BY {', '.join([*keys, '_block'])} ORDER BY _order ROWS UNBOUNDED PRECEDING"
-    return blocked.join(shifts.hint("merge"), [*keys, "_block"]).selectExpr(
+    block = f"PARTITION BY {key}, _block ORDER BY _order ROWS UNBOUNDED PRECEDING"
+    return blocked.join(shifts.hint("merge"), [key, "_block"]).selectExpr(
         *counts.columns,
         f"_n_before + sum(n) OVER ({block}) AS running_n",
         f"_rows_before + count(1) OVER ({block}) AS running_rows",
@@ -78,7 +81,7 @@ def sliding_totals(counts: DataFrame, key: str, seconds: int) -> DataFrame:
         "ts",
         f"floor(unix_seconds(ts) / {seconds:d}) AS _block",
         f"pmod(unix_seconds(ts), {seconds:d}) AS _offset",
-        "inline(array(struct(0 AS _back, n, 0L AS _lent), struct(1 AS _back, 0L AS n, n AS _lent)))",
+        "stack(2, 0, n, 0L, 1, 0L, n) AS (_back, n, _lent)",
     ).withColumn("_block", F.expr("_block - _back"))
     block = f"PARTITION BY {key}, _block ORDER BY _offset RANGE BETWEEN UNBOUNDED PRECEDING AND"
     window_n = (
@@ -102,7 +105,7 @@ def merge_spans(spans: DataFrame, key: str, gap_seconds: int) -> DataFrame:
     """Join a key's spans that overlap or lie less than a gap apart, numbered as ``episode``."""
     in_order = Window.partitionBy(key).orderBy("first_ts", "last_ts")
     reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = f"_reached IS NULL OR unix_seconds(first_ts) - unix_seconds(_reached) >= {gap_seconds:d}"
+    opens = f"(unix_seconds(first_ts) - unix_seconds(_reached) < {gap_seconds:d}) IS NOT TRUE"
     return (
         spans.withColumn("_reached", reached)
         .withColumn("episode", F.count_if(F.expr(opens)).over(in_order))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions import text
-from tagtide.operators.once import with_column_once
+from tagtide.operators.counts import count_by
+from tagtide.operators.once import pin_column
 from tagtide.operators.posts import dated
 from tagtide.operators.stop_list import StopList
 
@@ -23,7 +24,7 @@ def extract_hashtags(posts: DataFrame, stop: StopList) -> DataFrame:
     """Add ``hashtags``, in text order and with repeats."""
     found = F.coalesce(F.filter(text.pieces("text"), text.is_hashtag), F.array())
     listed = stop.drop_elements(posts.withColumn("hashtags", found), "hashtags")
-    return with_column_once(listed, "hashtags", F.col("hashtags"))
+    return pin_column(listed, "hashtags")
 
 
 def extract_words(posts: DataFrame, stop: StopList, keep_empty: bool = False) -> DataFrame:
@@ -36,7 +37,7 @@ def extract_words(posts: DataFrame, stop: StopList, keep_empty: bool = False) ->
     else:
         found = F.coalesce(F.filter(text.pieces(F.lower("text")), text.is_word), F.array())
     listed = stop.drop_elements(posts.withColumn("words", found), "words")
-    return with_column_once(listed, "words", F.col("words"))
+    return pin_column(listed, "words")
 
 
 def explode_tokens(rows: DataFrame, array_column: str) -> DataFrame:
@@ -67,17 +68,31 @@ def dated_hashtag_uses(posts: DataFrame, stop: StopList) -> DataFrame:
 
 def word_uses(posts: DataFrame, stop: StopList, keep_empty: bool = False) -> DataFrame:
     """One row per occurrence of a ``word``. See ``extract_words`` for ``keep_empty``."""
+    return stop.drop_rows(word_candidates(posts, keep_empty), "word")
+
+
+def word_candidates(posts: DataFrame, keep_empty: bool = False, once: bool = False) -> DataFrame:
+    """As ``word_uses`` before the stop list. With ``once``, repeats within a post are left out."""
     if keep_empty:
         found, wanted = text.lower_pieces("text"), ~text.is_link("word")
     else:
         found, wanted = text.pieces(F.lower("text")), text.is_word("word")
-    return stop.drop_rows(posts.withColumn("word", F.explode(found)).where(wanted), "word")
+    listed = F.array_distinct(found) if once else found
+    return posts.withColumn("word", F.explode(listed)).where(wanted)
+
+
+def token_counts(posts: DataFrame, stop: StopList, *keys: str) -> DataFrame:
+    """Occurrences ``n`` per keys and ``token``.
+
+    All pieces are counted first, so the rules run once per distinct piece and not once per use.
+    """
+    counts = count_by(piece_uses(posts), *keys, "token")
+    return filter_noise_tokens(pin_column(counts, "token"), stop)
 
 
-def distinct_word_uses(posts: DataFrame, stop: StopList) -> DataFrame:
-    """One row per post and ``word``, however often the post repeats the word."""
-    found = posts.withColumn("word", F.explode(F.array_distinct(text.pieces(F.lower("text")))))
-    return stop.drop_rows(found.where(text.is_word("word")), "word")
+def drop_stopped_counts(counts: DataFrame, stop: StopList) -> DataFrame:
+    """Apply a stop list to aggregated ``word_candidates``, again once per distinct word."""
+    return stop.drop_rows(pin_column(counts, "word"), "word")
 
 
 def tagged(posts: DataFrame) -> DataFrame:

@@ -64,8 +64,8 @@ class Watchlist:
             f"regexp_extract_all(_lowered, '(?s)(?=(.{{{length}}}))')"
             for length in range(1, _ANCHOR_LENGTH + 1)
         )
-        probes = lowered.selectExpr("*", f"explode(array_distinct(concat({substrings}))) AS _anchor")
-        return anchors.join(probes).selectExpr(
+        probe = f"explode(array_distinct(concat({substrings}))) AS _anchor"
+        return anchors.join(lowered.selectExpr("*", probe)).selectExpr(
             "* EXCEPT (_anchor, _keywords)", "explode(_keywords) AS keyword"
         )
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagtide.plans import (
     anomalies,
     events,
+    feed_health,
     files,
     geography,
     hashtags,
@@ -28,6 +29,7 @@ Plan = Callable[[SparkSession, str], DataFrame]
 _MODULES = (
     reports,
     ingest,
+    feed_health,
     files,
     posts,
     tokens,

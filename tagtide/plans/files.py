@@ -1,4 +1,4 @@
-"""The file readers and writers on their own. Each plan returns what it reads back from the files."""
+"""The file readers and writers on their own. Each plan returns what it reads back."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -256,7 +256,8 @@ def hashtag_spellings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 HASHTAG_SPELLINGS_SQL = rf"""
-SELECT lower(coalesce(nullif(regexp_extract(hashtag, '^#[\pL\pM\p{{Nd}}_]+'), ''), hashtag)) AS stem,
+SELECT lower(coalesce(nullif(regexp_extract(hashtag, '^#[\pL\pM\p{{Nd}}_]+'), ''),
+                      hashtag)) AS stem,
        sum(counts.n)::BIGINT AS n, count(*) AS n_spellings,
        first(hashtag ORDER BY counts.n DESC, hashtag) AS top_spelling, max(counts.n) AS top_n
 FROM ({COUNT_HASHTAGS_SQL}) AS counts GROUP BY stem"""

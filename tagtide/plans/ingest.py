@@ -37,12 +37,12 @@ checked AS (
         WHEN text IS NULL THEN 'no_text'
         WHEN ts IS NULL THEN 'bad_time' END AS fault
     FROM lines LEFT JOIN posts USING (line_id)),
-judged AS (
+marked AS (
     SELECT *, id IS NOT NULL AND line_id > min(line_id) OVER (PARTITION BY id, fault) AS again
     FROM checked)
 SELECT file_path, coalesce(fault, if(again, 'repeat', 'ok')) AS status,
        count(*) AS n, min(line_id) AS first_line_id
-FROM judged GROUP BY ALL"""
+FROM marked GROUP BY ALL"""
 
 
 def profile_columns(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,7 +67,8 @@ def watchlist_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 WATCHLIST_COOCCURRENCE_SQL = f"""{POSTS},
-matches AS MATERIALIZED (SELECT row_no, keyword FROM words JOIN keywords ON contains(word, keyword)),
+matches AS MATERIALIZED (
+    SELECT row_no, keyword FROM words JOIN keywords ON contains(word, keyword)),
 counts AS (SELECT keyword, word, count(*) AS n FROM matches JOIN words USING (row_no) GROUP BY ALL)
 {ranked("FROM counts", "word", 20, per="keyword")}"""
 

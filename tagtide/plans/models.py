@@ -32,6 +32,12 @@ def post_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return classifiers.predict_sentiment(tables.posts(), tables.stop_list(), verdicts)
 
 
+def hashtag_mood(spark: SparkSession, folder: str) -> DataFrame:
+    """The mood around every hashtag, from the likely sentiment of its distinct posts."""
+    stop = Tables(spark, folder).stop_list()
+    return classifiers.hashtag_mood(post_sentiment(spark, folder), stop)
+
+
 def attach_untagged_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Posts without a hashtag, attached to the event whose vocabulary they use."""
     tables = Tables(spark, folder)

@@ -16,7 +16,8 @@ def stop_key(piece: str) -> str:
 def ranked(counts: str, item: str, k: int, per: str = "", by: str = "n") -> str:
     """A statement for the ``k`` leading rows of a query, in all or per group, with their rank."""
     window = f"{'PARTITION BY ' + per if per else ''} ORDER BY {by} DESC, {item} NULLS LAST"
-    return f"SELECT *, (row_number() OVER ({window}))::INT AS rank FROM ({counts}) QUALIFY rank <= {k}"
+    rank = f"(row_number() OVER ({window}))::INT AS rank"
+    return f"SELECT *, {rank} FROM ({counts}) QUALIFY rank <= {k}"
 
 
 def slot_counts(slot: str, size: int) -> str:

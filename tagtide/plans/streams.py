@@ -53,8 +53,8 @@ def stream_trending_words(spark: SparkSession, folder: str) -> DataFrame:
 
 STREAM_TRENDING_WORDS_SQL = f"""{POSTS},
 placed AS (
-    SELECT time_bucket(INTERVAL 15 MINUTES, ts) - to_minutes(unnest([0, 15, 30, 45])) AS window_start,
-           token
+    SELECT token, time_bucket(INTERVAL 15 MINUTES, ts)
+                  - to_minutes(unnest([0, 15, 30, 45])) AS window_start
     FROM tokens WHERE ts IS NOT NULL),
 counts AS (SELECT window_start, token, count(*) AS n FROM placed GROUP BY ALL)
 {ranked("FROM counts", "token", 10, per="window_start")}"""
@@ -95,10 +95,10 @@ def stream_hashtag_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STREAM_HASHTAG_HOURLY_COUNTS_SQL = f"""{POSTS},
-judged AS (SELECT *, coalesce(epoch(received_at) - epoch(ts) > 3600, false) AS late FROM dated_tags)
+marked AS (SELECT *, coalesce(epoch(received_at) - epoch(ts) > 3600, false) AS late FROM dated_tags)
 SELECT hashtag, date_trunc('hour', ts) AS hour_start,
        count(*) FILTER (NOT late) AS n, count(*) FILTER (late) AS n_late
-FROM judged GROUP BY ALL"""
+FROM marked GROUP BY ALL"""
 
 
 def stream_keyword_countries(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,6 +119,6 @@ def stream_hashtag_counts_with_deletes(spark: SparkSession, folder: str) -> Data
 
 
 STREAM_HASHTAG_COUNTS_WITH_DELETES_SQL = f"""{DUMPS},
-judged AS (SELECT hashtag, coalesce(id IN (SELECT deleted_id FROM source), false) AS gone FROM tags)
+marked AS (SELECT hashtag, coalesce(id IN (SELECT deleted_id FROM source), false) AS gone FROM tags)
 SELECT hashtag, count(*) FILTER (NOT gone) AS n, count(*) FILTER (gone) AS n_deleted
-FROM judged GROUP BY ALL"""
+FROM marked GROUP BY ALL"""

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.analyses import words
 from tagtide.operators import ranking, tokens
-from tagtide.operators.counts import count_by
 from tagtide.plans.sql import POSTS, ranked, stop_key
 from tagtide.sources.tables import Tables
 
@@ -13,7 +12,7 @@ _TOKEN_COUNTS = "SELECT token, count(*) AS n FROM tokens GROUP BY ALL"
 
 def _token_counts(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
-    return count_by(tokens.token_uses(tables.posts(), tables.stop_list()), "token")
+    return tokens.token_counts(tables.posts(), tables.stop_list())
 
 
 def sort_by_count(spark: SparkSession, folder: str) -> DataFrame:

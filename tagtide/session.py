@@ -14,4 +14,5 @@ DEFAULTS = {
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. The master and the resources are left to ``spark-submit``."""
-    return SparkSession.builder.appName("tagtide").config(map=DEFAULTS | (settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("tagtide")
+    return builder.config(map=DEFAULTS | (settings or {})).getOrCreate()

@@ -1,5 +1,6 @@
 """Daily dumps: text files with one JSON record of the feed per line."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,6 +84,18 @@ def write_dumps(lines: DataFrame, folder: str) -> None:
     named.write.partitionBy("dump").text(folder)
 
 
+def may_hold(lines: DataFrame, keyword: str) -> DataFrame:
+    """Drop lines that cannot hold a keyword in any case, which is much cheaper than decoding them.
+
+    JSON can hide the characters of a plain keyword only in a Unicode escape, so lines with one
+    stay. For other keywords all lines stay.
+    """
+    if not re.fullmatch(r"[A-Za-z0-9#@_]+", keyword):
+        return lines
+    has_escape = F.contains("raw_line", F.lit("\\u"))
+    return lines.where(has_escape | F.contains(F.lower("raw_line"), F.lit(keyword.lower())))
+
+
 def decode(lines: DataFrame, fields: Sequence[str] = tuple(RECORD_FIELDS)) -> DataFrame:
     """Add ``record``, the chosen fields of ``raw_line``; null unless it is one whole JSON object.
 
@@ -153,3 +166,11 @@ def read_posts(
 ) -> DataFrame:
     """The posts of some dumps as one table. Naming fewer ``fields`` makes decoding cheaper."""
     return posts_from_lines(read_lines(spark, paths), fields)
+
+
+def read_inferred(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The records of some dumps with all their fields, for exploring, at the cost of an extra pass.
+
+    Damaged lines are dropped. A field that is always null gets no column, as its type is unknown.
+    """
+    return spark.read.json(list(paths), mode="DROPMALFORMED", dropFieldIfAllNull=True)

@@ -1,5 +1,6 @@
 """Stop-list files: UTF-8 text with one entry per line."""
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.functions.text import stop_key_sql
@@ -24,6 +25,12 @@ def read_stop_list(spark: SparkSession, path: str) -> StopList:
     return StopList(read_entries(spark, path))
 
 
+def builtin_stop_list(spark: SparkSession, language: str = "english") -> StopList:
+    """The list that ships with Spark for a language, for users who have no file of their own."""
+    words = StopWordsRemover.loadDefaultStopWords(language)
+    return StopList(spark.createDataFrame([(word,) for word in words], "entry string"))
+
+
 def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
     """Each distinct lower-cased, trimmed ``word`` of a file, and the ``n`` lines that give it."""
     words = read_entries(spark, path).selectExpr(f"{stop_key_sql('entry')} AS word")

@@ -62,9 +62,6 @@ class SharedPath:
         names = sorted(entry.getPath().getName() for entry in found)
         return [self / name for name in names if name.startswith(prefix)]
 
-    def make_folder(self) -> None:
-        self._file_system.mkdirs(self._hadoop_path)
-
     def move_to(self, target: SharedPath) -> None:
         """Rename to ``target``, which must not exist yet."""
         if target.exists():

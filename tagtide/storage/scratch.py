@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
 
+import json
 import tempfile
 import uuid
 from typing import Any
@@ -33,32 +34,36 @@ def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
     return SharedPath(spark, checkpoint_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a reliable checkpoint."""
+def materialize(rows: DataFrame, step: int = 1) -> DataFrame:
+    """Compute ``rows`` once, into a reliable checkpoint.
+
+    A checkpoint keeps the planner's size estimate, which multiplies with every join of a loop until
+    planning stalls. So a loop passes its ``step``, from 1, and gets a table at intervals.
+    """
+    if step % _STEPS_PER_TABLE == 0:
+        return materialize_table(rows)
     checkpoint_root(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialize_table(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute ``rows`` once, into Parquet.
-
-    Unlike a checkpoint, a table lets its readers skip columns and folders, and it replaces the
-    planner's size estimate, which multiplies with every join of a loop, by the true size.
-    """
+def materialize_table(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into Parquet, whose size is known and whose columns can be skipped."""
     spark = rows.sparkSession
     path = scratch_folder(spark, "table").path
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(
     rows: DataFrame, step: int = 1, **metrics: str
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Compute ``rows`` once and evaluate the named SQL aggregates over them in the same pass.
-
-    A loop passes its ``step``, counted from 1, to get a table instead of a checkpoint at intervals.
-    """
+    """As ``materialize``, also evaluating the named SQL aggregates in the same pass."""
     observation = Observation()
     aggregates = [F.expr(f"{sql} AS {name}") for name, sql in metrics.items()]
-    store = materialize if step % _STEPS_PER_TABLE else materialize_table
-    return store(rows.observe(observation, *aggregates)), observation.get
+    return materialize(rows.observe(observation, *aggregates), step), observation.get
+
+
+def materialize_with_periods(rows: DataFrame, period: str) -> tuple[DataFrame, set[int]]:
+    """As ``materialize``, also returning the distinct period numbers. The calendar bounds them."""
+    stored, found = materialize_measured(rows, periods=f"to_json(collect_set({period}))")
+    return stored, set(json.loads(found["periods"]))

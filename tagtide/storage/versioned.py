@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tagtide.storage.paths import SharedPath
-from tagtide.storage.scratch import materialize_measured
+from tagtide.storage.scratch import materialize_with_periods
 
 
 class Change(NamedTuple):
@@ -60,7 +60,8 @@ class VersionedTable:
     ) -> None:
         """Add ``rows``, drop the earlier rows of the parts ``replacing`` and record ``change``."""
         state = self._current()
-        parts = {part: names for part, names in state["parts"].items() if int(part) not in replacing}
+        stored = state["parts"]
+        parts = {part: stored[part] for part in stored if int(part) not in replacing}
         written = self._write(rows)
         for part, name in written.items():
             parts[part] = [*parts.get(part, []), name]
@@ -78,8 +79,7 @@ class VersionedTable:
             return
         touched = {0}
         if self._part is not None:
-            rows, found = materialize_measured(rows, parts=f"to_json(collect_set({self._part}))")
-            touched = set(json.loads(found["parts"]))
+            rows, touched = materialize_with_periods(rows, self._part)
         self.commit(combine(self.read(touched).unionByName(rows)), change, replacing=touched)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:

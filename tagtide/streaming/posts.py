@@ -1,14 +1,12 @@
 """Streams that store posts."""
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tagtide.functions.times import DAY, instant, slot_of
 from tagtide.jobs.ingest import PostTable, sort_lines
-from tagtide.storage.scratch import materialize_measured
+from tagtide.storage.scratch import materialize_with_periods
 from tagtide.storage.versioned import Change, VersionedTable
 from tagtide.streaming.base import LiveJob, MergingJob
 
@@ -49,11 +47,9 @@ class UniquePosts(MergingJob):
             return
         distinct = delivery.where("id IS NOT NULL").select(*self._KEY).distinct()
         period = F.coalesce(slot_of("ts", self._part_seconds), F.lit(0)).alias("period")
-        arrived, found = materialize_measured(
-            distinct.withColumn("ts", instant("created_at")).select(*self._KEY, period),
-            periods="to_json(collect_set(period))",
-        )
-        stored = self._posts.read(set(json.loads(found["periods"]))).alias("stored")
+        placed = distinct.withColumn("ts", instant("created_at")).select(*self._KEY, period)
+        arrived, periods = materialize_with_periods(placed, "period")
+        stored = self._posts.read(periods).alias("stored")
         same_post = F.expr(" AND ".join(f"arrived.{key} <=> stored.{key}" for key in self._KEY))
         self._posts.commit(arrived.alias("arrived").join(stored, same_post, "anti"), change)
 

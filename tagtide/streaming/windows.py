@@ -1,6 +1,5 @@
 """Streams whose results depend on neighbouring times: rankings, alerts and episodes."""
 
-import json
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from tagtide.operators.counts import count_by, sum_by
 from tagtide.operators.posts import as_posts, dated, with_slot
 from tagtide.operators.ranking import top_k_per
 from tagtide.operators.stop_list import StopList
-from tagtide.storage.scratch import materialize_measured
+from tagtide.storage.scratch import materialize_measured, materialize_with_periods
 from tagtide.storage.versioned import Change, VersionedTable
 from tagtide.streaming.base import MergingJob
 
@@ -42,11 +41,8 @@ class SlotJob(MergingJob):
     def absorb(self, delivery: DataFrame, change: Change) -> None:
         if self._results.has_applied(change):
             return
-        items = self._items(with_slot(dated(as_posts(delivery)), self.slot_seconds))
-        arrived, found = materialize_measured(
-            count_by(items, "slot", "item"), slots="to_json(collect_set(slot))"
-        )
-        touched = set(json.loads(found["slots"]))
+        posts = with_slot(dated(as_posts(delivery)), self.slot_seconds)
+        arrived, touched = materialize_with_periods(self._count(posts), "slot")
         if not self._counts.has_applied(change):
             stored = self._counts.read(self._parts(touched))
             added = sum_by(stored.unionByName(arrived), "slot", "item")
@@ -56,15 +52,16 @@ class SlotJob(MergingJob):
         needed = {slot + offset for slot in outdated for offset in self.offsets}
         counts = self._counts.read(self._parts(needed)).where(in_numbers("slot", needed))
         renewed = self._derive(counts).where(in_numbers("slot", outdated))
-        kept = self._results.read(self._parts(outdated)).where(f"NOT {in_numbers('slot', outdated)}")
-        self._results.commit(kept.unionByName(renewed), change, replacing=self._parts(outdated))
+        parts = self._parts(outdated)
+        kept = self._results.read(parts).where(f"NOT {in_numbers('slot', outdated)}")
+        self._results.commit(kept.unionByName(renewed), change, replacing=parts)
 
     def _parts(self, slots: set[int]) -> set[int]:
         return {slot // self._slots_per_part for slot in slots}
 
     @abstractmethod
-    def _items(self, posts: DataFrame) -> DataFrame:
-        """One row per occurrence of an ``item``, with its post's ``slot``."""
+    def _count(self, posts: DataFrame) -> DataFrame:
+        """Occurrences ``n`` per ``slot`` and ``item``."""
 
     @abstractmethod
     def _derive(self, counts: DataFrame) -> DataFrame:
@@ -84,8 +81,8 @@ class TrendingWords(SlotJob):
         charts = self._results.read().select(start, "item", "n", "rank")
         return charts.toDF("window_start", "token", "n", "rank")
 
-    def _items(self, posts: DataFrame) -> DataFrame:
-        return tokens.token_uses(posts, self._stop).selectExpr("slot", "token AS item")
+    def _count(self, posts: DataFrame) -> DataFrame:
+        return tokens.token_counts(posts, self._stop, "slot").withColumnRenamed("token", "item")
 
     def _derive(self, counts: DataFrame) -> DataFrame:
         windows = f"explode(sequence(slot - {self.offsets[-1]}, slot)) AS slot"
@@ -109,8 +106,9 @@ class BurstAlerts(SlotJob):
         alerts = self._results.read().select("item", start, "n", "n_before")
         return alerts.toDF("hashtag", "slot_start", "n", "n_before")
 
-    def _items(self, posts: DataFrame) -> DataFrame:
-        return tokens.hashtag_uses(posts, self._stop).selectExpr("slot", "hashtag AS item")
+    def _count(self, posts: DataFrame) -> DataFrame:
+        counts = count_by(tokens.hashtag_uses(posts, self._stop), "slot", "hashtag")
+        return counts.withColumnRenamed("hashtag", "item")
 
     def _derive(self, counts: DataFrame) -> DataFrame:
         n_before = series.trailing("sum(n)", "item", -self.offsets[0])

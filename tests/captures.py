@@ -74,7 +74,7 @@ _POINTS = [
     [181.0, 0.0],
 ]
 _BATCHES = ["Day1", "Day2", "007", "", "late/a=b", "Day7"]
-_FILES = ["Day9/Posts-Day1.json", "b/Day1-extra.json", "Day2 Day3+%41.json", "a.b/[rest].json", "007"]
+_FILES = ["Day9/Posts-Day1.json", "b/Day1-b.json", "Day2 Day3+%41.json", "a.b/[rest].json", "007"]
 _NO_POSTS = [
     "",
     " \t",
@@ -129,7 +129,7 @@ def awkward(seed: int = 7, size: int = 900) -> dict[str, list]:
     return {
         "raw_posts": records,
         "dump_lines": _dump_lines(rng, records),
-        "sentiment_labels": [(rng.randrange(-20, 700), rng.choice(moods)) for _ in range(size // 2)],
+        "sentiment_labels": [(rng.randrange(-20, 700), rng.choice(moods)) for _ in range(450)],
         "stop_words": list(enumerate(["The", " the\t", "rt", "drasim", "#STOPPED", "don't"])),
         "stop_words_fr": list(enumerate(["le\r", "\r", "ÉTÉ \r", "", "deux mots\r", "LE"])),
         "watch_terms": [(number, *term) for number, term in enumerate(terms)],

@@ -30,7 +30,7 @@ def rows(result: DataFrame) -> list[tuple]:
 
 
 def assert_same_result(result: DataFrame, expected: pa.Table) -> None:
-    """Columns, types and rows must agree. Row order is free and floats may differ in last digits."""
+    """Columns, types and rows must agree. Row order and the last digits of floats are free."""
     actual = result.toArrow()
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows

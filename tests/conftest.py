@@ -31,6 +31,7 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's zone, so it is one with an odd offset.
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -1,6 +1,6 @@
 """Limits and gaps that must be decided exactly."""
 
-from tagtide.analyses import anomalies, events
+from tagtide.analyses import anomalies, events, feed_health
 from tests import samples
 from tests.compare import rows
 from tests.samples import moment, post
@@ -50,3 +50,10 @@ def test_bursts_connect_through_adjacent_hours_and_shared_posts(spark, stop):
         (moment(0), moment(2 * HOUR), ["#quake", "#relief"], 4),
         (moment(HOUR), moment(HOUR), ["#match"], 1),
     ]
+
+
+def test_scheduler_is_told_from_a_busy_person_and_from_one_flurry(spark):
+    times = {1: range(0, 40 * 900, 900), 2: range(0, 40 * 1021, 1021), 3: range(40), None: [0]}
+    posts = [post("hi", at=second, user_id=user) for user in times for second in times[user]]
+    found = feed_health.scheduled_accounts(samples.posts(spark, posts))
+    assert rows(found) == [(1, 40, 40, 9 / 39)]

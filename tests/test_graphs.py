@@ -81,7 +81,7 @@ def test_hashtag_communities_are_connected_and_beat_the_heaviest_edges(spark, we
     for (a, b), weight in weights.items():
         neighbours[a].append((-weight, b))
         neighbours[b].append((-weight, a))
-    heaviest = smallest_connected(neighbours, [(tag, min(neighbours[tag])[1]) for tag in neighbours])
+    heaviest = smallest_connected(neighbours, [(a, min(neighbours[a])[1]) for a in neighbours])
 
     found = rows(networks.hashtag_communities(spark, week))
     groups = {hashtag: community for hashtag, community, _ in found}
@@ -100,7 +100,8 @@ def test_pagerank_with_a_hub_a_trap_and_dead_ends(spark):
 
 def test_mention_influence_is_converged(spark, week):
     mentions = f"""{POSTS}
-        SELECT lower(screen_name) AS src, lower(regexp_extract(piece, '^@([A-Za-z0-9_]+)', 1)) AS dst
+        SELECT lower(screen_name) AS src,
+               lower(regexp_extract(piece, '^@([A-Za-z0-9_]+)', 1)) AS dst
         FROM pieces WHERE src != '' AND dst != '' AND src != dst"""
     edges = set(sql_rows(mentions, week))
     found = rows(networks.mention_influence(spark, week))

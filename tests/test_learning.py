@@ -44,7 +44,8 @@ def test_classifier_keeps_up_with_plain_naive_bayes_on_held_out_posts(spark, wee
     words = defaultdict(list, sql_rows(statement, week))
     found = rows(plan(spark, week))
     train = [(words[text], label) for _, text, label, split, _ in found if split == "train"]
-    test = [(words[text], label, guess) for _, text, label, split, guess in found if split == "test"]
+    held_out = [row for row in found if row[3] == "test"]
+    test = [(words[text], label, guess) for _, text, label, _, guess in held_out]
     baseline = add_one_bayes(train)
     accuracy = np.mean([guess == label for _, label, guess in test])
     assert accuracy >= np.mean([baseline(text) == label for text, label, _ in test]) - 0.01
@@ -69,7 +70,15 @@ def test_verdicts_are_decided_by_majority_and_test_labels_are_not_learned(spark,
 def test_country_with_one_or_no_training_row(spark, stop, post_id, predicted):
     given = [post("", id=post_id, place={"country": "Norland"}), post("hi", place={"country": ""})]
     found = classifiers.predict_country(samples.posts(spark, given), stop)
-    assert dict(rows(found.select("country", "predicted"))) == {"Norland": predicted, None: predicted}
+    by_country = dict(rows(found.select("country", "predicted")))
+    assert by_country == {"Norland": predicted, None: predicted}
+
+
+def test_mood_counts_each_post_once_per_hashtag(spark, stop):
+    scored = [("#rain #rain", "negative"), ("#rain #spring", "positive"), ("#rain", "negative")]
+    posts = samples.frame(spark, "text string, predicted string", [*scored, ("#rain", None)])
+    moods = sorted(rows(classifiers.hashtag_mood(posts, stop)))
+    assert moods == [("#rain", 4, 1, 2, -0.25), ("#spring", 1, 1, 0, 1.0)]
 
 
 def hour_counts(folder: str) -> dict[str, dict[str, np.ndarray]]:
@@ -102,7 +111,7 @@ def test_forecast_beats_the_mean_of_the_earlier_days(spark, week):
     everyday = {tag: days for tag, days in hour_counts(week).items() if set(history) <= set(days)}
     found = rows(models.forecast_hashtag_hours(spark, week))
     assert sorted(row[:3] for row in found) == sorted(
-        (hashtag, hour, days["Day7"][hour]) for hashtag, days in everyday.items() for hour in range(24)
+        (tag, hour, days["Day7"][hour]) for tag, days in everyday.items() for hour in range(24)
     )
     mean_errors = [sum(days[d] for d in history) / 6 - days["Day7"] for days in everyday.values()]
     assert sum((row[3] - row[2]) ** 2 for row in found) < np.sum(np.square(mean_errors))
@@ -130,7 +139,8 @@ def themed(spark):
             words.append(tag or f"#own{number}")
         text = " ".join(rng.choice([word, word.title(), f"{word},"]) for word in words)
         records.append(post(text, at=rng.randrange(2 * HOUR), id=number))
-    return samples.posts(spark, [*records, post(None), post("", id=None), post("river goal " * 900)])
+    odd = [post(None), post("", id=None), post("river goal " * 900)]
+    return samples.posts(spark, records + odd)
 
 
 def test_untagged_posts_return_to_the_event_whose_hashtag_was_hidden(themed, stop):

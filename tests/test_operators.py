@@ -52,8 +52,8 @@ def test_long_watchlist_is_joined_with_the_same_result(spark, awkward):
     tables = Tables(spark, awkward)
     posts, stop = tables.posts(), tables.stop_list()
     inlined, joined = tables.watchlist(), Watchlist(tables.read("watch_terms"), max_inline=2)
-    shares = [unordered(keywords.watchlist_hourly_share(posts, stop, it)) for it in (inlined, joined)]
-    assert shares[0] == shares[1]
+    expected = unordered(keywords.watchlist_hourly_share(posts, stop, inlined))
+    assert unordered(keywords.watchlist_hourly_share(posts, stop, joined)) == expected
     uses = tokens.hashtag_uses(posts, stop).select("hashtag", "id")
     assert unordered(joined.keep_hashtags(uses)) == unordered(inlined.keep_hashtags(uses))
 
@@ -80,7 +80,7 @@ def test_flood_of_copies_is_expanded_by_several_tasks(spark):
 def test_running_totals_carry_over_blocks(spark):
     steps = sorted(random.Random(2).sample(range(-50, 50), 40))
     counts = samples.frame(spark, "key int, step int, n bigint", [(1, s, s % 7) for s in steps])
-    totals = series.running_totals(counts, ["key"], "step", block_size=8).orderBy("step")
+    totals = series.running_totals(counts, "key", "step", block_size=8).orderBy("step")
     running = list(accumulate(step % 7 for step in steps))
     expected = [(total, place, running[-1], 40) for place, total in enumerate(running, start=1)]
     assert rows(totals.select("running_n", "running_rows", "total_n", "total_rows")) == expected

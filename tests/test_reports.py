@@ -47,7 +47,8 @@ def test_profile_is_valid_json_and_a_rerun_replaces_it(spark, inputs, output, tm
         '#"é\\"': {"WEDNESDAY FEBRUARY": [1] + [0] * 23},
         "#Storm": {"WEDNESDAY FEBRUARY": [1, 0, 1] + [0] * 21},
     }
-    samples.write_dump(tmp_path / "Posts-Day1.json", [{"created_at": feed_time(0), "text": "#calm"}])
+    corrected = [{"created_at": feed_time(0), "text": "#calm"}]
+    samples.write_dump(tmp_path / "Posts-Day1.json", corrected)
     reports.hashtag_hourly_profile(spark, *inputs, str(output))
     assert list(json.loads(document.read_bytes())) == ["#calm"]
     assert list(output.glob("[!._]*")) == [document]
@@ -120,8 +121,9 @@ def test_restart_keeps_finished_reports_and_redoes_the_rest(spark, inputs, outpu
 
 
 def test_report_made_with_other_parameters_is_not_finished(spark, inputs, output):
+    names = ["trending_words"]
     for hours, n_tokens in [((0, 23), 3), ((2, 2), 2)]:
-        chart = all_reports.run_reports(spark, *inputs, str(output), hours, names=["trending_words"])
+        chart = all_reports.run_reports(spark, *inputs, str(output), hours, names=names)
         assert chart.count() == n_tokens
 
 

@@ -4,7 +4,9 @@ import gzip
 
 import pytest
 
+from tagtide import as_posts
 from tagtide.analyses import dump_quality
+from tagtide.operators import tokens
 from tagtide.sources import dumps, stop_files
 from tests import samples
 from tests.compare import rows
@@ -52,6 +54,20 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
     assert sorted(numbered) == [(number, str(number)) for number in range(1, 500)]
 
 
+def test_keyword_prefilter_keeps_every_line_that_could_match(spark):
+    contents = ['{"text":"RAIN"}', r'{"text":"r\u0061in"}', r'{"text":"a\/b"}', '{"text":"sun"}']
+    lines = samples.lines(spark, [(number, "f", line) for number, line in enumerate(contents)])
+    assert rows(dumps.may_hold(lines, "Rain").select("line_id")) == [(0,), (1,)]
+    assert dumps.may_hold(lines, "a/b").count() == 4
+
+
+def test_inferred_schema_keeps_undeclared_fields_and_survives_null_places(spark, tmp_path):
+    contents = [{"text": "the rain", "place": None, "likes": 3}, "{cut off"]
+    found = as_posts(dumps.read_inferred(spark, [samples.write_dump(tmp_path / "d", contents)]))
+    uses = tokens.word_uses(found, stop_files.builtin_stop_list(spark))
+    assert rows(uses.select("word", "likes")) == [("rain", 3)]
+
+
 def test_fields_are_found_at_any_depth(spark):
     nested = '{"k":' * 8 + '[{"unseen":1}]' + "}" * 8
     found = dump_quality.schema_by_file(samples.lines(spark, [(1, "f", nested), (2, "f", nested)]))

@@ -94,7 +94,8 @@ def test_late_post_joins_two_episodes(spark, stop, feed):
 
 def test_posts_over_an_hour_late_are_counted_apart_and_kept(spark, stop, feed):
     live = feed(totals.HourlyHashtagCounts, stop)
-    live.deliver(samples.records(spark, [post("#rain", delay=3600), post("#rain", received_at=None)]))
+    on_time = [post("#rain", delay=3600), post("#rain", received_at=None)]
+    live.deliver(samples.records(spark, on_time))
     counts = live.deliver(samples.records(spark, [post("#rain", delay=3601, id=9)]), stop_at=2)
     assert counts == [("#rain", moment(0), 2, 1)]
     assert rows(live.new_job().late_posts().select("id")) == [(9,)]
