@@ -12,12 +12,15 @@ from tagtide.operators.posts import dated, with_slot
 from tagtide.operators.ranking import sort_by_count, top_k_per
 from tagtide.operators.stop_list import StopList
 from tagtide.operators.watchlist import Watchlist
+from tagtide.storage.scratch import materialize
 
 QUIET_GAP = 30 * MINUTE
 
 # The sentence that reports a hashtag with the time strings of its first and last post.
 _REPORT = "%s started at %s and ended at %s"
 
+_COVERS = "span.first <= segment AND segment < span.after"
+
 
 def event_timeframe(posts: DataFrame, stop: StopList) -> DataFrame:
     """The commonest hashtag with its first and last instant, also as a ``report`` sentence."""
@@ -120,16 +123,30 @@ def words_during_events(
     days = Lookup(_spans_by_day(lifespans(posts, stop, watchlist)), "slot")
     segment = F.expr("array_max(filter(cuts, cut -> cut <= unix_seconds(ts)))")
     placed = with_column_once(days.join(with_slot(dated(posts), DAY)), "segment", segment)
-    covers = "span.first <= segment AND segment < span.after"
-    covered = placed.where(f"exists(spans, span -> {covers})").select("slot", "segment", "text")
-    per_segment = count_by(tokens.word_candidates(covered), "slot", "segment", "word")
-    per_span = (
-        days.join(tokens.drop_stopped_counts(per_segment, stop))
-        .selectExpr("segment", "word", "n", "explode(spans) AS span")
-        .where(covers)
-        .select("span.hashtag", "word", "n")
+    covered = placed.where(f"exists(spans, span -> {_COVERS})").select("slot", "segment", "text")
+    counted = count_by(tokens.word_candidates(covered), "slot", "segment", "word")
+    per_segment = materialize(
+        tokens.drop_stopped_counts(counted, stop).selectExpr(
+            "*", "sum(n) OVER (PARTITION BY word) AS overall"
+        )
+    )
+
+    # An event's k-th word has at least the count of the k-th word of any of its segments. Words
+    # with fewer uses overall, the long tail, cannot make its chart and are not added up.
+    kth = top_k_per(per_segment, ["slot", "segment"], "word", k).where(f"rank = {k:d}")
+    floors = _per_event(kth, days).groupBy("hashtag").agg(F.expr("max(n) AS floor"))
+    contenders = (
+        Lookup(floors, "hashtag")
+        .join(_per_event(per_segment, days), "left")
+        .where("overall >= coalesce(floor, 0)")
     )
-    return top_k_per(sum_by(per_span, "hashtag", "word"), ["hashtag"], "word", k)
+    return top_k_per(sum_by(contenders, "hashtag", "word"), ["hashtag"], "word", k)
+
+
+def _per_event(per_segment: DataFrame, days: Lookup) -> DataFrame:
+    """A segment's rows, once for the ``hashtag`` of each span that covers it."""
+    spanned = days.join(per_segment).selectExpr(*per_segment.columns, "explode(spans) AS span")
+    return spanned.where(_COVERS).select(*per_segment.columns, "span.hashtag")
 
 
 def _spans_by_day(spans: DataFrame) -> DataFrame:

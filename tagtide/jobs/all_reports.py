@@ -84,7 +84,7 @@ def run_reports(
 ) -> DataFrame:
     """Write each named report to ``output/<name>`` and return a summary row per reported item.
 
-    A report is finished once its folder records the paths and parameters it was made with. A
+    A report is finished once its folder records the inputs and parameters it was made with. A
     restart keeps such reports and redoes the others. Any failed write fails the run.
     """
     names = list(dict.fromkeys(names))
@@ -96,9 +96,8 @@ def run_reports(
 
     root = SharedPath(spark, output)
     reports = _reports(hours, keyword)
-    settings = {
-        name: json.dumps([sorted(dump_paths), stop_file, reports[name].parameter]) for name in names
-    }
+    inputs = _fingerprint(spark, dump_paths, stop_file)
+    settings = {name: json.dumps([inputs, reports[name].parameter]) for name in names}
     pending = [name for name in names if not _is_finished(root / name, settings[name])]
     if pending:
         stop = read_stop_list(spark, stop_file)
@@ -115,6 +114,13 @@ def run_reports(
     return spark.read.schema(_SUMMARY_SCHEMA).parquet(*summaries)
 
 
+def _fingerprint(spark: SparkSession, dump_paths: Sequence[str], stop_file: str) -> int | None:
+    """A number that changes when an input file comes, goes or is modified. No content is read."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([*dump_paths, stop_file])
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 def _is_finished(folder: SharedPath, settings: str) -> bool:
     marker = folder / _FINISHED
     return marker.exists() and marker.read_text() == settings

@@ -16,8 +16,8 @@ class PostStore:
     """The current version of every post that no delete notice names.
 
     A merge compares a file with the store's narrow key columns and writes only what changes:
-    inserts, updates that name the line they replace, and deletes, which stay as tombstones. Stored
-    texts are neither read nor rewritten until ``compact`` is called.
+    inserts, updates that name the line they replace, and deletes, which stay as tombstones. Reading
+    skips the replaced versions, and ``compact`` removes them.
     """
 
     _SCHEMA = (

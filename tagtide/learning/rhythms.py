@@ -101,14 +101,15 @@ def forecast_hours(posts: DataFrame, stop: StopList, target_batch: str) -> DataF
     )
     median = "(days[(size(days) - 1) div 2] + days[size(days) div 2]) / 2"
     level = "aggregate(days, 0D, (total, n) -> total + least(n, ceiling)) / size(days)"
-    levels = hours.selectExpr("*", f"{median} + 3 * sqrt({median} + 1) AS ceiling")
+    # A day may be twice as busy as the median, plus three deviations of chance, without a burst.
+    levels = hours.selectExpr("*", f"2 * {median} + 3 * sqrt({median} + 1) AS ceiling")
     return _borrow_from_neighbours(levels.selectExpr("*", f"{level} AS level"), n_days)
 
 
 def _borrow_from_neighbours(levels: DataFrame, n_days: int) -> DataFrame:
-    """Move each hour's level up to halfway to the mean of the hours around it.
+    """Move each hour's level up to a third of the way to the mean of the hours around it.
 
-    Rare hashtags, whose hours differ mostly by chance, move the whole way, and busy ones hardly.
+    Rare hashtags, whose hours differ mostly by chance, move that far, and busy ones hardly.
     """
     clock = "OVER (PARTITION BY hashtag ORDER BY hour)"
     earlier = f"coalesce(lag(level) {clock}, lead(level, 23) {clock})"
@@ -121,6 +122,6 @@ def _borrow_from_neighbours(levels: DataFrame, n_days: int) -> DataFrame:
             "hashtag",
             "hour",
             "actual",
-            "level + pull / 2 * chance / (chance + pull * pull) AS forecast",
+            "level + pull / 3 * chance / (chance + pull * pull) AS forecast",
         )
     )

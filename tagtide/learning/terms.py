@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators import baskets
-from tagtide.operators.counts import sum_by
 from tagtide.operators.lookup import Lookup
 from tagtide.operators.once import pin_column
 from tagtide.operators.stop_list import StopList
-from tagtide.storage.scratch import materialize
 
 # Links, mentions and HTML entities.
 _MARKUP = r"https?://\S*|@\w+|&\w+;"
@@ -33,20 +31,18 @@ class Associations:
     """
 
     def __init__(self, posts_with_terms: DataFrame, min_posts: int):
-        sets = baskets.distinct_baskets(posts_with_terms, "terms").withColumn("weight", F.lit(1))
+        sets = baskets.distinct_baskets(posts_with_terms, "terms")
+        self._sets = sets.where("size(items) > 1").withColumn("weight", F.lit(1))
         self._min_posts = min_posts
-        self._sets = materialize(baskets.drop_rare_items(sets, min_posts))
-        partners = baskets.members(self._sets.selectExpr("*", "size(items) - 1D AS partners"))
-        self.exposures = Lookup(
-            sum_by(partners, "item", of="partners", name="exposure"),
-            "item",
-            total="coalesce(sum(exposure), 1)",
-        )
-        self.total_exposure: float = self.exposures.metrics["total"]
+        sized = self._sets.selectExpr("*", "size(items) - 1D AS partners")
+        self.total_exposure = sized.selectExpr("sum(size(items) * partners)").first()[0] or 1.0
+        per_term = baskets.members(sized).groupBy("item")
+        exposures = per_term.agg(F.expr("sum(partners) AS exposure"), F.expr("count(1) AS n"))
+        self.exposures = Lookup(exposures.where(f"n >= {min_posts:d}").drop("n"), "item")
 
     def pairs(self) -> DataFrame:
         """Terms ``a`` < ``b`` with their ``n_posts`` and the number ``expected`` by chance."""
-        shared = baskets.pair_counts(self._sets).where(f"n_posts >= {self._min_posts:d}")
+        shared = baskets.frequent_pairs(self._sets, self._min_posts)
         with_a = self.exposures.join(shared, item="a", exposure="of_a")
         with_both = self.exposures.join(with_a, item="b", exposure="of_b")
         expected = f"of_a * of_b / {self.total_exposure!r}D AS expected"

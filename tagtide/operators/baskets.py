@@ -86,8 +86,17 @@ def pair_counts(baskets: DataFrame, *context: str) -> DataFrame:
 
 
 def frequent_pairs(baskets: DataFrame, min_posts: int) -> DataFrame:
-    """As ``pair_counts``, for the pairs that share at least ``min_posts`` posts."""
-    return pair_counts(drop_rare_items(baskets, min_posts)).where(f"n_posts >= {min_posts:d}")
+    """As ``pair_counts``, for the pairs that share at least ``min_posts`` posts.
+
+    Most pairs miss the threshold, so they are counted under numbers and only the rest get names.
+    """
+    common = item_counts(baskets).where(f"n_posts >= {min_posts:d}")
+    codes = Lookup(common.selectExpr("item", "monotonically_increasing_id() AS code"), "item")
+    coded = regroup(codes.join(members(baskets)).selectExpr("basket", "weight", "code AS item"))
+    frequent = pair_counts(coded).where(f"n_posts >= {min_posts:d}")
+    names = codes.keyed_by("code")
+    named = names.join(names.join(frequent, code="a", item="x"), code="b", item="y")
+    return named.selectExpr("least(x, y) AS a", "greatest(x, y) AS b", "n_posts")
 
 
 def frequent_sets(baskets: DataFrame, min_posts: int, max_size: int) -> DataFrame:

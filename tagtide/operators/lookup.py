@@ -1,6 +1,8 @@
 """Many-to-one joins that hold up when a few keys own most of the rows."""
 
 from collections.abc import Sequence
+from copy import copy
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +41,12 @@ class Lookup:
         self._fits = self.metrics["all_bytes"] <= budget
         self._n_hot_keys = min(MAX_HOT_KEYS, budget // self.metrics["widest_row"])
 
+    def keyed_by(self, *keys: str) -> Self:
+        """The same table, looked up by other columns that are unique as well."""
+        rekeyed = copy(self)
+        rekeyed.keys = keys
+        return rekeyed
+
     def join(self, rows: DataFrame, how: str = "inner", **renamed: str) -> DataFrame:
         """Join ``rows`` with the table as an inner, left, semi or anti join.
 

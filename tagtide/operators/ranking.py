@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.operators.lookup import Lookup
-from tagtide.storage.scratch import materialize
+from tagtide.storage.scratch import materialize_measured
 
 # monotonically_increasing_id puts the partition above these bits and the row number in them.
 _ROW_BITS = 33
@@ -71,9 +71,13 @@ def number_rows(
     result stays in order, unless ``running`` names a count to add up as ``running_<count>`` too.
     """
     placed = rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id())
-    ranged = materialize(placed).selectExpr("*", f"int(shiftright(_place, {_ROW_BITS})) AS _part")
-    totals = ranged.groupBy("_part").agg(F.expr("count(1)"), F.expr(f"sum({running or 0})"))
-    parts = totals.collect()
+    part = f"int(shiftright(_place, {_ROW_BITS}))"
+    ranged, found = materialize_measured(placed, last_part=f"max({part})")
+    ranged = ranged.selectExpr("*", f"{part} AS _part")
+    parts = []
+    if found["last_part"]:
+        totals = ranged.groupBy("_part").agg(F.expr("count(1)"), F.expr(f"sum({running or 0})"))
+        parts = totals.collect()
     rows_before = _total_before({part: size for part, size, _ in parts})
     added = [f"{rows_before} + _place % {1 << _ROW_BITS} + 1 AS {name}"]
     if running:

@@ -1,6 +1,9 @@
 """Stop lists: words that are too common to say anything about a trend."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.literals import in_strings
@@ -25,6 +28,10 @@ class StopList:
         if self._inline is None:
             self._lookup = Lookup(keys.distinct().selectExpr("_key", "true AS _listed"), "_key")
 
+    @classmethod
+    def of(cls, spark: SparkSession, words: Iterable[str]) -> Self:
+        return cls(spark.createDataFrame([(word,) for word in words], "entry string"))
+
     def flag(self, rows: DataFrame, column: str, flag: str) -> DataFrame:
         """Add the boolean column ``flag``, true where the piece in ``column`` is listed."""
         key = stop_key_sql(column)

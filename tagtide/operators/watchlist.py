@@ -1,8 +1,10 @@
 """Watchlists: the keywords and hashtags that analysts track."""
 
+from collections.abc import Iterable
 from functools import cached_property
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.literals import in_strings, string_list
@@ -26,6 +28,13 @@ class Watchlist:
         self._terms = terms.where("term != ''")
         self._max_inline = max_inline
 
+    @classmethod
+    def of(
+        cls, spark: SparkSession, keywords: Iterable[str] = (), hashtags: Iterable[str] = ()
+    ) -> Self:
+        terms = [("keyword", term) for term in keywords] + [("hashtag", term) for term in hashtags]
+        return cls(spark.createDataFrame(terms, "kind string, term string"))
+
     def keywords(self) -> DataFrame:
         """The distinct lower-cased keywords, as ``keyword``."""
         return self._keyword_rows().distinct()

@@ -32,7 +32,7 @@ SCAN_JSON_SQL = f"{DUMPS} SELECT {', '.join(_COLUMNS)} FROM source"
 def scan_json_multi(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the daily dumps, named one by one and read as one table, repeats kept."""
     (exported,) = Tables(spark, folder).dump_files()
-    paths = [dump.path for dump in SharedPath(spark, exported).children("dump=")]
+    paths = [dump.path for dump in SharedPath(spark, exported).glob("dump=*")]
     return dumps.read_posts(spark, paths, _FIELDS).select(*_COLUMNS)
 
 

@@ -26,10 +26,9 @@ class BatchTable:
         Here all of a batch's folders move to ``_superseded``. A load that stops is simply rerun.
         """
         labels = {batch or _EMPTY_LABEL for batch in batches}
-        for division in self.folder.children(f"{self.column}="):
-            for stored in division.children("batch="):
-                if unquote(stored.name.removeprefix("batch=")) in labels:
-                    stored.set_aside(self.folder)
+        for stored in self.folder.glob(f"{self.column}=*/batch=*"):
+            if unquote(stored.name.removeprefix("batch=")) in labels:
+                stored.set_aside(self.folder)
         rows.write.mode("append").partitionBy(self.column, "batch").parquet(self.folder.path)
 
     def read(self) -> DataFrame:

@@ -53,9 +53,10 @@ def write_profiles(profile: DataFrame, output: str, k: int = 10) -> None:
     named = profile_documents(profile).select(name.alias("name"), "document")
     try:
         named.write.partitionBy("name").text(drafts.path)
-        for folder in drafts.children("name="):
-            (part,) = folder.children("part-")
-            target = root / unquote(folder.name.removeprefix("name="))
+        for folder in drafts.glob("name=*"):
+            (part,) = folder.glob("part-*")
+            # Hadoop's file systems allow no colon in a name.
+            target = root / unquote(folder.name.removeprefix("name=")).replace(":", "%3A")
             target.set_aside(root)
             part.move_to(target)
     finally:

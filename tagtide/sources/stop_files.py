@@ -27,8 +27,7 @@ def read_stop_list(spark: SparkSession, path: str) -> StopList:
 
 def builtin_stop_list(spark: SparkSession, language: str = "english") -> StopList:
     """The list that ships with Spark for a language, for users who have no file of their own."""
-    words = StopWordsRemover.loadDefaultStopWords(language)
-    return StopList(spark.createDataFrame([(word,) for word in words], "entry string"))
+    return StopList.of(spark, StopWordsRemover.loadDefaultStopWords(language))
 
 
 def read_stop_words(spark: SparkSession, path: str) -> DataFrame:

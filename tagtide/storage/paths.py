@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
@@ -37,7 +38,7 @@ class SharedPath:
 
     @cached_property
     def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -54,13 +55,12 @@ class SharedPath:
         """Whether the path, read as a glob pattern, names at least one file or folder."""
         return bool(self._file_system.globStatus(self._hadoop_path))
 
-    def children(self, prefix: str = "") -> list[SharedPath]:
-        """The entries whose names start with ``prefix``, by name. An absent folder has none."""
-        if not self.exists():
-            return []
-        found = self._file_system.listStatus(self._hadoop_path)
-        names = sorted(entry.getPath().getName() for entry in found)
-        return [self / name for name in names if name.startswith(prefix)]
+    def glob(self, pattern: str) -> list[SharedPath]:
+        """What a pattern matches inside this folder, in name order. An absent folder is empty."""
+        literal = SharedPath(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path))
+        found = self._file_system.globStatus((literal / pattern)._hadoop_path)
+        paths = sorted(entry.getPath().toString() for entry in found or [])
+        return [SharedPath(self.spark, path) for path in paths]
 
     def move_to(self, target: SharedPath) -> None:
         """Rename to ``target``, which must not exist yet."""

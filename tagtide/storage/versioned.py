@@ -6,6 +6,7 @@ from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tagtide.storage.paths import SharedPath
 from tagtide.storage.scratch import materialize_with_periods
@@ -30,10 +31,12 @@ class VersionedTable:
 
     # A folder that this object wrote is dropped this many commits after it was replaced.
     COMMITS_KEPT = 4
+    # A part that appends have spread over this many folders is rewritten with the next commit.
+    MAX_FOLDERS = 64
 
     def __init__(self, folder: SharedPath, schema: str, part: str | None = None):
         self._folder = folder
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema)
         self._part = part
         self._version: int | None = None
         self._state = {"applied": {}, "parts": {}}
@@ -60,8 +63,12 @@ class VersionedTable:
     ) -> None:
         """Add ``rows``, drop the earlier rows of the parts ``replacing`` and record ``change``."""
         state = self._current()
-        stored = state["parts"]
-        parts = {part: stored[part] for part in stored if int(part) not in replacing}
+        stored = {int(part): names for part, names in state["parts"].items()}
+        kept = stored.keys() - set(replacing)
+        rows = rows.to(self._schema)
+        if crowded := {part for part in kept if len(stored[part]) >= self.MAX_FOLDERS}:
+            rows = rows.union(self.read(crowded))
+        parts = {str(part): stored[part] for part in kept - crowded}
         written = self._write(rows)
         for part, name in written.items():
             parts[part] = [*parts.get(part, []), name]
@@ -86,7 +93,6 @@ class VersionedTable:
         """Write to a new folder, and return the relative name of each part's folder in it."""
         name = f"data/{uuid.uuid4().hex}"
         target = self._folder / name
-        rows = rows.to(self.read(()).schema)
         if self._part is None:
             rows.write.parquet(target.path)
             return {"0": name}
@@ -94,7 +100,7 @@ class VersionedTable:
         divided.write.partitionBy("part").parquet(target.path)
         return {
             child.name.removeprefix("part="): f"{name}/{child.name}"
-            for child in target.children("part=")
+            for child in target.glob("part=*")
         }
 
     def _drop_own_replaced(self, just_written: Collection[str]) -> None:
@@ -114,7 +120,7 @@ class VersionedTable:
         """The newest commit, also if another process has made it since the last call."""
         version = self._version
         if version is None:
-            commits = (self._folder / "commits").children("v")
+            commits = self._folder.glob("commits/v*")
             version = int(commits[-1].name[1:].removesuffix(".json")) if commits else 0
         while self._commit_file(version + 1).exists():
             version += 1

@@ -20,15 +20,14 @@ def read_inbox(
 def replay(capture: DataFrame, arrival: str, job: LiveJob, deliveries: int = 3) -> DataFrame:
     """Feed all rows of a capture to a new job in several deliveries, and return its result.
 
-    ``arrival`` is a SQL number that orders the rows. Rows without one come first. The job stops
+    ``arrival`` is a SQL integer that orders the rows. Rows without one come first. The job stops
     after each delivery and resumes from its folder, as it does when a scheduler runs it.
     """
     spark = capture.sparkSession
-    first, last = capture.selectExpr(
-        f"coalesce(double(min({arrival})), 0)", f"coalesce(double(max({arrival})), 0)"
-    ).first()
-    bucket = f"width_bucket({arrival}, {first!r}D, {last!r}D, {deliveries:d})"
-    numbered = capture.selectExpr("*", f"least(coalesce({bucket}, 1), {deliveries:d}) AS delivery")
+    fractions = ", ".join(f"{number / deliveries}D" for number in range(1, deliveries + 1))
+    limits = capture.selectExpr(f"percentile_approx({arrival}, array({fractions}), 100)").first()[0]
+    passed = [f"IF({arrival} > {limit:d}, 1, 0)" for limit in (limits or [])[:-1]]
+    numbered = capture.selectExpr("*", f"{' + '.join(['1', *passed])} AS delivery")
 
     folder = scratch_folder(spark, "replay")
     waiting, inbox = folder / "waiting", folder / "inbox"

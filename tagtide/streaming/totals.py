@@ -24,8 +24,6 @@ class HourlyHashtagCounts(MergingJob):
     also kept in a side table.
     """
 
-    _LATE_SCHEMA = "id bigint, text string, ts timestamp, received_at timestamp"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -38,7 +36,11 @@ class HourlyHashtagCounts(MergingJob):
         self._stop = stop
         delay = "unix_micros(received_at) - unix_micros(ts)"
         self._is_late = f"coalesce({delay} > {late_seconds * 1_000_000:d}L, false)"
-        self._late = VersionedTable(self.folder / "late_posts", self._LATE_SCHEMA)
+        self._late = VersionedTable(
+            self.folder / "late_posts",
+            "id bigint, created_at string, text string, ts timestamp, received_at timestamp",
+            f"floor(unix_seconds(received_at) / {part_seconds:d})",
+        )
         self._counts = VersionedTable(
             self.folder / "counts",
             "hashtag string, slot bigint, n bigint, n_late bigint",

@@ -77,7 +77,7 @@ def chosen_tables(request: pytest.FixtureRequest) -> str:
 
 @pytest.fixture(scope="session")
 def stop(spark: SparkSession) -> StopList:
-    return StopList(samples.entries(spark, samples.STOP_WORDS))
+    return StopList.of(spark, samples.STOP_WORDS)
 
 
 @pytest.fixture

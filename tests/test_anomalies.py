@@ -1,5 +1,6 @@
 """Limits and gaps that must be decided exactly."""
 
+from tagtide import Watchlist
 from tagtide.analyses import anomalies, events, feed_health
 from tests import samples
 from tests.compare import rows
@@ -24,7 +25,7 @@ def test_cosine_must_be_strictly_above_the_limit(spark, stop):
     posts = [
         post(f"{tag} " * n, at=hour * HOUR) for tag in series for hour, n in enumerate(series[tag])
     ]
-    watchlist = samples.watchlist(spark, "hashtag", ["#watched"])
+    watchlist = Watchlist.of(spark, hashtags=["#watched"])
     found = anomalies.moving_together(samples.posts(spark, posts), stop, watchlist)
     assert rows(found.select("hashtag", "shared_hours")) == [("#above", 1)]
 

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from tagtide import Watchlist
 from tagtide.learning import classifiers, rhythms, similar_words, topics, untagged
 from tagtide.plans import models
 from tagtide.plans.sql import POSTS
@@ -157,7 +158,7 @@ def test_planted_themes_are_discovered_with_their_shares(themed, stop):
 
 
 def test_similar_words_share_the_theme_of_their_keyword(spark, themed, stop):
-    watchlist = samples.watchlist(spark, "keyword", ["Levee", "goal", "unseen", None])
+    watchlist = Watchlist.of(spark, keywords=["Levee", "goal", "unseen", None])
     found = rows(similar_words.similar_words(themed, stop, watchlist, k=6))
     assert Counter(keyword for keyword, *_ in found) == {"levee": 6, "goal": 6}
     for keyword, word, similarity, _ in found:

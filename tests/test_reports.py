@@ -127,6 +127,13 @@ def test_report_made_with_other_parameters_is_not_finished(spark, inputs, output
         assert chart.count() == n_tokens
 
 
+def test_report_is_redone_when_another_dump_matches_its_pattern(spark, inputs, output, tmp_path):
+    arguments = ([f"{tmp_path}/Posts-*"], inputs[1], str(output))
+    assert all_reports.run_reports(spark, *arguments, names=["event_timeframe"]).first().n == 2
+    samples.write_dump(tmp_path / "Posts-Day3", [{"created_at": feed_time(0), "text": "#Storm"}])
+    assert all_reports.run_reports(spark, *arguments, names=["event_timeframe"]).first().n == 3
+
+
 class TestCommandLine:
     @pytest.fixture(autouse=True)
     def shared_session(self, spark, monkeypatch):

@@ -135,6 +135,14 @@ class TestVersionedTable:
         assert sorted(rows(reader.read())) == [(-1, 1), (2, 2)]
         assert len(list(tmp_path.glob("data/*/part=-1"))) == 1
 
+    def test_many_appends_are_folded_without_losing_rows(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(VersionedTable, "MAX_FOLDERS", 2)
+        table = self.open(spark, tmp_path)
+        for n in range(3):
+            table.commit(samples.frame(spark, self.SCHEMA, [(1, n)]))
+        assert sorted(rows(table.read())) == [(1, 0), (1, 1), (1, 2)]
+        assert len(table.read().inputFiles()) == 1
+
     def test_writer_drops_only_its_own_replaced_folders(self, spark, tmp_path):
         self.add(spark, self.open(spark, tmp_path), 0, 1)
         (earlier_run,) = tmp_path.glob("data/*/part=1")

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
+from tagtide import Watchlist
 from tagtide.streaming import posts, totals, windows
 from tagtide.streaming.base import LiveJob
 from tagtide.streaming.feed import read_inbox
@@ -102,7 +103,7 @@ def test_posts_over_an_hour_late_are_counted_apart_and_kept(spark, stop, feed):
 
 
 def test_null_country_is_updated_like_any_other(spark, stop, feed):
-    live = feed(totals.KeywordCountries, stop, samples.watchlist(spark, "keyword", ["Rain"]))
+    live = feed(totals.KeywordCountries, stop, Watchlist.of(spark, keywords=["Rain"]))
     live.deliver(samples.records(spark, [post("rain"), post("rains", place={"country": ""})]))
     counts = live.deliver(samples.records(spark, [post("RAIN drain")]), stop_at=1)
     assert counts == [("rain", "", 1), ("rain", None, 3)]

@@ -63,7 +63,7 @@ def test_blank_and_unusual_texts(spark, stop, text, pieces, found_hashtags, foun
 
 
 def test_blank_line_in_a_stop_list_stops_the_empty_word(spark):
-    blank = StopList(samples.entries(spark, ["\r"]))
+    blank = StopList.of(spark, ["\r"])
     uses = tokens.word_uses(samples.posts(spark, [samples.post(" a \t b")]), blank, keep_empty=True)
     assert rows(uses.select("word")) == [("a",), ("b",)]
 
