@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagtide.functions import text
 from tagtide.functions.times import DAY
 from tagtide.operators import ranking, tokens
-from tagtide.operators.counts import count_by
+from tagtide.operators.counts import count_by, sum_by
 from tagtide.operators.lookup import Lookup
 from tagtide.operators.posts import (
     filter_key_equals,
@@ -20,6 +20,7 @@ from tagtide.operators.stop_list import StopList
 from tagtide.storage.scratch import materialize
 
 _PROFILE_KEYS = ("batch", "hashtag", "day_label")
+_HASHTAGS_PER_ROW = 16
 
 
 def uses_of(posts: DataFrame, stop: StopList, hashtag: str) -> DataFrame:
@@ -107,11 +108,15 @@ def _top_words(posts: DataFrame, stop: StopList, k: int) -> DataFrame:
 
 
 def top_words_per_hashtag(posts: DataFrame, stop: StopList, k: int = 20) -> DataFrame:
-    """Every hashtag's ``k`` commonest words. A post counts once for each hashtag it carries."""
-    carrying = tokens.extract_hashtags(tokens.tagged(posts), stop).where("size(hashtags) > 0")
-    sets = carrying.selectExpr("text", "array_distinct(hashtags) AS hashtags")
-    uses = tokens.word_uses(sets, stop).selectExpr("explode(hashtags) AS hashtag", "word")
-    return ranking.top_k_per(count_by(uses, "hashtag", "word"), ["hashtag"], "word", k)
+    """Every hashtag's ``k`` commonest words. A post counts once for each hashtag it carries.
+
+    Equal texts are read once, with a weight, and a text with many hashtags by several tasks.
+    """
+    listed = tokens.extract_hashtags(tokens.tagged(posts), stop)
+    sets = listed.selectExpr("text", "array_distinct(hashtags) AS hashtags")
+    texts = count_by(tokens.explode_slices(sets, "hashtags", _HASHTAGS_PER_ROW), "text", "hashtags")
+    uses = tokens.word_uses(texts, stop).selectExpr("explode(hashtags) AS hashtag", "word", "n")
+    return ranking.top_k_per(sum_by(uses, "hashtag", "word"), ["hashtag"], "word", k)
 
 
 def daily_rank_moves(posts: DataFrame, stop: StopList, k: int = 10) -> DataFrame:
@@ -153,12 +158,8 @@ def daily_rank_moves(posts: DataFrame, stop: StopList, k: int = 10) -> DataFrame
 
 def author_concentration(posts: DataFrame, stop: StopList) -> DataFrame:
     """How much of each hashtag comes from reposts and from its busiest author."""
-    authored = tokens.tagged(posts).where("user_id IS NOT NULL")
-    uses = tokens.extract_hashtags(authored, stop).select(
-        "user_id",
-        text.is_repost("text").alias("is_repost"),
-        F.expr("explode(array_distinct(hashtags)) AS hashtag"),
-    )
+    authored = posts.where("user_id IS NOT NULL").withColumn("is_repost", text.is_repost("text"))
+    uses = tokens.hashtag_uses(authored, stop, once=True)
     per_author = uses.groupBy("hashtag", "user_id").agg(
         F.expr("count(1) AS n"), F.expr("count_if(is_repost) AS n_reposts")
     )

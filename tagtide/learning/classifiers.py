@@ -71,9 +71,8 @@ def predict_sentiment(posts: DataFrame, stop: StopList, verdicts: DataFrame) ->
 
 def hashtag_mood(scored: DataFrame, stop: StopList) -> DataFrame:
     """From ``predict_sentiment``, each hashtag's ``mood``, from -1 for negative to 1."""
-    listed = tokens.extract_hashtags(tokens.tagged(scored), stop)
     return (
-        listed.selectExpr("predicted", "explode(array_distinct(hashtags)) AS hashtag")
+        tokens.hashtag_uses(scored, stop, once=True)
         .groupBy("hashtag")
         .agg(
             F.expr("count(1) AS n_posts"),

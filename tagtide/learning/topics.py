@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tagtide.graphs.communities import find_communities
 from tagtide.graphs.components import both_directions
 from tagtide.learning.terms import Associations, extract_terms
-from tagtide.operators import baskets
 from tagtide.operators.counts import count_by, sum_by
 from tagtide.operators.lookup import Lookup
 from tagtide.operators.ranking import top_k_per
@@ -44,9 +43,9 @@ def discover_topics(
     A topic is a community of at least ``min_words`` terms, named after its strongest. A post
     belongs to the topic whose terms weigh most in it, and to none if it has no such term.
     """
-    texts = posts.where("text IS NOT NULL")
-    sets = baskets.distinct_baskets(extract_terms(texts, stop), "terms", "batch")
-    vocabulary = materialize(topic_vocabulary(sets.selectExpr("items AS terms")))
+    listed = extract_terms(posts.where("text IS NOT NULL"), stop)
+    texts = materialize(listed.selectExpr("batch", "terms", "monotonically_increasing_id() AS id"))
+    vocabulary = materialize(topic_vocabulary(texts))
     topics = Lookup(
         top_k_per(vocabulary, ["community"], "item", max(n_words, min_words), by="strength")
         .groupBy("community")
@@ -54,10 +53,11 @@ def discover_topics(
         .where(f"size(words) >= {min_words:d}"),
         "community",
     )
-    topical_terms = Lookup(topics.join(vocabulary, "semi"), "item").join(baskets.members(sets))
-    votes = sum_by(topical_terms, "batch", "basket", "weight", "community", of="ln(strength)")
-    assigned = top_k_per(votes, ["basket"], "community", 1)
-    counts = sum_by(assigned, "community", "batch", of="weight", name="n_posts")
+    uses = texts.selectExpr("batch", "id", "explode(terms) AS item")
+    topical = Lookup(topics.join(vocabulary, "semi"), "item").join(uses)
+    votes = sum_by(topical, "batch", "id", "community", of="ln(strength)")
+    assigned = top_k_per(votes, ["id"], "community", 1)
+    counts = count_by(assigned, "community", "batch", name="n_posts")
     batches = Lookup(count_by(texts, "batch", name="n_texts"), "batch")
     return batches.join(topics.join(counts)).selectExpr(
         "words[0] AS topic",

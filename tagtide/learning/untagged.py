@@ -39,6 +39,7 @@ def attach_untagged_posts(
     described, totals = materialize_measured(
         listed.withColumns(
             {
+                "post": F.monotonically_increasing_id(),
                 "hashtags": F.array_distinct(F.transform("hashtags", hashtag_stem)),
                 "terms": F.expr("filter(terms, term -> NOT startswith(term, '#'))"),
             }
@@ -53,22 +54,22 @@ def attach_untagged_posts(
     # Few events can each hold the required share of a term, which keeps these lists short.
     events = F.expr("collect_list(struct(event, weight)) AS events")
     by_term = vocabulary.groupBy("term").agg(events)
-    untagged = described.where("size(hashtags) = 0").selectExpr("*", "explode(terms) AS term")
-    post = ["id", "ts", "text"]
+    untagged = described.where("size(hashtags) = 0")
     candidates = (
         Lookup(by_term, "term")
-        .join(untagged)
-        .selectExpr(*post, "slot", "term", "inline(events)")
-        .groupBy(*post, "slot", "event")
+        .join(untagged.selectExpr("post", "slot", "explode(terms) AS term"))
+        .selectExpr("post", "slot", "term", "inline(events)")
+        .groupBy("post", "slot", "event")
         .agg(F.expr("sum(weight) AS weight"), F.expr("sort_array(collect_list(term)) AS evidence"))
     )
     likely = (
         _starting_odds(event_posts, tagged, vocabulary)
         .join(candidates)
-        .selectExpr(*post, "event", "1 / (1 + exp(-log_odds - weight)) AS probability", "evidence")
+        .selectExpr("*", "1 / (1 + exp(-log_odds - weight)) AS probability")
         .where(f"probability >= {min_probability:f}")
     )
-    return top_k_per(likely, post, "event", 1, by="probability").drop("rank")
+    best = top_k_per(likely, ["post"], "event", 1, by="probability").join(untagged, "post")
+    return best.select("id", "ts", "text", "event", "probability", "evidence")
 
 
 def _find_events(uses: DataFrame, min_posts: int, max_hours: int) -> Lookup:

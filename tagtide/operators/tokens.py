@@ -45,6 +45,17 @@ def explode_tokens(rows: DataFrame, array_column: str) -> DataFrame:
     return rows.withColumn("token", F.explode(array_column)).drop(array_column)
 
 
+def explode_slices(rows: DataFrame, array_column: str, length: int) -> DataFrame:
+    """One row per consecutive slice of an array, the last of which may be shorter."""
+    starts = f"explode(sequence(1, size({array_column}), {length:d})) AS _start"
+    return (
+        rows.where(f"size({array_column}) > 0")
+        .selectExpr("*", starts)
+        .withColumn(array_column, F.expr(f"slice({array_column}, _start, {length:d})"))
+        .drop("_start")
+    )
+
+
 def piece_uses(posts: DataFrame) -> DataFrame:
     """One row per piece of text, as ``token``, with nothing filtered out."""
     return posts.withColumn("token", F.explode(text.pieces("text")))
@@ -55,9 +66,10 @@ def token_uses(posts: DataFrame, stop: StopList) -> DataFrame:
     return filter_noise_tokens(piece_uses(posts), stop)
 
 
-def hashtag_uses(posts: DataFrame, stop: StopList) -> DataFrame:
-    """One row per occurrence of a ``hashtag``."""
-    found = tagged(posts).withColumn("hashtag", F.explode(text.pieces("text")))
+def hashtag_uses(posts: DataFrame, stop: StopList, once: bool = False) -> DataFrame:
+    """One row per occurrence of a ``hashtag``, or with ``once``, per post that carries it."""
+    pieces = F.array_distinct(text.pieces("text")) if once else text.pieces("text")
+    found = tagged(posts).withColumn("hashtag", F.explode(pieces))
     return stop.drop_rows(found.where(text.is_hashtag("hashtag")), "hashtag")
 
 

@@ -145,7 +145,8 @@ FROM dated_tags"""
 def first_post_per_hashtag(spark: SparkSession, folder: str) -> DataFrame:
     """The post that first used each hashtag."""
     tables = Tables(spark, folder)
-    return hashtags.first_uses(tokens.dated_hashtag_uses(tables.posts(), tables.stop_list()))
+    uses = tokens.hashtag_uses(dated(tables.posts()), tables.stop_list(), once=True)
+    return hashtags.first_uses(uses)
 
 
 FIRST_POST_PER_HASHTAG_SQL = f"""{POSTS}

@@ -12,7 +12,7 @@ from tagtide.storage.paths import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_STEPS_PER_TABLE = 3
+_STEPS_PER_TABLE = 2
 
 
 def checkpoint_root(spark: SparkSession) -> str:
