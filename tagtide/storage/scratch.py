@@ -63,7 +63,7 @@ def materialize_measured(
     return materialize(rows.observe(observation, *aggregates), step), observation.get
 
 
-def materialize_with_periods(rows: DataFrame, period: str) -> tuple[DataFrame, set[int]]:
-    """As ``materialize``, also returning the distinct period numbers. The calendar bounds them."""
-    stored, found = materialize_measured(rows, periods=f"to_json(collect_set({period}))")
-    return stored, set(json.loads(found["periods"]))
+def materialize_with_parts(rows: DataFrame, part: str) -> tuple[DataFrame, set[int]]:
+    """As ``materialize``, also returning the values of ``part``, a period or bucket number."""
+    stored, found = materialize_measured(rows, parts=f"to_json(collect_set({part}))")
+    return stored, set(json.loads(found["parts"]))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tagtide.storage.paths import SharedPath
-from tagtide.storage.scratch import materialize_with_periods
+from tagtide.storage.scratch import materialize_with_parts
 
 
 class Change(NamedTuple):
@@ -86,7 +86,7 @@ class VersionedTable:
             return
         touched = {0}
         if self._part is not None:
-            rows, touched = materialize_with_periods(rows, self._part)
+            rows, touched = materialize_with_parts(rows, self._part)
         self.commit(combine(self.read(touched).unionByName(rows)), change, replacing=touched)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tagtide.functions.times import DAY, instant, slot_of
 from tagtide.jobs.ingest import PostTable, sort_lines
-from tagtide.storage.scratch import materialize_with_periods
+from tagtide.storage.scratch import materialize_with_parts
 from tagtide.storage.versioned import Change, VersionedTable
 from tagtide.streaming.base import LiveJob, MergingJob
 
@@ -48,7 +48,7 @@ class UniquePosts(MergingJob):
         distinct = delivery.where("id IS NOT NULL").select(*self._KEY).distinct()
         period = F.coalesce(slot_of("ts", self._part_seconds), F.lit(0)).alias("period")
         placed = distinct.withColumn("ts", instant("created_at")).select(*self._KEY, period)
-        arrived, periods = materialize_with_periods(placed, "period")
+        arrived, periods = materialize_with_parts(placed, "period")
         stored = self._posts.read(periods).alias("stored")
         same_post = F.expr(" AND ".join(f"arrived.{key} <=> stored.{key}" for key in self._KEY))
         self._posts.commit(arrived.alias("arrived").join(stored, same_post, "anti"), change)

@@ -12,7 +12,7 @@ from tagtide.operators.posts import as_posts, dated, with_slot
 from tagtide.operators.stop_list import StopList
 from tagtide.operators.watchlist import Watchlist
 from tagtide.sources import dumps
-from tagtide.storage.scratch import materialize
+from tagtide.storage.scratch import materialize, materialize_with_parts
 from tagtide.storage.versioned import Change, VersionedTable
 from tagtide.streaming.base import MergingJob
 
@@ -91,40 +91,56 @@ class HashtagTotalsWithDeletes(MergingJob):
     """Totals of the hashtags in dump lines, which move to ``n_deleted`` when a post is deleted.
 
     A narrow ledger remembers each post's hashtags, and each notice as a row without a hashtag. So
-    a notice takes effect whether it comes before or after its post, and only once.
+    a notice takes effect whether it comes before or after its post, and only once. Ranges of
+    ``ids_per_range`` ids are dealt out to the ledger's parts in turn. Where ids grow with time, a
+    delivery then reads few parts.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, stop: StopList):
+    _LEDGER_PARTS = 64
+
+    def __init__(
+        self, spark: SparkSession, folder: str, stop: StopList, ids_per_range: int = 2**35
+    ):
         super().__init__(spark, folder)
         self._stop = stop
-        self._ledger = VersionedTable(self.folder / "ledger", "id bigint, hashtag string, n bigint")
+        self._part = f"pmod(id div {ids_per_range:d}, {self._LEDGER_PARTS})"
+        schema = "id bigint, hashtag string, n bigint"
+        self._ledger = VersionedTable(self.folder / "ledger", schema, self._part)
         schema = "hashtag string, n bigint, n_deleted bigint"
         self._totals = VersionedTable(self.folder / "totals", schema)
 
     def absorb(self, delivery: DataFrame, change: Change) -> None:
         if self._ledger.has_applied(change):
             return
-        records = materialize(
-            dumps.records(delivery, ["id", "text", "delete"]).select("id", "text", "delete")
-        )
-        uses = tokens.hashtag_uses(records, self._stop).selectExpr("id", "hashtag", "1L AS n")
-        notices = records.selectExpr("delete.status.id AS id").where("id IS NOT NULL")
+        arrived, parts = materialize_with_parts(self._ledger_entries(delivery), self._part)
         # The totals go first: their change is derived from the ledger as it was before.
-        self._totals.merge(self._changes(uses, notices), change, self._add_up)
-        entries = uses.unionByName(notices, allowMissingColumns=True).where("id IS NOT NULL")
-        self._ledger.commit(count_by(entries, "id", "hashtag"), change)
+        if not self._totals.has_applied(change):
+            changes = self._changes(arrived, self._ledger.read(parts))
+            self._totals.merge(changes, change, self._add_up)
+        self._ledger.commit(arrived.where("id IS NOT NULL"), change)
 
     def read(self) -> DataFrame:
         return self._totals.read()
 
-    def _changes(self, uses: DataFrame, notices: DataFrame) -> DataFrame:
+    def _ledger_entries(self, lines: DataFrame) -> DataFrame:
+        decoded = dumps.records(lines, ["id", "text", "delete"])
+        records = tokens.extract_hashtags(decoded, self._stop)
+        uses = "transform(hashtags, tag -> struct(id, tag AS hashtag))"
+        notice = "struct(delete.status.id AS id, string(NULL) AS hashtag)"
+        entries = records.selectExpr(f"inline({uses} || array({notice}))")
+        return count_by(entries.where("id IS NOT NULL OR hashtag IS NOT NULL"), "id", "hashtag")
+
+    @staticmethod
+    def _changes(arrived: DataFrame, ledger: DataFrame) -> DataFrame:
         """What the new uses add to the totals, and what first-time notices move across."""
-        arrived_ids = Lookup(uses.select("id").union(notices).distinct(), "id")
-        earlier = materialize(arrived_ids.join(self._ledger.read(), "semi"))
-        all_notices = earlier.where("hashtag IS NULL").selectExpr("id", "false AS is_new")
-        all_notices = all_notices.union(notices.selectExpr("id", "true"))
-        deleted = Lookup(all_notices.groupBy("id").agg(F.expr("every(is_new) AS is_new")), "id")
-        added = deleted.join(uses, "left").selectExpr(
+        earlier = materialize(Lookup(arrived.select("id").distinct(), "id").join(ledger, "semi"))
+        notices = (
+            earlier.withColumn("is_new", F.lit(False))
+            .unionByName(arrived.withColumn("is_new", F.lit(True)))
+            .where("hashtag IS NULL")
+        )
+        deleted = Lookup(notices.groupBy("id").agg(F.expr("every(is_new) AS is_new")), "id")
+        added = deleted.join(arrived.where("hashtag IS NOT NULL"), "left").selectExpr(
             "hashtag", "IF(is_new IS NULL, n, 0) AS n", "IF(is_new IS NULL, 0, n) AS n_deleted"
         )
         withdrawn = deleted.join(earlier.where("hashtag IS NOT NULL")).where("is_new")

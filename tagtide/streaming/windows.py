@@ -12,7 +12,7 @@ from tagtide.operators.counts import count_by, sum_by
 from tagtide.operators.posts import as_posts, dated, with_slot
 from tagtide.operators.ranking import top_k_per
 from tagtide.operators.stop_list import StopList
-from tagtide.storage.scratch import materialize_measured, materialize_with_periods
+from tagtide.storage.scratch import materialize_measured, materialize_with_parts
 from tagtide.storage.versioned import Change, VersionedTable
 from tagtide.streaming.base import MergingJob
 
@@ -42,7 +42,7 @@ class SlotJob(MergingJob):
         if self._results.has_applied(change):
             return
         posts = with_slot(dated(as_posts(delivery)), self.slot_seconds)
-        arrived, touched = materialize_with_periods(self._count(posts), "slot")
+        arrived, touched = materialize_with_parts(self._count(posts), "slot")
         if not self._counts.has_applied(change):
             stored = self._counts.read(self._parts(touched))
             added = sum_by(stored.unionByName(arrived), "slot", "item")

@@ -7,7 +7,7 @@ import pytest
 from tagtide import cli
 from tagtide.jobs import all_reports, reports
 from tagtide.operators import ranking
-from tagtide.sinks.reports import write_counts
+from tagtide.sinks.reports import write_counts, write_profiles
 from tests import samples
 from tests.compare import rows
 from tests.samples import feed_time, report_text
@@ -54,6 +54,12 @@ def test_profile_is_valid_json_and_a_rerun_replaces_it(spark, inputs, output, tm
     assert list(output.glob("[!._]*")) == [document]
 
 
+def test_profile_name_with_a_colon_is_escaped(spark, output):
+    schema = "batch string, hashtag string, day_label string, hours array<bigint>"
+    write_profiles(samples.frame(spark, schema, [("06:00", "#rain", "MAY", [1])]), str(output))
+    assert (output / "06%3A00-top-10-hashtag.json").read_text() == '{"#rain":{"MAY":[1]}}\n'
+
+
 def test_texts_are_written_unescaped_once_per_match(spark, inputs, output):
     paths, stop_file = inputs
     reports.keyword_posts(spark, paths[:1], stop_file, "storm", str(output))

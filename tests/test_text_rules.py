@@ -144,6 +144,13 @@ def test_top_words_of_a_hashtag_and_of_everything(posts, stop):
     assert rows(hashtags.top_words_if_seen(posts, stop, "#Calm")) == []
 
 
+def test_every_hashtag_of_a_long_repeated_post_gets_all_its_words(spark, stop):
+    tags = [f"#tag{number}" for number in range(50)]
+    long_posts = samples.posts(spark, [samples.post(" ".join(tags * 2 + ["rain"] * 5000))] * 3)
+    leaders = hashtags.top_words_per_hashtag(long_posts, stop, k=1)
+    assert sorted(rows(leaders)) == [(tag, "rain", 15_000, 1) for tag in sorted(tags)]
+
+
 def test_empty_keyword_is_refused(posts, stop):
     with pytest.raises(ValueError, match="keyword"):
         keywords.keyword_posts(posts, stop, "")
