@@ -93,7 +93,9 @@ def frequent_pairs(baskets: DataFrame, min_posts: int) -> DataFrame:
     common = item_counts(baskets).where(f"n_posts >= {min_posts:d}")
     codes = Lookup(common.selectExpr("item", "monotonically_increasing_id() AS code"), "item")
     coded = regroup(codes.join(members(baskets)).selectExpr("basket", "weight", "code AS item"))
-    frequent = pair_counts(coded).where(f"n_posts >= {min_posts:d}")
+    # Coded baskets are so compact that Spark would put them in too few tasks for their pairs.
+    spread = coded.repartition(shuffle_partitions(baskets), "basket")
+    frequent = pair_counts(spread).where(f"n_posts >= {min_posts:d}")
     names = codes.keyed_by("code")
     named = names.join(names.join(frequent, code="a", item="x"), code="b", item="y")
     return named.selectExpr("least(x, y) AS a", "greatest(x, y) AS b", "n_posts")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.literals import in_strings, string_list
 from tagtide.operators.lookup import Lookup
+from tagtide.operators.once import with_column_once
 
 MAX_INLINE_TERMS = 500
 
@@ -58,7 +59,7 @@ class Watchlist:
 
     def find_keywords(self, posts: DataFrame) -> DataFrame:
         """One row per post and ``keyword`` that occurs anywhere in its text."""
-        lowered = posts.selectExpr("*", "lower(text) AS _lowered")
+        lowered = with_column_once(posts, "_lowered", F.lower("text"))
         if self._inline_keywords is not None:
             candidates = self.for_each_keyword(lowered)
         else:
