@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from copy import copy
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -17,6 +17,11 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_HOT_KEYS = 10_000
 
 
+def broadcast_budget(spark: SparkSession) -> int:
+    """The bytes that one broadcast table may take."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 class Lookup:
     """A table with one row per key, computed once and measured, to be joined to larger tables.
 
@@ -37,7 +42,7 @@ class Lookup:
             **metrics,
         )
         self.n_rows: int = self.metrics["n_rows"]
-        budget = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        budget = broadcast_budget(table.sparkSession)
         self._fits = self.metrics["all_bytes"] <= budget
         self._n_hot_keys = min(MAX_HOT_KEYS, budget // self.metrics["widest_row"])
 

@@ -3,7 +3,7 @@
 import json
 import tempfile
 import uuid
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from tagtide.storage.paths import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _STEPS_PER_TABLE = 2
 
 
@@ -48,10 +49,44 @@ def materialize(rows: DataFrame, step: int = 1) -> DataFrame:
 
 def materialize_table(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into Parquet, whose size is known and whose columns can be skipped."""
+    return _write_table(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+def _write_table(rows: DataFrame, folder: SharedPath) -> DataFrame:
+    """Write and reopen a table. The shuffle files behind it are of no further use, and go."""
     spark = rows.sparkSession
-    path = scratch_folder(spark, "table").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.option("compression", "zstd").parquet(folder.path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+class Workspace:
+    """The intermediate tables of one job. They are removed when its ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = scratch_folder(spark, "work")
+        self._tables: list[tuple[DataFrame, SharedPath]] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.discard()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, into a table."""
+        folder = self._folder / uuid.uuid4().hex
+        table = _write_table(rows, folder)
+        self._tables.append((table, folder))
+        return table
+
+    def release(self, table: DataFrame) -> None:
+        """Remove a table that ``store`` returned before the block ends."""
+        next(folder for stored, folder in self._tables if stored is table).discard()
 
 
 def materialize_measured(
