@@ -77,17 +77,16 @@ class Workspace:
     def __exit__(self, *_) -> None:
         self._folder.discard()
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once, into a table."""
+    def store(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Compute ``rows`` once, into a table. Then remove an earlier table, ``replacing``."""
         folder = self._folder / uuid.uuid4().hex
         table = _write_table(rows, folder)
         self._tables.append((table, folder))
+        for stored, earlier in self._tables:
+            if stored is replacing:
+                earlier.discard()
         return table
 
-    def release(self, table: DataFrame) -> None:
-        """Remove a table that ``store`` returned before the block ends."""
-        next(folder for stored, folder in self._tables if stored is table).discard()
-
 
 def materialize_measured(
     rows: DataFrame, step: int = 1, **metrics: str
