@@ -4,6 +4,7 @@ Every operator takes a DataFrame of documents with a whole-number ``doc_id`` and
 its docstring says otherwise:
 
 - A null text counts as an empty one, and texts of any length are read whole.
+- Bytes that are not UTF-8 are read as the replacement character U+FFFD.
 - A report has one row per input row, and an empty table gives an empty report.
 - Rows with the same id and the same text are one document, and each gets that document's result.
 - Where order matters, a null id comes last, and texts that share an id follow a hash of the text.

@@ -21,6 +21,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def octets_of(data: np.ndarray) -> np.ndarray:
+    """At each position of some bytes, the eight from there as one number. Zeros follow the end."""
+    padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
+    return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+
+
 def offsets_of(sizes) -> np.ndarray:
     offsets = np.zeros(len(sizes) + 1, dtype=np.int64)
     np.cumsum(sizes, out=offsets[1:], dtype=np.int64)

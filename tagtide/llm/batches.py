@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tagtide.llm.arrays import (
     GOLDEN,
     mix,
+    octets_of,
     offsets_of,
     ranges,
     sequence_hashes,
@@ -103,14 +104,9 @@ class Texts:
         bounds = np.append(np.column_stack([starts, ends]).ravel(), len(self.data))
         return Texts(self.data, bounds).to_arrow(pa.binary()).take(2 * np.arange(len(starts)))
 
-    def octets(self) -> np.ndarray:
-        """At each position, the eight bytes from there as one number. Zeros follow the end."""
-        padded = np.concatenate([self.data, np.zeros(8, dtype=np.uint8)])
-        return np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
-
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of all bytes of each stretch."""
-        octets, sizes = self.octets(), ends - starts
+        octets, sizes = octets_of(self.data), ends - starts
         heads = octets[starts] & _LOW_BYTES[np.minimum(sizes, 8)]
         hashes = mix(heads) + sizes.astype(np.uint64) * GOLDEN
         long = np.flatnonzero(sizes > 8)
@@ -154,10 +150,9 @@ def map_texts(
 def text_function(
     compute: Callable[[Texts], pa.Array], kind: str, size: int = SLICE_BYTES
 ) -> Callable[[Column], Column]:
-    """``compute`` as a function of a column of texts, in which null counts as empty."""
+    """``compute`` as a function of a column of texts, none of them null."""
 
     def run(values: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(part) for _, part in Texts.of(values).parts(size)])
 
-    function = F.arrow_udf(run, kind)
-    return lambda text: function(F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit(""))))
+    return F.arrow_udf(run, kind)

@@ -220,5 +220,4 @@ def _map_ids(
                 for rows, ids in encode_by_chunk(Texts.of(batch["text"]), codec.encode):
                     yield pa.record_batch({"doc_id": batch["doc_id"][rows]} | columns(codec, ids))
 
-    texts = corpus.texts(docs).selectExpr("doc_id", "make_valid_utf8(text) AS text")
-    return texts.mapInArrow(run, f"doc_id long, {schema}")
+    return corpus.texts(docs).mapInArrow(run, f"doc_id long, {schema}")

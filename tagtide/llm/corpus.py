@@ -9,7 +9,8 @@ NULL_ID = 2**63 - 1
 
 
 def whole_text() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """The column ``text``, with null as empty and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
 def texts(docs: DataFrame, *more: Column) -> DataFrame:

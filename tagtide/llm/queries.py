@@ -3,10 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.llm import bpe, decontamination, exact_dedup, licenses
+from tagtide.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    licenses,
+    line_dedup,
+    near_dedup,
+    quality,
+    suffix_dedup,
+    token_files,
+    toxicity,
+)
+from tagtide.llm.labelled import in_fold
 from tagtide.llm.pretokens import tokenizer_file
 from tagtide.llm.tables import read_table
+from tagtide.storage.scratch import scratch_folder
 
+TOKENIZER = "byte_bpe_50k.json"
+END_ID = 2
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 BPE_DIGESTS = (
     "octet_length(packed_ids) DIV 4 AS n_tokens",
@@ -14,12 +29,40 @@ BPE_DIGESTS = (
     "sha2(decoded, 256) AS decoded_sha256",
 )
 
+# For each label, the number of folds and the fold whose labels are held out of training.
+HELD_OUT = {"toxic": (5, 0), "quality": (3, 1)}
+
+
+def training_labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``doc_id`` and the column ``name`` of the labels as ``label``, without the held-out fold."""
+    labels = read_table(spark, folder, "labels").where(~in_fold(*HELD_OUT[name]))
+    return labels.select("doc_id", F.col(name).alias("label"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that occur earlier in the corpus, exactly or nearly."""
+    return line_dedup.remove_repeated_lines(read_table(spark, folder)).selectExpr(
+        "doc_id", "n_lines", "bigint(size(removed_lines)) AS n_removed", "removed_lines", "text"
+    )
+
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
     return exact_dedup.exact_groups(read_table(spark, folder))
 
 
+def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """The place, number and checksum of each document's ids, as read back from compressed files."""
+    files = scratch_folder(spark, "tokens").path
+    token_files.write_token_files(read_table(spark, folder), files, tokenizer_file(TOKENIZER), END_ID)
+    return token_files.read_token_files(spark, files).selectExpr(
+        "doc_id",
+        "start",
+        "octet_length(packed_ids) DIV 4 AS n_tokens",
+        "crc32(packed_ids) AS ids_crc32",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and in those of which items."""
     found = decontamination.contamination(
@@ -41,6 +84,36 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.round_trip(read_table(spark, folder), vocabulary).selectExpr("doc_id", *BPE_DIGESTS)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic."""
+    docs = read_table(spark, folder)
+    model = toxicity.fit_toxicity(docs, training_labels(spark, folder, "toxic"))
+    return _predictions(toxicity.score_toxicity(docs, model), "toxic")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one that stays."""
+    return near_dedup.near_duplicate_classes(read_table(spark, folder))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    docs = read_table(spark, folder)
+    model = quality.fit_quality(docs, training_labels(spark, folder, "quality"))
+    return _predictions(quality.score_quality(docs, model), "quality")
+
+
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats an earlier passage, and the digest of what is left."""
+    return suffix_dedup.remove_repeats(read_table(spark, folder)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The licence phrases of each document, and the labels of all notices found in it."""
     return licenses.scan_licenses(read_table(spark, folder)).selectExpr(
@@ -54,3 +127,9 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         "spans",
     )
+
+
+def _predictions(scores: DataFrame, label: str) -> DataFrame:
+    predicted = (F.col("score") >= 0.5).cast("int")
+    held_out = in_fold(*HELD_OUT[label])
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
