@@ -126,31 +126,38 @@ class LicenseScanner:
         self._sequences = [part.tolist() for part in np.split(coded.indices.to_numpy(), offsets[1:-1])]
         self._automaton = SuffixAutomaton(self._sequences)
         self._shortest = min(min_match, *map(len, self._sequences))
-        self._phrases_at = [self._phrases_ending(ends, len(phrases)) for ends in self._automaton.ends]
+        self._n_phrases = len(phrases)
+        self._exact = {
+            number: sequence
+            for number, sequence in enumerate(self._sequences)
+            if number < len(phrases) or len(sequence) < _SHORT_TEMPLATE
+        }
+        self._exact_at = [self._exact_endings(ends) for ends in self._automaton.ends]
 
     def scan(self, texts: Texts) -> list[dict]:
         words, offsets = _words(texts)
         tokens = pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy()
         return [self._scan_one(tokens[start:stop]) for start, stop in zip(offsets, offsets[1:])]
 
-    def _phrases_ending(self, ends: list[tuple[int, int]], n_phrases: int) -> list[int]:
-        """The phrases that a match in this state ends with, provided it is as long as they are."""
+    def _exact_endings(self, ends: list[tuple[int, int]]) -> list[int]:
+        """The phrases and names that a state's match ends with, if it is as long as they are."""
         passage = self._sequences[ends[0][0]][: ends[0][1]] if ends else []
-        phrases = enumerate(self._sequences[:n_phrases])
-        return [number for number, phrase in phrases if passage[-len(phrase) :] == phrase]
+        return [number for number, words in self._exact.items() if passage[-len(words) :] == words]
 
     def _scan_one(self, tokens: np.ndarray) -> dict:
         known = np.flatnonzero(tokens >= 0)
         stream = zip(known.tolist(), tokens[known].tolist())
-        places, longest_from = [], {}
+        places, spans, longest_from = [], [], {}
         for position, state, length in self._automaton.matching_statistics(stream):
             if length >= self._shortest:
                 longest_from[position + 1 - length] = (length, state)
-                for number in self._phrases_at[state]:
+                for number in self._exact_at[state]:
                     if (size := len(self._sequences[number])) <= length:
-                        places.append((position + 1 - size, self._labels[number]))
+                        spans.append((position + 1 - size, position + 1, self._labels[number], 1.0))
+                        if number < self._n_phrases:
+                            places.append((position + 1 - size, self._labels[number]))
 
-        spans, score = [], 0.0
+        score = 1.0 if spans else 0.0
         for number, chain in self._chains(longest_from):
             coverage = chain.covered / len(self._sequences[number])
             score = max(score, coverage)
@@ -165,8 +172,7 @@ class LicenseScanner:
         for start, (length, state) in longest_from.items():
             stop = start + length
             for number, template_stop in self._automaton.ends[state]:
-                size = len(self._sequences[number])
-                if length < (size if size < _SHORT_TEMPLATE else self._min_match):
+                if number in self._exact or length < self._min_match:
                     continue
                 open_chains = recent[number]
                 while open_chains and open_chains[0].stop < start - self._max_gap:

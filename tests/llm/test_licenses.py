@@ -59,3 +59,8 @@ def test_pieces_out_of_order_or_far_apart_are_no_licence():
     texts = ["\n".join(reversed(lines)), f" {prose(3, 40)} ".join(lines), "Apache License, Version 1.0"]
     for found in LicenseScanner().scan(Texts.of(texts)):
         assert found["spans"] == [] and found["score"] < 0.5
+
+
+def test_a_name_is_found_inside_a_longer_match_with_another_template():
+    (found,) = LicenseScanner().scan(Texts.of(["Licensed under the Apache License, Version 2.0."]))
+    assert found["spans"] == [(3, 8, "apache-2.0", 1.0)]
