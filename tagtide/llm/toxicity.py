@@ -1,37 +1,45 @@
 """Toxicity scores for texts whose disguises have been undone.
 
 A few words make a text toxic, however long it is. So the features are the presence of each restored
-word and of its stems, and the model is a logistic regression with sparse weights that are never
-negative: harmless text around an insult cannot lower its score. The restoring language model is
-counted over the whole corpus, and the regression is fitted on a bounded sample of labelled rows.
+word and of its stems, and the model is a noisy OR: each feature has its own chance of making a text
+toxic, which for nearly all is 0. Harmless text around an insult cannot lower its score. The language
+model that restores is counted over the whole corpus, and the chances are fitted on a bounded sample
+of labelled rows.
 
 A score depends on the text alone. A null or empty text gets the score of a text without any cue.
 Without toxic examples, every score is below one half.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.llm import corpus, labelled
-from tagtide.llm.arrays import distinct, from_lists, mix, octets_of, owners, to_lists
+from tagtide.llm.arrays import GOLDEN, distinct, from_lists, mix, octets_of, owners, to_lists
 from tagtide.llm.batches import Texts, map_texts, text_function
 from tagtide.llm.deobfuscation import Restorer
 from tagtide.storage.scratch import Workspace
 
 THRESHOLD = 0.5
 
-_SLOT_BITS = 24
-_STEM_BYTES = (4, 6)
+# A feature's slot is a hash above three bits of rank, which rises from short stems to whole words.
+_SLOT_BITS = 31
+_RANKS = 8
+_STEM_BYTES = range(4, 9)
+_FILTER_SIZE = 1 << 20
 # Larger slices share more of their words, each of which is decoded once.
 _SLICE_BYTES = 2 << 20
 
-# A feature enters the regression if its G statistic for occurring in toxic texts exceeds this.
-_MIN_EVIDENCE = 6.0
-_L1_PENALTY = 0.3
-_L2_PENALTY = 0.02
-_ITERATIONS = 400
+# Examples that agree in this many of their smallest slots are near copies, and count once.
+_SKETCH_SLOTS = 6
+# A feature is a possible cue if its G statistic for occurring in toxic texts exceeds this.
+_MIN_EVIDENCE = 8.0
+# In each round of fitting, every cue is credited with this much of an example less than it earned.
+_DISCOUNT = 0.125
+_ROUNDS = 30
 
 
 def features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -39,25 +47,30 @@ def features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     hashes, words = texts.word_hashes()
     rows, sizes = owners(words.offsets) << _SLOT_BITS, words.ends - words.starts
     heads = octets_of(texts.data)[words.starts]
-    found = [(rows, hashes)]
-    for size in _STEM_BYTES:
-        found.append((rows[sizes >= size], mix(heads[sizes >= size] << np.uint64(64 - 8 * size))))
-    slots = [row | (hashed >> np.uint64(64 - _SLOT_BITS)).view(np.int64) for row, hashed in found]
+    stems = [
+        (rows[sizes >= size], mix(heads[sizes >= size] << np.uint64(64 - 8 * size)))
+        for size in _STEM_BYTES
+    ]
+    slots = [
+        row | hashed.view(np.int64) & (1 << _SLOT_BITS) - _RANKS | rank
+        for rank, (row, hashed) in enumerate([*stems, (rows, hashes)])
+    ]
     present = distinct(np.concatenate(slots))
     offsets = np.searchsorted(present, np.arange(len(texts) + 1) << _SLOT_BITS)
     return (present % (1 << _SLOT_BITS)).astype(np.int32), offsets
 
 
-class ToxicityModel:
-    def __init__(self, restorer: Restorer, cues: np.ndarray, weights: np.ndarray, bias: float):
-        self.restorer = restorer
-        self._cues, self._weights, self._bias = cues, weights, bias
+class ToxicityModel(NamedTuple):
+    """Sorted slots ``cues`` with their ``chances``, and the chance ``leak`` of a text without any."""
+
+    restorer: Restorer
+    cues: np.ndarray
+    chances: np.ndarray
+    leak: float
 
     def scores(self, texts: Texts) -> pa.DoubleArray:
-        slots, offsets = features(self.restorer.restore(texts))
-        numbers, offsets = _find(self._cues, slots, offsets)
-        margins = self._bias + np.bincount(owners(offsets), self._weights[numbers], len(texts))
-        return pa.array(_logistic(margins))
+        numbers, offsets = _find(self.cues, *features(self.restorer.restore(texts)))
+        return pa.array(_noisy_or(self.chances[numbers], owners(offsets), len(texts), self.leak))
 
 
 def fit_toxicity(
@@ -66,21 +79,26 @@ def fit_toxicity(
     """Learn from at most ``max_examples`` documents with a ``label`` (1: toxic) in ``labels``."""
     restorer = Restorer.fit(docs)
     with Workspace(docs.sparkSession) as work:
-        examples = work.store(
-            map_texts(
-                labelled.examples(docs, labels, max_examples, work),
-                lambda texts: {"slots": to_lists(*features(restorer.restore(texts)))},
-                "slots array<int>",
-                _SLICE_BYTES,
-            )
+        described = map_texts(
+            labelled.examples(docs, labels, max_examples, work),
+            lambda texts: {"slots": to_lists(*features(restorer.restore(texts)))},
+            "slots array<int>",
+            _SLICE_BYTES,
         )
+        copies = Window.partitionBy("label", F.slice("slots", 1, _SKETCH_SLOTS)).orderBy("doc_id")
+        examples = work.store(described.withColumn("copy", F.row_number().over(copies)).where("copy = 1"))
         cues = _screen(examples)
-        cue_numbers = F.arrow_udf(_cue_finder(cues), "array<int>")
-        table = examples.select("doc_id", "label", cue_numbers("slots").alias("cues")).toArrow()
+
+        @F.arrow_udf("array<int>")
+        def cues_in(slots: pa.Array) -> pa.Array:
+            return to_lists(*_find(cues, *from_lists(slots)))
+
+        table = examples.select("doc_id", "label", cues_in("slots").alias("cues")).toArrow()
     table = table.sort_by("doc_id")
     numbers, offsets = from_lists(table["cues"].combine_chunks())
-    weights, bias = _regress(owners(offsets), numbers, table["label"].to_numpy(), len(cues))
-    return ToxicityModel(restorer, cues[weights > 0], weights[weights > 0], bias)
+    rows, numbers = _most_specific(owners(offsets), numbers, cues % _RANKS)
+    chances, leak = _fit_chances(rows, numbers, table["label"].to_numpy(), len(cues))
+    return ToxicityModel(restorer, cues[chances > 0], chances[chances > 0], leak)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -112,41 +130,39 @@ def _screen(examples: DataFrame) -> np.ndarray:
 
 def _find(cues: np.ndarray, slots: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each sequence of slots, the numbers of the cues in it."""
-    hits = np.flatnonzero(np.isin(slots, cues, kind="table"))
+    may_be_cue = np.zeros(_FILTER_SIZE, dtype=bool)
+    may_be_cue[cues & _FILTER_SIZE - 1] = True
+    hits = np.flatnonzero(may_be_cue[slots & _FILTER_SIZE - 1])
+    hits = hits[np.isin(slots[hits], cues)]
     return np.searchsorted(cues, slots[hits]).astype(np.int32), np.searchsorted(hits, offsets)
 
 
-def _cue_finder(cues: np.ndarray):
-    def find(slots: pa.Array) -> pa.Array:
-        return to_lists(*_find(cues, *from_lists(slots)))
-
-    return find
+def _most_specific(rows: np.ndarray, cues: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of cues in just the same rows, keep the highest-ranking: 'loser' must not teach 'lose'."""
+    row_sets = np.zeros(len(ranks), np.uint64)
+    np.add.at(row_sets, cues, mix(rows.astype(np.uint64) + GOLDEN))
+    _, twins = np.unique(row_sets, return_inverse=True)
+    highest = np.zeros_like(ranks)
+    np.maximum.at(highest, twins, ranks)
+    kept = (ranks == highest[twins])[cues]
+    return rows[kept], cues[kept]
 
 
-def _logistic(margins: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(margins / 2)
+def _noisy_or(chances: np.ndarray, rows: np.ndarray, n_rows: int, leak: float) -> np.ndarray:
+    return 1 - (1 - leak) * np.exp(np.bincount(rows, np.log1p(-chances), n_rows))
 
 
-def _regress(
+def _fit_chances(
     rows: np.ndarray, cues: np.ndarray, labels: np.ndarray, n_cues: int
 ) -> tuple[np.ndarray, float]:
-    """Elastic-net logistic regression over the (row, cue) pairs, with weights of at least 0.
+    """Expectation maximisation over the (row, cue) pairs, from each cue's share of toxic rows.
 
-    Each parameter has a step of its own, which grows while its gradient keeps its sign and halves
-    when that flips (resilient propagation). One imaginary clean example keeps the bias finite.
+    Cues that merely accompany true ones lose their credit to them, and the discount takes the rest.
     """
-    labels = np.append(labels, 0.1)
-    parameters = np.zeros(n_cues + 1)
-    steps, last = np.full(n_cues + 1, 0.01), np.zeros(n_cues + 1)
-    for _ in range(_ITERATIONS):
-        weights, bias = parameters[:-1], parameters[-1]
-        errors = _logistic(bias + np.bincount(rows, weights[cues], len(labels))) - labels
-        slopes = np.bincount(cues, errors[rows], n_cues) + _L1_PENALTY + _L2_PENALTY * weights
-        slopes[(weights == 0) & (slopes > 0)] = 0
-        signs = np.sign(np.append(slopes, errors.sum()))
-        agreement = signs * last
-        steps = np.minimum(steps * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1.0), 0.5)
-        last = np.where(agreement < 0, 0, signs)
-        parameters -= steps * last
-        np.maximum(weights, 0, out=weights)
-    return parameters[:-1], float(parameters[-1])
+    uses = np.maximum(np.bincount(cues, minlength=n_cues), 1)
+    chances, leak = np.bincount(cues, labels[rows], n_cues) / (uses + 1), 0.01
+    for _ in range(_ROUNDS):
+        surprise = labels / _noisy_or(chances[cues], rows, len(labels), leak)
+        chances = np.maximum(chances * np.bincount(cues, surprise[rows], n_cues) - _DISCOUNT, 0) / uses
+        leak = (leak * surprise.sum() + 0.1) / (len(labels) + 1)
+    return chances, float(leak)

@@ -11,7 +11,8 @@ from tagtide.storage.scratch import Workspace
 from tests.llm.corpora import assert_filtered, bag, frame, odd_rows, words
 
 INSULTS = ["idiot", "moron", "loser", "stupid"]
-VOCABULARY = [*words(0, 300), "all", "good", "a", "you", "are", "hello"]
+# As in English, the article is far commoner than other words.
+VOCABULARY = [*words(0, 300), "all", "good", "you", "are", "hello", *["a"] * 10]
 DISGUISES = {
     "you 1d10t!": "you idiot!",
     "$TUP1D, l0s3r": "stupid, loser",
@@ -73,7 +74,8 @@ def test_the_decoded_path_is_the_cheapest_of_all(model):
 
 
 def test_unseen_and_disguised_insults_go_and_clean_rows_stay(spark, model):
-    clean = [*(row for row in odd_rows() if len(row[1] or "") < 10**5), *((i, sentence(i)) for i in range(500, 550))]
+    clean = [*odd_rows(), *((i, sentence(i)) for i in range(500, 550))]
+    clean.append((550, "Do not lose that idiom."))
     toxic = [(i, sentence(i, 1)) for i in range(600, 620)]
     toxic += [(700 + i, f"{sentence(i)} {text}") for i, text in enumerate(DISGUISES)]
     toxic.append((800, " ".join(sentence(i) for i in range(1000, 1500)) + " Idiot."))
