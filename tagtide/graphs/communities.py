@@ -1,14 +1,12 @@
 """Communities of a weighted graph, by merging neighbours while modularity grows."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 
 from tagtide.graphs.components import both_directions, follow, label_components
 from tagtide.operators.counts import sum_by
 from tagtide.operators.lookup import Lookup
 from tagtide.operators.ranking import top_k_per
-from tagtide.storage.scratch import materialize, materialize_measured
+from tagtide.storage.scratch import Workspace, materialize
 
 
 def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
@@ -22,15 +20,15 @@ def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     seeds = label_components(heaviest, heaviest.selectExpr("node AS a", "neighbour AS b"))
     leaders = Lookup(seeds.selectExpr("node", "component AS leader"), "node")
     members = leaders.table.toDF("node", "community")
-    for step in count(1):
-        edges, graph = materialize_measured(
-            _contract(edges, leaders), step, volume="2D * coalesce(sum(weight), 1)"
-        )
-        leaders = Lookup(_choose_merges(edges, graph["volume"]), "node", gain="sum(gain)")
-        members = follow(leaders, members, "community")
-        if (leaders.metrics["gain"] or 0) < min_gain:
-            break
-    return members
+    with Workspace(edges.sparkSession) as work:
+        while True:
+            edges, graph = work.store_measured(
+                _contract(edges, leaders), replacing=edges, volume="2D * coalesce(sum(weight), 1)"
+            )
+            leaders = Lookup(_choose_merges(edges, graph["volume"]), "node", gain="sum(gain)")
+            members = follow(leaders, members, "community")
+            if (leaders.metrics["gain"] or 0) < min_gain:
+                return members
 
 
 def _contract(edges: DataFrame, leaders: Lookup) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.lookup import Lookup
-from tagtide.storage.scratch import materialize
+from tagtide.storage.scratch import Workspace, materialize
 
 # A task holds this many Arrow batches of edges at a time, by default a million edges.
 _BATCHES_IN_MEMORY = 100
@@ -41,22 +41,24 @@ def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Nodes are strings or numbers, and ``edges`` has the columns ``a`` and ``b``.
     """
     labelled = nodes.selectExpr("*", "node AS component")
-    for step in count(1):
-        stars = materialize(_local_stars(edges, step), step)
-        choices = stars.groupBy(F.expr("a AS node")).agg(
-            F.expr(f"min(struct(xxhash64({step}, b), b)).b AS leader"),
-            F.expr("min(b) != max(b) AS is_bridge"),
-        )
-        leaders = Lookup(choices, "node", bridges="count_if(is_bridge)")
-        labelled = follow(leaders, labelled, "component")
-        if leaders.metrics["bridges"] == 0:
-            break
-        edges = (
-            follow(leaders, follow(leaders, stars, "a"), "b")
-            .where("a != b")
-            .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-            .distinct()
-        )
+    stars = None
+    with Workspace(nodes.sparkSession) as work:
+        for step in count(1):
+            stars = work.store(_local_stars(edges, step), replacing=stars)
+            choices = stars.groupBy(F.expr("a AS node")).agg(
+                F.expr(f"min(struct(xxhash64({step}, b), b)).b AS leader"),
+                F.expr("min(b) != max(b) AS is_bridge"),
+            )
+            leaders = Lookup(choices, "node", bridges="count_if(is_bridge)")
+            labelled = follow(leaders, labelled, "component")
+            if leaders.metrics["bridges"] == 0:
+                break
+            edges = (
+                follow(leaders, follow(leaders, stars, "a"), "b")
+                .where("a != b")
+                .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+                .distinct()
+            )
     return labelled
 
 

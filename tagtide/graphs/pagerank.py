@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.lookup import MAX_HOT_KEYS, Lookup, split_by_keys
 from tagtide.operators.ranking import shuffle_partitions
-from tagtide.storage.scratch import materialize, materialize_measured
+from tagtide.storage.scratch import Workspace, materialize
 
 HUB_DEGREE = 100_000
 
@@ -60,10 +60,10 @@ def pagerank(
     shares = nodes.join(edges.toDF("node", "dst")).selectExpr(
         "node", "dst", f"{damping!r}D / out_degree AS share"
     )
-    with _prepared_links(shares, nodes) as links:
+    with _prepared_links(shares, nodes) as links, Workspace(edges.sparkSession) as work:
         first = _pass_on(shares.selectExpr("*", "0D AS mass", "1D AS term", "0D AS previous"))
         # Scaling to a sum of 1 can double the error.
-        received, total = _sum_series(first, links, tolerance / (2 + tolerance))
+        received, total = _sum_series(first, links, tolerance / (2 + tolerance), work)
     return nodes.table.join(received, "node", "left").selectExpr(
         "node", "in_degree", f"(1 + coalesce(mass, 0)) / {nodes.n_rows + total!r}D AS score"
     )
@@ -84,17 +84,20 @@ def _prepared_links(shares: DataFrame, nodes: Lookup) -> Iterator[_Links]:
         ordinary.unpersist()
 
 
-def _sum_series(first: DataFrame, links: _Links, max_error: float) -> tuple[DataFrame, float]:
+def _sum_series(
+    first: DataFrame, links: _Links, max_error: float, work: Workspace
+) -> tuple[DataFrame, float]:
     """The ``mass`` that each node receives over its incoming edges, and the total of it."""
     received = _pass_on(links.carrying(first).withColumn("previous", F.lit(1.0)))
     # With hubs every term is read twice, so a longer chain of terms would multiply the plan.
     terms_per_step = _TERMS_PER_CHECKPOINT if links.hubs is None else 2
     for step in count(1):
+        stored = received
         for _ in range(terms_per_step):
             received = _pass_on(links.carrying(received))
-        received, found = materialize_measured(
+        received, found = work.store_measured(
             received,
-            step,
+            replacing=stored,
             ratio="coalesce(try_divide(sum(term), sum(previous)), 0)",
             newest="coalesce(max(term / (1 + mass)), 0)",
         )
@@ -112,7 +115,7 @@ def _sum_series(first: DataFrame, links: _Links, max_error: float) -> tuple[Data
         # A vector that is nowhere above a fraction of the sums so far adds at most about n_terms
         # times that fraction when passed on for ever. This bounds the rest, and so the error.
         if (residual or 0) * n_terms / (1 - unsummed) <= max_error:
-            return completed, total or 0.0
+            return materialize(completed), total or 0.0
 
 
 def _pass_on(sent: DataFrame) -> DataFrame:

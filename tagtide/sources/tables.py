@@ -9,7 +9,6 @@ from tagtide.operators.stop_list import StopList
 from tagtide.operators.watchlist import Watchlist
 from tagtide.sources.dumps import PLACE_TYPE, POINT_TYPE, write_dumps
 from tagtide.sources.stop_files import write_entries
-from tagtide.storage.paths import SharedPath
 from tagtide.storage.scratch import scratch_folder
 
 SCHEMAS = {
@@ -26,11 +25,6 @@ SCHEMAS = {
     "time_frames": "frame_id bigint, first_hour int, last_hour int",
 }
 
-# Spark does not cut a file into tasks finer than the first size. Parsing text is costly enough
-# for the second size to be worth a task.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-_TASK_BYTES = 512 * 1024
-
 
 @dataclass(frozen=True)
 class Tables:
@@ -43,10 +37,10 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def posts(self) -> DataFrame:
-        return as_posts(self._on_all_cores(self.read("raw_posts")))
+        return as_posts(self.read("raw_posts"))
 
     def lines(self) -> DataFrame:
-        return self._on_all_cores(self.read("dump_lines"))
+        return self.read("dump_lines")
 
     def stop_list(self, name: str = "stop_words") -> StopList:
         return StopList(self.read(name))
@@ -65,14 +59,3 @@ class Tables:
         path = scratch_folder(self.spark, name).path
         write_entries(self.read(name), path)
         return path
-
-    def _on_all_cores(self, table: DataFrame) -> DataFrame:
-        """Spread a table that is too small to give every core a split. Leave others as they are."""
-        cores = self.spark.sparkContext.defaultParallelism
-        files = table.inputFiles()
-        if len(files) >= cores:
-            return table
-        size = sum(SharedPath.from_uri(self.spark, file).size() for file in files)
-        tasks = min(cores, size // _TASK_BYTES)
-        splits = max(len(files), size // _SMALLEST_SPLIT_BYTES)
-        return table.repartition(tasks) if tasks > 2 * splits else table

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -21,11 +22,6 @@ class SharedPath:
     spark: SparkSession
     path: str
 
-    @classmethod
-    def from_uri(cls, spark: SparkSession, uri: str) -> SharedPath:
-        """The path behind a percent-encoded URI, as Spark reports its input files."""
-        return cls(spark, unquote(uri))
-
     def __str__(self) -> str:
         return self.path
 
@@ -47,10 +43,6 @@ class SharedPath:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
-    def size(self) -> int:
-        """The length of a file in bytes."""
-        return self._file_system.getFileStatus(self._hadoop_path).getLen()
-
     def matches_anything(self) -> bool:
         """Whether the path, read as a glob pattern, names at least one file or folder."""
         return bool(self._file_system.globStatus(self._hadoop_path))
@@ -75,6 +67,15 @@ class SharedPath:
         if self.exists():
             self.move_to(root / SUPERSEDED / uuid.uuid4().hex / self.name)
 
+    @contextmanager
+    def draft(self) -> Iterator[SharedPath]:
+        """A new hidden path in this folder, in which to finish content before it moves into place."""
+        path = self / f"_draft-{uuid.uuid4().hex}"
+        try:
+            yield path
+        finally:
+            path.discard()
+
     def discard(self) -> None:
         """Remove a folder. Only for folders that the caller itself created in this run."""
         self._file_system.delete(self._hadoop_path, True)

@@ -1,8 +1,10 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
 
+import hashlib
 import json
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,7 +15,6 @@ from tagtide.storage.paths import SharedPath
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_STEPS_PER_TABLE = 2
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -35,14 +36,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
     return SharedPath(spark, checkpoint_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, step: int = 1) -> DataFrame:
-    """Compute ``rows`` once, into a reliable checkpoint.
-
-    A checkpoint keeps the planner's size estimate, which multiplies with every join of a loop until
-    planning stalls. So a loop passes its ``step``, from 1, and gets a table at intervals.
-    """
-    if step % _STEPS_PER_TABLE == 0:
-        return materialize_table(rows)
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a reliable checkpoint."""
     checkpoint_root(rows.sparkSession)
     return rows.checkpoint()
 
@@ -65,7 +60,11 @@ def _write_table(rows: DataFrame, folder: SharedPath) -> DataFrame:
 
 
 class Workspace:
-    """The intermediate tables of one job. They are removed when its ``with`` block ends."""
+    """The intermediate tables of one job. They are removed when its ``with`` block ends.
+
+    Loops keep their state here rather than in checkpoints, which carry the planner's size estimate
+    along. That estimate multiplies with every join until planning stalls.
+    """
 
     def __init__(self, spark: SparkSession):
         self._folder = scratch_folder(spark, "work")
@@ -87,14 +86,36 @@ class Workspace:
                 earlier.discard()
         return table
 
+    def store_measured(
+        self, rows: DataFrame, replacing: DataFrame | None = None, **metrics: str
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """As ``store``, also evaluating the named SQL aggregates in the same pass."""
+        observed, observation = _observe(rows, metrics)
+        return self.store(observed, replacing), observation.get
+
+    def split(self, rows: DataFrame, column: str) -> Callable[[str], DataFrame]:
+        """Store ``rows`` divided by a text column, and return a reader of the rows of one value."""
+        folder = self._folder / uuid.uuid4().hex
+        rows.withColumn("share", F.sha2(column, 256)).write.partitionBy("share").parquet(folder.path)
 
-def materialize_measured(
-    rows: DataFrame, step: int = 1, **metrics: str
-) -> tuple[DataFrame, dict[str, Any]]:
+        def read(value: str) -> DataFrame:
+            share = folder / f"share={hashlib.sha256(value.encode()).hexdigest()}"
+            paths = [share.path] if share.exists() else []
+            return rows.sparkSession.read.schema(rows.schema).parquet(*paths)
+
+        return read
+
+
+def materialize_measured(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
     """As ``materialize``, also evaluating the named SQL aggregates in the same pass."""
+    observed, observation = _observe(rows, metrics)
+    return materialize(observed), observation.get
+
+
+def _observe(rows: DataFrame, metrics: dict[str, str]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     aggregates = [F.expr(f"{sql} AS {name}") for name, sql in metrics.items()]
-    return materialize(rows.observe(observation, *aggregates), step), observation.get
+    return rows.observe(observation, *aggregates), observation
 
 
 def materialize_with_parts(rows: DataFrame, part: str) -> tuple[DataFrame, set[int]]:

@@ -11,6 +11,15 @@ from pyspark.sql.types import StructType
 from tagtide.storage.paths import SharedPath
 from tagtide.storage.scratch import materialize_with_parts
 
+IDS_PER_RANGE = 2**35
+
+_ID_PARTS = 64
+
+
+def id_range_part(column: str, ids_per_range: int) -> str:
+    """SQL that deals ranges of ids out to parts in turn. Ids of one period then lie in few parts."""
+    return f"pmod({column} div {ids_per_range:d}, {_ID_PARTS})"
+
 
 class Change(NamedTuple):
     """Identifies an input: a file by its name, or a stream and the number of its delivery."""
@@ -27,17 +36,32 @@ class VersionedTable:
 
     ``part`` is a SQL integer over the columns, such as a day number. Parts are read and replaced
     on their own, so that a change costs no more than the parts it touches.
+
+    A table with ``combine`` takes changes as appended entries, such as signed counts, so that a
+    change costs only what it brings. ``combine`` reduces entries to the rows that they stand for. It
+    is applied on reading, and when folders are folded. The files of parts are sorted by
+    ``order``, so that a filter on that column skips most of their pages.
     """
 
     # A folder that this object wrote is dropped this many commits after it was replaced.
     COMMITS_KEPT = 4
-    # A part that appends have spread over this many folders is rewritten with the next commit.
-    MAX_FOLDERS = 64
-
-    def __init__(self, folder: SharedPath, schema: str, part: str | None = None):
+    # This many folders of a part, each of equally many appends, are folded with the next into one.
+    # A row is thus rewritten once for each digit of the number of appends, in base 16.
+    MAX_FOLDERS = 15
+
+    def __init__(
+        self,
+        folder: SharedPath,
+        schema: str,
+        part: str | None = None,
+        combine: Callable[[DataFrame], DataFrame] = lambda entries: entries,
+        order: str | None = None,
+    ):
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
         self._part = part
+        self._combine = combine
+        self._order = [order] if order else []
         self._version: int | None = None
         self._state = {"applied": {}, "parts": {}}
         self._own_last_used: dict[str, int] = {}
@@ -45,38 +69,52 @@ class VersionedTable:
     def has_applied(self, change: Change) -> bool:
         return self._current()["applied"].get(change.source, -1) >= change.sequence
 
+    def version(self) -> int:
+        """The number of commits so far."""
+        self._current()
+        return self._version
+
     def parts(self) -> set[int]:
         return {int(part) for part in self._current()["parts"]}
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The rows of the last commit, from all parts or from the given ones."""
-        folders = [
-            (self._folder / name).path
-            for part, names in self._current()["parts"].items()
-            if parts is None or int(part) in parts
-            for name in names
-        ]
-        return self._folder.spark.read.schema(self._schema).parquet(*folders)
+        return self._combine(self.entries(parts))
+
+    def entries(self, parts: Collection[int] | None = None) -> DataFrame:
+        """As ``read`` before ``combine``, for callers that want only a few of the rows."""
+        stored = self._current()["parts"].items()
+        wanted = (names for part, names in stored if parts is None or int(part) in parts)
+        return self._read_folders([name for names in wanted for name in names])
+
+    def append(self, rows: DataFrame, change: Change) -> None:
+        """Add ``rows``, unless the change is applied."""
+        if not self.has_applied(change):
+            self.commit(rows, change)
 
     def commit(
         self, rows: DataFrame, change: Change | None = None, replacing: Collection[int] = ()
     ) -> None:
         """Add ``rows``, drop the earlier rows of the parts ``replacing`` and record ``change``."""
         state = self._current()
-        stored = {int(part): names for part, names in state["parts"].items()}
-        kept = stored.keys() - set(replacing)
-        rows = rows.to(self._schema)
-        if crowded := {part for part in kept if len(stored[part]) >= self.MAX_FOLDERS}:
-            rows = rows.union(self.read(crowded))
-        parts = {str(part): stored[part] for part in kept - crowded}
-        written = self._write(rows)
+        parts = {part: names for part, names in state["parts"].items() if int(part) not in replacing}
+        appends = {part: state.get("appends", {}).get(part, 0) for part in parts}
+        written = self._write(rows.to(self._schema))
+        due = []
         for part, name in written.items():
+            appends[part] = appends.get(part, 0) + 1
             parts[part] = [*parts.get(part, []), name]
+            if (n_folded := self._folders_to_fold(appends[part])) > 1:
+                due += parts[part][-n_folded:]
+                del parts[part][-n_folded:]
+        folded = self._write(self._combine(self._read_folders(due)).to(self._schema)) if due else {}
+        for part, name in folded.items():
+            parts[part].append(name)
         applied = state["applied"] | (dict([change]) if change else {})
-        state = {"applied": applied, "parts": parts}
+        state = {"applied": applied, "parts": parts, "appends": appends}
         self._commit_file(self._version + 1).publish_text(json.dumps(state))
         self._version, self._state = self._version + 1, state
-        self._drop_own_replaced(written.values())
+        self._drop_own_replaced([*written.values(), *folded.values()])
 
     def merge(
         self, rows: DataFrame, change: Change, combine: Callable[[DataFrame], DataFrame]
@@ -89,6 +127,15 @@ class VersionedTable:
             rows, touched = materialize_with_parts(rows, self._part)
         self.commit(combine(self.read(touched).unionByName(rows)), change, replacing=touched)
 
+    def _folders_to_fold(self, n_appends: int) -> int:
+        """How many of a part's newest folders become one after this append, as digits carry."""
+        carried, digit = divmod(n_appends, self.MAX_FOLDERS + 1)
+        return 1 if digit else self.MAX_FOLDERS + self._folders_to_fold(carried)
+
+    def _read_folders(self, names: list[str]) -> DataFrame:
+        paths = [(self._folder / name).path for name in names]
+        return self._folder.spark.read.schema(self._schema).parquet(*paths)
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write to a new folder, and return the relative name of each part's folder in it."""
         name = f"data/{uuid.uuid4().hex}"
@@ -97,7 +144,8 @@ class VersionedTable:
             rows.write.parquet(target.path)
             return {"0": name}
         divided = rows.selectExpr("*", f"{self._part} AS part").hint("rebalance", "part")
-        divided.write.partitionBy("part").parquet(target.path)
+        ordered = divided.sortWithinPartitions("part", *self._order)
+        ordered.write.partitionBy("part").parquet(target.path)
         return {
             child.name.removeprefix("part="): f"{name}/{child.name}"
             for child in target.glob("part=*")
