@@ -1,76 +1,59 @@
 """Labels learned from wording: a post's country and its sentiment."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.literals import string_list
+from tagtide.learning.naive_bayes import NaiveBayes, choose_smoothing
 from tagtide.operators import tokens
 from tagtide.operators.counts import count_by
-from tagtide.operators.lookup import Lookup
 from tagtide.operators.ranking import top_k_per
 from tagtide.operators.stop_list import StopList
-from tagtide.storage.scratch import materialize
+from tagtide.storage.scratch import materialize, materialize_table
 
-MAX_CLASSES = 2_000
+# With many small classes, adding one for every rare word can drown the telling ones.
+LIGHTER_SMOOTHINGS = (0.3, 0.1)
 
-# The model has one weight per class and word, and every task holds a copy. Where the training
-# words would exceed this, the commonest ones make up the vocabulary.
-MAX_MODEL_WEIGHTS = 8_000_000
-MAX_VOCABULARY = 1_000_000
 
-
-def classify_texts(
-    rows: DataFrame, stop: StopList, smoothing: float = 1.0, min_posts: int = 1
-) -> DataFrame:
+def classify_texts(rows: DataFrame, stop: StopList) -> DataFrame:
     """Add ``split`` and ``predicted`` to rows of ``id``, ``text`` and a nullable ``label``.
 
-    Labelled rows whose id is divisible by 5 are held out as 'test'. Multinomial naive Bayes learns
-    from the words that ``min_posts`` of the other labelled rows hold, and then scores all rows
-    without a shuffle. With nothing to learn from, it predicts the commonest label, if there is one.
+    Labelled rows whose id is divisible by 5 are held out as 'test'. Naive Bayes learns from all
+    words of all other labelled rows, and scores each distinct text once.
     """
     split = "CASE WHEN label IS NULL THEN 'unlabelled' WHEN id % 5 = 0 THEN 'test' ELSE 'train' END"
-    rows = materialize(rows.selectExpr("*", f"{split} AS split"))
-    train = tokens.extract_words(rows.where("split = 'train'"), stop)
-    train = materialize(train.select("label", "words"))
-
-    sizes = dict(count_by(train, "label").take(MAX_CLASSES + 1))
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"cannot learn more than {MAX_CLASSES} different labels")
-    n_words = min(MAX_VOCABULARY, MAX_MODEL_WEIGHTS // max(len(sizes), 1))
-    counter = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=n_words, minDF=min_posts
-    ).fit(train)
-    if len(sizes) < 2 or counter.transform(train).first().features.size == 0:
-        commonest = min(sizes, key=lambda label: (-sizes[label], label), default=None)
-        return rows.withColumn("predicted", F.lit(commonest).cast("string"))
-
-    classes = f"array({string_list(sizes)})"
-    examples = train.selectExpr("words", f"array_position({classes}, label) - 1 AS class")
-    model = NaiveBayes(labelCol="class", smoothing=smoothing).fit(counter.transform(examples))
-    scored = model.transform(counter.transform(tokens.extract_words(rows, stop)))
-    return scored.selectExpr(*rows.columns, f"{classes}[int(prediction)] AS predicted")
+    keyed = materialize_table(rows.selectExpr("*", f"{split} AS split", "sha2(text, 256) AS digest"))
+    examples = _worded(keyed.where("split = 'train'"), "label", stop)
+    texts = _worded(keyed.select("digest", "text").distinct(), "digest", stop)
+    smoothing = choose_smoothing(examples, LIGHTER_SMOOTHINGS)
+    scored = NaiveBayes(examples).predict(texts, [smoothing])
+    predictions = materialize_table(scored.selectExpr("digest", "predicted_0 AS predicted"))
+    return keyed.join(predictions, "digest").drop("digest")
+
+
+def _worded(rows: DataFrame, column: str, stop: StopList) -> DataFrame:
+    listed = tokens.extract_words(rows, stop)
+    return materialize(listed.selectExpr(column, "words", "monotonically_increasing_id() AS text_id"))
 
 
 def predict_country(posts: DataFrame, stop: StopList) -> DataFrame:
     """Estimate every distinct post's country from the wording of the posts that have one."""
     rows = _identified(posts).selectExpr("id", "text", "nullif(country, '') AS label").distinct()
-    # With many small classes, adding one for every rare word would drown the telling ones.
-    classified = classify_texts(rows, stop, smoothing=0.5, min_posts=2)
-    return classified.withColumnRenamed("label", "country")
+    return classify_texts(rows, stop).withColumnRenamed("label", "country")
 
 
 def predict_sentiment(posts: DataFrame, stop: StopList, verdicts: DataFrame) -> DataFrame:
     """Score every distinct post's mood, learned from raters' ``post_id`` and ``sentiment``."""
     given = verdicts.selectExpr("post_id AS id", "sentiment AS label").where("label IS NOT NULL")
     majority = top_k_per(count_by(given, "id", "label"), ["id"], "label", 1).select("id", "label")
-    rows = Lookup(majority, "id").join(_identified(posts).select("id", "text").distinct(), "left")
-    return classify_texts(rows, stop)
+    rows = _identified(posts).select("id", "text").distinct()
+    return classify_texts(rows.join(materialize_table(majority), "id", "left"), stop)
 
 
 def hashtag_mood(scored: DataFrame, stop: StopList) -> DataFrame:
-    """From ``predict_sentiment``, each hashtag's ``mood``, from -1 for negative to 1."""
+    """From ``predict_sentiment``, each hashtag's ``mood``, from -1 for negative to 1.
+
+    It is null if none of the hashtag's posts has a prediction.
+    """
     return (
         tokens.hashtag_uses(scored, stop, once=True)
         .groupBy("hashtag")
@@ -78,8 +61,9 @@ def hashtag_mood(scored: DataFrame, stop: StopList) -> DataFrame:
             F.expr("count(1) AS n_posts"),
             F.expr("count_if(predicted = 'positive') AS n_positive"),
             F.expr("count_if(predicted = 'negative') AS n_negative"),
+            F.expr("count(predicted) AS n_scored"),
         )
-        .selectExpr("*", "(n_positive - n_negative) / n_posts AS mood")
+        .selectExpr("* EXCEPT (n_scored)", "try_divide(n_positive - n_negative, n_scored) AS mood")
     )
 
 

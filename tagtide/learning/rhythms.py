@@ -76,9 +76,10 @@ def _array_sql(values: list[float]) -> str:
 def forecast_hours(posts: DataFrame, stop: StopList, target_batch: str) -> DataFrame:
     """Forecast one batch's hourly counts from the other batches, beside the ``actual`` counts.
 
-    It covers the hashtags that occur in every other batch. The forecast is the hour's mean count,
-    with two corrections: a day far above the hour's median is cut back, since bursts seldom repeat,
-    and each hour borrows from its neighbours as far as chance could explain their difference.
+    It covers the hashtags that occur in every other batch. The forecast is the hour's mean count.
+    A smoothed form cuts back days far above the hour's median, since bursts seldom repeat, and lets
+    hours borrow from their neighbours. A hashtag gets it only if it clearly beats the mean when each
+    earlier batch in turn is forecast from the others.
     """
     is_history = F.col("batch") != target_batch
     n_days = dated(posts).where(is_history).select("batch").distinct().count()
@@ -91,37 +92,56 @@ def forecast_hours(posts: DataFrame, stop: StopList, target_batch: str) -> DataF
         .agg(F.expr("collect_list(struct(batch, is_history, hour, n)) AS cells"))
         .where(f"size(array_distinct(filter(cells, it -> it.is_history).batch)) = {max(n_days, 1)}")
     )
-    seen = "filter(cells, it -> it.is_history AND it.hour = hour).n"
-    held_out = "filter(cells, it -> NOT it.is_history AND it.hour = hour).n"
-    hours = everyday.selectExpr("*", "explode(sequence(0, 23)) AS hour").selectExpr(
-        "hashtag",
-        "hour",
-        f"coalesce(get({held_out}, 0), 0) AS actual",
-        f"sort_array(array_repeat(0L, {n_days} - size({seen})) || {seen}) AS days",
+    trials = everyday.selectExpr(
+        "*", "explode(array_append(array_distinct(filter(cells, it -> it.is_history).batch), NULL)) AS trial"
+    )
+    forecasts = _smoothed(_hourly_history(trials, n_days))
+
+    per_trial = "OVER (PARTITION BY hashtag, trial)"
+    gain = f"sum(pow(mean - actual, 2) - pow(smoothed - actual, 2)) {per_trial}"
+    per_hashtag = "OVER (PARTITION BY hashtag)"
+    is_clear = f"avg(gain) {per_hashtag} > 2 * stddev(gain) {per_hashtag} / sqrt({max(n_days, 1)})"
+    return (
+        forecasts.selectExpr("*", f"IF(trial IS NOT NULL AND hour = 0, {gain}, NULL) AS gain")
+        .selectExpr("*", f"IF({is_clear}, smoothed, mean) AS forecast")
+        .where("trial IS NULL")
+        .select("hashtag", "hour", "actual", "forecast")
+    )
+
+
+def _hourly_history(trials: DataFrame, n_days: int) -> DataFrame:
+    """Per hour, the ``actual`` count of the batch on ``trial`` and the sorted counts of the other
+    earlier ``days``. The null trial is that of the target batch."""
+    seen = "filter(cells, it -> it.hour = hour AND it.is_history AND NOT it.batch <=> trial).n"
+    tried = "filter(cells, it -> it.hour = hour AND coalesce(it.batch = trial, NOT it.is_history)).n"
+    hours = trials.selectExpr("*", "explode(sequence(0, 23)) AS hour")
+    return (
+        hours.selectExpr("* EXCEPT (cells)", f"{seen} AS seen", f"coalesce(get({tried}, 0), 0) AS actual")
+        .selectExpr("*", f"{n_days} - int(trial IS NOT NULL) AS n_days")
+        .where("n_days > 0")
+        .selectExpr("*", "sort_array(array_repeat(0L, n_days - size(seen)) || seen) AS days")
     )
-    median = "(days[(size(days) - 1) div 2] + days[size(days) div 2]) / 2"
-    level = "aggregate(days, 0D, (total, n) -> total + least(n, ceiling)) / size(days)"
-    # A day may be twice as busy as the median, plus three deviations of chance, without a burst.
-    levels = hours.selectExpr("*", f"2 * {median} + 3 * sqrt({median} + 1) AS ceiling")
-    return _borrow_from_neighbours(levels.selectExpr("*", f"{level} AS level"), n_days)
 
 
-def _borrow_from_neighbours(levels: DataFrame, n_days: int) -> DataFrame:
-    """Move each hour's level up to a third of the way to the mean of the hours around it.
+def _smoothed(hours: DataFrame) -> DataFrame:
+    """Add each hour's ``mean`` and its ``smoothed`` form.
 
-    Rare hashtags, whose hours differ mostly by chance, move that far, and busy ones hardly.
+    After the cut, a level moves up to a third of the way to the mean of the hours around it. Rare
+    hashtags, whose hours differ mostly by chance, move that far, and busy ones hardly.
     """
-    clock = "OVER (PARTITION BY hashtag ORDER BY hour)"
+    median = "(days[(n_days - 1) div 2] + days[n_days div 2]) / 2"
+    clock = "OVER (PARTITION BY hashtag, trial ORDER BY hour)"
     earlier = f"coalesce(lag(level) {clock}, lead(level, 23) {clock})"
     later = f"coalesce(lead(level) {clock}, lag(level, 23) {clock})"
-    chance = f"9 * (level + pull / 2 + 1) / {max(n_days, 1)}"
     return (
-        levels.selectExpr("*", f"({earlier} + {later}) / 2 - level AS pull")
-        .selectExpr("*", f"{chance} AS chance")
+        # A day may be twice as busy as the median, plus three deviations of chance, without a burst.
+        hours.selectExpr("*", f"2 * {median} + 3 * sqrt({median} + 1) AS ceiling")
         .selectExpr(
-            "hashtag",
-            "hour",
-            "actual",
-            "level + pull / 3 * chance / (chance + pull * pull) AS forecast",
+            "*",
+            "aggregate(days, 0D, (total, n) -> total + n) / n_days AS mean",
+            "aggregate(days, 0D, (total, n) -> total + least(n, ceiling)) / n_days AS level",
         )
+        .selectExpr("*", f"({earlier} + {later}) / 2 - level AS pull")
+        .selectExpr("*", "9 * (level + pull / 2 + 1) / n_days AS chance")
+        .selectExpr("*", "level + pull / 3 * chance / (chance + pull * pull) AS smoothed")
     )

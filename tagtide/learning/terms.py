@@ -7,15 +7,12 @@ from tagtide.operators import baskets
 from tagtide.operators.lookup import Lookup
 from tagtide.operators.once import pin_column
 from tagtide.operators.stop_list import StopList
-from tagtide.operators.tokens import explode_slices
 
 # Links, mentions and HTML entities.
 _MARKUP = r"https?://\S*|@\w+|&\w+;"
 # Two or more letters or digits, possibly after '#', with apostrophes and hyphens inside.
 _TERM = r"#?[\p{L}\p{N}][\p{L}\p{M}\p{N}_'-]*[\p{L}\p{M}\p{N}]"
 
-_PASSAGE_TERMS = 32
-
 
 def extract_terms(posts: DataFrame, stop: StopList) -> DataFrame:
     """Add ``terms``: a post's distinct lower-cased words and hashtags, without punctuation."""
@@ -26,16 +23,15 @@ def extract_terms(posts: DataFrame, stop: StopList) -> DataFrame:
 
 
 class Associations:
-    """How much more often two terms share a passage than chance would have it.
+    """How much more often two terms share a post than chance would have it.
 
-    An ordinary post is one passage and a long text is cut into several, as its distant words say
-    little about each other. Equal passages count once, so that reposts and bots create no
-    associations. Chance is reckoned from a term's ``exposure``, its partners over all passages.
+    All terms of a post are paired, however long it is. Posts with equal terms count once, so that
+    reposts and bots create no associations. Chance is reckoned from a term's ``exposure``, its
+    partners over all posts.
     """
 
     def __init__(self, posts_with_terms: DataFrame, min_posts: int):
-        passages = explode_slices(posts_with_terms, "terms", _PASSAGE_TERMS)
-        sets = baskets.distinct_baskets(passages, "terms")
+        sets = baskets.distinct_baskets(posts_with_terms, "terms")
         self._sets = sets.where("size(items) > 1").withColumn("weight", F.lit(1))
         self._min_posts = min_posts
         sized = self._sets.selectExpr("*", "size(items) - 1D AS partners")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.text import hashtag_stem
+from tagtide.functions.text import hashtag_stem, is_repost
 from tagtide.functions.times import HOUR
 from tagtide.learning.terms import extract_terms
 from tagtide.operators import tokens
@@ -15,98 +15,89 @@ from tagtide.operators.stop_list import StopList
 from tagtide.storage.scratch import materialize, materialize_measured
 
 # A term is in an event's vocabulary if at least this many of the event's posts hold it, if it is
-# this many times likelier there than in other tagged posts, and if the event has this share of it.
+# this many times likelier there than in other tagged posts, and if the log-likelihood ratio of that
+# against chance is this large.
 _MIN_TERM_POSTS = 3
 _MIN_LIFT = 3
-_MIN_TERM_SHARE = 0.02
+_MIN_EVIDENCE = 8
 
 
 def attach_untagged_posts(
-    posts: DataFrame,
-    stop: StopList,
-    min_posts: int = 10,
-    max_hours: int = 48,
-    min_probability: float = 0.5,
+    posts: DataFrame, stop: StopList, min_posts: int = 10, min_probability: float = 0.5
 ) -> DataFrame:
     """Attach distinct posts without a hashtag to the event that they most probably discuss.
 
-    An event is a hashtag, in any spelling, with ``min_posts`` posts of which nine tenths lie within
-    ``max_hours``. Its odds start from its share of the tagged posts of the post's hour, and are
-    updated by Bernoulli naive Bayes over its vocabulary. ``evidence`` lists the post's terms in it.
+    An event is a hashtag, in any spelling and of any duration, with ``min_posts`` differently worded
+    posts. Its odds start from its share of the tagged posts of the post's hour, and are updated by
+    Bernoulli naive Bayes over its vocabulary. Events that fit the same post share the probability.
+    ``evidence`` lists the post's terms in the vocabulary.
     """
     distinct = dated(posts.where("text IS NOT NULL")).select("id", "ts", "text").distinct()
     listed = extract_terms(tokens.extract_hashtags(with_slot(distinct, HOUR), stop), stop)
-    described, totals = materialize_measured(
+    described = materialize(
         listed.withColumns(
             {
                 "post": F.monotonically_increasing_id(),
                 "hashtags": F.array_distinct(F.transform("hashtags", hashtag_stem)),
                 "terms": F.expr("filter(terms, term -> NOT startswith(term, '#'))"),
             }
-        ),
-        n_tagged="count_if(size(hashtags) > 0)",
+        )
     )
     tagged = described.where("size(hashtags) > 0")
-    uses = tagged.selectExpr("slot", "terms", "explode(hashtags) AS event")
-    event_posts = _find_events(uses, min_posts, max_hours).join(uses)
-    vocabulary = materialize(_vocabulary(event_posts, tagged, totals["n_tagged"]))
-
-    # Few events can each hold the required share of a term, which keeps these lists short.
-    events = F.expr("collect_list(struct(event, weight)) AS events")
-    by_term = vocabulary.groupBy("term").agg(events)
+    vocabulary = materialize(_vocabulary(tagged, min_posts))
     untagged = described.where("size(hashtags) = 0")
     candidates = (
-        Lookup(by_term, "term")
-        .join(untagged.selectExpr("post", "slot", "explode(terms) AS term"))
-        .selectExpr("post", "slot", "term", "inline(events)")
+        untagged.selectExpr("post", "slot", "explode(terms) AS term")
+        .join(vocabulary.hint("merge"), "term")
         .groupBy("post", "slot", "event")
         .agg(F.expr("sum(weight) AS weight"), F.expr("sort_array(collect_list(term)) AS evidence"))
     )
     likely = (
-        _starting_odds(event_posts, tagged, vocabulary)
+        _starting_odds(tagged, vocabulary)
         .join(candidates)
-        .selectExpr("*", "1 / (1 + exp(-log_odds - weight)) AS probability")
+        .selectExpr("*", "log_odds + weight AS score")
+        .selectExpr("*", "max(greatest(score, 0)) OVER (PARTITION BY post) AS top")
+        .selectExpr("*", "exp(-top) + sum(exp(score - top)) OVER (PARTITION BY post) AS total")
+        .selectExpr("*", "exp(score - top) / total AS probability")
         .where(f"probability >= {min_probability:f}")
     )
     best = top_k_per(likely, ["post"], "event", 1, by="probability").join(untagged, "post")
     return best.select("id", "ts", "text", "event", "probability", "evidence")
 
 
-def _find_events(uses: DataFrame, min_posts: int, max_hours: int) -> Lookup:
-    """The hashtags that are concentrated in time, with their number of posts ``n_event``."""
-    spans = uses.groupBy("event").agg(
-        F.expr("count(1) AS n_event"), F.expr("percentile_approx(slot, array(0.05, 0.95)) AS core")
-    )
-    events = spans.where(f"n_event >= {min_posts:d} AND core[1] - core[0] < {max_hours:d}")
-    return Lookup(events.drop("core"), "event")
+def _vocabulary(tagged: DataFrame, min_posts: int) -> DataFrame:
+    """Per event and term, the log odds that its presence adds: ``weight``, and ``if_absent``.
 
-
-def _vocabulary(event_posts: DataFrame, tagged: DataFrame, n_tagged: int) -> DataFrame:
-    """Per event and term, the log odds that its presence adds: ``weight``, and ``if_absent``."""
-    overall = count_by(tagged.selectExpr("explode(terms) AS term"), "term", name="n_term")
+    Reposts do not count and equal posts count once, or all words of a viral post would seem telling.
+    """
+    wordings = tagged.where(~is_repost("text")).select("hashtags", "terms").distinct()
+    wordings, found = materialize_measured(wordings, n="count(1)")
+    uses = wordings.selectExpr("terms", "explode(hashtags) AS event")
+    events = count_by(uses, "event", name="n_event").where(f"n_event >= {min_posts:d}")
+    event_posts = Lookup(events, "event").join(uses)
+    overall = count_by(wordings.selectExpr("explode(terms) AS term"), "term", name="n_term")
     inside = count_by(
         event_posts.selectExpr("*", "explode(terms) AS term"), "event", "n_event", "term"
     )
     return (
         Lookup(overall.where(f"n_term >= {_MIN_TERM_POSTS}"), "term")
         .join(inside.where(f"n >= {_MIN_TERM_POSTS}"))
-        .where(f"n >= {_MIN_TERM_SHARE} * n_term")
         .selectExpr(
-            "event",
-            "term",
+            "*",
             "n / (n_event + 1) AS p",
-            f"(n_term - n + 1) / ({n_tagged:d} - n_event + 2) AS q",
+            f"(n_term - n + 1) / ({found['n']:d} - n_event + 2) AS q",
         )
-        .where(f"p >= {_MIN_LIFT} * q")
+        .where(f"p >= {_MIN_LIFT} * q AND n * (ln(p / q) - 1 + q / p) >= {_MIN_EVIDENCE}")
         .selectExpr("*", "ln((1 - p) / (1 - q)) AS if_absent")
         .selectExpr("event", "term", "if_absent", "ln(p / q) - if_absent AS weight")
     )
 
 
-def _starting_odds(event_posts: DataFrame, tagged: DataFrame, vocabulary: DataFrame) -> Lookup:
+def _starting_odds(tagged: DataFrame, vocabulary: DataFrame) -> Lookup:
     """Per event and active hour, the ``log_odds`` of a post with none of its terms."""
     hours = Lookup(count_by(tagged, "slot", name="n_hour"), "slot")
     silence = Lookup(sum_by(vocabulary, "event", of="if_absent", name="if_silent"), "event")
-    active = silence.join(hours.join(count_by(event_posts, "event", "slot")))
+    uses = tagged.selectExpr("slot", "explode(hashtags) AS event")
+    active = silence.join(hours.join(count_by(uses, "event", "slot")))
     odds = active.selectExpr("event", "slot", "ln(n / (n_hour - n + 1)) + if_silent AS log_odds")
     return Lookup(odds, "event", "slot")

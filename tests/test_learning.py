@@ -6,11 +6,14 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tagtide import Watchlist
-from tagtide.learning import classifiers, rhythms, similar_words, topics, untagged
+from tagtide.learning import classifiers, rhythms, similar_words, terms, topics, untagged
+from tagtide.learning.naive_bayes import NaiveBayes
 from tagtide.plans import models
 from tagtide.plans.sql import POSTS
+from tagtide.sources.tables import Tables
 from tests import samples
 from tests.compare import rows, sql_rows
 from tests.samples import post
@@ -40,13 +43,15 @@ def add_one_bayes(examples: list[tuple[list[str], str]]):
 
 
 @pytest.mark.parametrize("plan", [models.predict_post_country, models.post_sentiment])
-def test_classifier_keeps_up_with_plain_naive_bayes_on_held_out_posts(spark, week, plan):
+def test_classifier_keeps_up_with_plain_naive_bayes_on_held_out_posts(spark, data_dir, plan):
+    week = str(data_dir / "sf0.1")
     statement = f"{POSTS} SELECT any_value(text), list(word) FROM words GROUP BY row_no"
     words = defaultdict(list, sql_rows(statement, week))
     found = rows(plan(spark, week))
     train = [(words[text], label) for _, text, label, split, _ in found if split == "train"]
     held_out = [row for row in found if row[3] == "test"]
     test = [(words[text], label, guess) for _, text, label, _, guess in held_out]
+    assert len(test) >= 500
     baseline = add_one_bayes(train)
     accuracy = np.mean([guess == label for _, label, guess in test])
     assert accuracy >= np.mean([baseline(text) == label for text, label, _ in test]) - 0.01
@@ -54,6 +59,26 @@ def test_classifier_keeps_up_with_plain_naive_bayes_on_held_out_posts(spark, wee
     assert len({(row[1], row[4]) for row in found}) == len({row[1] for row in found})
 
 
+def test_thousands_of_labels_are_learned_from_words_seen_once(spark, stop):
+    given = [(5 * n + offset, f"word{n} shared", f"land{n}") for n in range(2001) for offset in (0, 1)]
+    found = classifiers.classify_texts(samples.frame(spark, "id long, text string, label string", given), stop)
+    assert found.where("split = 'test' AND predicted = label").count() == 2001
+
+
+def test_the_table_model_scores_like_plain_naive_bayes(spark):
+    rng = random.Random(1)
+    examples = [
+        (rng.choices("abcdefghijklmnopqrstuvwx"[label:], k=rng.randrange(1 + label**2)), f"L{label}")
+        for label in range(8)
+        for _ in range(2 + 3 * label)
+    ]
+    texts = [rng.choices("abcdefghijyz", k=rng.randrange(9)) for _ in range(300)]
+    model = NaiveBayes(samples.frame(spark, "words array<string>, label string", examples))
+    found = model.predict(samples.frame(spark, "text_id long, words array<string>", enumerate(texts)), [1.0])
+    expected = list(enumerate(map(add_one_bayes(examples), texts)))
+    assert sorted(rows(found.select("text_id", "predicted_0"))) == expected
+
+
 def test_verdicts_are_decided_by_majority_and_test_labels_are_not_learned(spark, stop):
     texts = {1: "great day", 2: "awful day", 3: "so great", 5: "awful", None: "no id"}
     posts = samples.posts(spark, [post(text, id=number) for number, text in texts.items()] * 2)
@@ -77,9 +102,9 @@ def test_country_with_one_or_no_training_row(spark, stop, post_id, predicted):
 
 def test_mood_counts_each_post_once_per_hashtag(spark, stop):
     scored = [("#rain #rain", "negative"), ("#rain #spring", "positive"), ("#rain", "negative")]
-    posts = samples.frame(spark, "text string, predicted string", [*scored, ("#rain", None)])
+    posts = samples.frame(spark, "text string, predicted string", [*scored, ("#rain #hail", None)])
     moods = sorted(rows(classifiers.hashtag_mood(posts, stop)))
-    assert moods == [("#rain", 4, 1, 2, -0.25), ("#spring", 1, 1, 0, 1.0)]
+    assert moods == [("#hail", 1, 0, 0, None), ("#rain", 4, 1, 2, -1 / 3), ("#spring", 1, 1, 0, 1.0)]
 
 
 def hour_counts(folder: str) -> dict[str, dict[str, np.ndarray]]:
@@ -127,6 +152,40 @@ def test_forecast_keeps_a_daily_peak_and_ignores_a_burst_and_the_target_day(spar
     assert forecasts == pytest.approx({hour: 200 * (hour == 8) for hour in range(24)}, abs=2)
 
 
+@pytest.mark.parametrize("kind", ["steady", "bursty", "noisy"])
+def test_forecast_is_never_much_worse_than_the_mean(spark, stop, kind):
+    rng = np.random.default_rng(3)
+    counts = rng.poisson({"steady": 0, "bursty": 1, "noisy": 3}[kind], (6, 7, 24))
+    counts[:, :, 8] += [5, 6, 5, 5, 6, 5, 6]
+    if kind == "bursty":
+        counts += 60 * (rng.random(counts.shape) < 0.01)
+    records = [
+        post(f"#tag{tag} " * n, at=hour * HOUR, batch=f"Day{day + 1}")
+        for (tag, day, hour), n in np.ndenumerate(counts)
+    ]
+    found = rows(rhythms.forecast_hours(samples.posts(spark, records), stop, "Day7"))
+    assert len(found) == 6 * 24
+    error_of_mean = np.sum((counts[:, :6].mean(axis=1) - counts[:, 6]) ** 2)
+    assert sum((forecast - actual) ** 2 for *_, actual, forecast in found) <= 1.05 * error_of_mean
+
+
+@pytest.mark.parametrize("size", [33, 1000])
+def test_all_terms_of_a_long_post_are_paired(spark, stop, size):
+    posts = samples.posts(spark, [post(" ".join(f"term{n}" for n in range(size)))])
+    pairs = terms.Associations(terms.extract_terms(posts, stop), min_posts=1).pairs()
+    assert pairs.count() == math.comb(size, 2)
+
+
+def test_posts_of_the_week_s_main_event_return_to_it(spark, data_dir):
+    tables = Tables(spark, str(data_dir / "sf0.1"))
+    posts, is_hidden = tables.posts(), "id % 5 = 0 AND contains(text, '#')"
+    stripped = F.expr(f"IF({is_hidden}, regexp_replace(text, '#[^ ]*', ''), text)")
+    attached = untagged.attach_untagged_posts(posts.withColumn("text", stripped), tables.stop_list())
+    hidden = dict(rows(posts.where(is_hidden).selectExpr("id", "contains(lower(text), '#asim')")))
+    guesses = [hidden[n] for (n,) in rows(attached.where("event = '#asim'").select("id")) if n in hidden]
+    assert sum(guesses) > 0.25 * sum(hidden.values()) and np.mean(guesses) > 0.5
+
+
 @pytest.fixture(scope="module")
 def themed(spark):
     """Three themes and small talk in the same two hours. Every fifth post hides its hashtag."""
