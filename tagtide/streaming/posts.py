@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tagtide.functions.times import DAY, instant, slot_of
+from tagtide.functions.literals import in_numbers
+from tagtide.functions.times import DAY, MINUTE, instant, slot_of
 from tagtide.jobs.ingest import PostTable, sort_lines
+from tagtide.operators.lookup import Lookup
 from tagtide.storage.scratch import materialize_with_parts
 from tagtide.storage.versioned import Change, VersionedTable
 from tagtide.streaming.base import LiveJob, MergingJob
@@ -30,28 +32,36 @@ class LiveIngest(LiveJob):
 class UniquePosts(MergingJob):
     """Stores each distinct id, time string and text once, however late a copy comes.
 
-    Copies have the same time string, so a delivery is compared only with the stored periods of
-    ``part_seconds`` in which its own posts were written.
+    Copies have the same time string. So a delivery reads only the stored minutes in which its own
+    posts were written, of those only a narrow digest, and shuffles only the digests that it shares.
     """
 
     _KEY = ("id", "created_at", "text")
 
     def __init__(self, spark: SparkSession, folder: str, part_seconds: int = DAY):
         super().__init__(spark, folder)
-        self._part_seconds = part_seconds
-        schema = "id bigint, created_at string, text string, period bigint"
-        self._posts = VersionedTable(self.folder / "posts", schema, "period")
+        self._minutes_per_part = max(1, part_seconds // MINUTE)
+        self._posts = VersionedTable(
+            self.folder / "posts",
+            "id bigint, created_at string, text string, minute bigint, digest string",
+            f"floor(minute / {self._minutes_per_part})",
+            order="minute",
+        )
 
     def absorb(self, delivery: DataFrame, change: Change) -> None:
         if self._posts.has_applied(change):
             return
         distinct = delivery.where("id IS NOT NULL").select(*self._KEY).distinct()
-        period = F.coalesce(slot_of("ts", self._part_seconds), F.lit(0)).alias("period")
-        placed = distinct.withColumn("ts", instant("created_at")).select(*self._KEY, period)
-        arrived, periods = materialize_with_parts(placed, "period")
-        stored = self._posts.read(periods).alias("stored")
-        same_post = F.expr(" AND ".join(f"arrived.{key} <=> stored.{key}" for key in self._KEY))
-        self._posts.commit(arrived.alias("arrived").join(stored, same_post, "anti"), change)
+        placed = distinct.withColumn("ts", instant("created_at")).select(
+            *self._KEY,
+            F.coalesce(slot_of("ts", MINUTE), F.lit(0)).alias("minute"),
+            F.sha2(F.to_json(F.struct(*self._KEY)), 256).substr(1, 32).alias("digest"),
+        )
+        arrived, minutes = materialize_with_parts(placed, "minute")
+        stored = self._posts.read({minute // self._minutes_per_part for minute in minutes})
+        nearby = stored.where(in_numbers("minute", minutes)).select("digest")
+        seen = Lookup(arrived.select("digest"), "digest").join(nearby, "semi")
+        self._posts.commit(arrived.join(seen, "digest", "anti"), change)
 
     def read(self) -> DataFrame:
-        return self._posts.read().drop("period")
+        return self._posts.read().select(*self._KEY)

@@ -13,7 +13,7 @@ from tagtide.operators.stop_list import StopList
 from tagtide.operators.watchlist import Watchlist
 from tagtide.sources import dumps
 from tagtide.storage.scratch import materialize, materialize_with_parts
-from tagtide.storage.versioned import Change, VersionedTable
+from tagtide.storage.versioned import IDS_PER_RANGE, Change, VersionedTable, id_range_part
 from tagtide.streaming.base import MergingJob
 
 
@@ -45,16 +45,16 @@ class HourlyHashtagCounts(MergingJob):
             self.folder / "counts",
             "hashtag string, slot bigint, n bigint, n_late bigint",
             f"floor(slot * {HOUR} / {part_seconds:d})",
+            self._add_up,
         )
 
     def absorb(self, delivery: DataFrame, change: Change) -> None:
         posts = dated(as_posts(delivery)).selectExpr("*", f"{self._is_late} AS is_late")
-        if not self._late.has_applied(change):
-            self._late.commit(posts.where("is_late"), change)
+        self._late.append(posts.where("is_late"), change)
         uses = tokens.hashtag_uses(with_slot(posts, HOUR), self._stop).selectExpr(
             "hashtag", "slot", "bigint(NOT is_late) AS n", "bigint(is_late) AS n_late"
         )
-        self._counts.merge(self._add_up(uses), change, self._add_up)
+        self._counts.append(self._add_up(uses), change)
 
     def read(self) -> DataFrame:
         hour_start = slot_start("slot", HOUR).alias("hour_start")
@@ -91,23 +91,20 @@ class HashtagTotalsWithDeletes(MergingJob):
     """Totals of the hashtags in dump lines, which move to ``n_deleted`` when a post is deleted.
 
     A narrow ledger remembers each post's hashtags, and each notice as a row without a hashtag. So
-    a notice takes effect whether it comes before or after its post, and only once. Ranges of
-    ``ids_per_range`` ids are dealt out to the ledger's parts in turn. Where ids grow with time, a
-    delivery then reads few parts.
+    a notice takes effect whether it comes before or after its post, and only once. The ledger is
+    divided by ranges of ``ids_per_range`` ids, and the totals are stored as signed changes.
     """
 
-    _LEDGER_PARTS = 64
-
     def __init__(
-        self, spark: SparkSession, folder: str, stop: StopList, ids_per_range: int = 2**35
+        self, spark: SparkSession, folder: str, stop: StopList, ids_per_range: int = IDS_PER_RANGE
     ):
         super().__init__(spark, folder)
         self._stop = stop
-        self._part = f"pmod(id div {ids_per_range:d}, {self._LEDGER_PARTS})"
+        self._part = id_range_part("id", ids_per_range)
         schema = "id bigint, hashtag string, n bigint"
         self._ledger = VersionedTable(self.folder / "ledger", schema, self._part)
         schema = "hashtag string, n bigint, n_deleted bigint"
-        self._totals = VersionedTable(self.folder / "totals", schema)
+        self._totals = VersionedTable(self.folder / "totals", schema, combine=self._add_up)
 
     def absorb(self, delivery: DataFrame, change: Change) -> None:
         if self._ledger.has_applied(change):
@@ -116,7 +113,7 @@ class HashtagTotalsWithDeletes(MergingJob):
         # The totals go first: their change is derived from the ledger as it was before.
         if not self._totals.has_applied(change):
             changes = self._changes(arrived, self._ledger.read(parts))
-            self._totals.merge(changes, change, self._add_up)
+            self._totals.commit(self._add_up(changes), change)
         self._ledger.commit(arrived.where("id IS NOT NULL"), change)
 
     def read(self) -> DataFrame:

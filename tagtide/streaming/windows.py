@@ -3,16 +3,18 @@
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagtide.analyses.events import QUIET_GAP
 from tagtide.functions.literals import in_numbers
 from tagtide.functions.times import DAY, MINUTE, slot_start
 from tagtide.operators import series, tokens
 from tagtide.operators.counts import count_by, sum_by
+from tagtide.operators.lookup import Lookup
 from tagtide.operators.posts import as_posts, dated, with_slot
 from tagtide.operators.ranking import top_k_per
 from tagtide.operators.stop_list import StopList
-from tagtide.storage.scratch import materialize_measured, materialize_with_parts
+from tagtide.storage.scratch import materialize, materialize_measured, materialize_with_parts
 from tagtide.storage.versioned import Change, VersionedTable
 from tagtide.streaming.base import MergingJob
 
@@ -20,8 +22,9 @@ from tagtide.streaming.base import MergingJob
 class SlotJob(MergingJob):
     """Keeps counts per ``item`` and time ``slot``, and a result derived from nearby slots.
 
-    After a delivery, the result is derived again only for the slots that read one of the
-    delivery's slots. Subclasses set the three class attributes.
+    A delivery appends its counts. The result is derived again only for the slots that read one of
+    the delivery's slots, and appended as their new edition. A row without an item marks each edition,
+    so that an empty one replaces its predecessor too. Subclasses set the three class attributes.
     """
 
     slot_seconds: int
@@ -35,26 +38,31 @@ class SlotJob(MergingJob):
         self._slots_per_part = max(1, part_seconds // self.slot_seconds)
         part = f"floor(slot / {self._slots_per_part})"
         schema = "slot bigint, item string, n bigint"
-        self._counts = VersionedTable(self.folder / "counts", schema, part)
-        self._results = VersionedTable(self.folder / "results", self.result_schema, part)
+        self._counts = VersionedTable(
+            self.folder / "counts", schema, part, lambda rows: sum_by(rows, "slot", "item"), "slot"
+        )
+        self._results = VersionedTable(
+            self.folder / "results", f"{self.result_schema}, edition bigint", part, _newest_editions
+        )
 
     def absorb(self, delivery: DataFrame, change: Change) -> None:
         if self._results.has_applied(change):
             return
         posts = with_slot(dated(as_posts(delivery)), self.slot_seconds)
         arrived, touched = materialize_with_parts(self._count(posts), "slot")
-        if not self._counts.has_applied(change):
-            stored = self._counts.read(self._parts(touched))
-            added = sum_by(stored.unionByName(arrived), "slot", "item")
-            self._counts.commit(added, change, replacing=self._parts(touched))
+        self._counts.append(arrived, change)
 
         outdated = {slot - offset for slot in touched for offset in self.offsets}
         needed = {slot + offset for slot in outdated for offset in self.offsets}
         counts = self._counts.read(self._parts(needed)).where(in_numbers("slot", needed))
         renewed = self._derive(counts).where(in_numbers("slot", outdated))
-        parts = self._parts(outdated)
-        kept = self._results.read(parts).where(f"NOT {in_numbers('slot', outdated)}")
-        self._results.commit(kept.unionByName(renewed), change, replacing=parts)
+        readers = f"explode(sequence(slot - {self.offsets[-1]}, slot - ({self.offsets[0]}))) AS slot"
+        marks = arrived.select("slot").distinct().selectExpr(readers).distinct()
+        edition = renewed.unionByName(marks, allowMissingColumns=True)
+        self._results.commit(edition.withColumn("edition", F.lit(self._results.version())), change)
+
+    def _result_rows(self) -> DataFrame:
+        return self._results.read().where("item IS NOT NULL")
 
     def _parts(self, slots: set[int]) -> set[int]:
         return {slot // self._slots_per_part for slot in slots}
@@ -68,6 +76,11 @@ class SlotJob(MergingJob):
         """The result rows, each with its ``slot``, for the given counts."""
 
 
+def _newest_editions(results: DataFrame) -> DataFrame:
+    age = "rank() OVER (PARTITION BY slot ORDER BY edition DESC) AS age"
+    return results.selectExpr("*", age).where("age = 1").drop("age")
+
+
 class TrendingWords(SlotJob):
     """The ten leading tokens of every hour-long window that starts on a UTC quarter hour."""
 
@@ -78,7 +91,7 @@ class TrendingWords(SlotJob):
 
     def read(self) -> DataFrame:
         start = slot_start("slot", self.slot_seconds)
-        charts = self._results.read().select(start, "item", "n", "rank")
+        charts = self._result_rows().select(start, "item", "n", "rank")
         return charts.toDF("window_start", "token", "n", "rank")
 
     def _count(self, posts: DataFrame) -> DataFrame:
@@ -103,7 +116,7 @@ class BurstAlerts(SlotJob):
 
     def read(self) -> DataFrame:
         start = slot_start("slot", self.slot_seconds)
-        alerts = self._results.read().select("item", start, "n", "n_before")
+        alerts = self._result_rows().select("item", start, "n", "n_before")
         return alerts.toDF("hashtag", "slot_start", "n", "n_before")
 
     def _count(self, posts: DataFrame) -> DataFrame:
@@ -119,10 +132,13 @@ class BurstAlerts(SlotJob):
 class EventEpisodes(MergingJob):
     """Each hashtag's current waves. A late post can extend a wave or join two.
 
-    Episodes are stored by the time at which they end. Those that ended a whole gap before a
-    delivery's earliest post cannot change, and are left alone.
+    Episodes are stored by the time at which they end. A delivery looks up those within a gap of its
+    own uses of their hashtag, and appends the ones that change: the old with the ``sign`` -1, and the
+    new with 1.
     """
 
+    _EPISODE = ("hashtag", "first_ts", "last_ts", "n")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -137,8 +153,9 @@ class EventEpisodes(MergingJob):
         self._part_seconds = part_seconds
         self._episodes = VersionedTable(
             self.folder / "episodes",
-            "hashtag string, first_ts timestamp, last_ts timestamp, n bigint",
+            "hashtag string, first_ts timestamp, last_ts timestamp, n bigint, sign bigint",
             f"floor(unix_seconds(last_ts) / {part_seconds:d})",
+            self._net,
         )
 
     def absorb(self, delivery: DataFrame, change: Change) -> None:
@@ -152,9 +169,23 @@ class EventEpisodes(MergingJob):
         if found["first_part"] is None:
             return
         open_parts = {part for part in self._episodes.parts() if part >= found["first_part"]}
-        spans = self._episodes.read(open_parts).unionByName(arrived)
-        merged = series.merge_spans(spans, "hashtag", self._gap)
-        self._episodes.commit(merged, change, replacing=open_parts)
+        ranges = arrived.groupBy("hashtag").agg(
+            F.expr(f"unix_seconds(min(first_ts)) - {self._gap:d} AS earliest"),
+            F.expr(f"unix_seconds(max(last_ts)) + {self._gap:d} AS latest"),
+        )
+        nearby = (
+            Lookup(ranges, "hashtag")
+            .join(self._episodes.entries(open_parts))
+            .where("unix_seconds(last_ts) >= earliest AND unix_seconds(first_ts) <= latest")
+        )
+        old = materialize(self._net(nearby).drop("sign"))
+        new = series.merge_spans(old.unionByName(arrived), "hashtag", self._gap)
+        signed = old.selectExpr("*", "-1 AS sign").union(new.selectExpr(*self._EPISODE, "1"))
+        self._episodes.commit(self._net(signed), change)
 
     def read(self) -> DataFrame:
-        return self._episodes.read()
+        return self._episodes.read().drop("sign")
+
+    @classmethod
+    def _net(cls, signed: DataFrame) -> DataFrame:
+        return sum_by(signed, *cls._EPISODE, of="sign", name="sign").where("sign != 0")

@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tagtide import Watchlist
+from tagtide.storage.versioned import Change
 from tagtide.streaming import posts, totals, windows
 from tagtide.streaming.base import LiveJob
 from tagtide.streaming.feed import read_inbox
 from tests import samples
 from tests.compare import rows
+from tests.costs import measured_cost
 from tests.samples import delete_notice, moment, post, stop_at_commit
 
 DAY = 86400
@@ -119,3 +121,34 @@ def test_deletion_counts_once_whether_it_comes_before_or_after_its_post(spark, s
     after_notice = live.deliver(lines(delete_notice(1), delete_notice(1), second), stop_at=2)
     assert after_notice == [("#hail", 0, 1), ("#rain", 1, 2)]
     assert live.deliver(lines(delete_notice(1), first)) == [("#hail", 0, 1), ("#rain", 1, 4)]
+
+
+@pytest.mark.parametrize(
+    "job_type",
+    [
+        posts.UniquePosts,
+        windows.TrendingWords,
+        windows.BurstAlerts,
+        windows.EventEpisodes,
+        totals.HourlyHashtagCounts,
+        totals.HashtagTotalsWithDeletes,
+    ],
+)
+def test_late_posts_cost_the_same_however_much_is_stored(spark, stop, tmp_path, job_type):
+    def delivery(records: list[dict]) -> DataFrame:
+        if job_type is totals.HashtagTotalsWithDeletes:
+            return samples.lines(spark, [(0, "f", {"id": r["id"], "text": r["text"]}) for r in records])
+        return samples.records(spark, records)
+
+    late = [post("#rain", at=day * DAY + 80_000, id=day) for day in range(7)]
+    lists, costs = [] if job_type is posts.UniquePosts else [stop], []
+    for size in (70, 14_000):
+        job = job_type(spark, str(tmp_path / str(size)), *lists)
+        week = [post(f"#rain #tag{n}", at=n % 7 * DAY + n * 37 % 60_000, id=9 + n) for n in range(size)]
+        job.absorb(delivery(week), Change("stream", 0))
+        with measured_cost(spark, tmp_path) as cost:
+            job.absorb(delivery(late), Change("stream", 1))
+        costs.append(cost)
+    small, large = costs
+    assert 0 < large.written_rows == small.written_rows
+    assert 0 < large.shuffled_bytes < 2 * small.shuffled_bytes
