@@ -1,6 +1,7 @@
 """Daily dumps: text files with one JSON record of the feed per line."""
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,8 +30,10 @@ RECORD_FIELDS = {
 }
 
 # Spark's JSON parsers stop after a line's first value and would let '{...} junk' pass. So a line
-# is parsed inside this envelope, whose end a parser reaches only if nothing follows the value.
-_ENVELOPE = """concat('{"line":[', raw_line, '],"closed":true}')"""
+# is parsed in a list before a seal, which comes second only if the line is exactly one value. The
+# list and the seal have a name that no line can know, so a line can neither forge nor replace them.
+_SEAL = f"seal_{uuid.uuid4().hex[:12]}"
+_ENVELOPE = f"""concat('{{"{_SEAL}":[', raw_line, ',{{"{_SEAL}":true}}]}}')"""
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -46,8 +49,8 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return _scan(spark, paths).drop("split_start")
 
 
-def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """As ``read_lines``, with a ``line_id`` from 1 that follows the file paths and their lines.
+def read_numbered_lines(spark: SparkSession, paths: Sequence[str], first: int = 1) -> DataFrame:
+    """As ``read_lines``, with a ``line_id`` from ``first`` that follows the paths and their lines.
 
     Lines are numbered inside the split that a task reads and shifted by the sizes of the splits
     before it. Only one row per split is sorted, and no line is shuffled.
@@ -59,7 +62,7 @@ def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         .selectExpr("*", "sum(n) OVER (ORDER BY file_path, split_start) - last_place AS shift")
     )
     shifted = Lookup(shifts, "file_path", "split_start").join(lines)
-    return shifted.selectExpr("place + shift AS line_id", "file_path", "raw_line")
+    return shifted.selectExpr(f"place + shift + {first - 1:d} AS line_id", "file_path", "raw_line")
 
 
 def source_file() -> Column:
@@ -102,16 +105,15 @@ def decode(lines: DataFrame, fields: Sequence[str] = tuple(RECORD_FIELDS)) -> Da
     A field of an unexpected type becomes null and does not cost the record.
     """
     declared = ", ".join(f"`{name}`: {RECORD_FIELDS[name]}" for name in fields)
-    schema = f"line array<struct<{declared}>>, closed boolean, doubtful string"
+    schema = f"{_SEAL} array<struct<{declared}, {_SEAL}: boolean>>, doubtful string"
     envelope = F.expr(_ENVELOPE)
     parsed = with_column_once(lines, "_parsed", F.from_json(envelope, schema, _STRICT_JSON))
     is_whole = (
-        "_parsed.closed AND size(_parsed.line) = 1 "
+        f"size(_parsed.{_SEAL}) = 2 AND get(_parsed.{_SEAL}, 1).{_SEAL} "
         "AND (_parsed.doubtful IS NULL OR try_parse_json(_parsed.doubtful) IS NOT NULL)"
     )
-    return parsed.selectExpr(
-        "* EXCEPT (_parsed)", f"IF({is_whole}, get(_parsed.line, 0), NULL) AS record"
-    )
+    record = F.expr(f"get(_parsed.{_SEAL}, 0)").dropFields(_SEAL)
+    return parsed.withColumn("record", F.when(F.expr(is_whole), record)).drop("_parsed")
 
 
 def classify(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -135,16 +137,18 @@ def records(lines: DataFrame, fields: Sequence[str] = tuple(RECORD_FIELDS)) -> D
 
 def untyped_records(lines: DataFrame) -> DataFrame:
     """As ``records``, without a schema: ``fields`` maps each top-level key to a variant."""
-    parsed = with_column_once(
-        lines,
-        "_parsed",
-        F.expr(
-            f"try_variant_get(try_parse_json({_ENVELOPE}), '$', "
-            "'struct<line: array<map<string, variant>>, closed: boolean>')"
-        ),
+    sealed = f"try_variant_get(try_parse_json({_ENVELOPE}), '$.{_SEAL}', 'array<map<string, variant>>')"
+    return (
+        with_column_once(lines, "_parsed", F.expr(sealed))
+        .where(f"size(_parsed) = 2 AND map_contains_key(get(_parsed, 1), '{_SEAL}')")
+        .selectExpr("* EXCEPT (_parsed)", "get(_parsed, 0) AS fields")
+        .where("fields IS NOT NULL")
     )
-    is_whole = "_parsed.closed AND size(_parsed.line) = 1 AND get(_parsed.line, 0) IS NOT NULL"
-    return parsed.where(is_whole).selectExpr("* EXCEPT (_parsed)", "get(_parsed.line, 0) AS fields")
+
+
+def with_keys(lines: DataFrame) -> DataFrame:
+    """Add ``keys``, a line's top-level keys. They hold only for lines that are whole objects."""
+    return lines.withColumn("keys", F.json_object_keys("raw_line"))
 
 
 def batch_label(file_path: str) -> Column:

@@ -90,6 +90,9 @@ _NO_POSTS = [
     '{"text":"#Asim"} junk',
     '{"text":"#Asim"}{"text":"#Asim"}',
     '{"text":"#Asim"},{"text":"#Asim"}',
+    '{"text":"x"}],"z":[1',
+    '{"text":"y"}],"closed":true} junk',
+    '{"text":"z"},{"a":[1',
     '[{"text":"#Asim"}]',
     "{'text':'#Asim'}",
     '{"Text":"#Asim","":{"":1},"a.b":1.5,"a":{"b":2,"c":{"d":{"e":{"f":[{"g":1}],"h":null}}}}}',

@@ -30,6 +30,13 @@ def test_only_whole_objects_count_and_a_mistyped_field_costs_only_itself(spark,
     ]
 
 
+def test_a_line_cannot_close_the_envelope_that_it_is_parsed_in(spark):
+    contents = ['{"text":"x"}],"z":[1', '{"text":"y"}],"closed":true} junk', '{"text":"z"},{}]}']
+    lines = samples.lines(spark, [(number, "f", line) for number, line in enumerate(contents)])
+    assert rows(dumps.classify(lines, []).select("reason")) == [("malformed",)] * 3
+    assert dumps.untyped_records(lines).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("name", "batch"),
     [("Day9.v1/Posts-Day12-Day3.json", "Day12"), ("Day9/back fill+é%.json", "back fill+é%.json")],
