@@ -1,15 +1,18 @@
 """From raw lines and capture files to typed Parquet tables, on which analyses are far cheaper."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import DAY, instant, slot_of
-from tagtide.operators.counts import distinct_labels, span_by
+from tagtide.operators.counts import span_by
 from tagtide.operators.posts import as_posts
 from tagtide.sinks.batch_table import BatchTable
 from tagtide.sources import dumps
 from tagtide.sources.tables import SCHEMAS
 from tagtide.storage.paths import SharedPath
+from tagtide.storage.versioned import VersionedTable
 
 POST_COLUMNS = ("line_id", "post_id", "text", "created_at", "ts", "local_ts", "batch", "country")
 
@@ -53,14 +56,28 @@ class PostTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = BatchTable(SharedPath(spark, folder), _SCHEMA, "section")
+        self._line_ranges = VersionedTable(
+            self._table.folder / "_line_ranges",
+            "file_path string, first_line_id bigint, last_line_id bigint",
+        )
 
     def ingest(self, lines: DataFrame) -> None:
         """Load ``line_id``, ``file_path`` and ``raw_line``, replacing their batches."""
-        batches = set()
-        if self._table.folder.exists():
-            labels = lines.select(dumps.batch_label("file_path").alias("batch"))
-            batches = set(distinct_labels(labels, "batch"))
-        self._table.replace_batches(sort_lines(lines), batches)
+        self._table.replace_batches(sort_lines(lines))
+
+    def ingest_files(self, dump_paths: Sequence[str]) -> None:
+        """Load dump files. Each gets a range of line ids that no earlier load has had.
+
+        The ranges are recorded first, so a load that fails leaves a gap and never a clash.
+        """
+        first_free = self._line_ranges.read().selectExpr("nvl(max(last_line_id), 0) + 1").first()[0]
+        lines = dumps.read_numbered_lines(self._table.folder.spark, dump_paths, first_free)
+        self._line_ranges.commit(
+            lines.groupBy("file_path").agg(
+                F.expr("min(line_id) AS first_line_id"), F.expr("max(line_id) AS last_line_id")
+            )
+        )
+        self.ingest(lines)
 
     def posts(self) -> DataFrame:
         stored = self._table.read().where("section = 'posts'")
@@ -83,15 +100,11 @@ class DateArchive:
 
     def load_batch(self, records: DataFrame, batch: str) -> None:
         """File one batch's records, in place of any earlier load of that batch."""
-        own = records.where(F.col("batch") == batch).withColumn("_ts", instant("created_at"))
-        post_date = F.date_from_unix_date(slot_of("_ts", DAY).cast("int"))
-        # Rebalancing gathers a date's few late posts in one file and splits the main date.
-        filed = own.withColumn("post_date", post_date).drop("_ts").hint("rebalance", "post_date")
-        self._table.replace_batches(filed, {batch})
+        self._table.replace_batches(_with_date(records.where(F.col("batch") == batch)), {batch})
 
     def load_all(self, records: DataFrame) -> None:
-        for batch in distinct_labels(records, "batch"):
-            self.load_batch(records, batch)
+        """As ``load_batch`` for every batch among the records, in one pass."""
+        self._table.replace_batches(_with_date(records))
 
     def records(self) -> DataFrame:
         return self._table.read()
@@ -99,3 +112,10 @@ class DateArchive:
     def summary(self) -> DataFrame:
         """The number of records and their first and last instant, per date and batch."""
         return span_by(as_posts(self.records()), "post_date", "batch")
+
+
+def _with_date(records: DataFrame) -> DataFrame:
+    post_date = F.date_from_unix_date(slot_of("_ts", DAY).cast("int"))
+    filed = records.withColumn("_ts", instant("created_at")).withColumn("post_date", post_date)
+    # Rebalancing gathers a date's few late posts in one file and splits the main date.
+    return filed.drop("_ts").hint("rebalance", "post_date", "batch")

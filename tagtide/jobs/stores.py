@@ -1,23 +1,27 @@
 """Stored tables that absorb one daily file at a time, exactly once and in any order."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.functions.literals import in_strings
 from tagtide.operators import tokens
 from tagtide.operators.counts import distinct_labels, span_by
+from tagtide.operators.lookup import Lookup
 from tagtide.operators.stop_list import StopList
 from tagtide.sources import dumps
 from tagtide.storage.paths import SharedPath
-from tagtide.storage.scratch import materialize_table
-from tagtide.storage.versioned import Change, VersionedTable
+from tagtide.storage.scratch import Workspace
+from tagtide.storage.versioned import IDS_PER_RANGE, Change, VersionedTable, id_range_part
 
 
 class PostStore:
     """The current version of every post that no delete notice names.
 
-    A merge compares a file with the store's narrow key columns and writes only what changes:
-    inserts, updates that name the line they replace, and deletes, which stay as tombstones. Reading
-    skips the replaced versions, and ``compact`` removes them.
+    A merge looks up a file's ids in the narrow key columns of their id ranges, and writes only what
+    changes: inserts, updates that name the line they replace, and deletes, which stay as tombstones.
+    Reading skips the replaced versions, and ``compact`` removes them.
     """
 
     _SCHEMA = (
@@ -25,20 +29,33 @@ class PostStore:
         "action string, replaced_line bigint"
     )
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._table = VersionedTable(SharedPath(spark, folder), self._SCHEMA)
+    def __init__(self, spark: SparkSession, folder: str, ids_per_range: int = IDS_PER_RANGE):
+        self._part = id_range_part("post_id", ids_per_range)
+        self._table = VersionedTable(SharedPath(spark, folder), self._SCHEMA, self._part)
 
     def merge_files(self, lines: DataFrame) -> None:
-        """Merge the unmerged files of a table of ``line_id``, ``file_path`` and ``raw_line``."""
-        for file_path in distinct_labels(lines, "file_path"):
-            self.merge_file(lines.where(F.col("file_path") == file_path), file_path)
+        """Merge the unmerged files of a table of ``line_id``, ``file_path`` and ``raw_line``.
+
+        They are decoded in one pass, however many there are, and each gets a commit of its own.
+        """
+        new = _unmerged(self._table, lines, "file_path")
+        if not new:
+            return
+        with Workspace(lines.sparkSession) as work:
+            latest = _latest_per_post(lines.where(in_strings("file_path", new)))
+            of_file = work.split(latest, "file_path")
+            for name in new:
+                self._merge(of_file(name), name)
 
     def merge_file(self, lines: DataFrame, name: str) -> None:
         """Merge one file's lines, unless a file of this name is merged. The highest line wins."""
-        if self._table.has_applied(Change(name)):
-            return
+        self.merge_files(lines.withColumn("file_path", F.lit(name)))
+
+    def _merge(self, arrived: DataFrame, name: str) -> None:
+        ids = Lookup(arrived.select("post_id"), "post_id", parts=f"to_json(collect_set({self._part}))")
+        stored = self._table.read(json.loads(ids.metrics["parts"]))
         known = (
-            self._table.read()
+            ids.join(stored.select("post_id", "line_id", "action"), "semi")
             .groupBy("post_id")
             .agg(F.expr("max(line_id) AS replaced_line"), F.expr("any(action = 'delete') AS gone"))
         )
@@ -49,8 +66,7 @@ class PostStore:
             WHEN latest.line_id > replaced_line THEN 'update'
         END AS action"""
         changes = (
-            _latest_per_post(lines)
-            .join(known, "post_id", "left")
+            arrived.join(known, "post_id", "left")
             .selectExpr("post_id", "latest.*", action, "replaced_line")
             .where("action IS NOT NULL")
         )
@@ -71,16 +87,20 @@ class PostStore:
         return rows.join(keys, ["post_id", "line_id"], "anti")
 
 
+def _unmerged(table: VersionedTable, rows: DataFrame, column: str) -> list[str]:
+    return [name for name in distinct_labels(rows, column) if not table.has_applied(Change(name))]
+
+
 def _latest_per_post(lines: DataFrame) -> DataFrame:
-    """Per post id, whether a notice has ``deleted`` it and otherwise its ``latest`` version."""
+    """Per file and post, whether a notice has ``deleted`` it and otherwise its ``latest`` version."""
     version = "struct(line_id, text, created_at, place.country AS country)"
     as_version = f"struct(IF(text IS NULL, NULL, id) AS post_id, {version} AS version)"
     as_notice = "struct(delete.status.id AS post_id, NULL AS version)"
     return (
         dumps.records(lines, ["id", "text", "created_at", "place", "delete"])
-        .selectExpr(f"inline(array({as_version}, {as_notice}))")
+        .selectExpr("file_path", f"inline(array({as_version}, {as_notice}))")
         .where("post_id IS NOT NULL")
-        .groupBy("post_id")
+        .groupBy("file_path", "post_id")
         .agg(F.expr("any(version IS NULL) AS deleted"), F.expr("max(version) AS latest"))
         .withColumn("latest", F.expr("IF(deleted, NULL, latest)"))
     )
@@ -92,24 +112,21 @@ class HashtagTotals:
     _SCHEMA = "hashtag string, n bigint, n_batches bigint, first_ts timestamp, last_ts timestamp"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = VersionedTable(SharedPath(spark, folder), self._SCHEMA)
+        self._table = VersionedTable(SharedPath(spark, folder), self._SCHEMA, combine=_add_totals)
 
     def merge_batches(self, posts: DataFrame, stop: StopList) -> None:
         """Add the batches of ``posts`` that are not merged yet, each in a commit of its own.
 
         The new batches are counted in one pass, however many there are.
         """
-        labels = distinct_labels(posts, "batch")
-        new = [batch for batch in labels if not self._table.has_applied(Change(batch))]
+        new = _unmerged(self._table, posts, "batch")
         if not new:
             return
-        uses = tokens.dated_hashtag_uses(posts.where(F.col("batch").isin(new)), stop)
-        counted = materialize_table(span_by(uses, "batch", "hashtag"))
-        for batch in new:
-            own = counted.where(F.col("batch") == batch)
-            self._table.merge(
-                own.selectExpr("* EXCEPT (batch)", "1L AS n_batches"), Change(batch), _add_totals
-            )
+        uses = tokens.dated_hashtag_uses(posts.where(in_strings("batch", new)), stop)
+        with Workspace(posts.sparkSession) as work:
+            of_batch = work.split(span_by(uses, "batch", "hashtag"), "batch")
+            for batch in new:
+                self._table.append(of_batch(batch).selectExpr("*", "1L AS n_batches"), Change(batch))
 
     def totals(self) -> DataFrame:
         return self._table.read()

@@ -1,9 +1,11 @@
 """Counts and time spans. Spark combines them inside each task, which absorbs hot keys."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_LABELS = 100_000
+from tagtide.storage.scratch import materialize
 
 
 def count_by(rows: DataFrame, *keys: str, name: str = "n") -> DataFrame:
@@ -23,9 +25,12 @@ def span_by(rows: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def distinct_labels(rows: DataFrame, column: str) -> list[str]:
-    """The sorted values of a column that names input files, for jobs that take them one by one."""
-    found = rows.select(column).distinct().take(MAX_LABELS + 1)
-    if len(found) > MAX_LABELS:
-        raise ValueError(f"{column} has over {MAX_LABELS} values; load them in several runs")
-    return sorted(row[0] for row in found)
+def distinct_labels(rows: DataFrame, column: str, page_size: int = 10_000) -> Iterator[str]:
+    """The sorted values of a column that names input files, fetched a page at a time."""
+    remaining = labels = materialize(rows.select(column).distinct())
+    while True:
+        page = [row[0] for row in remaining.orderBy(column).take(page_size)]
+        yield from page
+        if len(page) < page_size:
+            return
+        remaining = labels.where(F.col(column) > page[-1])

@@ -1,5 +1,6 @@
 """Parquet tables laid out as ``<column>=<value>/batch=<label>``, which any engine can read."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -19,19 +20,32 @@ class BatchTable:
     schema: str
     column: str
 
-    def replace_batches(self, rows: DataFrame, batches: set[str]) -> None:
-        """Store ``rows`` in place of all earlier rows of ``batches``.
+    def replace_batches(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
+        """Store ``rows`` in place of all earlier rows of their batches, and of those ``emptied``.
 
-        A dynamic partition overwrite would keep the folders for which the new load has no rows.
-        Here all of a batch's folders move to ``_superseded``. A load that stops is simply rerun.
+        The earlier rows stay readable until all new ones are written, and only renames follow. A
+        dynamic partition overwrite would keep the folders for which the new load has no rows. Here
+        all of a batch's folders move to ``_superseded``. A load that stops is simply rerun.
         """
-        labels = {batch or _EMPTY_LABEL for batch in batches}
-        for stored in self.folder.glob(f"{self.column}=*/batch=*"):
-            if unquote(stored.name.removeprefix("batch=")) in labels:
-                stored.set_aside(self.folder)
-        rows.write.mode("append").partitionBy(self.column, "batch").parquet(self.folder.path)
+        with self.folder.draft() as draft:
+            rows.write.partitionBy(self.column, "batch").parquet(draft.path)
+            written = self._leaves(draft)
+            labels = {_label(name) for name in written} | {batch or _EMPTY_LABEL for batch in emptied}
+            outdated = {name for name in self._leaves(self.folder) if _label(name) in labels}
+            for name in sorted(written | outdated):
+                (self.folder / name).set_aside(self.folder)
+                if name in written:
+                    (draft / name).move_to(self.folder / name)
 
     def read(self) -> DataFrame:
         """All rows; none if nothing was loaded yet."""
         paths = [self.folder.path] if self.folder.exists() else []
         return self.folder.spark.read.schema(self.schema).parquet(*paths).fillna({"batch": ""})
+
+    def _leaves(self, root: SharedPath) -> set[str]:
+        """The relative names of the innermost folders."""
+        return {"/".join(leaf.path.split("/")[-2:]) for leaf in root.glob(f"{self.column}=*/batch=*")}
+
+
+def _label(leaf: str) -> str:
+    return unquote(leaf.rpartition("/batch=")[2])

@@ -1,10 +1,10 @@
 """Reports as UTF-8 text and JSON.
 
 A text report is a folder of parts, which in name order hold the rows in the DataFrame's order.
-A report that is written again replaces the earlier one, which moves to ``_superseded``.
+A report that is written again replaces the earlier one once it is complete, and the earlier one
+moves to ``_superseded``.
 """
 
-import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -21,8 +21,10 @@ def write_lines(rows: DataFrame, column: str, output: str, name: str) -> str:
     """Write each value of a column and a newline, unescaped. Returns the folder ``output/name``."""
     root = SharedPath(rows.sparkSession, output)
     target = root / name
-    target.set_aside(root)
-    rows.select(column).write.text(target.path)
+    with root.draft() as draft:
+        rows.select(column).write.text(draft.path)
+        target.set_aside(root)
+        draft.move_to(target)
     return target.path
 
 
@@ -32,6 +34,13 @@ def write_counts(counts: DataFrame, key: str, output: str, name: str) -> str:
     return write_lines(lines, "line", output, name)
 
 
+def write_field_count(n_fields: int, folder: SharedPath) -> None:
+    """Write the input's number of top-level fields, a quick sign of a change in the feed's format."""
+    note = folder / "input-fields.txt"
+    note.set_aside(folder)
+    note.publish_text(f"Columns: {n_fields}\n")
+
+
 def profile_documents(profile: DataFrame) -> DataFrame:
     """Per batch of an hourly profile, the JSON ``{hashtag: {day_label: [24 counts]}}``."""
     days = "map_from_entries(sort_array(collect_list(struct(day_label, hours)))) AS days"
@@ -48,10 +57,9 @@ def profile_documents(profile: DataFrame) -> DataFrame:
 def write_profiles(profile: DataFrame, output: str, k: int = 10) -> None:
     """Write one file ``<batch>-top-<k>-hashtag.json`` per batch."""
     root = SharedPath(profile.sparkSession, output)
-    drafts = root / f"_draft-{uuid.uuid4().hex}"
     name = F.format_string(_PROFILE_NAME.format(batch="%s", k=k), "batch")
     named = profile_documents(profile).select(name.alias("name"), "document")
-    try:
+    with root.draft() as drafts:
         named.write.partitionBy("name").text(drafts.path)
         for folder in drafts.glob("name=*"):
             (part,) = folder.glob("part-*")
@@ -59,5 +67,3 @@ def write_profiles(profile: DataFrame, output: str, k: int = 10) -> None:
             target = root / unquote(folder.name.removeprefix("name=")).replace(":", "%3A")
             target.set_aside(root)
             part.move_to(target)
-    finally:
-        drafts.discard()

@@ -1,20 +1,24 @@
 """Stored tables under reruns, repeated inputs and stops midway."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagtide import as_posts
 from tagtide.analyses import words
 from tagtide.jobs.ingest import DateArchive, PostTable
 from tagtide.jobs.stores import HashtagTotals, PostStore
-from tagtide.operators.counts import sum_by
+from tagtide.operators.counts import distinct_labels, sum_by
 from tagtide.storage.paths import SharedPath
-from tagtide.storage.scratch import checkpoint_root
+from tagtide.storage.scratch import Workspace, checkpoint_root
 from tagtide.storage.versioned import Change, VersionedTable
 from tests import samples
 from tests.compare import rows
+from tests.costs import measured_cost, recorded_plans
 from tests.samples import delete_notice, feed_time, moment, post, stop_at_commit
 
 DAY = 86400
@@ -44,6 +48,39 @@ def test_every_line_is_a_post_or_in_quarantine_and_a_rerun_replaces_its_batch(sp
     assert table.quarantine().isEmpty()
 
 
+def test_a_failed_reload_leaves_the_old_batch_readable(spark, tmp_path):
+    table = PostTable(spark, str(tmp_path / "posts"))
+    lines = samples.lines(spark, [(1, "Day1", {"text": "old"})])
+    table.ingest(lines)
+    with pytest.raises(Exception, match="made up"):
+        table.ingest(lines.withColumn("raw_line", F.expr("string(raise_error('a made up failure'))")))
+    assert rows(table.posts().select("text")) == [("old",)]
+    assert not list(tmp_path.glob("posts/_draft*"))
+
+
+def test_separate_loads_give_distinct_line_ids(spark, tmp_path):
+    first, second = (samples.write_dump(tmp_path / day, [{"text": day}] * 2) for day in ("Day1", "Day2"))
+    for path in (first, second, first):
+        table = PostTable(spark, str(tmp_path / "posts"))
+        table.ingest_files([path])
+    stored = sorted(rows(table.posts().select("line_id", "batch")))
+    assert stored == [(3, "Day2"), (4, "Day2"), (5, "Day1"), (6, "Day1")]
+
+
+def test_any_number_of_labels_is_paged_through(spark):
+    files = spark.range(50).selectExpr("format_string('file%02d', id % 10) AS name")
+    assert list(distinct_labels(files, "name", page_size=5)) == [f"file{n:02d}" for n in range(10)]
+
+
+def test_a_workspace_removes_replaced_tables_and_then_itself(spark):
+    with Workspace(spark) as work:
+        first = work.store(spark.range(3))
+        second = work.store(first, replacing=first)
+        old, new = (Path(urlparse(table.inputFiles()[0]).path) for table in (first, second))
+        assert second.count() == 3 and not old.exists()
+    assert not new.parents[1].exists()
+
+
 def test_analyses_run_on_an_ingested_table(spark, stop, tmp_path):
     table = PostTable(spark, str(tmp_path / "posts"))
     table.ingest(samples.lines(spark, [(1, "Day1", {"text": "rain", "created_at": feed_time(0)})]))
@@ -101,6 +138,20 @@ def test_post_store_survives_a_stop_during_a_merge(spark, tmp_path):
     assert len(list(tmp_path.glob("commits/v*"))) == 3
 
 
+def test_post_store_decodes_all_files_once(spark, tmp_path):
+    with recorded_plans(spark) as plans:
+        PostStore(spark, str(tmp_path)).merge_files(store_lines(spark, "abc"))
+    assert sum("from_json" in plan for plan in plans) == 1
+
+
+def test_a_merge_shuffles_only_the_ids_that_it_touches(spark, tmp_path):
+    store = PostStore(spark, str(tmp_path))
+    store.merge_files(samples.lines(spark, [(-n, "old", {"id": n, "text": ""}) for n in range(50_000)]))
+    with measured_cost(spark, tmp_path) as cost:
+        store.merge_files(store_lines(spark, "a"))
+    assert cost.written_rows == 3 and cost.shuffled_bytes < 10_000
+
+
 def test_hashtag_totals_neither_lose_nor_double_a_batch(spark, stop, tmp_path):
     posts = samples.posts(
         spark,
@@ -143,6 +194,15 @@ class TestVersionedTable:
         assert sorted(rows(table.read())) == [(1, 0), (1, 1), (1, 2)]
         assert len(table.read().inputFiles()) == 1
 
+    def test_folding_combines_entries_and_spares_older_folds(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(VersionedTable, "MAX_FOLDERS", 1)
+        folder = SharedPath(spark, str(tmp_path))
+        table = VersionedTable(folder, self.SCHEMA, combine=lambda entries: sum_by(entries, "day"))
+        for number in [*range(7), 6]:
+            table.append(samples.frame(spark, self.SCHEMA, [(1, 1)]), Change("feed", number))
+        assert sorted(rows(table.entries())) == [(1, 1), (1, 2), (1, 4)]
+        assert rows(table.read()) == [(1, 7)]
+
     def test_writer_drops_only_its_own_replaced_folders(self, spark, tmp_path):
         self.add(spark, self.open(spark, tmp_path), 0, 1)
         (earlier_run,) = tmp_path.glob("data/*/part=1")
