@@ -50,9 +50,9 @@ def audit_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def count_top_level_fields(lines: DataFrame) -> int:
-    """The number of distinct top-level keys of the records."""
-    return dumps.untyped_records(lines).selectExpr("explode(map_keys(fields))").distinct().count()
+def count_top_level_fields(records: DataFrame) -> int:
+    """The number of distinct ``keys`` of records whose lines went through ``dumps.with_keys``."""
+    return records.selectExpr("explode(keys)").distinct().count()
 
 
 def profile_columns(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from tagtide.operators import series, tokens
 from tagtide.operators.counts import count_by, span_by, sum_by
 from tagtide.operators.lookup import Lookup
 from tagtide.operators.once import with_column_once
-from tagtide.operators.posts import dated, with_slot
+from tagtide.operators.posts import ALL_HOURS, as_posts, dated, with_slot
 from tagtide.operators.ranking import sort_by_count, top_k_per
 from tagtide.operators.stop_list import StopList
 from tagtide.operators.watchlist import Watchlist
@@ -22,34 +22,33 @@ _REPORT = "%s started at %s and ended at %s"
 _COVERS = "span.first <= segment AND segment < span.after"
 
 
-def event_timeframe(posts: DataFrame, stop: StopList) -> DataFrame:
-    """The commonest hashtag with its first and last instant, also as a ``report`` sentence."""
-    spans = (
-        tokens.dated_hashtag_uses(posts, stop)
-        .groupBy("hashtag")
-        .agg(
-            F.expr("count(1) AS n"),
-            F.expr("min(ts) AS first_ts"),
-            F.expr("max(ts) AS last_ts"),
-            F.expr("min(struct(ts, created_at)).created_at AS started"),
-            F.expr("min(struct(-unix_seconds(ts), created_at)).created_at AS ended"),
-        )
+def event_timeframe(posts: DataFrame, stop: StopList, hours: tuple[int, int] = ALL_HOURS) -> DataFrame:
+    """``event_timeframe_in_hours`` with a ``report`` sentence that quotes the two time strings.
+
+    Occurrences are hash-counted per time string, and only the winner's two ends are sorted.
+    """
+    counts = count_by(tokens.hashtag_uses(posts, stop), "hashtag", "created_at", name="uses")
+    counts = materialize(dated(as_posts(counts)))
+    ends = counts.join(F.broadcast(_leading_span(counts, hours, "uses")), "hashtag")
+    started, ended = (f"min(created_at) FILTER (WHERE ts = {end})" for end in ("first_ts", "last_ts"))
+    return (
+        ends.where("ts IN (first_ts, last_ts)")
+        .groupBy("hashtag", "n", "first_ts", "last_ts")
+        .agg(F.expr(f"format_string('{_REPORT}', hashtag, {started}, {ended}) AS report"))
     )
-    report = f"format_string('{_REPORT}', hashtag, started, ended) AS report"
-    return sort_by_count(spans, "hashtag").limit(1).selectExpr("* EXCEPT (started, ended)", report)
 
 
 def event_timeframe_in_hours(posts: DataFrame, stop: StopList, hours: tuple[int, int]) -> DataFrame:
     """The hashtag that leads in a range of written hours, with its span over all hours."""
-    first_hour, last_hour = hours
-    spans = (
-        tokens.dated_hashtag_uses(posts, stop)
-        .groupBy("hashtag")
-        .agg(
-            F.expr(f"count_if(hour(local_ts) BETWEEN {first_hour:d} AND {last_hour:d}) AS n"),
-            F.expr("min(ts) AS first_ts"),
-            F.expr("max(ts) AS last_ts"),
-        )
+    return _leading_span(tokens.dated_hashtag_uses(posts, stop), hours)
+
+
+def _leading_span(uses: DataFrame, hours: tuple[int, int], weight: str = "1") -> DataFrame:
+    in_hours = "hour(local_ts) BETWEEN {:d} AND {:d}".format(*hours)
+    spans = uses.groupBy("hashtag").agg(
+        F.expr(f"sum({weight}) FILTER (WHERE {in_hours}) AS n"),
+        F.expr("min(ts) AS first_ts"),
+        F.expr("max(ts) AS last_ts"),
     )
     return sort_by_count(spans.where("n > 0"), "hashtag").limit(1)
 
@@ -120,9 +119,10 @@ def words_during_events(
     Words are counted once per segment, and an event adds up its segments. So overlapping spans
     neither multiply the posts nor need a range join.
     """
-    days = Lookup(_spans_by_day(lifespans(posts, stop, watchlist)), "slot")
+    in_days = with_slot(dated(posts).select("ts", "text"), DAY)
+    days = Lookup(spans_by_day(lifespans(posts, stop, watchlist), in_days), "slot")
     segment = F.expr("array_max(filter(cuts, cut -> cut <= unix_seconds(ts)))")
-    placed = with_column_once(days.join(with_slot(dated(posts), DAY)), "segment", segment)
+    placed = with_column_once(days.join(in_days), "segment", segment)
     covered = placed.where(f"exists(spans, span -> {_COVERS})").select("slot", "segment", "text")
     counted = count_by(tokens.word_candidates(covered), "slot", "segment", "word")
     per_segment = materialize(
@@ -149,12 +149,16 @@ def _per_event(per_segment: DataFrame, days: Lookup) -> DataFrame:
     return spanned.where(_COVERS).select(*per_segment.columns, "span.hashtag")
 
 
-def _spans_by_day(spans: DataFrame) -> DataFrame:
-    """Per UTC day ``slot``, the ``spans`` that touch it and their ends as ``cuts``, in seconds."""
+def spans_by_day(spans: DataFrame, posts: DataFrame) -> DataFrame:
+    """Per day ``slot`` of the posts, the ``spans`` that touch it and their ends as ``cuts``.
+
+    Days without a post get no row, so one far-off date adds one day and not all those before it.
+    """
     span = "struct(hashtag, unix_seconds(first_ts) AS first, unix_seconds(last_ts) + 1 AS after)"
-    days = f"sequence(floor(span.first / {DAY}), floor((span.after - 1) / {DAY}))"
+    days = f"filter(active, day -> span.first < (day + 1) * {DAY} AND day * {DAY} < span.after)"
     return (
         spans.selectExpr(f"{span} AS span")
+        .withColumn("active", posts.agg(F.collect_set("slot")).scalar())
         .selectExpr("span", f"explode({days}) AS slot")
         .groupBy("slot")
         .agg(F.expr("collect_list(span) AS spans"))

@@ -17,7 +17,12 @@ _CELL = ("lon_cell", "lat_cell")
 
 def keyword_countries(posts: DataFrame, stop: StopList, keyword: str) -> DataFrame:
     """A keyword's matching words per country, ranked and in rank order."""
-    counts = sum_by(keywords.matching_posts(posts, stop, keyword), "country", of="weight")
+    matching = keywords.matching_posts(posts, stop, keyword)
+    return rank_countries(sum_by(matching, "country", of="weight"))
+
+
+def rank_countries(counts: DataFrame) -> DataFrame:
+    """Counts per country with their ``rank``, and in that order."""
     return number_rows(counts, largest_first("country")).withColumn("rank", F.expr("int(rank)"))
 
 

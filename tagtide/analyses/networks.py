@@ -42,7 +42,7 @@ def hashtag_clusters(
     """
     sets = _hashtag_sets(posts, stop)
     sizes = Lookup(baskets.item_counts(sets), "item")
-    shared = baskets.pair_counts(sets).where(f"n_posts >= {min_posts:d}")
+    shared = baskets.frequent_pairs(sets, min_posts)
     links = _with_union_size(shared, sizes).where(f"{one_in:d} * n_posts >= n_either")
     labelled = label_components(sizes.table.selectExpr("item AS node"), links)
     return name_groups(labelled, "component").toDF("hashtag", "cluster", "n_members")
@@ -61,7 +61,7 @@ def hashtag_neighbourhood(
     """All hashtags reachable from one, over links of at least ``min_posts`` shared posts."""
     sets = _hashtag_sets(posts, stop)
     start = baskets.members(sets).where(F.col("item") == hashtag).selectExpr("item AS node")
-    links = baskets.pair_counts(sets).where(f"n_posts >= {min_posts:d}")
+    links = baskets.frequent_pairs(sets, min_posts)
     return breadth_first(links, start).toDF("hashtag", "hops", "via")
 
 

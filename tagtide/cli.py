@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.analyses import dump_quality
-from tagtide.jobs import all_reports, reports
+from tagtide.jobs import all_reports, investigation, reports
 from tagtide.jobs.ingest import PostTable
 from tagtide.operators.counts import count_by
 from tagtide.plans.catalog import PLANS
@@ -34,7 +34,7 @@ _STREAMS = {
 def _ingest(spark: SparkSession, dump_paths: Sequence[str], output: str) -> DataFrame:
     """Load dumps into a typed post table, and show why lines were set aside."""
     table = PostTable(spark, output)
-    table.ingest(dumps.read_numbered_lines(spark, dump_paths))
+    table.ingest_files(dump_paths)
     return count_by(table.quarantine(), "batch", "reason").orderBy("batch", "reason")
 
 
@@ -77,6 +77,10 @@ _COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "keyword-posts": reports.keyword_posts,
     "keyword-words": reports.keyword_cooccurrence,
     "keyword-countries": reports.keyword_countries,
+    "ranked-words": reports.keyword_ranked_words,
+    "hashtag-words": reports.hashtag_top_words,
+    "top-words": reports.top_words_if_hashtag_seen,
+    "investigate": investigation.investigate_event,
     "all-reports": all_reports.run_reports,
     "ingest": _ingest,
     "audit": _audit,
@@ -90,6 +94,8 @@ _OPTIONS = {
     "stop_file": ("--stop-file", {"help": "text file with one stop word per line"}),
     "output": ("--output", {"help": "folder to write to"}),
     "keyword": ("--keyword", {"help": "matched inside words, in any case"}),
+    "hashtag": ("--hashtag", {"help": "with its '#', exactly as spelled"}),
+    "findings": ("--reports", {"nargs": "+", "choices": investigation.FINDINGS}),
     "hours": ("--hours", {"nargs": 2, "type": int, "metavar": ("FIRST", "LAST")}),
     "k": ("--top", {"type": int, "help": "length of the chart"}),
     "names": ("--reports", {"nargs": "+", "choices": all_reports.REPORT_NAMES}),

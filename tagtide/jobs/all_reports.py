@@ -7,12 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.analyses import events, geography, hashtags, keywords, words
+from tagtide.analyses import dump_quality, events, geography, hashtags, keywords, words
 from tagtide.jobs.reports import require_inputs
 from tagtide.operators.posts import ALL_HOURS
 from tagtide.operators.stop_list import StopList
-from tagtide.sinks.reports import write_counts, write_lines, write_profiles
-from tagtide.sources.dumps import read_posts
+from tagtide.sinks.reports import write_counts, write_field_count, write_lines, write_profiles
+from tagtide.sources import dumps
 from tagtide.sources.stop_files import read_stop_list
 from tagtide.storage.paths import SharedPath
 from tagtide.storage.scratch import materialize, materialize_table
@@ -37,6 +37,7 @@ class _Report:
     write: Callable[[DataFrame, str], object]
     summary_columns: tuple[str, ...]
     parameter: object = None
+    counts_fields: bool = False
 
 
 def _reports(hours: tuple[int, int], keyword: str | None) -> dict[str, _Report]:
@@ -69,6 +70,7 @@ def _reports(hours: tuple[int, int], keyword: str | None) -> dict[str, _Report]:
             lambda rows, folder: write_counts(rows, "country", folder, "text"),
             ("country AS item", "n"),
             keyword,
+            counts_fields=True,
         ),
     }
 
@@ -101,7 +103,10 @@ def run_reports(
     pending = [name for name in names if not _is_finished(root / name, settings[name])]
     if pending:
         stop = read_stop_list(spark, stop_file)
-        posts = read_posts(spark, dump_paths, ["created_at", "text", "place"])
+        lines = dumps.read_lines(spark, dump_paths)
+        if any(reports[name].counts_fields for name in pending):
+            lines = dumps.with_keys(lines)
+        posts = dumps.posts_from_lines(lines, ["created_at", "text", "place"])
         if len(pending) > 1:
             posts = materialize_table(posts.drop("file_path", "place"))
         for name in pending:
@@ -129,5 +134,7 @@ def _is_finished(folder: SharedPath, settings: str) -> bool:
 def _write_report(report: _Report, posts: DataFrame, stop: StopList, folder: SharedPath) -> None:
     rows = materialize(report.compute(posts, stop))
     report.write(rows, folder.path)
+    if report.counts_fields:
+        write_field_count(dump_quality.count_top_level_fields(posts), folder)
     summary = rows.selectExpr(f"'{folder.name}' AS report", *report.summary_columns)
     summary.write.parquet((folder / "summary").path)

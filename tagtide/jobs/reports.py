@@ -8,15 +8,18 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tagtide.analyses import dump_quality, events, geography, hashtags, keywords, words
+from tagtide.analyses import events, geography, hashtags, keywords, words
+from tagtide.jobs import lists
+from tagtide.operators.counts import sum_by
 from tagtide.operators.posts import ALL_HOURS
 from tagtide.operators.stop_list import StopList
-from tagtide.sinks.reports import write_counts, write_lines, write_profiles
+from tagtide.sinks.reports import write_counts, write_field_count, write_lines, write_profiles
 from tagtide.sources import dumps
 from tagtide.sources.stop_files import read_stop_list
 from tagtide.storage.paths import SharedPath
-from tagtide.storage.scratch import materialize
+from tagtide.storage.scratch import materialize, materialize_measured
 
 logger = logging.getLogger(__name__)
 
@@ -51,10 +54,15 @@ def trending_words(
 
 
 def event_timeframe(
-    spark: SparkSession, dump_paths: Sequence[str], stop_file: str, output: str
+    spark: SparkSession,
+    dump_paths: Sequence[str],
+    stop_file: str,
+    output: str,
+    hours: tuple[int, int] = ALL_HOURS,
 ) -> DataFrame:
-    """Write when the most used hashtag started and ended to ``output/event-timeframe``."""
-    span = materialize(events.event_timeframe(*_load(spark, dump_paths, stop_file, "created_at")))
+    """Write when the hashtag that leads some hours started and ended to ``output/event-timeframe``."""
+    posts, stop = _load(spark, dump_paths, stop_file, "created_at")
+    span = materialize(events.event_timeframe(posts, stop, hours))
     write_lines(span, "report", output, "event-timeframe")
     return span
 
@@ -94,17 +102,44 @@ def keyword_countries(
 ) -> DataFrame:
     """Write the keyword's uses per country, largest first, to ``output/keyword-countries``.
 
-    The dumps' number of top-level fields is logged and written to ``output/input-fields.txt``, as
-    a quick sign of a change in the feed's format.
+    The dumps' number of top-level fields is found in the same pass. It is logged and written to
+    ``output/input-fields.txt``.
     """
-    posts, stop = _load(spark, dump_paths, stop_file, "place", keyword=keyword)
-    ranked = geography.keyword_countries(posts, stop, keyword)
+    require_inputs(spark, dump_paths, stop_file)
+    lines = dumps.with_keys(dumps.read_lines(spark, dump_paths))
+    posts = dumps.posts_from_lines(lines, ["text", "place"])
+    weighed = keywords.weigh_posts(posts, read_stop_list(spark, stop_file), keyword)
+    # A post gives a row for each of its fields, and one without a field for its country.
+    facts = weighed.selectExpr("explode(array_append(keys, NULL)) AS field", "country", "weight")
+    facts = facts.withColumn("country", F.expr("IF(field IS NULL, country, NULL)"))
+    totals, found = materialize_measured(
+        sum_by(facts, "field", "country", of="weight"), n_fields="count(field)"
+    )
+    ranked = geography.rank_countries(totals.where("field IS NULL AND n > 0").drop("field"))
     write_counts(ranked, "country", output, "keyword-countries")
-
-    n_fields = dump_quality.count_top_level_fields(dumps.read_lines(spark, dump_paths))
-    logger.info("The input has %d top-level fields", n_fields)
-    root = SharedPath(spark, output)
-    note = root / "input-fields.txt"
-    note.set_aside(root)
-    note.publish_text(f"Columns: {n_fields}\n")
+    logger.info("The input has %d top-level fields", found["n_fields"])
+    write_field_count(found["n_fields"], SharedPath(spark, output))
     return ranked
+
+
+def keyword_ranked_words(
+    spark: SparkSession, dump_paths: Sequence[str], stop_file: str, keyword: str, output: str
+) -> DataFrame:
+    """Write all words used with the keyword, commonest first, to ``output/ranked-words``."""
+    posts, stop = _load(spark, dump_paths, stop_file, keyword=keyword)
+    return lists.keyword_ranked_words(posts, stop, keyword, output)
+
+
+def hashtag_top_words(
+    spark: SparkSession, dump_paths: Sequence[str], stop_file: str, hashtag: str, output: str
+) -> DataFrame:
+    """Write the commonest words of the posts with the hashtag to ``output/hashtag-words``."""
+    posts, stop = _load(spark, dump_paths, stop_file, keyword=hashtag)
+    return lists.hashtag_top_words(posts, stop, hashtag, output)
+
+
+def top_words_if_hashtag_seen(
+    spark: SparkSession, dump_paths: Sequence[str], stop_file: str, hashtag: str, output: str
+) -> DataFrame:
+    """Write the commonest words of all posts to ``output/top-words``, if the hashtag occurs."""
+    return lists.top_words_if_hashtag_seen(*_load(spark, dump_paths, stop_file), hashtag, output)

@@ -6,8 +6,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtide.operators.counts import sum_by
 from tagtide.operators.lookup import Lookup
-from tagtide.storage.scratch import materialize_measured
+from tagtide.storage.scratch import materialize, materialize_measured
 
 # monotonically_increasing_id puts the partition above these bits and the row number in them.
 _ROW_BITS = 33
@@ -44,16 +45,11 @@ def top_k_per(
 
 
 def leading_series(counts: DataFrame, groups: Sequence[str], item: str, k: int) -> DataFrame:
-    """Of counts per item and clock position, keep those of each group's ``k`` leading items.
-
-    An item's counts, bounded by the clock, travel with its total, which spares a second pass.
-    """
-    details = ", ".join(name for name in counts.columns if name not in (*groups, item))
-    totals = counts.groupBy(*groups, item).agg(
-        F.expr("sum(n) AS n"), F.expr(f"collect_list(struct({details})) AS _series")
-    )
+    """Of counts per item and clock position, keep those of each group's ``k`` leading items."""
+    counts = materialize(counts)
+    totals = sum_by(counts, *groups, item)
     leaders = top_k_per(totals, groups, item, k) if groups else sort_by_count(totals, item).limit(k)
-    return leaders.selectExpr(*groups, item, "inline(_series)")
+    return restrict_to_top_keys(counts, leaders, *groups, item)
 
 
 def restrict_to_top_keys(rows: DataFrame, chart: DataFrame, *keys: str) -> DataFrame:

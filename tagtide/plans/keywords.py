@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.analyses import keywords
+from tagtide.jobs import lists
 from tagtide.operators.counts import sum_by
 from tagtide.plans.defaults import KEYWORD
 from tagtide.plans.sql import POSTS, ranked
-from tagtide.sinks.reports import write_counts
 from tagtide.sources.tables import Tables
 from tagtide.storage.scratch import scratch_folder
 
@@ -35,9 +35,8 @@ SELECT word, sum(n)::BIGINT AS n FROM ({KEYWORD_WORD_PAIRS_SQL}) GROUP BY ALL"""
 def keyword_ranked_words(spark: SparkSession, folder: str) -> DataFrame:
     """Every word that appears with the keyword, ranked, and written as a list in that order."""
     tables = Tables(spark, folder)
-    words = keywords.keyword_ranked_words(tables.posts(), tables.stop_list(), KEYWORD)
-    write_counts(words, "word", scratch_folder(spark, "reports").path, "ranked-words")
-    return words
+    output = scratch_folder(spark, "reports").path
+    return lists.keyword_ranked_words(tables.posts(), tables.stop_list(), KEYWORD, output)
 
 
 KEYWORD_RANKED_WORDS_SQL = f"""

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.jobs import all_reports, reports
-from tagtide.plans.defaults import KEYWORD
+from tagtide.jobs import all_reports, investigation, reports
+from tagtide.plans.defaults import KEYWORD, MORNING_HOURS
 from tagtide.plans.sql import DUMPS, ranked, slot_counts
 from tagtide.sources.tables import Tables
 from tagtide.storage.scratch import scratch_folder
@@ -96,3 +96,30 @@ UNION ALL SELECT 'trending_words', NULL, NULL, token, n FROM ({TRENDING_WORDS_SQ
 UNION ALL SELECT 'event_timeframe', NULL, NULL, hashtag, n FROM ({EVENT_TIMEFRAME_SQL})
 UNION ALL SELECT 'keyword_cooccurrence', NULL, NULL, word, n FROM ({KEYWORD_COOCCURRENCE_SQL})
 UNION ALL SELECT 'keyword_countries', NULL, NULL, country, n FROM ({KEYWORD_COUNTRIES_SQL})"""
+
+
+def investigate_event(spark: SparkSession, folder: str) -> DataFrame:
+    """The hashtag that leads the morning hours of the dumps, with its span, words and countries."""
+    inputs = _inputs(spark, folder)
+    return investigation.investigate_event(spark, *inputs, _output(spark), MORNING_HOURS)
+
+
+INVESTIGATE_EVENT_SQL = f"""{DUMPS},
+leader AS (
+    SELECT hashtag, count(*) FILTER (hour(local_ts) BETWEEN 8 AND 10) AS n,
+           min(ts) AS first_ts, max(ts) AS last_ts
+    FROM dated_tags GROUP BY hashtag HAVING n > 0 ORDER BY n DESC, hashtag LIMIT 1),
+matches AS (SELECT row_no, country FROM words, leader WHERE contains(word, lower(hashtag[2:]))),
+uses AS (
+    SELECT 'keyword_countries' AS report, country AS item FROM matches
+    UNION ALL SELECT 'keyword_ranked_words', word FROM matches JOIN all_words USING (row_no)
+    UNION ALL SELECT 'top_words_if_hashtag_seen', word FROM all_words, leader
+    UNION ALL SELECT 'hashtag_top_words', word FROM all_words
+    WHERE row_no IN (SELECT row_no FROM tags JOIN leader USING (hashtag)))
+SELECT report, item, count(*) AS n,
+       row_number() OVER (PARTITION BY report ORDER BY count(*) DESC, item NULLS LAST) AS rank,
+       NULL::TIMESTAMP AS first_ts, NULL::TIMESTAMP AS last_ts
+FROM uses GROUP BY report, item QUALIFY rank <= 20 OR starts_with(report, 'keyword')
+UNION ALL SELECT 'event_timeframe_in_hours', hashtag, n, NULL, first_ts, last_ts FROM leader
+UNION ALL SELECT 'fields', NULL, count(DISTINCT field.key), NULL, NULL, NULL
+FROM source, json_each(record) AS field"""

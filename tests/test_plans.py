@@ -1,28 +1,68 @@
 """Every plan against its SQL restatement, and the properties that all physical plans must have."""
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
 
+from tagtide.analyses import events
+from tagtide.functions.times import DAY
+from tagtide.operators.posts import with_slot
 from tagtide.plans import reports
 from tagtide.plans.catalog import PLANS, sql_of
+from tagtide.storage.scratch import materialize
+from tests import samples
 from tests.compare import assert_same_result, run_sql
+from tests.costs import physical_plan, recorded_plans
+from tests.samples import post
 
 REPORTS = [name for name, plan in PLANS.items() if plan.__module__ == reports.__name__]
 
 
-def physical_plan(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
+def costly_operators(plans: list[str]) -> set[str]:
+    costly = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+    return {operator for operator in costly for plan in plans if operator in plan}
 
 
 @pytest.mark.parametrize("name", PLANS)
 def test_plan_matches_its_sql_without_costly_operators(spark, chosen_tables, name):
-    result = PLANS[name](spark, chosen_tables)
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in physical_plan(result)
-    if statement := sql_of(name):
-        assert_same_result(result, run_sql(statement, chosen_tables))
-    else:
-        assert result.toArrow().column_names == result.columns
+    with recorded_plans(spark) as plans:
+        result = PLANS[name](spark, chosen_tables)
+        if statement := sql_of(name):
+            assert_same_result(result, run_sql(statement, chosen_tables))
+        else:
+            result.toArrow()
+    assert plans and not costly_operators(plans)
+
+
+def test_a_costly_operator_is_noticed_behind_a_checkpoint(spark):
+    with recorded_plans(spark) as plans:
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+    assert costly_operators(plans)
+
+
+def test_timeline_comes_latest_first(spark, awkward, many_partitions):
+    times = [row.ts for row in PLANS["sort_timeline"](spark, awkward).collect()]
+    assert len(set(times)) > 10 and times == sorted(times, reverse=True)
+
+
+def test_files_of_the_hashtag_index_are_in_hashtag_order(spark, awkward, many_partitions):
+    files = sorted(PLANS["sort_by_hashtag"](spark, awkward).inputFiles())
+    stored = [row for file in files for row in pq.read_table(file).to_pylist()]
+    assert len(files) > 1
+    assert [row["position"] for row in stored] == list(range(1, len(stored) + 1))
+    assert [row["hashtag"] for row in stored] == sorted(row["hashtag"] for row in stored)
+
+
+def test_a_far_off_date_adds_one_day_to_an_event(spark, stop):
+    far_off = post("#rain", created_at="Fri Dec 31 00:00:00 +0000 9999")
+    posts = with_slot(samples.posts(spark, [post("#rain"), post("dry", at=5 * DAY), far_off]), DAY)
+    assert events.spans_by_day(events.lifespans(posts, stop), posts).count() == 3
+
+
+def test_timeframe_sorts_no_occurrences(spark, stop):
+    with recorded_plans(spark) as plans:
+        events.event_timeframe(samples.posts(spark, [post("#rain")]), stop).collect()
+    (over_occurrences,) = [plan for plan in plans if "explode(split(" in plan]
+    assert "Sort" not in over_occurrences
 
 
 @pytest.mark.parametrize("name", REPORTS)

@@ -5,13 +5,17 @@ import json
 import pytest
 
 from tagtide import cli
-from tagtide.jobs import all_reports, reports
+from tagtide.jobs import all_reports, investigation, reports
 from tagtide.operators import ranking
 from tagtide.sinks.reports import write_counts, write_profiles
 from tests import samples
 from tests.compare import rows
+from tests.costs import recorded_plans
 from tests.samples import feed_time, report_text
 
+TAGGED_WORDS = '#storm, 2\n#"é\\", 1\nstorm\nwarning, 1\n'
+ALL_WORDS = TAGGED_WORDS + "storms, 1\n"
+
 
 @pytest.fixture
 def inputs(tmp_path) -> tuple[list[str], str]:
@@ -68,11 +72,51 @@ def test_texts_are_written_unescaped_once_per_match(spark, inputs, output):
 
 
 def test_countries_are_unquoted_in_rank_order_with_the_field_count(spark, inputs, output):
-    reports.keyword_countries(spark, *inputs, "storm", str(output))
+    with recorded_plans(spark) as plans:
+        reports.keyword_countries(spark, *inputs, "storm", str(output))
+    assert sum(plan.count("FileScan text") for plan in plans if "json" in plan) == 1
     assert report_text(output / "keyword-countries") == "null, 3\nSudland, Republic of, 1\n"
     assert (output / "input-fields.txt").read_text() == "Columns: 4\n"
 
 
+def test_the_combined_run_writes_the_field_count(spark, inputs, output):
+    all_reports.run_reports(spark, *inputs, str(output), keyword="storm", names=["keyword_countries"])
+    assert (output / "keyword_countries/input-fields.txt").read_text() == "Columns: 4\n"
+
+
+def test_no_list_of_all_words_is_left_if_the_hashtag_never_occurs(spark, inputs, output):
+    for hashtag, is_written in [("#storm", False), ("#Storm", True), ("#storm", False)]:
+        reports.top_words_if_hashtag_seen(spark, *inputs, hashtag, str(output))
+        assert (output / "top-words").exists() == is_written
+
+
+def test_an_investigation_follows_the_leading_hashtag(spark, inputs, output):
+    investigation.investigate_event(spark, *inputs, str(output), hours=(2, 2))
+    assert report_text(output / "event-timeframe").startswith(f"#Storm started at {feed_time(0)}")
+    assert report_text(output / "hashtag-words") == TAGGED_WORDS
+    assert report_text(output / "top-words") == ALL_WORDS
+    weighted = '#storm, 3\nstorm\nwarning, 2\n#"é\\", 1\nstorms, 1\n'
+    assert report_text(output / "ranked-words") == weighted
+    assert report_text(output / "keyword-countries") == "null, 3\nSudland, Republic of, 1\n"
+    assert (output / "input-fields.txt").read_text() == "Columns: 4\n"
+
+
+def test_an_investigation_takes_a_given_keyword_where_no_hashtag_leads(spark, inputs, output):
+    chosen = ["keyword_ranked_words", "hashtag_top_words"]
+    found = investigation.investigate_event(spark, *inputs, str(output), (9, 9), chosen, keyword="Storms")
+    assert [row[:4] for row in rows(found)] == [("fields", None, 4, None), (chosen[0], "storms", 1, 1)]
+    assert sorted(path.name for path in output.glob("[!.]*")) == ["input-fields.txt", "ranked-words"]
+
+
+def test_a_failed_rewrite_leaves_the_old_report(spark, output):
+    counts = samples.frame(spark, "word string, n bigint", [("old", 1)])
+    write_counts(counts, "word", str(output), "list")
+    failing = counts.selectExpr("string(raise_error('a made up failure')) AS word", "n")
+    with pytest.raises(Exception, match="made up"):
+        write_counts(failing, "word", str(output), "list")
+    assert report_text(output / "list") == "old, 1\n"
+
+
 def test_countries_work_when_no_post_has_a_place(spark, inputs, output):
     paths, stop_file = inputs
     ranked = reports.keyword_countries(spark, paths[:1], stop_file, "storm", str(output))
@@ -151,6 +195,19 @@ class TestCommandLine:
         cli.main(["trending-words", "--dumps", *paths, *options])
         assert "|#Storm|2  |1   |" in capsys.readouterr().out
 
+    @pytest.mark.parametrize(
+        ("command", "subject", "expected"),
+        [
+            ("ranked-words", ["--keyword", "storms"], "storms, 1\n"),
+            ("hashtag-words", ["--hashtag", "#Storm"], TAGGED_WORDS),
+            ("top-words", ["--hashtag", "#Storm"], ALL_WORDS),
+        ],
+    )
+    def test_word_list(self, inputs, output, command, subject, expected):
+        paths, stop_file = inputs
+        cli.main([command, "--dumps", *paths, "--stop-file", stop_file, "--output", str(output), *subject])
+        assert report_text(output / command) == expected
+
     def test_ingest(self, spark, inputs, output, capsys):
         cli.main(["ingest", "--dumps", *inputs[0], "--output", str(output)])
         assert "|Day1 |malformed|1  |" in capsys.readouterr().out
