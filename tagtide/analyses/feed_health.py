@@ -1,11 +1,12 @@
-"""What distorts the feed's trends: late arrivals and automated accounts."""
+"""What distorts the feed's trends: outages, late arrivals and automated accounts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.times import DAY, HOUR, MINUTE
-from tagtide.operators.counts import count_by
+from tagtide.functions.times import DAY, HOUR, MINUTE, slot_of, slot_start
+from tagtide.operators.counts import count_by, sum_by
 from tagtide.operators.posts import dated, with_slot
+from tagtide.storage.scratch import materialize
 
 
 def arrival_delays(posts: DataFrame) -> DataFrame:
@@ -48,3 +49,41 @@ def scheduled_accounts(posts: DataFrame, min_minutes: int = 20, factor: int = 5)
         .where(f"60 * alike >= {factor:d} * n_minutes * (n_minutes - 1)")
         .selectExpr("* EXCEPT (alike)", "alike / (n_minutes * (n_minutes - 1)) AS regularity")
     )
+
+
+def outages(posts: DataFrame, slot_seconds: int = 10 * MINUTE, min_slots: int = 3) -> DataFrame:
+    """The stretches in which the collector received almost nothing, between normal ones.
+
+    A slot is low if it got under a quarter of the median of the slots that got anything, and an
+    outage is ``min_slots`` or more low slots in a row. ``n_recovered`` counts the posts that were
+    written during it and arrived afterwards. After one count, there is only a row per used slot.
+    """
+    received = with_slot(posts.where("received_at IS NOT NULL"), slot_seconds)
+    arrivals = received.withColumn("arrival", slot_of("received_at", slot_seconds))
+    arrivals = materialize(count_by(arrivals, "slot", "arrival"))
+    # Slots in which posts were only written get a row too, so that they can be placed in an outage.
+    used = arrivals.selectExpr("stack(2, arrival, n, slot, 0L) AS (slot, n)").where("slot IS NOT NULL")
+    slots = sum_by(used, "slot").selectExpr("*", "median(nullif(n, 0)) OVER () AS usual")
+
+    # A stretch holds the low slots after a normal one, and the normal one that ends them.
+    normal = "IF(is_low, NULL, slot)"
+    earlier = "OVER (ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    stretches = materialize(
+        slots.selectExpr("*", "4 * n < usual AS is_low")
+        .selectExpr(
+            "*", f"max({normal}) {earlier} + 1 AS opens", f"min({normal}) OVER (ORDER BY slot DESC) AS closes"
+        )
+        .where(f"closes - opens >= {min_slots:d}")
+    )
+    recovered = arrivals.join(stretches.drop("n"), "slot").where("is_low AND arrival >= closes")
+    return (
+        sum_by(stretches, "opens", "closes", "usual", of="IF(is_low, n, 0)", name="n_received")
+        .join(sum_by(recovered, "opens"), "opens", "left")
+        .select(
+            slot_start("opens", slot_seconds).alias("start_ts"),
+            slot_start("closes", slot_seconds).alias("end_ts"),
+            "n_received",
+            F.expr("usual * (closes - opens) AS n_expected"),
+            F.expr("coalesce(n, 0) AS n_recovered"),
+        )
+    )

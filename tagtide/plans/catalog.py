@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.plans import (
     anomalies,
+    diffusion,
     events,
     feed_health,
     files,
@@ -40,6 +41,7 @@ _MODULES = (
     anomalies,
     geography,
     networks,
+    diffusion,
     sketches,
     models,
     streams,

@@ -1,4 +1,4 @@
-"""Late arrivals and automated accounts."""
+"""Outages, late arrivals and automated accounts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,3 +36,23 @@ habits AS (
 SELECT user_id, sum(n)::BIGINT AS n_posts, sum(active)::BIGINT AS n_minutes,
        sum(active * (active - 1)) / (n_minutes * (n_minutes - 1)) AS regularity
 FROM habits GROUP BY user_id HAVING n_minutes >= 20 AND regularity >= 5 / 60"""
+
+
+def feed_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches in which almost nothing was received, and how much of it came later."""
+    return feed_health.outages(Tables(spark, folder).posts())
+
+
+FEED_OUTAGES_SQL = f"""{POSTS},
+arrivals AS (SELECT *, floor(epoch(received_at) / 600)::BIGINT AS slot FROM posts),
+slots AS (SELECT slot, count(*) AS n FROM arrivals WHERE slot IS NOT NULL GROUP BY ALL),
+usual AS (SELECT median(n) AS usual FROM slots),
+runs AS (
+    SELECT lag(slot) OVER (ORDER BY slot) + 1 AS opens, slot AS closes, usual
+    FROM slots, usual WHERE n >= usual / 4 QUALIFY closes - opens >= 3)
+SELECT make_timestamp(opens * 600000000) AS start_ts, make_timestamp(closes * 600000000) AS end_ts,
+       count(*) FILTER (slot >= opens AND slot < closes) AS n_received,
+       usual * (closes - opens) AS n_expected,
+       count(*) FILTER (slot >= closes AND epoch(ts) >= opens * 600 AND epoch(ts) < closes * 600)
+           AS n_recovered
+FROM runs, arrivals GROUP BY opens, closes, usual"""

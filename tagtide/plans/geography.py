@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.analyses import geography
+from tagtide.analyses import geography, hotspots
 from tagtide.operators.counts import count_by
 from tagtide.plans.defaults import KEYWORD
 from tagtide.plans.posts import LOCATED_POSTS
@@ -86,3 +86,31 @@ ballots AS (
     GROUP BY ALL)
 SELECT * EXCLUDE (row_no) FROM ballots
 QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY votes DESC, country) = 1"""
+
+
+def keyword_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """The dense areas from which the keyword is posted, told apart from stray points."""
+    tables = Tables(spark, folder)
+    return hotspots.keyword_hotspots(tables.posts(), tables.stop_list(), KEYWORD)
+
+
+KEYWORD_HOTSPOTS_SQL = f"""{POSTS},
+located AS (
+    SELECT [p FOR p IN [coordinates.coordinates, list_reverse(geo.coordinates)]
+            IF len(p) = 2 AND abs(p[1]) <= 180 AND abs(p[2]) <= 90][1] AS p
+    FROM posts WHERE row_no IN (SELECT row_no FROM words WHERE contains(word, '{KEYWORD}'))),
+spots AS (SELECT p, count(*) AS n_posts FROM located WHERE p IS NOT NULL GROUP BY ALL),
+near AS MATERIALIZED (
+    SELECT a.p, b.p AS q, b.n_posts FROM spots a, spots b
+    WHERE sin(radians(a.p[2] - b.p[2]) / 2) ^ 2
+        + cos(radians(a.p[2])) * cos(radians(b.p[2])) * sin(radians(a.p[1] - b.p[1]) / 2) ^ 2
+        <= sin(25 / 6371 / 2) ^ 2),
+cores AS (SELECT p FROM near GROUP BY p HAVING sum(n_posts) >= 5),
+near_cores AS MATERIALIZED (FROM near WHERE q IN (FROM cores)),
+reach AS (
+    SELECT p, p AS q FROM cores
+    UNION SELECT reach.p, near_cores.q FROM reach JOIN near_cores ON near_cores.p = reach.q),
+numbers AS (SELECT p AS q, dense_rank() OVER (ORDER BY min(q)) AS hotspot FROM reach GROUP BY p),
+lowest AS (SELECT p, min(hotspot) AS hotspot FROM near JOIN numbers USING (q) GROUP BY p)
+SELECT p[1] AS longitude, p[2] AS latitude, n_posts, p IN (FROM cores) AS core, hotspot
+FROM spots LEFT JOIN lowest USING (p)"""

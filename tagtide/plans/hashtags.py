@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.analyses import hashtags
+from tagtide.analyses import hashtags, summaries
+from tagtide.jobs import lists
 from tagtide.operators import ranking, tokens
 from tagtide.operators.counts import count_by, sum_by
 from tagtide.operators.posts import dated
 from tagtide.plans.defaults import HASHTAG
 from tagtide.plans.sql import POSTS, ranked, slot_counts
-from tagtide.sinks.reports import write_counts
 from tagtide.sources.tables import Tables
-from tagtide.storage.scratch import materialize, scratch_folder
+from tagtide.storage.scratch import scratch_folder
 
 
 def _uses(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,16 +164,11 @@ def first_match(spark: SparkSession, folder: str) -> DataFrame:
 FIRST_MATCH_SQL = f"SELECT * FROM ({FIRST_POST_PER_HASHTAG_SQL}) WHERE hashtag = '{HASHTAG}'"
 
 
-def _write_chart(chart: DataFrame) -> None:
-    write_counts(chart, "word", scratch_folder(chart.sparkSession, "reports").path, "top-words")
-
-
 def hashtag_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty commonest words of the posts with the chosen hashtag, also written as a list."""
     tables = Tables(spark, folder)
-    chart = materialize(hashtags.top_words_of_hashtag(tables.posts(), tables.stop_list(), HASHTAG))
-    _write_chart(chart)
-    return chart
+    output = scratch_folder(spark, "reports").path
+    return lists.hashtag_top_words(tables.posts(), tables.stop_list(), HASHTAG, output)
 
 
 HASHTAG_TOP_WORDS_SQL = f"""{POSTS},
@@ -186,10 +181,8 @@ counts AS (
 def top_words_if_hashtag_seen(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty commonest words of all posts, reported only if the chosen hashtag occurs."""
     tables = Tables(spark, folder)
-    chart = materialize(hashtags.top_words_if_seen(tables.posts(), tables.stop_list(), HASHTAG))
-    if not chart.isEmpty():
-        _write_chart(chart)
-    return chart
+    output = scratch_folder(spark, "reports").path
+    return lists.top_words_if_hashtag_seen(tables.posts(), tables.stop_list(), HASHTAG, output)
 
 
 TOP_WORDS_IF_HASHTAG_SEEN_SQL = f"""{POSTS},
@@ -262,3 +255,29 @@ SELECT lower(coalesce(nullif(regexp_extract(hashtag, '^#[\pL\pM\p{{Nd}}_]+'), ''
        sum(counts.n)::BIGINT AS n, count(*) AS n_spellings,
        first(hashtag ORDER BY counts.n DESC, hashtag) AS top_spelling, max(counts.n) AS top_n
 FROM ({COUNT_HASHTAGS_SQL}) AS counts GROUP BY stem"""
+
+
+def typical_post_per_hashtag(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hashtag in each batch, summed up by its most typical post."""
+    tables = Tables(spark, folder)
+    return summaries.typical_posts(tables.posts(), tables.stop_list())
+
+
+TYPICAL_POST_PER_HASHTAG_SQL = f"""{POSTS},
+counts AS (SELECT text, word, count(DISTINCT piece_no) AS n FROM words GROUP BY ALL),
+weights AS (
+    SELECT *, n * ln(1 + (SELECT count(DISTINCT text) FROM counts)
+                         / count(*) OVER (PARTITION BY word)) AS raw
+    FROM counts),
+vectors AS (SELECT *, raw / sqrt(sum(raw * raw) OVER (PARTITION BY text)) AS x FROM weights),
+entries AS (FROM (SELECT DISTINCT batch, hashtag, text FROM tags) JOIN vectors USING (text)),
+sums AS (SELECT batch, hashtag, word, sum(x) AS total FROM entries GROUP BY ALL),
+centres AS (
+    SELECT *, total / sqrt(sum(total * total) OVER (PARTITION BY batch, hashtag)) AS y FROM sums),
+scores AS (
+    SELECT batch, hashtag, text, sum(x * y) AS cosine,
+           max(sum(x * y)) OVER (PARTITION BY batch, hashtag) AS best
+    FROM entries JOIN centres USING (batch, hashtag, word) GROUP BY batch, hashtag, text)
+SELECT batch, hashtag, count(*) AS n_texts, min(text) FILTER (best - cosine <= 1e-9) AS text,
+       max(cosine) AS score
+FROM scores GROUP BY batch, hashtag"""
