@@ -24,8 +24,9 @@ from tagtide.storage.scratch import Workspace, materialize_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled ones among ``docs``, and drop those that score as toxic."""
-    model = toxicity.fit_toxicity(docs, training_labels(spark, sf_dir, "toxic"))
+    """Drop what scores as toxic under a model of the folder's documents and their labels."""
+    labels = training_labels(spark, sf_dir, "toxic")
+    model = toxicity.fit_toxicity(read_table(spark, sf_dir), labels)
     return toxicity.drop_toxic(docs, model)
 
 
