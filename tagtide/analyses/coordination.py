@@ -3,10 +3,11 @@
 Two accounts are *partners* if they posted an equal text within a short time of each other, and
 *linked* if they did so with two different texts.
 
-A viral text makes everyone in its crowd a partner of everyone else, and those pairs are never listed.
-Crowds are only counted, by a sweep over time. Each account's most crowded posting is its *anchor*,
-and only the partners of its other postings are listed, then checked against the anchor. That is
-exact, since a link needs a second text. The work grows with the crowds that are nobody's largest.
+A viral text makes everyone in its crowd a partner of everyone else, and those pairs are never
+listed. Crowds are only counted, by a sweep over time. Each account's most crowded posting is its
+*anchor*, and only the partners of its other postings are listed, then checked against the anchor.
+That is exact, since a link needs a second text. The work grows with the crowds that are nobody's
+largest.
 """
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,9 @@ def coordinated_accounts(posts: DataFrame, seconds: int = MINUTE) -> DataFrame:
 
         further = pairs.groupBy("user_id").agg(F.expr("count_if(NOT at_anchor) AS n_further"))
         links = pairs.where("is_link").selectExpr("user_id AS a", "partner AS b")
-        groups = name_groups(label_components(accounts.selectExpr("user_id AS node"), links), "component")
+        groups = name_groups(
+            label_components(accounts.selectExpr("user_id AS node"), links), "component"
+        )
         return materialize_table(
             accounts.join(further, "user_id", "left")
             .selectExpr("user_id", "anchor.crowd - 1 + nvl(n_further, 0) AS n_partners", "n_texts")
@@ -43,7 +46,9 @@ def _postings(posts: DataFrame, seconds: int, work: Workspace) -> DataFrame:
     reaches is left out, so no second is reached twice by one account.
     """
     usable = dated(posts.where(r"user_id IS NOT NULL AND text RLIKE r'[^\x00-\x20]'"))
-    rows = usable.selectExpr("unhex(sha2(text, 256)) AS digest", "user_id", "unix_seconds(ts) AS second")
+    rows = usable.selectExpr(
+        "unhex(sha2(text, 256)) AS digest", "user_id", "unix_seconds(ts) AS second"
+    )
     rows = work.store(rows.distinct())
     shared = rows.groupBy("digest").agg(F.expr("min(user_id) < max(user_id) AS is_shared"))
     previous = "lag(second) OVER (PARTITION BY digest, user_id ORDER BY second)"
@@ -55,20 +60,25 @@ def _postings(posts: DataFrame, seconds: int, work: Workspace) -> DataFrame:
 
 
 def _anchors(postings: DataFrame, work: Workspace) -> DataFrame:
-    """Per account with a partner, ``n_texts`` and its ``anchor``, whose ``crowd`` includes itself."""
-    steps = postings.selectExpr("digest", "stack(3, opens, 1, second, 0, closes + 1, -1) AS (second, n)")
+    """Per account with a partner, ``n_texts`` and its ``anchor``, whose ``crowd`` includes it."""
+    steps = postings.selectExpr(
+        "digest", "stack(3, opens, 1, second, 0, closes + 1, -1) AS (second, n)"
+    )
     crowds = sum_by(steps, "digest", "second").selectExpr(
         "digest", "second", "sum(n) OVER (PARTITION BY digest ORDER BY second) AS crowd"
     )
     return (
         postings.join(work.store(crowds.where("crowd > 1")), ["digest", "second"])
         .groupBy("user_id")
-        .agg(F.expr("count(DISTINCT digest) AS n_texts"), F.expr("max(struct(crowd, digest, second)) AS anchor"))
+        .agg(
+            F.expr("count(DISTINCT digest) AS n_texts"),
+            F.expr("max(struct(crowd, digest, second)) AS anchor"),
+        )
     )
 
 
 def _further_partners(postings: DataFrame, accounts: DataFrame, seconds: int) -> DataFrame:
-    """Each ``partner`` of an account's other postings, whether it is ``at_anchor`` too, and ``is_link``."""
+    """Each ``partner`` of an account's other postings, with ``at_anchor`` and ``is_link``."""
     width = 2 * seconds + 1
     reaches = postings.selectExpr(
         "digest",
@@ -77,9 +87,10 @@ def _further_partners(postings: DataFrame, accounts: DataFrame, seconds: int) ->
         "closes",
         f"explode(sequence(floor(opens / {width}), floor(closes / {width}))) AS slot",
     )
-    others = postings.join(accounts, "user_id").where("digest != anchor.digest OR second != anchor.second")
     met = (
-        others.selectExpr("user_id", "anchor", "digest", "second", f"floor(second / {width}) AS slot")
+        postings.join(accounts, "user_id")
+        .where("digest != anchor.digest OR second != anchor.second")
+        .selectExpr("user_id", "anchor", "digest", "second", f"floor(second / {width}) AS slot")
         .join(reaches, ["digest", "slot"])
         .where("second BETWEEN opens AND closes AND partner != user_id")
         .groupBy("user_id", "anchor", "partner")
@@ -90,5 +101,10 @@ def _further_partners(postings: DataFrame, accounts: DataFrame, seconds: int) ->
         .join(reaches, ["partner", "digest", "slot"], "left")
         .groupBy("user_id", "partner", "digest", "one", "another")
         .agg(F.expr("count_if(anchor.second BETWEEN opens AND closes) > 0 AS at_anchor"))
-        .selectExpr("user_id", "partner", "at_anchor", "one != another OR (at_anchor AND one != digest) AS is_link")
+        .selectExpr(
+            "user_id",
+            "partner",
+            "at_anchor",
+            "one != another OR (at_anchor AND one != digest) AS is_link",
+        )
     )

@@ -21,14 +21,17 @@ def most_reposted(posts: DataFrame) -> DataFrame:
     """The originals that were reposted, ranked by their number of distinct reposts.
 
     A repost does not name its original, so each original is quoted as the feed would, and the two
-    meet on that text. Of originals with equal quotes the smallest id gets the reposts. Both sides are
-    reduced to one row per quote before the join, so a viral post makes no hot key.
+    meet on that text. Of originals with equal quotes the smallest id gets the reposts. Both sides
+    are reduced to one row per quote before the join, so a viral post makes no hot key.
     """
     identified = posts.where("id IS NOT NULL AND text IS NOT NULL")
     reposts = (
         identified.where(text.is_repost("text"))
         .groupBy(F.expr("unhex(sha2(text, 256)) AS quote"))
-        .agg(F.expr("count(DISTINCT id) AS n_reposts"), F.expr("count(DISTINCT user_id) AS n_authors"))
+        .agg(
+            F.expr("count(DISTINCT id) AS n_reposts"),
+            F.expr("count(DISTINCT user_id) AS n_authors"),
+        )
     )
     cut = f"IF(length(whole) > {REPOST_LENGTH}, left(whole, {REPOST_LENGTH - 1}) || '…', whole)"
     originals = (
@@ -42,10 +45,10 @@ def most_reposted(posts: DataFrame) -> DataFrame:
 
 
 def hashtag_cascades(posts: DataFrame, stop: StopList) -> DataFrame:
-    """For each hashtag and account, from whom it probably took the hashtag, and who started the chain.
+    """From whom each account probably took each of its hashtags, and who started the chain.
 
-    The ``parent`` is the latest to adopt the hashtag before the account, among those whom the account
-    had mentioned by then. ``root`` and ``depth`` follow the parents to the end.
+    The ``parent`` is the latest to adopt the hashtag before the account, among those whom the
+    account had mentioned by then. ``root`` and ``depth`` follow the parents to the end.
     """
     authored = dated(posts.where("screen_name != ''")).withColumn("node", F.lower("screen_name"))
     with Workspace(posts.sparkSession) as work:
@@ -56,9 +59,13 @@ def hashtag_cascades(posts: DataFrame, stop: StopList) -> DataFrame:
             .groupBy("node", text.mentioned_handle("token").alias("parent"))
             .agg(F.expr("min(ts) AS since"))
         )
-        sources = _shared_hashtags(mentions, adoptions).where("parent_ts < first_ts AND since <= first_ts")
+        sources = _shared_hashtags(mentions, adoptions).where(
+            "parent_ts < first_ts AND since <= first_ts"
+        )
         parents = top_k_per(sources, ["hashtag", "node"], "parent", 1, by="parent_ts")
-        links = adoptions.join(parents.select("hashtag", "node", "parent"), ["hashtag", "node"], "left")
+        links = adoptions.join(
+            parents.select("hashtag", "node", "parent"), ["hashtag", "node"], "left"
+        )
         return find_roots(links, "hashtag").withColumnRenamed("node", "handle")
 
 

@@ -22,7 +22,9 @@ _REPORT = "%s started at %s and ended at %s"
 _COVERS = "span.first <= segment AND segment < span.after"
 
 
-def event_timeframe(posts: DataFrame, stop: StopList, hours: tuple[int, int] = ALL_HOURS) -> DataFrame:
+def event_timeframe(
+    posts: DataFrame, stop: StopList, hours: tuple[int, int] = ALL_HOURS
+) -> DataFrame:
     """``event_timeframe_in_hours`` with a ``report`` sentence that quotes the two time strings.
 
     Occurrences are hash-counted per time string, and only the winner's two ends are sorted.
@@ -30,7 +32,9 @@ def event_timeframe(posts: DataFrame, stop: StopList, hours: tuple[int, int] = A
     counts = count_by(tokens.hashtag_uses(posts, stop), "hashtag", "created_at", name="uses")
     counts = materialize(dated(as_posts(counts)))
     ends = counts.join(F.broadcast(_leading_span(counts, hours, "uses")), "hashtag")
-    started, ended = (f"min(created_at) FILTER (WHERE ts = {end})" for end in ("first_ts", "last_ts"))
+    started, ended = (
+        f"min(created_at) FILTER (WHERE ts = {end})" for end in ("first_ts", "last_ts")
+    )
     return (
         ends.where("ts IN (first_ts, last_ts)")
         .groupBy("hashtag", "n", "first_ts", "last_ts")

@@ -62,7 +62,9 @@ def outages(posts: DataFrame, slot_seconds: int = 10 * MINUTE, min_slots: int =
     arrivals = received.withColumn("arrival", slot_of("received_at", slot_seconds))
     arrivals = materialize(count_by(arrivals, "slot", "arrival"))
     # Slots in which posts were only written get a row too, so that they can be placed in an outage.
-    used = arrivals.selectExpr("stack(2, arrival, n, slot, 0L) AS (slot, n)").where("slot IS NOT NULL")
+    used = arrivals.selectExpr("stack(2, arrival, n, slot, 0L) AS (slot, n)").where(
+        "slot IS NOT NULL"
+    )
     slots = sum_by(used, "slot").selectExpr("*", "median(nullif(n, 0)) OVER () AS usual")
 
     # A stretch holds the low slots after a normal one, and the normal one that ends them.
@@ -71,7 +73,9 @@ def outages(posts: DataFrame, slot_seconds: int = 10 * MINUTE, min_slots: int =
     stretches = materialize(
         slots.selectExpr("*", "4 * n < usual AS is_low")
         .selectExpr(
-            "*", f"max({normal}) {earlier} + 1 AS opens", f"min({normal}) OVER (ORDER BY slot DESC) AS closes"
+            "*",
+            f"max({normal}) {earlier} + 1 AS opens",
+            f"min({normal}) OVER (ORDER BY slot DESC) AS closes",
         )
         .where(f"closes - opens >= {min_slots:d}")
     )

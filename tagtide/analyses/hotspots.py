@@ -3,7 +3,8 @@
 Points become vectors in space, scaled so that two are near if they are at most 1 apart. That has no
 special case at the poles or the date line. Space is cut into cubes so small that all points in one
 are near each other. A cube with enough posts therefore holds only core points, and only the few
-points of the other cubes are compared with their surroundings. Hotspots are connected sets of cubes.
+points of the other cubes are compared with their surroundings. Hotspots are connected sets of
+cubes.
 """
 
 import math
@@ -35,16 +36,17 @@ def keyword_hotspots(
     posts: DataFrame, stop: StopList, keyword: str, radius_km: float = 25, min_posts: int = 5
 ) -> DataFrame:
     """``find_hotspots`` for the distinct points from which a keyword was posted."""
-    located = with_point(keywords.matching_posts(posts, stop, keyword)).where("longitude IS NOT NULL")
+    matching = keywords.matching_posts(posts, stop, keyword)
+    located = with_point(matching).where("longitude IS NOT NULL")
     return find_hotspots(count_by(located, *_POINT, name="n_posts"), radius_km, min_posts)
 
 
 def find_hotspots(points: DataFrame, radius_km: float, min_posts: int) -> DataFrame:
     """Add ``core`` and ``hotspot`` to distinct points with their ``n_posts``.
 
-    A point is core if ``min_posts`` lie within ``radius_km``, which must be at least 0.02. Near core
-    points share a hotspot, and hotspots are numbered by their smallest core point. Any other point
-    joins the lowest hotspot that has a core point near it, if there is one.
+    A point is core if ``min_posts`` lie within ``radius_km``, which must be at least 0.02. Near
+    core points share a hotspot, and hotspots are numbered by their smallest core point. Any other
+    point joins the lowest hotspot that has a core point near it, if there is one.
     """
     with Workspace(points.sparkSession) as work:
         points = work.store(_in_cubes(points, radius_km))
@@ -65,7 +67,9 @@ def find_hotspots(points: DataFrame, radius_km: float, min_posts: int) -> DataFr
         reached = surroundings.join(numbered.selectExpr("position AS b", "hotspot"), "b")
         assigned = numbered.select(*_POINT, "hotspot").union(reached.select(*_POINT, "hotspot"))
         lowest = assigned.groupBy(_POINT).agg(F.expr("min(hotspot) AS hotspot"))
-        return materialize_table(points.select(*_POINT, "n_posts", "core").join(lowest, _POINT, "left"))
+        return materialize_table(
+            points.select(*_POINT, "n_posts", "core").join(lowest, _POINT, "left")
+        )
 
 
 def _in_cubes(points: DataFrame, radius_km: float) -> DataFrame:
@@ -84,9 +88,13 @@ def _in_cubes(points: DataFrame, radius_km: float) -> DataFrame:
 
 
 def _adjacent(cubes: DataFrame) -> DataFrame:
-    """Each ``cube`` with every occupied ``neighbour`` that can hold a near point, itself included."""
-    shifts = [x + (y << _AXIS_BITS) + (z << 2 * _AXIS_BITS) for x, y, z in product(range(-2, 3), repeat=3)]
-    shifted = cubes.selectExpr("cube", f"explode(array({', '.join(f'{shift}L' for shift in shifts)})) AS shift")
+    """Each ``cube`` with every occupied ``neighbour`` within reach, itself included."""
+    shifts = [
+        x + (y << _AXIS_BITS) + (z << 2 * _AXIS_BITS) for x, y, z in product(range(-2, 3), repeat=3)
+    ]
+    shifted = cubes.selectExpr(
+        "cube", f"explode(array({', '.join(f'{shift}L' for shift in shifts)})) AS shift"
+    )
     return shifted.selectExpr("cube", "cube + shift AS neighbour").join(
         cubes.selectExpr("cube AS neighbour"), "neighbour"
     )
@@ -107,23 +115,30 @@ def _hotspots_of_cubes(cores: DataFrame, adjacent: DataFrame, work: Workspace) -
 def _touching_cubes(cores: DataFrame, adjacent: DataFrame, work: Workspace) -> DataFrame:
     """The cubes ``a``, ``b`` that hold two near core points.
 
-    A pair of boxes is settled if a sample point of each is near, or if their bounds are too far apart.
-    Only the pairs in between are cut into finer boxes, until single points settle the rest.
+    A pair of boxes is settled if a sample point of each is near, or if their bounds are too far
+    apart. Only the pairs in between are cut into finer boxes, until single points settle the rest.
     """
     bounds_near = " + ".join(
-        f"pow(greatest(a.low_{axis} - b.high_{axis}, b.low_{axis} - a.high_{axis}, 0), 2)" for axis in "xyz"
+        f"pow(greatest(a.low_{axis} - b.high_{axis}, b.low_{axis} - a.high_{axis}, 0), 2)"
+        for axis in "xyz"
+    )
+    pairs = adjacent.where("cube < neighbour").selectExpr(
+        "array(cube) AS in_a", "array(neighbour) AS in_b"
     )
-    pairs = adjacent.where("cube < neighbour").selectExpr("array(cube) AS in_a", "array(neighbour) AS in_b")
     touching, parent = [], "array(cube)"
     for level in count():
-        steps = (f"floor(position.{axis} * {_CUBES_PER_UNIT * _REFINEMENT**level}D)" for axis in "xyz")
+        steps = (
+            f"floor(position.{axis} * {_CUBES_PER_UNIT * _REFINEMENT**level}D)" for axis in "xyz"
+        )
         box = f"array(cube, {', '.join(steps)})"
         boxes = work.store(_boxes(cores, box, parent))
         compared, found = work.store_measured(
             pairs.join(boxes.toDF("in_a", "a"), "in_a")
             .join(boxes.toDF("in_b", "b"), "in_b")
             .where(f"{bounds_near} <= 1")
-            .selectExpr("a.box AS in_a", "b.box AS in_b", f"{_is_near('a.sample', 'b.sample')} AS near")
+            .selectExpr(
+                "a.box AS in_a", "b.box AS in_b", f"{_is_near('a.sample', 'b.sample')} AS near"
+            )
             .selectExpr("*", "in_a[0] AS a", "in_b[0] AS b"),
             n_open="count_if(NOT near)",
         )

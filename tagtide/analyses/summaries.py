@@ -17,10 +17,12 @@ _TIE = 1e-9
 def typical_posts(posts: DataFrame, stop: StopList) -> DataFrame:
     """Per batch and hashtag, the distinct text whose TF-IDF vector is nearest to the sum of all.
 
-    A cosine with the sum is the mean similarity to all texts of the group, up to a factor, so no two
-    texts are ever compared. The group's products also add up to the squared length of its sum.
+    A cosine with the sum is the mean similarity to all texts of the group, up to a factor, so no
+    two texts are ever compared. The group's products also add up to the squared length of its sum.
     """
-    named = posts.where("text IS NOT NULL").withColumn("digest", F.expr("left(sha2(text, 256), 32)"))
+    named = posts.where("text IS NOT NULL").withColumn(
+        "digest", F.expr("left(sha2(text, 256), 32)")
+    )
     with Workspace(posts.sparkSession) as work:
         worded = tokens.extract_words(named.select("digest", "text").distinct(), stop)
         texts, found = work.store_measured(worded.where("size(words) > 0"), n="count(1)")
@@ -28,10 +30,18 @@ def typical_posts(posts: DataFrame, stop: StopList) -> DataFrame:
         entries = work.store(members.join(_unit_vectors(texts, found["n"]), "digest"))
         sums = work.store(sum_by(entries, *_GROUP, "word", of="weight", name="total"))
         products = work.store(
-            sum_by(entries.join(sums, [*_GROUP, "word"]), *_GROUP, "digest", of="weight * total", name="product")
+            sum_by(
+                entries.join(sums, [*_GROUP, "word"]),
+                *_GROUP,
+                "digest",
+                of="weight * total",
+                name="product",
+            )
         )
         groups = products.groupBy(_GROUP).agg(
-            F.expr("count(1) AS n_texts"), F.expr("max(product) AS best"), F.expr("sqrt(sum(product)) AS norm")
+            F.expr("count(1) AS n_texts"), F.expr("max(product) AS best"), F.expr(
+                "sqrt(sum(product)) AS norm"
+            )
         )
         return materialize_table(
             products.join(work.store(groups), _GROUP)
@@ -44,8 +54,12 @@ def typical_posts(posts: DataFrame, stop: StopList) -> DataFrame:
 
 def _unit_vectors(texts: DataFrame, n_texts: int) -> DataFrame:
     """``digest``, ``word`` and ``weight`` for the tagged texts, with frequencies from all texts."""
-    holders = count_by(texts.selectExpr("explode(array_distinct(words)) AS word"), "word", name="n_holding")
-    uses = Lookup(holders, "word").join(tokens.tagged(texts).selectExpr("digest", "explode(words) AS word"))
+    holders = count_by(
+        texts.selectExpr("explode(array_distinct(words)) AS word"), "word", name="n_holding"
+    )
+    uses = Lookup(holders, "word").join(
+        tokens.tagged(texts).selectExpr("digest", "explode(words) AS word")
+    )
     idf = f"log1p({n_texts:d} / n_holding)"
     return sum_by(uses.repartition("digest"), "digest", "word", of=idf, name="raw").selectExpr(
         "digest", "word", "raw / sqrt(sum(raw * raw) OVER (PARTITION BY digest)) AS weight"

@@ -6,10 +6,11 @@ from tagtide.storage.scratch import Workspace, materialize_table
 
 
 def find_roots(links: DataFrame, *scope: str) -> DataFrame:
-    """Add ``root`` and ``depth`` to rows with a ``node`` and its ``parent``, which is null for a root.
+    """Add ``root`` and ``depth`` to rows with a ``node`` and its ``parent``, null for a root.
 
-    Nodes are unique within the columns ``scope``, and their links form no cycle. In each step a node
-    takes over the pointer of the ancestor that it points at. Spark splits the join of a popular one.
+    Nodes are unique within the columns ``scope``, and their links form no cycle. In each step a
+    node takes over the pointer of the ancestor that it points at. Spark splits the join of a
+    popular one.
     """
     state = links.selectExpr(
         "*",
@@ -23,8 +24,12 @@ def find_roots(links: DataFrame, *scope: str) -> DataFrame:
             stored, found = work.store_measured(state, stored, n_open="count_if(NOT arrived)")
             if found["n_open"] == 0:
                 return materialize_table(stored.drop("arrived"))
-            ancestors = stored.selectExpr(*scope, "node AS root", "struct(root, depth, arrived) AS onward")
+            ancestors = stored.selectExpr(
+                *scope, "node AS root", "struct(root, depth, arrived) AS onward"
+            )
             jumped = stored.where("NOT arrived").join(ancestors, [*scope, "root"])
             state = stored.where("arrived").union(
-                jumped.selectExpr(*links.columns, "onward.root", "depth + onward.depth", "onward.arrived")
+                jumped.selectExpr(
+                    *links.columns, "onward.root", "depth + onward.depth", "onward.arrived"
+                )
             )

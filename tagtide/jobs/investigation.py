@@ -41,8 +41,8 @@ def investigate_event(
     """Find the hashtag that leads some hours, and write its span, word lists and countries.
 
     The lists cover all posts. They are about ``hashtag`` if one is given, and about ``keyword``,
-    which is by default the hashtag without its '#'. The input's number of top-level fields is always
-    written. The dumps are decoded once, and the result has a row for everything reported.
+    which is by default the hashtag without its '#'. The input's number of top-level fields is
+    always written. The dumps are decoded once, and the result has a row for everything reported.
     """
     if not set(findings) <= set(FINDINGS):
         raise ValueError(f"choose among the reports {', '.join(FINDINGS)}")
@@ -71,8 +71,8 @@ def investigate_event(
 
 def _field_row(spark: SparkSession, n_fields: int) -> DataFrame:
     return spark.sql(
-        f"SELECT 'fields' AS report, string(NULL) AS item, {n_fields:d}L AS n, bigint(NULL) AS rank, "
-        "timestamp(NULL) AS first_ts, timestamp(NULL) AS last_ts"
+        f"SELECT 'fields' AS report, string(NULL) AS item, {n_fields:d}L AS n, "
+        "bigint(NULL) AS rank, timestamp(NULL) AS first_ts, timestamp(NULL) AS last_ts"
     )
 
 

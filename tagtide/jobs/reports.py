@@ -60,7 +60,7 @@ def event_timeframe(
     output: str,
     hours: tuple[int, int] = ALL_HOURS,
 ) -> DataFrame:
-    """Write when the hashtag that leads some hours started and ended to ``output/event-timeframe``."""
+    """Write the span of the hashtag that leads some hours to ``output/event-timeframe``."""
     posts, stop = _load(spark, dump_paths, stop_file, "created_at")
     span = materialize(events.event_timeframe(posts, stop, hours))
     write_lines(span, "report", output, "event-timeframe")

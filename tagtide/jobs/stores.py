@@ -20,8 +20,8 @@ class PostStore:
     """The current version of every post that no delete notice names.
 
     A merge looks up a file's ids in the narrow key columns of their id ranges, and writes only what
-    changes: inserts, updates that name the line they replace, and deletes, which stay as tombstones.
-    Reading skips the replaced versions, and ``compact`` removes them.
+    changes: inserts, updates that name the line they replace, and deletes, which stay as
+    tombstones. Reading skips the replaced versions, and ``compact`` removes them.
     """
 
     _SCHEMA = (
@@ -52,7 +52,9 @@ class PostStore:
         self.merge_files(lines.withColumn("file_path", F.lit(name)))
 
     def _merge(self, arrived: DataFrame, name: str) -> None:
-        ids = Lookup(arrived.select("post_id"), "post_id", parts=f"to_json(collect_set({self._part}))")
+        ids = Lookup(
+            arrived.select("post_id"), "post_id", parts=f"to_json(collect_set({self._part}))"
+        )
         stored = self._table.read(json.loads(ids.metrics["parts"]))
         known = (
             ids.join(stored.select("post_id", "line_id", "action"), "semi")
@@ -92,7 +94,7 @@ def _unmerged(table: VersionedTable, rows: DataFrame, column: str) -> list[str]:
 
 
 def _latest_per_post(lines: DataFrame) -> DataFrame:
-    """Per file and post, whether a notice has ``deleted`` it and otherwise its ``latest`` version."""
+    """Per file and post, whether a notice has ``deleted`` it, or else its ``latest`` version."""
     version = "struct(line_id, text, created_at, place.country AS country)"
     as_version = f"struct(IF(text IS NULL, NULL, id) AS post_id, {version} AS version)"
     as_notice = "struct(delete.status.id AS post_id, NULL AS version)"
@@ -126,7 +128,9 @@ class HashtagTotals:
         with Workspace(posts.sparkSession) as work:
             of_batch = work.split(span_by(uses, "batch", "hashtag"), "batch")
             for batch in new:
-                self._table.append(of_batch(batch).selectExpr("*", "1L AS n_batches"), Change(batch))
+                self._table.append(
+                    of_batch(batch).selectExpr("*", "1L AS n_batches"), Change(batch)
+                )
 
     def totals(self) -> DataFrame:
         return self._table.read()

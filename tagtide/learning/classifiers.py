@@ -21,7 +21,9 @@ def classify_texts(rows: DataFrame, stop: StopList) -> DataFrame:
     words of all other labelled rows, and scores each distinct text once.
     """
     split = "CASE WHEN label IS NULL THEN 'unlabelled' WHEN id % 5 = 0 THEN 'test' ELSE 'train' END"
-    keyed = materialize_table(rows.selectExpr("*", f"{split} AS split", "sha2(text, 256) AS digest"))
+    keyed = materialize_table(
+        rows.selectExpr("*", f"{split} AS split", "sha2(text, 256) AS digest")
+    )
     examples = _worded(keyed.where("split = 'train'"), "label", stop)
     texts = _worded(keyed.select("digest", "text").distinct(), "digest", stop)
     smoothing = choose_smoothing(examples, LIGHTER_SMOOTHINGS)
@@ -32,7 +34,9 @@ def classify_texts(rows: DataFrame, stop: StopList) -> DataFrame:
 
 def _worded(rows: DataFrame, column: str, stop: StopList) -> DataFrame:
     listed = tokens.extract_words(rows, stop)
-    return materialize(listed.selectExpr(column, "words", "monotonically_increasing_id() AS text_id"))
+    return materialize(
+        listed.selectExpr(column, "words", "monotonically_increasing_id() AS text_id")
+    )
 
 
 def predict_country(posts: DataFrame, stop: StopList) -> DataFrame:

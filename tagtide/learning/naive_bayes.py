@@ -1,4 +1,4 @@
-"""Multinomial naive Bayes whose model is a table, so that it can have any number of words and labels.
+"""Multinomial naive Bayes whose model is a table, with any number of words and labels.
 
 With smoothing ``a``, a text of ``m`` known words scores for a label
 
@@ -41,9 +41,9 @@ class NaiveBayes:
             "text_id", "posexplode_outer(words) AS (place, word)"
         )
         known = self._words.join(uses, "left").withColumn("fallbacks", self._fallbacks().scalar())
-        pairs = known.selectExpr("*", "count(seen) OVER (PARTITION BY text_id) AS n_known").selectExpr(
-            "text_id", "n_known", "inline(coalesce(seen, array()) || IF(place > 0, array(), fallbacks))"
-        )
+        counted = known.selectExpr("*", "count(seen) OVER (PARTITION BY text_id) AS n_known")
+        labels = "coalesce(seen, array()) || IF(place > 0, array(), fallbacks)"
+        pairs = counted.selectExpr("text_id", "n_known", f"inline({labels})")
         gains = [F.expr(f"sum(log1p(n / {a!r}D)) AS gain_{i}") for i, a in enumerate(smoothings)]
         scored = pairs.groupBy("text_id", "n_known", "code", "n_texts", "n_words").agg(*gains)
 
@@ -77,7 +77,16 @@ def choose_smoothing(examples: DataFrame, candidates: Sequence[float], folds: in
     left_out = f"pmod(xxhash64(words), {folds:d}) = 0"
     model = NaiveBayes(examples.where(f"NOT {left_out}"))
     checked = model.predict(examples.where(left_out), [1.0, *candidates])
-    leads = [f"int(predicted_{i} <=> label) - int(predicted_0 <=> label)" for i in range(1, len(candidates) + 1)]
-    found = checked.selectExpr(*(f"struct(nvl(sum({lead}), 0), count_if({lead} != 0))" for lead in leads))
-    clear = [(lead, a) for a, (lead, disputed) in zip(candidates, found.first()) if lead > 3 * math.sqrt(disputed)]
+    leads = [
+        f"int(predicted_{i} <=> label) - int(predicted_0 <=> label)"
+        for i in range(1, len(candidates) + 1)
+    ]
+    found = checked.selectExpr(
+        *(f"struct(nvl(sum({lead}), 0), count_if({lead} != 0))" for lead in leads)
+    )
+    clear = [
+        (lead, a)
+        for a, (lead, disputed) in zip(candidates, found.first())
+        if lead > 3 * math.sqrt(disputed)
+    ]
     return max(clear, default=(0, 1.0))[1]

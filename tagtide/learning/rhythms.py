@@ -76,10 +76,10 @@ def _array_sql(values: list[float]) -> str:
 def forecast_hours(posts: DataFrame, stop: StopList, target_batch: str) -> DataFrame:
     """Forecast one batch's hourly counts from the other batches, beside the ``actual`` counts.
 
-    It covers the hashtags that occur in every other batch. The forecast is the hour's mean count.
-    A smoothed form cuts back days far above the hour's median, since bursts seldom repeat, and lets
-    hours borrow from their neighbours. A hashtag gets it only if it clearly beats the mean when each
-    earlier batch in turn is forecast from the others.
+    It covers the hashtags that occur in every other batch. The forecast is the hour's mean count. A
+    smoothed form cuts back days far above the hour's median, since bursts seldom repeat, and lets
+    hours borrow from their neighbours. A hashtag gets it only if it clearly beats the mean when
+    each earlier batch in turn is forecast from the others.
     """
     is_history = F.col("batch") != target_batch
     n_days = dated(posts).where(is_history).select("batch").distinct().count()
@@ -92,9 +92,8 @@ def forecast_hours(posts: DataFrame, stop: StopList, target_batch: str) -> DataF
         .agg(F.expr("collect_list(struct(batch, is_history, hour, n)) AS cells"))
         .where(f"size(array_distinct(filter(cells, it -> it.is_history).batch)) = {max(n_days, 1)}")
     )
-    trials = everyday.selectExpr(
-        "*", "explode(array_append(array_distinct(filter(cells, it -> it.is_history).batch), NULL)) AS trial"
-    )
+    earlier = "array_distinct(filter(cells, it -> it.is_history).batch)"
+    trials = everyday.selectExpr("*", f"explode(array_append({earlier}, NULL)) AS trial")
     forecasts = _smoothed(_hourly_history(trials, n_days))
 
     per_trial = "OVER (PARTITION BY hashtag, trial)"
@@ -113,10 +112,14 @@ def _hourly_history(trials: DataFrame, n_days: int) -> DataFrame:
     """Per hour, the ``actual`` count of the batch on ``trial`` and the sorted counts of the other
     earlier ``days``. The null trial is that of the target batch."""
     seen = "filter(cells, it -> it.hour = hour AND it.is_history AND NOT it.batch <=> trial).n"
-    tried = "filter(cells, it -> it.hour = hour AND coalesce(it.batch = trial, NOT it.is_history)).n"
+    tried = (
+        "filter(cells, it -> it.hour = hour AND coalesce(it.batch = trial, NOT it.is_history)).n"
+    )
     hours = trials.selectExpr("*", "explode(sequence(0, 23)) AS hour")
     return (
-        hours.selectExpr("* EXCEPT (cells)", f"{seen} AS seen", f"coalesce(get({tried}, 0), 0) AS actual")
+        hours.selectExpr(
+            "* EXCEPT (cells)", f"{seen} AS seen", f"coalesce(get({tried}, 0), 0) AS actual"
+        )
         .selectExpr("*", f"{n_days} - int(trial IS NOT NULL) AS n_days")
         .where("n_days > 0")
         .selectExpr("*", "sort_array(array_repeat(0L, n_days - size(seen)) || seen) AS days")
@@ -134,7 +137,7 @@ def _smoothed(hours: DataFrame) -> DataFrame:
     earlier = f"coalesce(lag(level) {clock}, lead(level, 23) {clock})"
     later = f"coalesce(lead(level) {clock}, lag(level, 23) {clock})"
     return (
-        # A day may be twice as busy as the median, plus three deviations of chance, without a burst.
+        # Twice the median, plus three deviations of chance, is not yet a burst.
         hours.selectExpr("*", f"2 * {median} + 3 * sqrt({median} + 1) AS ceiling")
         .selectExpr(
             "*",

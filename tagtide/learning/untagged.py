@@ -27,10 +27,10 @@ def attach_untagged_posts(
 ) -> DataFrame:
     """Attach distinct posts without a hashtag to the event that they most probably discuss.
 
-    An event is a hashtag, in any spelling and of any duration, with ``min_posts`` differently worded
-    posts. Its odds start from its share of the tagged posts of the post's hour, and are updated by
-    Bernoulli naive Bayes over its vocabulary. Events that fit the same post share the probability.
-    ``evidence`` lists the post's terms in the vocabulary.
+    An event is a hashtag, in any spelling and of any duration, with ``min_posts`` differently
+    worded posts. Its odds start from its share of the tagged posts of the post's hour, and are
+    updated by Bernoulli naive Bayes over its vocabulary. Events that fit the same post share the
+    probability. ``evidence`` lists the post's terms in the vocabulary.
     """
     distinct = dated(posts.where("text IS NOT NULL")).select("id", "ts", "text").distinct()
     listed = extract_terms(tokens.extract_hashtags(with_slot(distinct, HOUR), stop), stop)
@@ -68,7 +68,7 @@ def attach_untagged_posts(
 def _vocabulary(tagged: DataFrame, min_posts: int) -> DataFrame:
     """Per event and term, the log odds that its presence adds: ``weight``, and ``if_absent``.
 
-    Reposts do not count and equal posts count once, or all words of a viral post would seem telling.
+    Reposts are left out and equal posts count once, so that a viral post teaches nothing.
     """
     wordings = tagged.where(~is_repost("text")).select("hashtags", "terms").distinct()
     wordings, found = materialize_measured(wordings, n="count(1)")

@@ -16,7 +16,8 @@ MOST_REPOSTED_POSTS_SQL = """
 WITH originals AS (
     SELECT id, screen_name, text, 'RT @' || screen_name || ': ' || text AS whole,
            if(length(whole) > 140, whole[:139] || '…', whole) AS quote
-    FROM raw_posts WHERE id IS NOT NULL AND screen_name IS NOT NULL AND NOT starts_with(text, 'RT @')
+    FROM raw_posts
+    WHERE id IS NOT NULL AND screen_name IS NOT NULL AND NOT starts_with(text, 'RT @')
     QUALIFY row_number() OVER (PARTITION BY quote ORDER BY id, screen_name, text) = 1),
 counts AS (
     SELECT o.id, o.screen_name, o.text,

@@ -30,7 +30,9 @@ class BatchTable:
         with self.folder.draft() as draft:
             rows.write.partitionBy(self.column, "batch").parquet(draft.path)
             written = self._leaves(draft)
-            labels = {_label(name) for name in written} | {batch or _EMPTY_LABEL for batch in emptied}
+            labels = {_label(name) for name in written} | {
+                batch or _EMPTY_LABEL for batch in emptied
+            }
             outdated = {name for name in self._leaves(self.folder) if _label(name) in labels}
             for name in sorted(written | outdated):
                 (self.folder / name).set_aside(self.folder)
@@ -44,7 +46,9 @@ class BatchTable:
 
     def _leaves(self, root: SharedPath) -> set[str]:
         """The relative names of the innermost folders."""
-        return {"/".join(leaf.path.split("/")[-2:]) for leaf in root.glob(f"{self.column}=*/batch=*")}
+        return {
+            "/".join(leaf.path.split("/")[-2:]) for leaf in root.glob(f"{self.column}=*/batch=*")
+        }
 
 
 def _label(leaf: str) -> str:

@@ -35,7 +35,7 @@ def write_counts(counts: DataFrame, key: str, output: str, name: str) -> str:
 
 
 def write_field_count(n_fields: int, folder: SharedPath) -> None:
-    """Write the input's number of top-level fields, a quick sign of a change in the feed's format."""
+    """Write the input's number of top-level fields, a quick sign of a changed format."""
     note = folder / "input-fields.txt"
     note.set_aside(folder)
     note.publish_text(f"Columns: {n_fields}\n")

@@ -137,7 +137,9 @@ def records(lines: DataFrame, fields: Sequence[str] = tuple(RECORD_FIELDS)) -> D
 
 def untyped_records(lines: DataFrame) -> DataFrame:
     """As ``records``, without a schema: ``fields`` maps each top-level key to a variant."""
-    sealed = f"try_variant_get(try_parse_json({_ENVELOPE}), '$.{_SEAL}', 'array<map<string, variant>>')"
+    sealed = (
+        f"try_variant_get(try_parse_json({_ENVELOPE}), '$.{_SEAL}', 'array<map<string, variant>>')"
+    )
     return (
         with_column_once(lines, "_parsed", F.expr(sealed))
         .where(f"size(_parsed) = 2 AND map_contains_key(get(_parsed, 1), '{_SEAL}')")

@@ -69,7 +69,7 @@ class SharedPath:
 
     @contextmanager
     def draft(self) -> Iterator[SharedPath]:
-        """A new hidden path in this folder, in which to finish content before it moves into place."""
+        """A new hidden path in this folder, for finishing content before it moves into place."""
         path = self / f"_draft-{uuid.uuid4().hex}"
         try:
             yield path

@@ -96,7 +96,9 @@ class Workspace:
     def split(self, rows: DataFrame, column: str) -> Callable[[str], DataFrame]:
         """Store ``rows`` divided by a text column, and return a reader of the rows of one value."""
         folder = self._folder / uuid.uuid4().hex
-        rows.withColumn("share", F.sha2(column, 256)).write.partitionBy("share").parquet(folder.path)
+        rows.withColumn(
+            "share", F.sha2(column, 256)
+        ).write.partitionBy("share").parquet(folder.path)
 
         def read(value: str) -> DataFrame:
             share = folder / f"share={hashlib.sha256(value.encode()).hexdigest()}"

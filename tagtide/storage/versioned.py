@@ -17,7 +17,7 @@ _ID_PARTS = 64
 
 
 def id_range_part(column: str, ids_per_range: int) -> str:
-    """SQL that deals ranges of ids out to parts in turn. Ids of one period then lie in few parts."""
+    """SQL that deals ranges of ids out to parts in turn. One period's ids lie in few parts."""
     return f"pmod({column} div {ids_per_range:d}, {_ID_PARTS})"
 
 
@@ -38,8 +38,8 @@ class VersionedTable:
     on their own, so that a change costs no more than the parts it touches.
 
     A table with ``combine`` takes changes as appended entries, such as signed counts, so that a
-    change costs only what it brings. ``combine`` reduces entries to the rows that they stand for. It
-    is applied on reading, and when folders are folded. The files of parts are sorted by
+    change costs only what it brings. ``combine`` reduces entries to the rows that they stand for.
+    It is applied on reading, and when folders are folded. The files of parts are sorted by
     ``order``, so that a filter on that column skips most of their pages.
     """
 
@@ -97,7 +97,9 @@ class VersionedTable:
     ) -> None:
         """Add ``rows``, drop the earlier rows of the parts ``replacing`` and record ``change``."""
         state = self._current()
-        parts = {part: names for part, names in state["parts"].items() if int(part) not in replacing}
+        parts = {
+            part: names for part, names in state["parts"].items() if int(part) not in replacing
+        }
         appends = {part: state.get("appends", {}).get(part, 0) for part in parts}
         written = self._write(rows.to(self._schema))
         due = []

@@ -2,8 +2,8 @@
 
 Posts can arrive days late and must still count, which no watermark allows. So the jobs keep their
 state in stored tables rather than in executor memory. Each delivery is aggregated on its own and
-appended as changes, so that it costs what it brings and not what is stored. It is recorded under its
-number, so that a delivery that Spark repeats after a stop is recognized and skipped.
+appended as changes, so that it costs what it brings and not what is stored. It is recorded under
+its number, so that a delivery that Spark repeats after a stop is recognized and skipped.
 """
 
 from abc import ABC, abstractmethod

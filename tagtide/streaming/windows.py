@@ -23,8 +23,9 @@ class SlotJob(MergingJob):
     """Keeps counts per ``item`` and time ``slot``, and a result derived from nearby slots.
 
     A delivery appends its counts. The result is derived again only for the slots that read one of
-    the delivery's slots, and appended as their new edition. A row without an item marks each edition,
-    so that an empty one replaces its predecessor too. Subclasses set the three class attributes.
+    the delivery's slots, and appended as their new edition. A row without an item marks each
+    edition, so that an empty one replaces its predecessor too. Subclasses set the three class
+    attributes.
     """
 
     slot_seconds: int
@@ -56,7 +57,9 @@ class SlotJob(MergingJob):
         needed = {slot + offset for slot in outdated for offset in self.offsets}
         counts = self._counts.read(self._parts(needed)).where(in_numbers("slot", needed))
         renewed = self._derive(counts).where(in_numbers("slot", outdated))
-        readers = f"explode(sequence(slot - {self.offsets[-1]}, slot - ({self.offsets[0]}))) AS slot"
+        readers = (
+            f"explode(sequence(slot - {self.offsets[-1]}, slot - ({self.offsets[0]}))) AS slot"
+        )
         marks = arrived.select("slot").distinct().selectExpr(readers).distinct()
         edition = renewed.unionByName(marks, allowMissingColumns=True)
         self._results.commit(edition.withColumn("edition", F.lit(self._results.version())), change)
@@ -133,8 +136,8 @@ class EventEpisodes(MergingJob):
     """Each hashtag's current waves. A late post can extend a wave or join two.
 
     Episodes are stored by the time at which they end. A delivery looks up those within a gap of its
-    own uses of their hashtag, and appends the ones that change: the old with the ``sign`` -1, and the
-    new with 1.
+    own uses of their hashtag, and appends the ones that change: the old with the ``sign`` -1, and
+    the new with 1.
     """
 
     _EPISODE = ("hashtag", "first_ts", "last_ts", "n")

@@ -50,7 +50,10 @@ def measured_cost(spark: SparkSession, folder: Path) -> Iterator[Cost]:
     roots = [Path(root) for root in disk.localDirsString()]
 
     def files() -> set[Path]:
-        return {*folder.rglob("*.parquet"), *(f for root in roots for f in root.glob("*/shuffle_*.data"))}
+        return {
+            *folder.rglob("*.parquet"),
+            *(f for root in roots for f in root.glob("*/shuffle_*.data")),
+        }
 
     before, cost = files(), Cost()
     yield cost

@@ -60,21 +60,30 @@ def test_classifier_keeps_up_with_plain_naive_bayes_on_held_out_posts(spark, dat
 
 
 def test_thousands_of_labels_are_learned_from_words_seen_once(spark, stop):
-    given = [(5 * n + offset, f"word{n} shared", f"land{n}") for n in range(2001) for offset in (0, 1)]
-    found = classifiers.classify_texts(samples.frame(spark, "id long, text string, label string", given), stop)
+    given = [
+        (5 * n + offset, f"word{n} shared", f"land{n}") for n in range(2001) for offset in (0, 1)
+    ]
+    found = classifiers.classify_texts(
+        samples.frame(spark, "id long, text string, label string", given), stop
+    )
     assert found.where("split = 'test' AND predicted = label").count() == 2001
 
 
 def test_the_table_model_scores_like_plain_naive_bayes(spark):
     rng = random.Random(1)
     examples = [
-        (rng.choices("abcdefghijklmnopqrstuvwx"[label:], k=rng.randrange(1 + label**2)), f"L{label}")
+        (
+            rng.choices("abcdefghijklmnopqrstuvwx"[label:], k=rng.randrange(1 + label**2)),
+            f"L{label}",
+        )
         for label in range(8)
         for _ in range(2 + 3 * label)
     ]
     texts = [rng.choices("abcdefghijyz", k=rng.randrange(9)) for _ in range(300)]
     model = NaiveBayes(samples.frame(spark, "words array<string>, label string", examples))
-    found = model.predict(samples.frame(spark, "text_id long, words array<string>", enumerate(texts)), [1.0])
+    found = model.predict(
+        samples.frame(spark, "text_id long, words array<string>", enumerate(texts)), [1.0]
+    )
     expected = list(enumerate(map(add_one_bayes(examples), texts)))
     assert sorted(rows(found.select("text_id", "predicted_0"))) == expected
 
@@ -104,7 +113,9 @@ def test_mood_counts_each_post_once_per_hashtag(spark, stop):
     scored = [("#rain #rain", "negative"), ("#rain #spring", "positive"), ("#rain", "negative")]
     posts = samples.frame(spark, "text string, predicted string", [*scored, ("#rain #hail", None)])
     moods = sorted(rows(classifiers.hashtag_mood(posts, stop)))
-    assert moods == [("#hail", 1, 0, 0, None), ("#rain", 4, 1, 2, -1 / 3), ("#spring", 1, 1, 0, 1.0)]
+    assert moods == [
+        ("#hail", 1, 0, 0, None), ("#rain", 4, 1, 2, -1 / 3), ("#spring", 1, 1, 0, 1.0)
+    ]
 
 
 def hour_counts(folder: str) -> dict[str, dict[str, np.ndarray]]:
@@ -180,9 +191,13 @@ def test_posts_of_the_week_s_main_event_return_to_it(spark, data_dir):
     tables = Tables(spark, str(data_dir / "sf0.1"))
     posts, is_hidden = tables.posts(), "id % 5 = 0 AND contains(text, '#')"
     stripped = F.expr(f"IF({is_hidden}, regexp_replace(text, '#[^ ]*', ''), text)")
-    attached = untagged.attach_untagged_posts(posts.withColumn("text", stripped), tables.stop_list())
+    attached = untagged.attach_untagged_posts(
+        posts.withColumn("text", stripped), tables.stop_list()
+    )
     hidden = dict(rows(posts.where(is_hidden).selectExpr("id", "contains(lower(text), '#asim')")))
-    guesses = [hidden[n] for (n,) in rows(attached.where("event = '#asim'").select("id")) if n in hidden]
+    guesses = [
+        hidden[n] for (n,) in rows(attached.where("event = '#asim'").select("id")) if n in hidden
+    ]
     assert sum(guesses) > 0.25 * sum(hidden.values()) and np.mean(guesses) > 0.5
 
 

@@ -80,7 +80,9 @@ def test_countries_are_unquoted_in_rank_order_with_the_field_count(spark, inputs
 
 
 def test_the_combined_run_writes_the_field_count(spark, inputs, output):
-    all_reports.run_reports(spark, *inputs, str(output), keyword="storm", names=["keyword_countries"])
+    all_reports.run_reports(
+        spark, *inputs, str(output), keyword="storm", names=["keyword_countries"]
+    )
     assert (output / "keyword_countries/input-fields.txt").read_text() == "Columns: 4\n"
 
 
@@ -103,9 +105,15 @@ def test_an_investigation_follows_the_leading_hashtag(spark, inputs, output):
 
 def test_an_investigation_takes_a_given_keyword_where_no_hashtag_leads(spark, inputs, output):
     chosen = ["keyword_ranked_words", "hashtag_top_words"]
-    found = investigation.investigate_event(spark, *inputs, str(output), (9, 9), chosen, keyword="Storms")
-    assert [row[:4] for row in rows(found)] == [("fields", None, 4, None), (chosen[0], "storms", 1, 1)]
-    assert sorted(path.name for path in output.glob("[!.]*")) == ["input-fields.txt", "ranked-words"]
+    found = investigation.investigate_event(
+        spark, *inputs, str(output), (9, 9), chosen, keyword="Storms"
+    )
+    assert [row[:4] for row in rows(found)] == [
+        ("fields", None, 4, None), (chosen[0], "storms", 1, 1)
+    ]
+    assert sorted(path.name for path in output.glob("[!.]*")) == [
+        "input-fields.txt", "ranked-words"
+    ]
 
 
 def test_a_failed_rewrite_leaves_the_old_report(spark, output):
@@ -205,7 +213,8 @@ class TestCommandLine:
     )
     def test_word_list(self, inputs, output, command, subject, expected):
         paths, stop_file = inputs
-        cli.main([command, "--dumps", *paths, "--stop-file", stop_file, "--output", str(output), *subject])
+        options = ["--stop-file", stop_file, "--output", str(output), *subject]
+        cli.main([command, "--dumps", *paths, *options])
         assert report_text(output / command) == expected
 
     def test_ingest(self, spark, inputs, output, capsys):

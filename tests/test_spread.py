@@ -51,7 +51,10 @@ def test_a_long_chain_of_adoption_leads_back_to_its_start(spark, stop):
 
 def test_partners_equal_those_of_all_pairs(spark):
     rng = random.Random(2)
-    postings = [(rng.choice("abcdefgh"), rng.randrange(80), rng.randrange(40) * 30 + rng.randrange(2)) for _ in range(300)]
+    postings = [
+        (rng.choice("abcdefgh"), rng.randrange(80), rng.randrange(40) * 30 + rng.randrange(2))
+        for _ in range(300)
+    ]
     shared = {user: set() for _, user, _ in postings}
     for (text, one, first), (other_text, other, second) in combinations(postings, 2):
         if text == other_text and one != other and abs(first - second) <= 60:
@@ -63,7 +66,9 @@ def test_partners_equal_those_of_all_pairs(spark):
             if partner == again:
                 joined = groups[user] | groups[partner]
                 groups |= dict.fromkeys(joined, joined)
-    posts = samples.posts(spark, [post(text, at=second, user_id=user) for text, user, second in postings])
+    posts = samples.posts(
+        spark, [post(text, at=second, user_id=user) for text, user, second in postings]
+    )
     assert sorted(rows(coordination.coordinated_accounts(posts))) == [
         (user, *(len(set(side)) for side in zip(*met)), min(groups[user]), len(groups[user]))
         for user, met in sorted(shared.items())
@@ -74,7 +79,9 @@ def test_partners_equal_those_of_all_pairs(spark):
 def test_a_viral_crowd_is_counted_without_its_billions_of_pairs(spark):
     crowd = spark.range(100_000).selectExpr("id AS user_id", "'viral' AS text")
     ring = spark.range(3).selectExpr("id AS user_id", "'buy now' AS text")
-    posts = crowd.union(ring).selectExpr("*", "timestamp_seconds(user_id % 60) AS ts", "0 AS local_ts")
+    posts = crowd.union(ring).selectExpr(
+        "*", "timestamp_seconds(user_id % 60) AS ts", "0 AS local_ts"
+    )
     found = coordination.coordinated_accounts(posts).groupBy("n_partners", "n_texts", "n_members")
     assert sorted(rows(found.count())) == [(99_999, 1, 1, 99_997), (99_999, 2, 3, 3)]
 
@@ -83,7 +90,11 @@ def test_a_viral_crowd_is_counted_without_its_billions_of_pairs(spark):
 def test_hotspots_equal_plain_dbscan_also_at_the_pole_and_the_date_line(spark, min_posts):
     rng = np.random.default_rng(min_posts)
     towns = rng.uniform(-1.2, 1.2, (40, 1, 2)) + rng.normal(0, 0.02, (40, 8, 2)) + [10, 45]
-    areas = [towns.reshape(-1, 2), rng.normal([180, 0], 0.6, (300, 2)), rng.uniform([0, 89], [360, 90], (100, 2))]
+    areas = [
+        towns.reshape(-1, 2),
+        rng.normal([180, 0], 0.6, (300, 2)),
+        rng.uniform([0, 89], [360, 90], (100, 2)),
+    ]
     points = np.unique((np.vstack(areas) + 180) % 360 - 180, axis=0)
     weights = rng.integers(1, 3, len(points))
 
@@ -108,12 +119,26 @@ def test_hotspots_equal_plain_dbscan_also_at_the_pole_and_the_date_line(spark, m
 def test_an_outage_is_three_low_slots_between_normal_ones(spark):
     normal = [post("", at=600 * slot) for slot in (1, 2, 6, 9) for _ in range(8)]
     stray = [post("", at=-6000), post("", at=600 * 3, delay=600), post("", at=600 * 30)]
-    late = [post("", at=600 * 5, delay=600), post("", at=600 * 2, delay=2400), post("", received_at=None)]
+    late = [
+        post("", at=600 * 5, delay=600),
+        post("", at=600 * 2, delay=2400),
+        post("", received_at=None),
+    ]
     found = feed_health.outages(samples.posts(spark, normal + stray + late))
     assert rows(found) == [(moment(1800), moment(3600), 1, 24.0, 1)]
 
 
 def test_the_typical_post_shares_most_with_the_others_however_often_those_repeat(spark, stop):
-    texts = ["#rain wet cold", "#rain wet", "#rain cold", *["#rain buy now"] * 9, "#tie y", "#tie x", None]
+    texts = [
+        "#rain wet cold",
+        "#rain wet",
+        "#rain cold",
+        *["#rain buy now"] * 9,
+        "#tie y",
+        "#tie x",
+        None,
+    ]
     found = summaries.typical_posts(samples.posts(spark, map(post, texts)), stop)
-    assert sorted(row[1:4] for row in rows(found)) == [("#rain", 4, "#rain wet cold"), ("#tie", 2, "#tie x")]
+    assert sorted(row[1:4] for row in rows(found)) == [
+        ("#rain", 4, "#rain wet cold"), ("#tie", 2, "#tie x")
+    ]

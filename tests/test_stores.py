@@ -53,13 +53,17 @@ def test_a_failed_reload_leaves_the_old_batch_readable(spark, tmp_path):
     lines = samples.lines(spark, [(1, "Day1", {"text": "old"})])
     table.ingest(lines)
     with pytest.raises(Exception, match="made up"):
-        table.ingest(lines.withColumn("raw_line", F.expr("string(raise_error('a made up failure'))")))
+        table.ingest(
+            lines.withColumn("raw_line", F.expr("string(raise_error('a made up failure'))"))
+        )
     assert rows(table.posts().select("text")) == [("old",)]
     assert not list(tmp_path.glob("posts/_draft*"))
 
 
 def test_separate_loads_give_distinct_line_ids(spark, tmp_path):
-    first, second = (samples.write_dump(tmp_path / day, [{"text": day}] * 2) for day in ("Day1", "Day2"))
+    first, second = (
+        samples.write_dump(tmp_path / day, [{"text": day}] * 2) for day in ("Day1", "Day2")
+    )
     for path in (first, second, first):
         table = PostTable(spark, str(tmp_path / "posts"))
         table.ingest_files([path])
@@ -146,7 +150,9 @@ def test_post_store_decodes_all_files_once(spark, tmp_path):
 
 def test_a_merge_shuffles_only_the_ids_that_it_touches(spark, tmp_path):
     store = PostStore(spark, str(tmp_path))
-    store.merge_files(samples.lines(spark, [(-n, "old", {"id": n, "text": ""}) for n in range(50_000)]))
+    store.merge_files(
+        samples.lines(spark, [(-n, "old", {"id": n, "text": ""}) for n in range(50_000)])
+    )
     with measured_cost(spark, tmp_path) as cost:
         store.merge_files(store_lines(spark, "a"))
     assert cost.written_rows == 3 and cost.shuffled_bytes < 10_000

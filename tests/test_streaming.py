@@ -137,14 +137,18 @@ def test_deletion_counts_once_whether_it_comes_before_or_after_its_post(spark, s
 def test_late_posts_cost_the_same_however_much_is_stored(spark, stop, tmp_path, job_type):
     def delivery(records: list[dict]) -> DataFrame:
         if job_type is totals.HashtagTotalsWithDeletes:
-            return samples.lines(spark, [(0, "f", {"id": r["id"], "text": r["text"]}) for r in records])
+            return samples.lines(
+                spark, [(0, "f", {"id": r["id"], "text": r["text"]}) for r in records]
+            )
         return samples.records(spark, records)
 
     late = [post("#rain", at=day * DAY + 80_000, id=day) for day in range(7)]
     lists, costs = [] if job_type is posts.UniquePosts else [stop], []
     for size in (70, 14_000):
         job = job_type(spark, str(tmp_path / str(size)), *lists)
-        week = [post(f"#rain #tag{n}", at=n % 7 * DAY + n * 37 % 60_000, id=9 + n) for n in range(size)]
+        week = [
+            post(f"#rain #tag{n}", at=n % 7 * DAY + n * 37 % 60_000, id=9 + n) for n in range(size)
+        ]
         job.absorb(delivery(week), Change("stream", 0))
         with measured_cost(spark, tmp_path) as cost:
             job.absorb(delivery(late), Change("stream", 1))
