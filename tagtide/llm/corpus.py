@@ -41,10 +41,11 @@ def first_of_each(rows: DataFrame, *group: str) -> DataFrame:
 
     Spark applies the limit in every task before the shuffle, so a group may be of any size.
     """
-    order = Window.partitionBy(*group).orderBy("doc", F.xxhash64(F.to_json("row")))
+    other_columns = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
+    order = Window.partitionBy(*group).orderBy(*KEY, other_columns)
     return rows.withColumn("place", F.row_number().over(order)).where("place = 1").drop("place")
 
 
-def measure(docs: DataFrame) -> tuple[int, int]:
-    """The number of rows and the bytes of all their texts."""
-    return tuple(texts(docs).selectExpr("count(1)", "nvl(sum(octet_length(text)), 0)").first())
+def total(docs: DataFrame, amount: str = "octet_length(text)") -> int:
+    """The sum of a SQL expression over all texts; by default, their bytes."""
+    return texts(docs).selectExpr(f"nvl(sum({amount}), 0)").first()[0]

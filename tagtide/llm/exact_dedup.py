@@ -77,7 +77,7 @@ def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
         heavy = heavy_groups(work.store(_digests(docs)), counters)
     contenders = (
         corpus.keyed(docs)
-        .select("row", "doc", "doc_id", digest(F.col("text")).alias("text_sha256"))
+        .select("row", *corpus.KEY, "doc_id", digest(F.col("text")).alias("text_sha256"))
         .join(F.broadcast(heavy), "text_sha256", "left")
         .where("isnull(group_size) OR doc_id <=> keep_id")
     )

@@ -35,7 +35,7 @@ _NORMAL_BYTE = np.frombuffer(
     ),
     np.uint8,
 )
-_BYTES_PER_LINE = 80
+_N_LINES = "1 + octet_length(text) - octet_length(replace(text, chr(10)))"
 
 # Eight counters of one byte are added at once, so a piece of a line may weigh 255 at most.
 _MAX_WEIGHT = 7
@@ -160,7 +160,7 @@ def _removed_lines(docs: DataFrame, settings: LineDedup) -> DataFrame:
                 docs,
                 lambda texts: _block_occurrences(texts, settings),
                 [("node", np.int64), ("number", np.int32)],
-                settings.blocks * corpus.measure(docs)[1] // _BYTES_PER_LINE,
+                settings.blocks * corpus.total(docs, _N_LINES),
                 counting,
             )
             occurrences = work.store(shared.select("node", *corpus.KEY, "number").distinct())

@@ -5,7 +5,7 @@ A document is a TF-IDF vector of its word shingles. Improved consistent weighted
 similarity. Documents that agree in a band of the signature are compared exactly, and those at or
 above the threshold are linked. A class is a connected group of links.
 
-Document frequencies are exact, over all rows. They also prune without loss: a shingle that no other
+Document frequencies are exact, over the corpus. They also prune without loss: a shingle that no other
 document holds adds only to the union, so a document with too much weight in such shingles has no
 near duplicate and needs no signature.
 
@@ -27,6 +27,7 @@ from tagtide.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges, run_offs
 from tagtide.llm.batches import Texts
 from tagtide.llm.linking import link_similar
 from tagtide.llm.repeats import Records, repeated_keys
+from tagtide.operators.counts import count_by
 from tagtide.storage.scratch import Workspace, materialize_table
 
 # Weights are whole multiples of the inverse of this, so that their sums do not depend on order.
@@ -153,21 +154,34 @@ def _classes(docs: DataFrame, settings: NearDedup) -> DataFrame:
     """For the documents in classes of several rows: key, ``n_rows``, ``first`` and ``class_size``."""
     spark = docs.sparkSession
     with Workspace(spark) as work:
+        sizes, found = work.store_measured(
+            count_by(corpus.keyed(docs).withColumn("size", F.octet_length("text")), *corpus.KEY, "size"),
+            n_docs="count(1)",
+            n_bytes="nvl(sum(size), 0)",
+            has_repeats="any(n > 1)",
+        )
+        unique = corpus.texts(docs).distinct() if found["has_repeats"] else docs
         with Workspace(spark) as counting:
-            signed = work.store(_signed_vectors(docs, settings, counting))
+            vectors = _signed_vectors(unique, found["n_docs"], found["n_bytes"], settings, counting)
+            signed = work.store(vectors)
         items = work.store(signed.select("node", "buckets", "payload").dropDuplicates(["node"]))
         groups = link_similar(items, lambda vectors: _comparer(vectors, settings.threshold), work)
-        members = work.store(signed.select(*corpus.KEY, "n_rows", "node").join(groups, "node"))
+        members = work.store(
+            sizes.join(signed.join(groups, "node"), corpus.KEY, "left")
+            .where("isnotnull(component) OR n > 1")
+            .selectExpr(*corpus.KEY, "n AS n_rows", "nvl(component, doc || ' ' || version) AS component")
+        )
         classes = members.groupBy("component").agg(
             F.min(F.struct(*corpus.KEY)).alias("first"), F.sum("n_rows").alias("class_size")
         )
         joined = members.join(work.store(classes.where("class_size > 1")), "component")
-        return materialize_table(joined.drop("node", "component"))
+        return materialize_table(joined.drop("component"))
 
 
-def _signed_vectors(docs: DataFrame, settings: NearDedup, work: Workspace) -> DataFrame:
+def _signed_vectors(
+    docs: DataFrame, n_docs: int, n_bytes: int, settings: NearDedup, work: Workspace
+) -> DataFrame:
     """The documents that may have a near duplicate. Equal vectors get the same ``node``."""
-    n_docs, n_bytes = corpus.measure(docs)
     shared = repeated_keys(
         docs,
         lambda texts: shingle_counts(texts, settings.shingle_words),
@@ -175,7 +189,7 @@ def _signed_vectors(docs: DataFrame, settings: NearDedup, work: Workspace) -> Da
         n_docs + n_bytes // _BYTES_PER_WORD,
         work,
     )
-    schema = "doc long, version long, n_rows long, node string, buckets array<long>, payload binary"
+    schema = "doc long, version long, node string, buckets array<long>, payload binary"
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = None
@@ -214,7 +228,6 @@ def _sign_batch(
         payload = np.rec.fromarrays([keys, weights], dtype=_VECTOR).tobytes()
         buckets = sequence_hashes(sampler.signature(keys, weights), bands * settings.band_rows)
         yield ids | {
-            "n_rows": (stop - start) // len(firsts),
             "node": xxhash.xxh128_hexdigest(payload),
             "buckets": buckets.view(np.int64) ^ bands[:-1],
             "payload": payload,

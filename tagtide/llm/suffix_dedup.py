@@ -74,7 +74,7 @@ def _repeat_marks(docs: DataFrame, width: int) -> DataFrame:
                 docs,
                 lambda texts: anchored_fragments(texts, width),
                 [("start", np.int32), ("n_windows", np.int32)],
-                3 * corpus.measure(docs)[1] // width,
+                3 * corpus.total(docs) // width,
                 counting,
             )
             run = F.struct("key", "start", "n_windows")

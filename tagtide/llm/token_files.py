@@ -95,7 +95,7 @@ def write_token_files(
             offset += len(ids)
 
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(cores, math.ceil(corpus.measure(docs)[1] / shard_bytes))
+    n_shards = max(cores, math.ceil(corpus.total(docs) / shard_bytes))
     (
         corpus.keyed(docs)
         .select("doc_id", "text", *corpus.KEY)

@@ -35,8 +35,8 @@ def shingles(text: str) -> Counter:
 
 def classes_by_all_pairs(rows: list) -> list[int]:
     counts = [shingles(text) for _, text in rows]
-    frequency = Counter(shingle for count in counts for shingle in count)
-    idf = {n: int(near_dedup.idf(n, len(rows))) for n in set(frequency.values())}
+    frequency = Counter(shingle for _, text in set(rows) for shingle in shingles(text))
+    idf = {n: int(near_dedup.idf(n, len(set(rows)))) for n in set(frequency.values())}
     vectors = [{s: tf * idf[frequency[s]] for s, tf in count.items()} for count in counts]
     totals = [sum(vector.values()) for vector in vectors]
 
