@@ -2,31 +2,36 @@
 
 There are about as many keys as words, and nearly all occur once. A shuffled row for each would cost
 far more than making them, so tasks pack their keys by bucket into compressed arrays, and each
-bucket is counted in one piece. The number of buckets grows with the corpus.
+bucket is counted in one piece. The number of buckets grows with the corpus. Where there are so
+many that the arrays would get short, records reach their bucket in several hops, a digit at a time.
 
 A frequent key cannot fill a bucket. Where a key repeats within a task's chunk, only its tally goes
 to its bucket. Its occurrences are dealt out evenly, and meet the total in a join that Spark splits.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from tagtide.llm import corpus
 from tagtide.llm.arrays import mix, run_offsets
 from tagtide.llm.batches import Texts, text_slices
+from tagtide.operators.ranking import shuffle_partitions
 from tagtide.storage.scratch import Workspace
 
 Records = dict[str, np.ndarray]
 
 CHUNK_RECORDS = 1 << 20
 BUCKET_RECORDS = 1 << 21
+FAN_OUT = 4096
 
 _DEALT_TOGETHER = 256
+_BLOBS = "address int, blob binary"
 
 
 def repeated_keys(
@@ -41,35 +46,60 @@ def repeated_keys(
     ``extract`` returns for some texts the row number of each occurrence, and its 64-bit ``key`` and
     ``fields``, which are 32-bit or 64-bit numbers. ``expected`` estimates how many there are in all.
     """
-    layout = {"key": np.int64, "doc": np.int64, "version": np.int64, **dict(fields), "n": np.int32}
+    columns = {"key": np.int64, "doc": np.int64, "version": np.int64, **dict(fields), "n": np.int32}
+    layout = columns | {"bucket": np.int32}
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_buckets = max(cores, math.ceil(expected / BUCKET_RECORDS))
+    # How many buckets share an address in each hop.
+    strides = [1]
+    while strides[0] * FAN_OUT < n_buckets:
+        strides.insert(0, strides[0] * FAN_OUT)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk: list[Records] = []
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
         for ids, texts in text_slices(batches):
             rows, found = extract(texts)
-            chunk.append(found | {name: ids[name].to_numpy()[rows] for name in corpus.KEY})
-            if sum(len(part["key"]) for part in chunk) >= CHUNK_RECORDS:
-                yield _pack(_drain(chunk, layout), n_buckets)
-        if any(len(part["key"]) for part in chunk):
-            yield _pack(_drain(chunk, layout), n_buckets)
+            yield found | {name: ids[name].to_numpy()[rows] for name in corpus.KEY}
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(occurrences(batches), layout):
+            yield _pack(_assign(chunk, n_buckets), strides[0])
+
+    def forward(stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrived = (_unpack(blob, layout) for batch in batches for blob in batch["blob"])
+        return (_pack(chunk, stride) for chunk in _chunks(arrived, layout))
 
     def count(bucket: pa.Table) -> pa.Table:
-        return _count(_drain([_unpack(blob.as_buffer(), layout) for blob in bucket["blob"]], layout))
+        return _count(_drain([_unpack(blob, layout) for blob in bucket["blob"]], columns))
 
     # In this order a task that runs again makes the same chunks.
     ordered = corpus.keyed(docs).select(*corpus.KEY, "text").sortWithinPartitions(corpus.KEY)
-    counted = work.store(
-        ordered.mapInArrow(deal, "bucket int, blob binary")
-        .repartitionById(n_buckets, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(count, ", ".join(f"{name} long" for name in layout))
-    )
+    blobs = ordered.mapInArrow(deal, _BLOBS)
+    for stride in strides[1:]:
+        gathered = blobs.hint("rebalance", "address").sortWithinPartitions("address")
+        blobs = gathered.mapInArrow(partial(forward, stride), _BLOBS)
+    schema = ", ".join(f"{name} long" for name in columns)
+    counted = work.store(numbered_groups(blobs, "address", n_buckets).applyInArrow(count, schema))
     totals = counted.where("n < 0").selectExpr("key", "-n AS n")
     return counted.where("n > 0").unionByName(counted.where("n = 0").drop("n").join(totals, "key"))
 
 
+def numbered_groups(rows: DataFrame, number: str, n_tasks: int) -> GroupedData:
+    """Deal groups of like size out to tasks in turn, which is more even than hashing them."""
+    return rows.repartitionById(min(n_tasks, 4 * shuffle_partitions(rows)), number).groupBy(number)
+
+
+def _chunks(parts: Iterable[Records], layout: dict[str, type]) -> Iterator[Records]:
+    waiting, size = [], 0
+    for part in parts:
+        waiting.append(part)
+        size += len(part["key"])
+        if size >= CHUNK_RECORDS:
+            yield _drain(waiting, layout)
+            size = 0
+    if size:
+        yield _drain(waiting, layout)
+
+
 def _drain(parts: list[Records], layout: dict[str, type]) -> Records:
     """Move the records out of a list into one array per column."""
     joined = {
@@ -81,8 +111,8 @@ def _drain(parts: list[Records], layout: dict[str, type]) -> Records:
     return joined
 
 
-def _pack(records: Records, n_buckets: int) -> pa.RecordBatch:
-    """One blob per bucket. ``n`` is 1 for a lone occurrence, 0 for a tallied one, else the tally."""
+def _assign(records: Records, n_buckets: int) -> Records:
+    """Add tallies, each record's ``bucket``, and ``n``: 1 if lone, 0 if tallied, else the tally."""
     keys = records["key"]
     by_key = np.argsort(keys)
     runs = run_offsets(keys[by_key])
@@ -90,27 +120,31 @@ def _pack(records: Records, n_buckets: int) -> pa.RecordBatch:
     tallies = by_key[runs[:-1][sizes > 1]]
     tallied = np.sort(by_key[np.repeat(sizes > 1, sizes)])
 
-    source = np.concatenate([np.arange(len(keys)), tallies])
-    n = np.concatenate([np.ones(len(keys)), sizes[sizes > 1]], dtype=np.int32, casting="unsafe")
+    n = np.concatenate([np.ones(len(keys), np.int32), sizes[sizes > 1].astype(np.int32)])
     n[tallied] = 0
-    address = keys[source]
-    address[tallied] = keys.sum() + np.arange(len(tallied)) // _DEALT_TOGETHER
-    bucket = (mix(address.view(np.uint64)) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
-
-    # A document's records stay together, so that its id compresses to almost nothing.
-    by_bucket = np.argsort(bucket, kind="stable")
-    bounds = run_offsets(bucket[by_bucket])
+    for name, column in records.items():
+        records[name] = np.concatenate([column, column[tallies]])
+    lots = records["key"].copy()
+    lots[tallied] = keys.sum() + np.arange(len(tallied)) // _DEALT_TOGETHER
+    bucket = mix(lots.view(np.uint64)) % np.uint64(n_buckets)
+    return records | {"n": n, "bucket": bucket.astype(np.int32)}
+
+
+def _pack(records: Records, stride: int) -> pa.RecordBatch:
+    """One blob per address. A document's records stay together, so its id compresses well."""
+    addresses = records["bucket"] // stride
+    order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max())), kind="stable")
+    starts = run_offsets(addresses[order])[:-1]
     compress = zstandard.ZstdCompressor(level=1).compress
-    blobs = []
-    for chosen in np.split(by_bucket, bounds[1:-1]):
-        rows = source[chosen]
-        blobs.append(compress(b"".join([*(column[rows] for column in records.values()), n[chosen]])))
-    buckets = bucket[by_bucket[bounds[:-1]]].astype(np.int32)
-    return pa.record_batch({"bucket": buckets, "blob": pa.array(blobs, pa.binary())})
+    blobs = [
+        compress(b"".join(column[rows] for column in records.values()))
+        for rows in np.split(order, starts[1:])
+    ]
+    return pa.record_batch({"address": addresses[order[starts]], "blob": blobs})
 
 
-def _unpack(blob: pa.Buffer, layout: dict[str, type]) -> Records:
-    raw = zstandard.decompress(blob)
+def _unpack(blob: pa.BinaryScalar, layout: dict[str, type]) -> Records:
+    raw = zstandard.decompress(blob.as_buffer())
     size = len(raw) // sum(np.dtype(kind).itemsize for kind in layout.values())
     records, at = {}, 0
     for name, kind in layout.items():

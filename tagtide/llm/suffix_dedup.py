@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tagtide.llm import corpus
 from tagtide.llm.arrays import GOLDEN, from_lists, octets_of, offsets_of, ranges, run_offsets, sums, to_lists, true_runs
 from tagtide.llm.batches import Texts, text_slices
-from tagtide.llm.repeats import Records, repeated_keys
+from tagtide.llm.repeats import Records, numbered_groups, repeated_keys
 from tagtide.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tagtide.storage.scratch import Workspace, materialize_table
 
@@ -34,6 +34,7 @@ SHARD_BYTES = 2 << 20
 # An anchor with more different fragments than this is crowded.
 CROWD = 2048
 
+_SHARDS_PER_TASK = 4
 _ANCHOR_BYTES = 32
 _HASHED_TOGETHER = 1 << 15
 _LOW_HALF = np.uint64(2**32 - 1)
@@ -164,13 +165,10 @@ def _first_occurrences(fragments: DataFrame, width: int) -> DataFrame:
     size = fragments.selectExpr("nvl(sum(octet_length(fragment)), 0)").first()[0]
     cores = fragments.sparkSession.sparkContext.defaultParallelism
     n_shards = max(cores, math.ceil(size / SHARD_BYTES))
-    return (
-        fragments.withColumn("key", F.pmod("key", n_shards))
-        .groupBy("key")
-        .applyInArrow(
-            lambda shard: _first_in_shard(shard, width),
-            "doc long, version long, start long, n_windows long",
-        )
+    sharded = fragments.withColumn("key", F.pmod("key", n_shards).cast("int"))
+    return numbered_groups(sharded, "key", max(cores, n_shards // _SHARDS_PER_TASK)).applyInArrow(
+        lambda shard: _first_in_shard(shard, width),
+        "doc long, version long, start long, n_windows long",
     )
 
 

@@ -58,10 +58,12 @@ def test_repeats_equal_a_plain_scan(spark):
 
 
 @pytest.mark.parametrize("width", [8, 21])
-def test_crowded_anchors_and_many_shards_change_nothing(spark, monkeypatch, width):
+def test_crowded_anchors_and_many_shards_and_hops_change_nothing(spark, monkeypatch, width):
     monkeypatch.setattr(suffix_dedup, "CROWD", 2)
     monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 20_000)
     monkeypatch.setattr(repeats, "BUCKET_RECORDS", 700)
+    monkeypatch.setattr(repeats, "CHUNK_RECORDS", 300)
+    monkeypatch.setattr(repeats, "FAN_OUT", 3)
     choose = random.Random(width)
     rows = [(i, "".join(choose.choices(["ab", "ba", "aab", "é"], k=choose.randint(0, 90)))) for i in range(200)]
     assert_equals_plain_scan(frame(spark, rows, partitions=5), width)
