@@ -112,11 +112,14 @@ def anchored_fragments(texts: Texts, width: int) -> tuple[np.ndarray, Records]:
     starts = runs[:-1][real]
     anchors = anchor_at[starts].astype(np.int64)
     rows = np.searchsorted(texts.offsets, starts, "right") - 1
-    return rows, {
-        "key": texts.hashes(anchors, anchors + anchor_bytes),
-        "start": starts - texts.offsets[rows],
-        "n_windows": np.diff(runs)[real],
-    }
+    keys, starts = texts.hashes(anchors, anchors + anchor_bytes), starts - texts.offsets[rows]
+
+    # In periodic text one anchor recurs every few bytes. Its fragments after the first are joined.
+    recurs = (keys == np.roll(keys, 1)) & (starts > 0)
+    is_joined = recurs & np.roll(recurs, 1) & (starts // width == np.roll(starts, 1) // width)
+    heads = np.flatnonzero(~is_joined)
+    n_windows = sums(np.diff(runs)[real], np.append(heads, len(keys)))
+    return rows[heads], {"key": keys[heads], "start": starts[heads], "n_windows": n_windows}
 
 
 def _anchors(octets: np.ndarray, width: int, anchor_bytes: int) -> np.ndarray:
