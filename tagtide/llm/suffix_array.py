@@ -60,16 +60,31 @@ def _sort_suffixes(text: np.ndarray) -> np.ndarray:
 
     rough = _induce(text, is_smaller, leftmost[np.argsort(text[leftmost], kind="stable")])
     order = (np.cumsum(is_leftmost, dtype=np.int32) - 1)[rough[is_leftmost[rough]]]
-    names = _name_substrings(text, leftmost, order)
-    if names[-1] + 1 < len(names):
-        reduced = np.empty(len(names), dtype=np.min_scalar_type(names[-1]))
-        reduced[order] = names
-        order = _sort_suffixes(reduced)
+    is_new = _differ_from_previous(text, leftmost, order)
+    if not is_new.all():
+        _break_ties(order, is_new)
     return _induce(text, is_smaller, leftmost[order])
 
 
-def _name_substrings(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Dense ranks of the sorted substrings that run from one leftmost-smaller suffix to the next."""
+def _break_ties(order: np.ndarray, is_new: np.ndarray) -> None:
+    """Put equal substrings in the order of their suffixes, by sorting the text of their names.
+
+    A name that occurs once decides every comparison that reaches it. So of several such names in a
+    row, the recursion needs only the first.
+    """
+    names, is_tied = np.empty_like(order), np.empty_like(is_new)
+    names[order] = np.cumsum(is_new) - 1
+    is_tied[order] = ~(is_new & np.append(is_new[1:], True))
+    needed = is_tied | np.roll(is_tied, 1)
+    needed[-1] = True
+    is_used = np.bincount(names[needed]) > 0
+    dense = (np.cumsum(is_used) - 1).astype(np.min_scalar_type(is_used.sum()))
+    in_order = np.flatnonzero(needed)[_sort_suffixes(dense[names[needed]])]
+    order[is_tied[order]] = in_order[is_tied[in_order]]
+
+
+def _differ_from_previous(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Compare neighbours among the sorted substrings from one leftmost-smaller suffix to the next."""
     starts = leftmost[order]
     sizes = (np.diff(leftmost, append=leftmost[-1]) + 1)[order]
     alike = np.flatnonzero(sizes[1:] == sizes[:-1])
@@ -77,7 +92,7 @@ def _name_substrings(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray)
     differs = text[at] != text[at + np.repeat(starts[alike + 1] - starts[alike], sizes[alike])]
     is_new = np.ones(len(order), dtype=bool)
     is_new[alike + 1] = sums(differs, offsets_of(sizes[alike]), np.int32) > 0
-    return np.cumsum(is_new) - 1
+    return is_new
 
 
 def _induce(text: np.ndarray, is_smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -99,7 +114,9 @@ def _induce(text: np.ndarray, is_smaller: np.ndarray, seeds: np.ndarray) -> np.n
 
 def _scan(suffixes: np.ndarray, text: np.ndarray, wanted: np.ndarray, free: np.ndarray) -> None:
     """Go through the slots, and put each ``wanted`` predecessor in its bucket's first free slot."""
-    induces = np.append(False, wanted[:-1])
+    # The symbol before each suffix, or 0 if it induces nothing.
+    inducing = np.roll(text * wanted, 1)
+    counting = np.arange(_LONGEST_STEP)
     at, step = 0, _LONGEST_STEP
     while at < len(suffixes):
         ready = suffixes[at : at + step]
@@ -108,11 +125,12 @@ def _scan(suffixes: np.ndarray, text: np.ndarray, wanted: np.ndarray, free: np.n
             ready = ready[:first_least]
         at, step = at + len(ready), min(4 * len(ready) + 1024, _LONGEST_STEP)
 
-        induced = ready.compress(induces.take(ready)) - 1
-        symbols = text.take(induced)
-        by_bucket = symbols.argsort(kind="stable")
-        runs = run_offsets(symbols[by_bucket])
-        buckets, sizes = symbols[by_bucket[runs[:-1]]], runs[1:] - runs[:-1]
-        slots = np.arange(len(induced)) + (free[buckets] - runs[:-1]).repeat(sizes)
-        suffixes[slots] = induced[by_bucket]
-        free[buckets] += sizes
+        symbols = inducing.take(ready)
+        chosen = symbols.nonzero()[0]
+        if len(chosen):
+            chosen = chosen[symbols[chosen].argsort(kind="stable")]
+            buckets = symbols[chosen].astype(np.intp)
+            slots = free[buckets] + counting[: len(chosen)]
+            slots[1:] -= np.maximum.accumulate(counting[1 : len(chosen)] * (buckets[1:] != buckets[:-1]))
+            suffixes[slots] = ready[chosen] - 1
+            np.add.at(free, buckets, 1)
