@@ -27,6 +27,7 @@ from tagtide.llm.arrays import GOLDEN, from_lists, octets_of, offsets_of, ranges
 from tagtide.llm.batches import Texts, text_slices
 from tagtide.llm.repeats import Records, numbered_groups, repeated_keys
 from tagtide.llm.suffix_array import permuted_common_prefixes, suffix_array
+from tagtide.operators.once import with_column_once
 from tagtide.storage.scratch import Workspace, materialize_table
 
 WIDTH = 100
@@ -139,13 +140,14 @@ def _anchors(octets: np.ndarray, width: int, anchor_bytes: int) -> np.ndarray:
 
 def _fragments(docs: DataFrame, suspects: DataFrame, width: int, work: Workspace) -> DataFrame:
     """Each different ``fragment`` with its routing ``key`` and the place where it first occurs."""
-    # The generator keeps the cast out of the loop over a document's runs.
-    texts = corpus.keyed(docs).select(*corpus.KEY, "text").join(suspects, corpus.KEY)
-    cut = texts.selectExpr(*corpus.KEY, "runs", "explode(array(binary(text))) AS bytes")
-    cut = cut.selectExpr(*corpus.KEY, "bytes", "inline(runs)").selectExpr(
-        *corpus.KEY, "key", "start", f"substring(bytes, int(start) + 1, int(n_windows) + {width - 1}) AS fragment"
+    suspected = corpus.keyed(docs).join(suspects, corpus.KEY)
+    fragment = f"substring(bytes, int(start) + 1, int(n_windows) + {width - 1}) AS fragment"
+    cut = work.store(
+        with_column_once(suspected, "bytes", F.col("text").cast("binary"))
+        .selectExpr(*corpus.KEY, "bytes", "inline(runs)")
+        .selectExpr(*corpus.KEY, "key", "start", fragment)
     )
-    fragments = work.store(_earliest(cut))
+    fragments = work.store(_earliest(cut), replacing=cut)
     crowded = work.store(fragments.groupBy("key").count().where(F.col("count") > CROWD))
     if crowded.isEmpty():
         return fragments
