@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm import corpus
-from tagtide.llm.batches import GAP_PATTERN, WORD_PATTERN
 from tagtide.operators.lookup import broadcast_budget
 from tagtide.operators.once import with_column_once
 from tagtide.storage.scratch import Workspace, materialize_table
@@ -25,6 +24,12 @@ WIDTH = 13
 # A document is contaminated if at least one of this many words is hit.
 WORDS_PER_HIT = 20
 
+# Words lie between the ASCII characters that are neither letters nor digits. Java's patterns test a
+# list of characters in one step, and ranges one after another.
+_SEPARATORS = "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+WORD_PATTERN = f"[^{_SEPARATORS}]+"
+GAP_PATTERN = f"[{_SEPARATORS}]*"
+
 CONTAMINATION_SQL = r"""
 WITH worded AS (
     SELECT side, id, row_number() OVER () AS row_no, regexp_extract_all(
