@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tagtide.llm import corpus
-from tagtide.llm.arrays import offsets_of, ranges, run_offsets, sums
+from tagtide.llm.arrays import offsets_of, run_offsets, sums
 from tagtide.llm.batches import IN_WORD, Texts, byte_set
 from tagtide.llm.tallies import tally
 

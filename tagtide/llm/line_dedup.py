@@ -36,6 +36,7 @@ _NORMAL_BYTE = np.frombuffer(
     np.uint8,
 )
 _N_LINES = "1 + octet_length(text) - octet_length(replace(text, chr(10)))"
+_ANCHOR = 8
 
 # Eight counters of one byte are added at once, so a piece of a line may weigh 255 at most.
 _MAX_WEIGHT = 7
@@ -118,7 +119,7 @@ def within_edits(a: str, b: str, limit: int) -> bool:
     for _ in range(2):
         same = len(commonprefix([a, b]))
         a, b = a[same:][::-1], b[same:][::-1]
-    if max(len(a), len(b)) <= limit:
+    if _greedy_edits(a, b) <= limit:
         return True
 
     places: dict[str, int] = {}
@@ -135,6 +136,17 @@ def within_edits(a: str, b: str, limit: int) -> bool:
     return len(b) + rises.bit_count() - falls.bit_count() <= limit
 
 
+def _greedy_edits(a: str, b: str) -> int:
+    """A number of edits that suffices, in linear time: keep pieces of ``a`` found nearby in ``b``."""
+    edits = done_a = done_b = 0
+    for start in range(0, len(a) - _ANCHOR + 1, _ANCHOR):
+        at = b.find(a[start : start + _ANCHOR], done_b, done_b + start - done_a + 4 * _ANCHOR)
+        if at >= 0:
+            edits += max(start - done_a, at - done_b)
+            done_a, done_b = start + _ANCHOR, at + _ANCHOR
+    return edits + max(len(a) - done_a, len(b) - done_b)
+
+
 def remove_repeated_lines(docs: DataFrame, settings: LineDedup = LineDedup()) -> DataFrame:
     """Per row: ``doc_id``, ``n_lines``, ``removed_lines`` as numbers from 0, and the ``text`` left.
 

@@ -37,9 +37,9 @@ _SLICE_BYTES = 2 << 20
 _SKETCH_SLOTS = 6
 # A feature is a possible cue if its G statistic for occurring in toxic texts exceeds this.
 _MIN_EVIDENCE = 8.0
-# In each round of fitting, every cue is credited with this much of an example less than it earned.
+# In each iteration, every cue is credited with this much of an example less than it earned.
 _DISCOUNT = 0.125
-_ROUNDS = 30
+_ITERATIONS = 30
 
 
 def features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -161,7 +161,7 @@ def _fit_chances(
     """
     uses = np.maximum(np.bincount(cues, minlength=n_cues), 1)
     chances, leak = np.bincount(cues, labels[rows], n_cues) / (uses + 1), 0.01
-    for _ in range(_ROUNDS):
+    for _ in range(_ITERATIONS):
         surprise = labels / _noisy_or(chances[cues], rows, len(labels), leak)
         chances = np.maximum(chances * np.bincount(cues, surprise[rows], n_cues) - _DISCOUNT, 0) / uses
         leak = (leak * surprise.sum() + 0.1) / (len(labels) + 1)

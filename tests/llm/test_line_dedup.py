@@ -28,7 +28,7 @@ def fingerprint_bits(lines: list[str]) -> np.ndarray:
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.text("abé", max_size=14), st.text("abé", max_size=14))
+@given(*[st.lists(st.sampled_from([*"abé", "a longer piece"]), max_size=14).map("".join)] * 2)
 def test_the_edit_test_is_exact(a, b):
     distance = levenshtein(a, b)
     assert line_dedup.within_edits(a, b, distance) and not line_dedup.within_edits(a, b, distance - 1)
