@@ -26,38 +26,48 @@ class NaiveBayes:
             F.expr("count(1) AS n_texts"), F.expr("sum(size(words)) AS n_words")
         )
         self._labels = Lookup(number_rows(sizes, [F.asc("label")], "code"), "label")
-        uses = self._labels.join(examples).selectExpr("* EXCEPT (words)", "explode(words) AS word")
-        seen = F.expr("collect_list(struct(code, n_texts, n_words, n)) AS seen")
-        counts = count_by(uses, "word", "code", "n_texts", "n_words")
-        self._words = Lookup(counts.groupBy("word").agg(seen), "word")
+        uses = self._labels.join(examples).selectExpr("code", "explode(words) AS word")
+        seen = F.expr("collect_list(struct(code, n)) AS seen")
+        self._words = Lookup(count_by(uses, "word", "code").groupBy("word").agg(seen), "word")
 
     def predict(self, texts: DataFrame, smoothings: Sequence[float]) -> DataFrame:
         """For rows of a unique ``text_id`` and ``words``: ``predicted_<i>`` under each smoothing.
 
         Unknown words are ignored, ties go to the smaller label, and no examples give null.
         """
-        # A text's rows stay in one task, so its many pairs with labels are never shuffled.
-        uses = texts.repartition(shuffle_partitions(texts), "text_id").selectExpr(
-            "text_id", "posexplode_outer(words) AS (place, word)"
-        )
-        known = self._words.join(uses, "left").withColumn("fallbacks", self._fallbacks().scalar())
-        counted = known.selectExpr("*", "count(seen) OVER (PARTITION BY text_id) AS n_known")
-        labels = "coalesce(seen, array()) || IF(place > 0, array(), fallbacks)"
-        pairs = counted.selectExpr("text_id", "n_known", f"inline({labels})")
-        gains = [F.expr(f"sum(log1p(n / {a!r}D)) AS gain_{i}") for i, a in enumerate(smoothings)]
-        scored = pairs.groupBy("text_id", "n_known", "code", "n_texts", "n_words").agg(*gains)
-
-        vocabulary, winners = max(self._words.n_rows, 1), []
+        names = self._labels.keyed_by("code")
+        vocabulary, tie_break = max(self._words.n_rows, 1), 1e-7 / (names.n_rows + 1)
+        gains, winners = [], []
         for i, a in enumerate(smoothings):
+            gains.append(F.expr(f"sum(ln(1 + n / {a!r}D)) AS gain_{i}"))
             score = f"ln(n_texts) - n_known * ln(n_words / {a!r}D + {vocabulary}) + gain_{i}"
-            winners.append(F.expr(f"min(struct(-rint(1e9 * ({score})), code)).code AS code_{i}"))
-        best = scored.groupBy("text_id").agg(*winners)
-        names = self._labels.keyed_by("code")
+            winners.append(F.expr(f"max_by(code, {score} - code * {tie_break!r}D) AS code_{i}"))
+        summed = self._evidence(texts).groupBy("text_id", "n_known", "code").agg(*gains)
+        best = names.join(summed).groupBy("text_id").agg(*winners)
         for i in range(len(smoothings)):
             named = names.join(best, code=f"code_{i}", label=f"predicted_{i}")
             best = named.drop(f"code_{i}", "n_texts", "n_words")
         return texts.join(best, "text_id", "left")
 
+    def _evidence(self, texts: DataFrame) -> DataFrame:
+        """A row per word of a text and label that has seen it ``n`` times, and per fallback."""
+        # While the model fits a broadcast, a text stays in one task and these rows are not
+        # shuffled.
+        uses = texts.repartition(shuffle_partitions(texts), "text_id").selectExpr(
+            "text_id", "posexplode_outer(words) AS (place, word)"
+        )
+        counted = (
+            self._words.join(uses, "left")
+            .selectExpr("* EXCEPT (seen)", "seen IS NOT NULL AS is_known")
+            .selectExpr("*", "count_if(is_known) OVER (PARTITION BY text_id) AS n_known")
+        )
+        labels = "coalesce(seen, array())"
+        return (
+            self._words.join(counted, "left")
+            .withColumn("fallbacks", self._fallbacks().scalar())
+            .selectExpr("text_id", "n_known", f"inline(IF(place > 0, seen, {labels} || fallbacks))")
+        )
+
     def _fallbacks(self) -> DataFrame:
         """One list of the labels that can win without a shared word: no other has at least as many
         texts in fewer words. Their numbers of texts differ, so N examples give under sqrt(2N)."""
@@ -68,7 +78,7 @@ class NaiveBayes:
             .agg(leanest)
             .selectExpr("n_texts", "leanest.*", f"min(leanest.n_words) {larger} AS rival_words")
             .where("rival_words IS NULL OR n_words < rival_words")
-            .selectExpr("collect_list(struct(code, n_texts, n_words, 0L AS n))")
+            .selectExpr("collect_list(struct(code, 0L AS n))")
         )
 
 

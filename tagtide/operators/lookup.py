@@ -77,10 +77,14 @@ def commonest_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFram
 
 
 def split_by_keys(rows: DataFrame, few_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that have one of a bounded set of keys, and the other rows, without a shuffle."""
-    keys = few_keys.columns
-    listed = F.broadcast(few_keys.selectExpr(*(f"{key} AS _listed_{key}" for key in keys)))
-    same_key = F.expr(" AND ".join(f"{key} <=> _listed_{key}" for key in keys))
+    """The rows that have one of a bounded set of keys, and the other rows, without a shuffle.
+
+    Only a 64-bit hash of each key is broadcast, however wide the keys are.
+    """
+    typed = (F.col(field.name).try_cast(field.dataType) for field in few_keys.schema)
+    key_hash = F.xxhash64(*(part for key in typed for part in (key.isNull(), key)))
+    listed = F.broadcast(few_keys.select(key_hash.alias("_listed_hash")))
+    same_key = key_hash == F.col("_listed_hash")
     return rows.join(listed, same_key, "semi"), rows.join(listed, same_key, "anti")
 
 
