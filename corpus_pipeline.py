@@ -61,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a folder that also has ``labels`` and ``benchmark``."""
+    """Apply all stages to the ``documents`` of a folder with ``labels`` and ``benchmark``."""
     *filters, (_, last) = STAGES
     docs, stored = read_table(spark, sf_dir), None
     with Workspace(spark) as work:
