@@ -123,20 +123,20 @@ def encode(ids: np.ndarray) -> list[bytes]:
     blocks = [ids[start : start + BLOCK_IDS] for start in range(0, len(ids), BLOCK_IDS)]
     if not blocks:
         return []
-    symbols = np.empty((len(blocks), len(blocks[0])), np.int32)
-    symbol_of_id = np.empty(int(ids.max()) + 1, np.int32)
+    places = np.zeros((len(blocks), len(blocks[0])), np.int16)
+    place_of_id = np.empty(int(ids.max()) + 1, np.int16)
     compress = zstandard.ZstdCompressor(level=1).compress
-    heads, sizes, n_symbols = [], [], 0
-    for lane, block in zip(symbols, blocks):
+    heads, sizes = [], []
+    for lane, block in zip(places, blocks):
         block = block.astype("<u4")
         alphabet = distinct(block)
-        symbol_of_id[alphabet] = np.arange(n_symbols, n_symbols + len(alphabet))
-        lane[: len(block)], lane[len(block) :] = symbol_of_id.take(block), n_symbols
+        place_of_id[alphabet] = np.arange(len(alphabet))
+        lane[: len(block)] = place_of_id.take(block)
         gaps = compress(np.diff(alphabet, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes())
         heads.append(struct.pack(_HEADER, len(block), len(gaps), zlib.crc32(block)) + gaps)
         sizes.append(len(alphabet))
-        n_symbols += len(alphabet)
-    symbols = np.ascontiguousarray(symbols.T)
+    symbols = places.T.astype(np.int32, order="C")
+    symbols += offsets_of(sizes)[:-1].astype(np.int32)
     words = _encode_lanes(symbols, np.array(sizes), len(blocks[-1]))
     return [head + lane.astype("<u4").tobytes() for head, lane in zip(heads, words)]
 

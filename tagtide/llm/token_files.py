@@ -16,6 +16,7 @@ blocks      their ids, as blocks of ``range_coder``
 """
 
 import math
+import os
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
@@ -136,6 +137,8 @@ Documents = tuple[pa.Array, np.ndarray, np.ndarray]
 
 def _tokenized(batches: Iterable[pa.RecordBatch], definition: str, end_id: int) -> Iterator[Documents]:
     """Some documents at a time: their ``doc_id``, their sizes and their ids."""
+    # A task has one core. The library would start a thread, and a heap, for each of the machine's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = None
     for batch in batches:
         tokenizer = tokenizer or ChunkTokenizer(definition)
