@@ -54,13 +54,19 @@ def encode_by_chunk(
             yield placed, to_lists(ids, offsets[first_chunks])
 
 
-def _chunks(texts: Texts) -> tuple[pa.StringArray, np.ndarray]:
-    """The chunks of the texts, and the offsets of each text's chunks among them."""
+def boundaries(texts: Texts) -> np.ndarray:
+    """For each place between two bytes, whether a chunk ends there, were the texts all one."""
     is_cut = np.zeros(len(texts.data) + 1, dtype=bool)
     is_cut[1:-1] = texts.classes(_BEFORE_CUT)[:-1] & texts.classes(_AFTER_CUT)[1:]
     # White space beyond ASCII is two bytes that start with C2, or three that start with E1 to E3.
     is_cut[2:] &= texts.data[:-1] != 0xC2
     is_cut[3:] &= texts.data[:-2] - np.uint8(0xE1) > 2
+    return is_cut
+
+
+def _chunks(texts: Texts) -> tuple[pa.StringArray, np.ndarray]:
+    """The chunks of the texts, and the offsets of each text's chunks among them."""
+    is_cut = boundaries(texts)
     is_cut[texts.offsets] = True
     cuts = np.flatnonzero(is_cut)
     return Texts(texts.data, cuts).to_arrow(), np.searchsorted(cuts, texts.offsets)

@@ -18,7 +18,7 @@ blocks      their ids, as blocks of ``range_coder``
 import math
 import os
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from tagtide.llm import corpus, range_coder
 from tagtide.llm.arrays import from_lists, offsets_of, to_lists
 from tagtide.llm.batches import Texts
-from tagtide.llm.pretokens import encode_by_chunk, pack_ids
+from tagtide.llm.pretokens import boundaries, encode_by_chunk, pack_ids
 
 SEGMENT_IDS = 8 << 20
 SHARD_BYTES = 32 << 20
@@ -37,6 +37,8 @@ SCHEMA = (
     "shard int, offset long, n_ids long, doc_ids array<long>, sizes array<long>, blocks array<binary>"
 )
 
+_JOINED_CHUNKS = 256
+
 # Rows take megabytes and do not compress further. Each becomes a row group, and is read alone.
 _WRITE_OPTIONS = {
     "compression": "none",
@@ -57,16 +59,22 @@ class ChunkTokenizer:
             raise ValueError("the tokenizer must be byte-level, and must not change or prefix the text")
         # A text that spells out a special token must not be able to forge it.
         self._tokenizer.encode_special_tokens = True
+        self._tokenizer.post_processor = None
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def encode(self, chunks: Texts) -> pa.ListArray:
-        """The ids of each chunk. They come as one sequence, which the tokens' lengths divide."""
-        words = chunks.to_arrow().to_numpy(zero_copy_only=False).tolist()
-        groups = [words[start : start + 256] for start in range(0, len(words), 256)]
-        encoded = self._tokenizer.encode_batch_fast(groups, is_pretokenized=True, add_special_tokens=False)
-        ids = np.concatenate([np.array(group.ids, np.int32) for group in encoded])
+        """The ids of each chunk.
+
+        The library is faster on longer texts. So chunks are joined where a chunk would end anyway,
+        and the tokens' lengths divide the ids again.
+        """
+        stays_apart = ~boundaries(chunks)[chunks.offsets]
+        stays_apart[::_JOINED_CHUNKS] = True
+        groups = Texts(chunks.data, chunks.offsets[stays_apart]).to_arrow().to_pylist()
+        encoded = self._tokenizer.encode_batch_fast(groups, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(group.ids for group in encoded), np.int32)
         return to_lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), chunks.offsets))
 
 
