@@ -36,6 +36,11 @@ def byte_set(members: str, beyond_ascii: bool = False) -> np.ndarray:
     return table
 
 
+def byte_map(old: bytes, new: bytes) -> np.ndarray:
+    """A table that turns some bytes into others, and keeps the rest."""
+    return np.frombuffer(bytes.maketrans(old, new), np.uint8)
+
+
 # A word is a run of ASCII letters, digits and any characters beyond ASCII; A-Z count as a-z.
 IN_WORD = byte_set(string.ascii_letters + string.digits, beyond_ascii=True)
 
@@ -64,7 +69,9 @@ class Texts:
             return cls(np.zeros(0, dtype=np.uint8), np.zeros(1, dtype=np.int64))
         wide = values.type in (pa.large_string(), pa.large_binary())
         _, offsets, data = values.buffers()
-        offsets = np.frombuffer(offsets, np.int64 if wide else np.int32, values.offset + len(values) + 1)
+        offsets = np.frombuffer(
+            offsets, np.int64 if wide else np.int32, values.offset + len(values) + 1
+        )
         offsets = offsets[values.offset :].astype(np.int64)
         data = np.frombuffer(data or b"", np.uint8)
         return cls(data[offsets[0] : offsets[-1]], offsets - offsets[0])

@@ -15,7 +15,9 @@ def whole_text() -> Column:
 
 def texts(docs: DataFrame, *more: Column) -> DataFrame:
     """``doc_id`` and a ``text`` that is never null."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"), *more)
+    return docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"), *more
+    )
 
 
 def keyed(docs: DataFrame) -> DataFrame:

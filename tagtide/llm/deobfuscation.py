@@ -110,7 +110,9 @@ class Restorer:
         """The likeliest intended texts, in lower case."""
         pieces, first_pieces = _pieces(_lower(texts))
         coded = pieces.to_arrow().dictionary_encode()
-        restored = [self._restore_pieces(part) for _, part in Texts.of(coded.dictionary).parts(1 << 18)]
+        restored = [
+            self._restore_pieces(part) for _, part in Texts.of(coded.dictionary).parts(1 << 18)
+        ]
         known = pa.chunked_array(restored, pa.string()).combine_chunks()
         joined = Texts.of(known.take(coded.indices))
         return Texts(joined.data, joined.offsets[first_pieces])
@@ -204,7 +206,9 @@ def _pieces(texts: Texts) -> tuple[Texts, np.ndarray]:
     characters = Texts(texts.data[is_lead], offsets_of(pc.utf8_length(texts.to_arrow()).to_numpy()))
     letters, separators = characters.classes(_MAY_BE_LETTER), characters.classes(_IS_SEPARATOR)
     is_cut = np.zeros(len(texts.data) + 1, dtype=bool)
-    is_cut[1:][is_lead] = characters.classes(_IS_SPACE) & ~_spacing(letters, separators, characters.offsets)
+    is_cut[1:][is_lead] = characters.classes(_IS_SPACE) & ~_spacing(
+        letters, separators, characters.offsets
+    )
     is_cut[texts.offsets] = True
     cuts = np.flatnonzero(is_cut)
     if len(overlong := np.flatnonzero(np.diff(cuts) > _LONGEST_PIECE)):
@@ -235,9 +239,13 @@ def _lattice(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
         allow(reading, (readings[:, reading] != 0) & closing, CLOSING_SIGN_COST)
 
     separator = _IS_SEPARATOR.take(points, mode="clip")
-    allow(3, separator & _shifted(letter, 1, offsets) & _shifted(letter, -1, offsets), SPLITTING_COST)
+    allow(
+        3, separator & _shifted(letter, 1, offsets) & _shifted(letter, -1, offsets), SPLITTING_COST
+    )
     allow(3, _spacing(letter, separator, offsets), SPACING_COST)
     repeat = (points == np.roll(points, 1)) & _shifted(letter, 1, offsets)
     allow(3, repeat, DOUBLING_COST)
-    allow(3, repeat & (_shifted(repeat, 1, offsets) | _shifted(repeat, -1, offsets)), STRETCHING_COST)
+    allow(
+        3, repeat & (_shifted(repeat, 1, offsets) | _shifted(repeat, -1, offsets)), STRETCHING_COST
+    )
     return readings, costs

@@ -42,10 +42,14 @@ def heavy_groups(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
     ``counters`` is at most 10,000. Spark's ``freqItems`` is the mergeable Misra-Gries summary.
     """
-    summary = digests.select("text_sha256").coalesce(_SUMMARIES).freqItems(["text_sha256"], 1 / counters)
+    summary = digests.select("text_sha256").coalesce(_SUMMARIES).freqItems(
+        ["text_sha256"], 1 / counters
+    )
     candidates = summary.select(F.explode("text_sha256_freqItems").alias("text_sha256"))
     verified = _groups(digests.join(F.broadcast(candidates), "text_sha256", "semi"))
-    return materialize_table(verified.where(F.col("group_size") > max(1, digests.count() // counters)))
+    return materialize_table(
+        verified.where(F.col("group_size") > max(1, digests.count() // counters))
+    )
 
 
 def exact_groups(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:

@@ -15,14 +15,14 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def examples(docs: DataFrame, labels: DataFrame, limit: int, work: Workspace) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of at most ``limit`` documents, chosen by a hash of the id.
+    """``doc_id``, ``text`` and ``label`` of at most ``limit`` documents, drawn by hashed id.
 
     ``labels`` has ``doc_id`` and ``label``. Rows with a null id, or a label other than 0 or 1, are
     ignored. A document with several labels takes the commoner, or 1 if they tie. Of several texts
     with one id, the greatest is taken.
     """
     verdicts = work.store(
-        labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int").alias("label"))
+        labels.selectExpr("bigint(doc_id) AS doc_id", "int(label) AS label")
         .where("label IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.expr("int(avg(label) >= 0.5) AS label"))
@@ -30,6 +30,7 @@ def examples(docs: DataFrame, labels: DataFrame, limit: int, work: Workspace) ->
     )
     # Thinning first keeps the candidates that meet in the final sort near the limit.
     lot = F.pmod(F.xxhash64("doc_id"), 1 << 52) / (1 << 52)
-    chosen = verdicts.where(lot * verdicts.count() < 2 * limit + 100).orderBy(lot, "doc_id").limit(limit)
+    thinned = verdicts.where(lot * verdicts.count() < 2 * limit + 100)
+    chosen = thinned.orderBy(lot, "doc_id").limit(limit)
     texts = corpus.texts(docs).join(F.broadcast(work.store(chosen)), "doc_id")
     return work.store(texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")))

@@ -49,7 +49,9 @@ class SuffixAutomaton:
                     self.ends[state].append((number, position + 1))
                     state = self._link[state]
 
-    def matching_statistics(self, tokens: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
+    def matching_statistics(
+        self, tokens: Iterable[tuple[int, int]]
+    ) -> Iterator[tuple[int, int, int]]:
         """For each position and token: the position, and the longest match's state and length.
 
         Tokens that no sequence holds must be left out; the gap in the positions ends a match.
@@ -76,11 +78,13 @@ class SuffixAutomaton:
         return new
 
     def _exact_target(self, state: int, token: int) -> int:
-        """The state whose longest passage is that of ``state`` plus ``token``, split off if need be."""
+        """Find or split off the state whose longest passage is that of ``state`` and ``token``."""
         target = self._moves[state][token]
         if self._longest[target] == self._longest[state] + 1:
             return target
-        part = self._add_state(self._longest[state] + 1, self._link[target], dict(self._moves[target]))
+        part = self._add_state(
+            self._longest[state] + 1, self._link[target], dict(self._moves[target])
+        )
         self._link[target] = part
         while state >= 0 and self._moves[state].get(token) == target:
             self._moves[state][token] = part
@@ -106,8 +110,8 @@ class Chain(NamedTuple):
 class LicenseScanner:
     """Finds labelled ``phrases`` word for word, and labelled ``templates`` approximately.
 
-    A chain is made of matches of ``min_match`` words or more, at most ``max_gap`` words apart in the
-    text. It is reported if it covers ``min_coverage`` of its template.
+    A chain is made of matches of ``min_match`` words or more, at most ``max_gap`` words apart in
+    the text. It is reported if it covers ``min_coverage`` of its template.
     """
 
     def __init__(
@@ -123,7 +127,9 @@ class LicenseScanner:
         words, offsets = _words(Texts.of([text for _, text in (*phrases, *templates)]))
         coded = words.dictionary_encode()
         self._vocabulary = coded.dictionary
-        self._sequences = [part.tolist() for part in np.split(coded.indices.to_numpy(), offsets[1:-1])]
+        self._sequences = [
+            part.tolist() for part in np.split(coded.indices.to_numpy(), offsets[1:-1])
+        ]
         self._automaton = SuffixAutomaton(self._sequences)
         self._shortest = min(min_match, *map(len, self._sequences))
         self._n_phrases = len(phrases)
@@ -163,7 +169,9 @@ class LicenseScanner:
             score = max(score, coverage)
             if coverage >= self._min_coverage:
                 spans.append((chain.start, chain.stop, self._labels[number], coverage))
-        return {"n_words": len(tokens), "places": sorted(places), "spans": sorted(spans), "score": score}
+        return {
+            "n_words": len(tokens), "places": sorted(places), "spans": sorted(spans), "score": score
+        }
 
     def _chains(self, longest_from: dict[int, tuple[int, int]]) -> Iterator[tuple[int, Chain]]:
         """For each template and starting word, the chain of maximal matches that covers most."""

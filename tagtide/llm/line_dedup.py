@@ -3,9 +3,9 @@
 A line is normalised to its words, with A-Z lowered and every digit 0. Its SimHash is taken over its
 distinct words, each weighted by its length, and is cut into blocks. By the pigeonhole principle,
 fingerprints that differ in fewer bits than there are blocks agree in a whole block, and many that
-are further apart do too. Lines that share a block are linked if their fingerprints are close overall
-and their edit similarity reaches the threshold. Of each connected group of lines, only the first
-occurrence in the corpus stays.
+are further apart do too. Lines that share a block are linked if their fingerprints are close
+overall and their edit similarity reaches the threshold. Of each connected group of lines, only the
+first occurrence in the corpus stays.
 
 Lines end at line feeds. A line without a word is never removed.
 """
@@ -22,18 +22,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm import corpus
-from tagtide.llm.arrays import GOLDEN, distinct, mix, offsets_of, owners, ranges, sequence_hashes, to_lists
-from tagtide.llm.batches import Spans, Texts, text_slices
+from tagtide.llm.arrays import (
+    GOLDEN,
+    distinct,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    sequence_hashes,
+    to_lists,
+)
+from tagtide.llm.batches import Spans, Texts, byte_map, text_slices
 from tagtide.llm.linking import link_similar
 from tagtide.llm.repeats import Records, repeated_keys
 from tagtide.operators.once import with_column_once
 from tagtide.storage.scratch import Workspace, materialize_table
 
-_NORMAL_BYTE = np.frombuffer(
-    bytes.maketrans(
-        (string.ascii_uppercase + string.digits).encode(), (string.ascii_lowercase + "0" * 10).encode()
-    ),
-    np.uint8,
+_NORMAL_BYTE = byte_map(
+    (string.ascii_uppercase + string.digits).encode(), (string.ascii_lowercase + "0" * 10).encode()
 )
 _N_LINES = "1 + octet_length(text) - octet_length(replace(text, chr(10)))"
 _ANCHOR = 8
@@ -71,11 +77,15 @@ class Lines:
 
         starts = words.starts[offsets[:-1]]
         self.row = np.searchsorted(texts.offsets, starts, "right") - 1
-        self.number = np.searchsorted(feeds, starts) - np.searchsorted(feeds, texts.offsets)[self.row]
+        self.number = (
+            np.searchsorted(feeds, starts) - np.searchsorted(feeds, texts.offsets)[self.row]
+        )
         self.key = sequence_hashes(self._hashes, offsets).view(np.int64)
 
     def normalised(self) -> list[bytes]:
-        words = to_lists(self._normal.cut(self._words.starts, self._words.ends), self._words.offsets)
+        words = to_lists(
+            self._normal.cut(self._words.starts, self._words.ends), self._words.offsets
+        )
         return pc.binary_join(words, b" ").to_pylist()
 
     def fingerprints(self, n_bytes: int) -> np.ndarray:
@@ -96,7 +106,7 @@ class Lines:
         return np.packbits(ayes > half[:, None], axis=1)
 
     def _weighted_words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each line's distinct words. They are sorted as line number, 32 bits of hash and weight."""
+        """Each line's distinct words, sorted as line number, 32 bits of hash and weight."""
         weights = np.minimum((self._words.ends - self._words.starts + 1) // 2, _MAX_WEIGHT)
         hashes = self._hashes.astype(np.uint32).astype(np.int64)
         packed = distinct(owners(self._words.offsets) << 35 | hashes << 3 | weights)
@@ -132,12 +142,14 @@ def within_edits(a: str, b: str, limit: int) -> bool:
         equal = places.get(character, 0) | falls
         level = (((equal & rises) + rises) ^ rises) | equal
         grown = (falls | ~(level | rises)) << 1 | 1
-        rises, falls = ((level & rises) << 1 | ~(level | grown)) & all_rows, grown & level & all_rows
+        rises, falls = (
+            ((level & rises) << 1 | ~(level | grown)) & all_rows, grown & level & all_rows
+        )
     return len(b) + rises.bit_count() - falls.bit_count() <= limit
 
 
 def _greedy_edits(a: str, b: str) -> int:
-    """A number of edits that suffices, in linear time: keep pieces of ``a`` found nearby in ``b``."""
+    """A number of edits that suffices: keep the pieces of ``a`` that are found nearby in ``b``."""
     edits = done_a = done_b = 0
     for start in range(0, len(a) - _ANCHOR + 1, _ANCHOR):
         at = b.find(a[start : start + _ANCHOR], done_b, done_b + start - done_a + 4 * _ANCHOR)
@@ -218,7 +230,9 @@ def _line_items(docs: DataFrame, places: DataFrame, settings: LineDedup) -> Data
     )
 
 
-def _comparer(payloads: list[bytes], settings: LineDedup) -> Callable[[int, np.ndarray], np.ndarray]:
+def _comparer(
+    payloads: list[bytes], settings: LineDedup
+) -> Callable[[int, np.ndarray], np.ndarray]:
     n_bytes = settings.blocks * settings.block_bytes
     prints = [int.from_bytes(payload[:n_bytes]) for payload in payloads]
     lines = [payload[n_bytes:].decode(errors="replace") for payload in payloads]
@@ -227,6 +241,8 @@ def _comparer(payloads: list[bytes], settings: LineDedup) -> Callable[[int, np.n
         if (prints[one] ^ prints[other]).bit_count() > settings.max_differing_share * 8 * n_bytes:
             return False
         longer = max(len(lines[one]), len(lines[other]))
-        return within_edits(lines[one], lines[other], int(round((1 - settings.threshold) * longer, 6)))
+        return within_edits(
+            lines[one], lines[other], int(round((1 - settings.threshold) * longer, 6))
+        )
 
     return lambda row, others: np.array([alike(row, other) for other in others.tolist()], bool)

@@ -5,9 +5,9 @@ A document is a TF-IDF vector of its word shingles. Improved consistent weighted
 similarity. Documents that agree in a band of the signature are compared exactly, and those at or
 above the threshold are linked. A class is a connected group of links.
 
-Document frequencies are exact, over the corpus. They also prune without loss: a shingle that no other
-document holds adds only to the union, so a document with too much weight in such shingles has no
-near duplicate and needs no signature.
+Document frequencies are exact, over the corpus. They also prune without loss: a shingle that no
+other document holds adds only to the union, so a document with too much weight in such shingles has
+no near duplicate and needs no signature.
 
 A text of fewer words than a shingle is one shingle. A text without words matches only itself, and
 null matches empty.
@@ -23,7 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm import corpus
-from tagtide.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges, run_offsets, sequence_hashes, sums
+from tagtide.llm.arrays import (
+    GOLDEN,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+    sequence_hashes,
+    sums,
+)
 from tagtide.llm.batches import Texts
 from tagtide.llm.linking import link_similar
 from tagtide.llm.repeats import Records, repeated_keys
@@ -69,7 +78,9 @@ def shingle_counts(texts: Texts, width: int) -> tuple[np.ndarray, Records]:
     padded = np.zeros(len(hashes) + width * len(texts), dtype=np.uint64)
     padded[ranges(padded_starts, n_words)] = hashes
     wordless = np.flatnonzero(n_words == 0)
-    padded[padded_starts[wordless]] = texts.hashes(texts.offsets[wordless], texts.offsets[wordless + 1])
+    padded[padded_starts[wordless]] = texts.hashes(
+        texts.offsets[wordless], texts.offsets[wordless + 1]
+    )
     rolled = padded
     for place in range(1, width):
         rolled = rolled[:-1] * GOLDEN + padded[place:]
@@ -151,11 +162,12 @@ def drop_near_duplicates(docs: DataFrame, settings: NearDedup = NearDedup()) ->
 
 
 def _classes(docs: DataFrame, settings: NearDedup) -> DataFrame:
-    """For the documents in classes of several rows: key, ``n_rows``, ``first`` and ``class_size``."""
+    """Per document in a class of several rows: key, ``n_rows``, ``first`` and ``class_size``."""
     spark = docs.sparkSession
     with Workspace(spark) as work:
+        sized = corpus.keyed(docs).withColumn("size", F.octet_length("text"))
         sizes, found = work.store_measured(
-            count_by(corpus.keyed(docs).withColumn("size", F.octet_length("text")), *corpus.KEY, "size"),
+            count_by(sized, *corpus.KEY, "size"),
             n_docs="count(1)",
             n_bytes="nvl(sum(size), 0)",
             has_repeats="any(n > 1)",
@@ -169,7 +181,9 @@ def _classes(docs: DataFrame, settings: NearDedup) -> DataFrame:
         members = work.store(
             sizes.join(signed.join(groups, "node"), corpus.KEY, "left")
             .where("isnotnull(component) OR n > 1")
-            .selectExpr(*corpus.KEY, "n AS n_rows", "nvl(component, doc || ' ' || version) AS component")
+            .selectExpr(
+                *corpus.KEY, "n AS n_rows", "nvl(component, doc || ' ' || version) AS component"
+            )
         )
         classes = members.groupBy("component").agg(
             F.min(F.struct(*corpus.KEY)).alias("first"), F.sum("n_rows").alias("class_size")
@@ -198,7 +212,7 @@ def _signed_vectors(
             if rows := list(_sign_batch(batch, n_docs, sampler, settings)):
                 yield pa.RecordBatch.from_pylist(rows)
 
-    # Shingles of one document weigh most, so the share of shared ones bounds that of their weight.
+    # Unshared shingles weigh most, so the shared ones have no more of the weight than of the count.
     return (
         shared.repartition(*corpus.KEY)
         .groupBy(*corpus.KEY, "total")
@@ -211,14 +225,17 @@ def _signed_vectors(
 def _sign_batch(
     batch: pa.RecordBatch, n_docs: int, sampler: WeightedSampler, settings: NearDedup
 ) -> Iterator[dict]:
-    all_keys, all_tfs, frequencies = (field.to_numpy() for field in batch["shared"].flatten().flatten())
+    all_keys, all_tfs, frequencies = (
+        field.to_numpy() for field in batch["shared"].flatten().flatten()
+    )
     all_weights = all_tfs * idf(frequencies, n_docs)
     offsets = offsets_of(batch["shared"].value_lengths().to_numpy())
     bands = np.arange(settings.bands + 1)
-    for ids, start, stop in zip(batch.select([*corpus.KEY, "total"]).to_pylist(), offsets, offsets[1:]):
-        keys, firsts = np.unique(all_keys[start:stop].view(np.uint64), return_index=True)
-        weights = all_weights[start + firsts]
-        unshared = (ids.pop("total") - all_tfs[start + firsts].sum()) * idf(1, n_docs)
+    documents = batch.select([*corpus.KEY, "total"]).to_pylist()
+    for ids, start, stop in zip(documents, offsets, offsets[1:]):
+        own = start + np.argsort(all_keys[start:stop])
+        keys, weights = all_keys[own].view(np.uint64), all_weights[own]
+        unshared = (ids.pop("total") - all_tfs[own].sum()) * idf(1, n_docs)
         if weights.sum() / (weights.sum() + unshared) < settings.threshold:
             continue
         if unshared:
@@ -246,7 +263,9 @@ def _comparer(payloads: list[bytes], threshold: float) -> Callable[[int, np.ndar
     def similar(row: int, others: np.ndarray) -> np.ndarray:
         own, theirs = slice(offsets[row], offsets[row + 1]), ranges(offsets[others], sizes[others])
         dense[feature_of[own]] = weights[own]
-        common = sums(np.minimum(dense[feature_of[theirs]], weights[theirs]), offsets_of(sizes[others]))
+        common = sums(
+            np.minimum(dense[feature_of[theirs]], weights[theirs]), offsets_of(sizes[others])
+        )
         dense[feature_of[own]] = 0
         return common / (totals[row] + totals[others] - common) >= threshold
 

@@ -3,8 +3,9 @@
 A text has two kinds of hashed terms: its words, and its *shapes*, which say how a token is written
 (length, capitals, signs, whether it repeats the one before) and what follows what. Both are TF-IDF
 weighted, with document frequencies from the whole corpus. The leading singular vectors of the
-labelled sample span the latent space. The sample's vectors are broadcast, every document is compared
-with all of them in blocks, and its nearest neighbours vote with their cosine as their weight.
+labelled sample span the latent space. The sample's vectors are broadcast, every document is
+compared with all of them in blocks, and its nearest neighbours vote with their cosine as their
+weight.
 
 A score depends on the text alone. A text that resembles no example, such as a null or empty one,
 gets the share of good examples; without examples that is one half. Tied neighbours all vote.
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from tagtide.llm import corpus, labelled
 from tagtide.llm.arrays import GOLDEN, mix, owners, to_lists
-from tagtide.llm.batches import Texts, byte_set, map_texts, text_slices
+from tagtide.llm.batches import Texts, byte_map, byte_set, map_texts, text_slices
 from tagtide.llm.tallies import tally
 from tagtide.storage.scratch import Workspace
 
@@ -37,11 +38,9 @@ _MAX_GRAM_TASKS = 16
 
 _IN_TOKEN = ~byte_set(string.whitespace)
 _LETTERS_AND_DIGITS = string.ascii_lowercase + string.ascii_uppercase + string.digits
-_KIND_OF_BYTE = np.frombuffer(
-    bytes.maketrans(
-        _LETTERS_AND_DIGITS.encode() + bytes(range(128, 256)), b"a" * 26 + b"A" * 26 + b"0" * 10 + b"a" * 128
-    ),
-    np.uint8,
+_KIND_OF_BYTE = byte_map(
+    _LETTERS_AND_DIGITS.encode() + bytes(range(128, 256)),
+    b"a" * 26 + b"A" * 26 + b"0" * 10 + b"a" * 128,
 )
 
 
@@ -51,7 +50,9 @@ def term_counts(texts: Texts) -> Iterator[np.ndarray]:
         block = texts[start : min(start + _BLOCK_ROWS, len(texts))]
         hashes, words = block.word_hashes()
         shapes, rows = _shapes(block)
-        yield np.hstack([_count(hashes, owners(words.offsets), len(block)), _count(shapes, rows, len(block))])
+        yield np.hstack(
+            [_count(hashes, owners(words.offsets), len(block)), _count(shapes, rows, len(block))]
+        )
 
 
 def _shapes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -62,7 +63,9 @@ def _shapes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     tokens = texts.hashes(starts, ends)
     repeats = follows & (tokens == np.roll(tokens, 1))
     insists = repeats & np.roll(repeats, 1)
-    first, middle, last = (kinds[at].astype(np.int64) for at in (starts, (starts + ends - 1) // 2, ends - 1))
+    first, middle, last = (
+        kinds[at].astype(np.int64) for at in (starts, (starts + ends - 1) // 2, ends - 1)
+    )
     size = np.minimum(ends - starts, 16)
     terms = [
         (first << 8 | middle) << 8 | last,
@@ -84,7 +87,9 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
 def _tf_idf(texts: Texts, idf: np.ndarray) -> Iterator[np.ndarray]:
     for counts in term_counts(texts):
         words, shapes = np.hsplit(np.sqrt(counts) * idf, 2)
-        yield np.hstack([_unit_rows(words) * (1 - _SHAPE_SHARE) ** 0.5, _unit_rows(shapes) * _SHAPE_SHARE**0.5])
+        yield np.hstack(
+            [_unit_rows(words) * (1 - _SHAPE_SHARE) ** 0.5, _unit_rows(shapes) * _SHAPE_SHARE**0.5]
+        )
 
 
 class LatentSpace:
@@ -93,7 +98,7 @@ class LatentSpace:
 
     @classmethod
     def fit(cls, docs: DataFrame, examples: DataFrame, dimensions: int) -> LatentSpace:
-        """The axes are the leading eigenvectors of the examples' Gram matrix, which tasks add up."""
+        """The axes are the leading eigenvectors of the examples' Gram matrix, summed in tasks."""
 
         def used_slots(_: pa.RecordBatch, texts: Texts) -> np.ndarray:
             return np.concatenate([np.nonzero(counts)[1] for counts in term_counts(texts)])
@@ -109,7 +114,8 @@ class LatentSpace:
             yield pa.record_batch({"gram": [gram.astype(np.float32).tobytes()]})
 
         gram = np.zeros((2 * _SLOTS, 2 * _SLOTS))
-        for row in examples.coalesce(_MAX_GRAM_TASKS).mapInArrow(partial_gram, "gram binary").collect():
+        shares = examples.coalesce(_MAX_GRAM_TASKS).mapInArrow(partial_gram, "gram binary")
+        for row in shares.collect():
             gram += np.frombuffer(row.gram, np.float32).reshape(gram.shape)
         strengths, axes = np.linalg.eigh(gram)
         return cls(idf, (axes * (strengths > 1e-4))[:, -dimensions:].copy())
@@ -148,7 +154,9 @@ def fit_quality(
     return QualityModel(space, vectors, table["label"].to_numpy())
 
 
-def vote(queries: np.ndarray, vectors: np.ndarray, labels: np.ndarray, neighbours: int) -> np.ndarray:
+def vote(
+    queries: np.ndarray, vectors: np.ndarray, labels: np.ndarray, neighbours: int
+) -> np.ndarray:
     """For each query, the mean label of its nearest vectors, weighted by their positive cosines."""
     if len(labels) == 0:
         return np.full(len(queries), 0.5)
@@ -163,7 +171,7 @@ def vote(queries: np.ndarray, vectors: np.ndarray, labels: np.ndarray, neighbour
 
 
 def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """Per row, whatever its id: ``doc_id`` and a ``score`` from 0 to 1. Other columns are ignored."""
+    """Per row, whatever its id: ``doc_id`` and a ``score``, 0 to 1. Other columns are ignored."""
     space = model.space
     examples = docs.sparkSession.sparkContext.broadcast((model.vectors, model.labels))
 

@@ -54,7 +54,9 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The place, number and checksum of each document's ids, as read back from compressed files."""
     files = scratch_folder(spark, "tokens").path
-    token_files.write_token_files(read_table(spark, folder), files, tokenizer_file(TOKENIZER), END_ID)
+    token_files.write_token_files(
+        read_table(spark, folder), files, tokenizer_file(TOKENIZER), END_ID
+    )
     return token_files.read_token_files(spark, files).selectExpr(
         "doc_id",
         "start",
@@ -132,4 +134,6 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
 def _predictions(scores: DataFrame, label: str) -> DataFrame:
     predicted = (F.col("score") >= 0.5).cast("int")
     held_out = in_fold(*HELD_OUT[label])
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )

@@ -44,7 +44,7 @@ def repeated_keys(
     """``key``, ``doc``, ``version``, ``fields`` and ``n``, the key's count, where ``n`` is over 1.
 
     ``extract`` returns for some texts the row number of each occurrence, and its 64-bit ``key`` and
-    ``fields``, which are 32-bit or 64-bit numbers. ``expected`` estimates how many there are in all.
+    ``fields``, which are 32-bit or 64-bit numbers. ``expected`` estimates their total number.
     """
     columns = {"key": np.int64, "doc": np.int64, "version": np.int64, **dict(fields), "n": np.int32}
     layout = columns | {"bucket": np.int32}
@@ -154,8 +154,11 @@ def _unpack(blob: pa.BinaryScalar, layout: dict[str, type]) -> Records:
 
 
 def _count(records: Records) -> pa.Table:
-    """What a bucket keeps: lone occurrences with their key's total as ``n`` if that is over 1,
-    tallied ones with 0, and one record per tallied key with the total negated."""
+    """The records that a bucket keeps, told apart by ``n``.
+
+    A lone occurrence has its key's total, and stays if that is over 1. A tallied one has 0. One
+    record of each tallied key has the total, negated.
+    """
     keys, n = records["key"], records["n"]
     by_key = np.argsort(keys)
     runs = run_offsets(keys[by_key])
@@ -166,4 +169,6 @@ def _count(records: Records) -> pa.Table:
     total[tallies] *= -1
     total[n == 0] = 0
     kept = np.flatnonzero((total <= 0) | ((n == 1) & (total > 1)))
-    return pa.table({name: column[kept].astype(np.int64) for name, column in (records | {"n": total}).items()})
+    return pa.table(
+        {name: column[kept].astype(np.int64) for name, column in (records | {"n": total}).items()}
+    )

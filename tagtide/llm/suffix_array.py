@@ -84,7 +84,7 @@ def _break_ties(order: np.ndarray, is_new: np.ndarray) -> None:
 
 
 def _differ_from_previous(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Compare neighbours among the sorted substrings from one leftmost-smaller suffix to the next."""
+    """Compare neighbours among the sorted substrings between leftmost-smaller suffixes."""
     starts = leftmost[order]
     sizes = (np.diff(leftmost, append=leftmost[-1]) + 1)[order]
     alike = np.flatnonzero(sizes[1:] == sizes[:-1])
@@ -96,7 +96,7 @@ def _differ_from_previous(text: np.ndarray, leftmost: np.ndarray, order: np.ndar
 
 
 def _induce(text: np.ndarray, is_smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """From leftmost-smaller suffixes in order, place all larger suffixes and then all smaller ones."""
+    """From leftmost-smaller suffixes in order, place all larger suffixes, then all smaller."""
     size = len(text)
     counts = np.bincount(2 * text.astype(np.int64) + is_smaller, minlength=2 * int(text.max()) + 2)
     bounds = offsets_of(counts)[::2]
@@ -131,6 +131,8 @@ def _scan(suffixes: np.ndarray, text: np.ndarray, wanted: np.ndarray, free: np.n
             chosen = chosen[symbols[chosen].argsort(kind="stable")]
             buckets = symbols[chosen].astype(np.intp)
             slots = free[buckets] + counting[: len(chosen)]
-            slots[1:] -= np.maximum.accumulate(counting[1 : len(chosen)] * (buckets[1:] != buckets[:-1]))
+            slots[1:] -= np.maximum.accumulate(
+                counting[1 : len(chosen)] * (buckets[1:] != buckets[:-1])
+            )
             suffixes[slots] = ready[chosen] - 1
             np.add.at(free, buckets, 1)

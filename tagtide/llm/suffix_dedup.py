@@ -23,7 +23,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm import corpus
-from tagtide.llm.arrays import GOLDEN, from_lists, octets_of, offsets_of, ranges, run_offsets, sums, to_lists, true_runs
+from tagtide.llm.arrays import (
+    GOLDEN,
+    from_lists,
+    octets_of,
+    offsets_of,
+    ranges,
+    run_offsets,
+    sums,
+    to_lists,
+    true_runs,
+)
 from tagtide.llm.batches import Texts, text_slices
 from tagtide.llm.repeats import Records, numbered_groups, repeated_keys
 from tagtide.llm.suffix_array import permuted_common_prefixes, suffix_array
@@ -88,7 +98,9 @@ def _repeat_marks(docs: DataFrame, width: int) -> DataFrame:
             .unionByName(work.store(firsts).withColumn("sign", F.lit(-1)))
         )
         return materialize_table(
-            runs.selectExpr(*corpus.KEY, "stack(2, start, sign, start + n_windows, -sign) AS (at, step)")
+            runs.selectExpr(
+                *corpus.KEY, "stack(2, start, sign, start + n_windows, -sign) AS (at, step)"
+            )
             .groupBy(*corpus.KEY, "at")
             .agg(F.sum("step").alias("step"))
             .where("step != 0")
@@ -104,7 +116,9 @@ def anchored_fragments(texts: Texts, width: int) -> tuple[np.ndarray, Records]:
     anchor_at = np.full(len(texts.data), -1, dtype=np.int32)
     for start in range(0, len(texts.data) - width + 1, _HASHED_TOGETHER):
         stop = min(start + _HASHED_TOGETHER, len(texts.data) - width + 1)
-        anchor_at[start:stop] = start + _anchors(octets[start : stop + width - 8], width, anchor_bytes)
+        anchor_at[start:stop] = start + _anchors(
+            octets[start : stop + width - 8], width, anchor_bytes
+        )
     n_unfit = np.minimum(np.diff(texts.offsets), width - 1)
     anchor_at[ranges(texts.offsets[1:] - n_unfit, n_unfit)] = -1
 
@@ -154,7 +168,11 @@ def _fragments(docs: DataFrame, suspects: DataFrame, width: int, work: Workspace
     windows = (
         fragments.join(crowded, "key", "semi")
         .selectExpr("*", f"explode(sequence(0, octet_length(fragment) - {width})) AS skip")
-        .selectExpr(*corpus.KEY, "start + skip AS start", f"substring(fragment, skip + 1, {width}) AS fragment")
+        .selectExpr(
+            *corpus.KEY,
+            "start + skip AS start",
+            f"substring(fragment, skip + 1, {width}) AS fragment",
+        )
         .selectExpr("*", "xxhash64(fragment) AS key")
     )
     return fragments.join(crowded, "key", "anti").unionByName(work.store(_earliest(windows)))
@@ -210,4 +228,6 @@ def _cut(texts: Texts, marks: pa.ListArray, width: int) -> dict[str, pa.Array |
     spans = pa.StructArray.from_arrays([starts - origin, stops - origin], ["start", "stop"])
     n_bytes = np.diff(texts.offsets)
     kept = Texts(texts.data[~removed], offsets_of(n_bytes - sums(stops - starts, offsets)))
-    return {"n_bytes": n_bytes, "spans": to_lists(spans, offsets), "kept": kept.to_arrow(pa.binary())}
+    return {
+        "n_bytes": n_bytes, "spans": to_lists(spans, offsets), "kept": kept.to_arrow(pa.binary())
+    }

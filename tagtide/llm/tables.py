@@ -1,8 +1,12 @@
-"""A folder of Parquet tables that holds a corpus, its labels and a benchmark."""
+"""A folder of Parquet tables that holds a corpus, its labels and a benchmark.
+
+They are ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic) and ``benchmark``
+(item_id, text).
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
-    """``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic) or ``benchmark`` (item_id, text)."""
+    """The file or folder ``<name>.parquet``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")

@@ -2,9 +2,9 @@
 
 A few words make a text toxic, however long it is. So the features are the presence of each restored
 word and of its stems, and the model is a noisy OR: each feature has its own chance of making a text
-toxic, which for nearly all is 0. Harmless text around an insult cannot lower its score. The language
-model that restores is counted over the whole corpus, and the chances are fitted on a bounded sample
-of labelled rows.
+toxic, which for nearly all is 0. Harmless text around an insult cannot lower its score. The
+language model that restores is counted over the whole corpus, and the chances are fitted on a
+bounded sample of labelled rows.
 
 A score depends on the text alone. A null or empty text gets the score of a text without any cue.
 Without toxic examples, every score is below one half.
@@ -61,7 +61,7 @@ def features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 class ToxicityModel(NamedTuple):
-    """Sorted slots ``cues`` with their ``chances``, and the chance ``leak`` of a text without any."""
+    """Sorted slots ``cues`` with their ``chances``, and the chance ``leak`` without any cue."""
 
     restorer: Restorer
     cues: np.ndarray
@@ -86,7 +86,9 @@ def fit_toxicity(
             _SLICE_BYTES,
         )
         copies = Window.partitionBy("label", F.slice("slots", 1, _SKETCH_SLOTS)).orderBy("doc_id")
-        examples = work.store(described.withColumn("copy", F.row_number().over(copies)).where("copy = 1"))
+        examples = work.store(
+            described.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+        )
         cues = _screen(examples)
 
         @F.arrow_udf("array<int>")
@@ -102,22 +104,28 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row, whatever its id: ``doc_id`` and a ``score`` from 0 to 1. Other columns are ignored."""
+    """Per row, whatever its id: ``doc_id`` and a ``score``, 0 to 1. Other columns are ignored."""
     return map_texts(
-        corpus.texts(docs), lambda texts: {"score": model.scores(texts)}, "score double", _SLICE_BYTES
+        corpus.texts(docs), lambda texts: {
+            "score": model.scores(texts)
+        }, "score double", _SLICE_BYTES
     )
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below ``threshold``, unchanged."""
-    return docs.where(text_function(model.scores, "double", _SLICE_BYTES)(corpus.whole_text()) < threshold)
+    return docs.where(
+        text_function(model.scores, "double", _SLICE_BYTES)(corpus.whole_text()) < threshold
+    )
 
 
 def _screen(examples: DataFrame) -> np.ndarray:
     """The slots that toxic texts hold significantly more often than their share of all features."""
     totals = examples.selectExpr("try_divide(sum(label * size(slots)), sum(size(slots)))").first()
     share = min(totals[0] or 0.5, 0.5)
-    evidence = f"2 * (toxic * ln(toxic / n / {share}D) + nvl(clean * ln(clean / n / {1 - share}D), 0))"
+    evidence = (
+        f"2 * (toxic * ln(toxic / n / {share}D) + nvl(clean * ln(clean / n / {1 - share}D), 0))"
+    )
     cues = (
         examples.selectExpr("explode(slots) AS slot", "label")
         .groupBy("slot")
@@ -128,7 +136,9 @@ def _screen(examples: DataFrame) -> np.ndarray:
     return np.sort(cues.select("slot").toArrow()["slot"].to_numpy())
 
 
-def _find(cues: np.ndarray, slots: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _find(
+    cues: np.ndarray, slots: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """For each sequence of slots, the numbers of the cues in it."""
     may_be_cue = np.zeros(_FILTER_SIZE, dtype=bool)
     may_be_cue[cues & _FILTER_SIZE - 1] = True
@@ -137,7 +147,9 @@ def _find(cues: np.ndarray, slots: np.ndarray, offsets: np.ndarray) -> tuple[np.
     return np.searchsorted(cues, slots[hits]).astype(np.int32), np.searchsorted(hits, offsets)
 
 
-def _most_specific(rows: np.ndarray, cues: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _most_specific(
+    rows: np.ndarray, cues: np.ndarray, ranks: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Of cues in just the same rows, keep the highest-ranking: 'loser' must not teach 'lose'."""
     row_sets = np.zeros(len(ranks), np.uint64)
     np.add.at(row_sets, cues, mix(rows.astype(np.uint64) + GOLDEN))
@@ -163,6 +175,8 @@ def _fit_chances(
     chances, leak = np.bincount(cues, labels[rows], n_cues) / (uses + 1), 0.01
     for _ in range(_ITERATIONS):
         surprise = labels / _noisy_or(chances[cues], rows, len(labels), leak)
-        chances = np.maximum(chances * np.bincount(cues, surprise[rows], n_cues) - _DISCOUNT, 0) / uses
+        chances = (
+            np.maximum(chances * np.bincount(cues, surprise[rows], n_cues) - _DISCOUNT, 0) / uses
+        )
         leak = (leak * surprise.sum() + 0.1) / (len(labels) + 1)
     return chances, float(leak)

@@ -21,7 +21,10 @@ CLASHING = (
 
 def words(seed: int, count: int) -> list[str]:
     choose = random.Random(seed)
-    return ["".join(choose.choices("bcdfghklmnprstvaeiouéñ", k=choose.randint(3, 9))) for _ in range(count)]
+    return [
+        "".join(choose.choices("bcdfghklmnprstvaeiouéñ", k=choose.randint(3, 9)))
+        for _ in range(count)
+    ]
 
 
 def prose(seed: int, count: int) -> str:
@@ -31,7 +34,9 @@ def prose(seed: int, count: int) -> str:
 def edited(text: str, seed: int, edits: int) -> str:
     """The text with some of its words replaced."""
     pieces = text.split(" ")
-    for place, word in zip(random.Random(seed).sample(range(len(pieces)), edits), words(-seed, edits)):
+    for place, word in zip(
+        random.Random(seed).sample(range(len(pieces)), edits), words(-seed, edits)
+    ):
         pieces[place] = word
     return " ".join(pieces)
 
@@ -67,7 +72,10 @@ def frame(spark: SparkSession, rows: Rows, partitions: int = 3) -> DataFrame:
 
 def in_order(docs: DataFrame) -> list[tuple[int | None, str]]:
     """``doc_id`` and text of all rows in the order of the corpus."""
-    return [tuple(row) for row in corpus.keyed(docs).orderBy(corpus.KEY).select("doc_id", "text").collect()]
+    return [
+        tuple(row)
+        for row in corpus.keyed(docs).orderBy(corpus.KEY).select("doc_id", "text").collect()
+    ]
 
 
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:

@@ -20,7 +20,9 @@ def vocabulary():
 @pytest.fixture(scope="module")
 def library(vocabulary):
     ranks = vocabulary.ranks
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def test_ids_equal_the_library_s_at_every_kind_of_boundary(vocabulary, library):
@@ -28,7 +30,9 @@ def test_ids_equal_the_library_s_at_every_kind_of_boundary(vocabulary, library):
     long_words = ["".join(choose.choices("aebn", k=size)) for size in (127, 128, 129, 3000)]
     texts = [*scrambled_texts(3000), *long_words, "=" * 100, "=" * 1000]
     encoded = encode_by_chunk(Texts.of(texts), bpe.Codec(vocabulary).encode)
-    assert [row for _, ids in encoded for row in ids.to_pylist()] == library.encode_ordinary_batch(texts)
+    assert [
+        row for _, ids in encoded for row in ids.to_pylist()
+    ] == library.encode_ordinary_batch(texts)
 
 
 def test_odd_rows_are_encoded_and_decoded(spark, vocabulary, library):
@@ -38,7 +42,9 @@ def test_odd_rows_are_encoded_and_decoded(spark, vocabulary, library):
     assert bag(encoded) == bag((i, library.encode_ordinary(text)) for i, text in rows)
     assert bag(bpe.decode(encoded, vocabulary)) == bag((i, text.encode()) for i, text in rows)
     assert bag(bpe.round_trip(docs, vocabulary)) == bag(
-        (i, np.array(library.encode_ordinary(text), "<u4").tobytes(), text.encode()) for i, text in rows
+        (
+            i, np.array(library.encode_ordinary(text), "<u4").tobytes(), text.encode()
+        ) for i, text in rows
     )
 
 

@@ -31,7 +31,9 @@ def sentence(seed: int, insults: int = 0) -> str:
 
 def junk(seed: int) -> str:
     pieces = sentence(seed).split()
-    return [" | ".join(pieces), "!! ".join(pieces).upper(), "".join(f"{w} " * 9 for w in pieces)][seed % 3]
+    return [
+        " | ".join(pieces), "!! ".join(pieces).upper(), "".join(f"{w} " * 9 for w in pieces)
+    ][seed % 3]
 
 
 def label_frame(spark, rows):
@@ -41,7 +43,9 @@ def label_frame(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     docs = frame(spark, [*odd_rows(), *((i, sentence(i, int(i % 4 == 0))) for i in range(400))])
-    labels = [(None, 1), (1001, None), (1005, 0), (5000, 1), *((i, int(i % 4 == 0)) for i in range(400))]
+    labels = [
+        (None, 1), (1001, None), (1005, 0), (5000, 1), *((i, int(i % 4 == 0)) for i in range(400))
+    ]
     return toxicity.fit_toxicity(docs, label_frame(spark, labels))
 
 
@@ -65,7 +69,9 @@ def test_the_decoded_path_is_the_cheapest_of_all(model):
         paths = {"": 0}
         for readings, costs in zip(*deobfuscation._lattice(points, np.array([0, len(word)]))):
             options = [(chr(r) if r > 0 else "", int(c)) for r, c in zip(readings, costs) if c >= 0]
-            longer = [(cost + more, text + sign) for text, cost in paths.items() for sign, more in options]
+            longer = [
+                (cost + more, text + sign) for text, cost in paths.items() for sign, more in options
+            ]
             paths = {text: cost for cost, text in sorted(longer, reverse=True)}
         for text in paths:
             grams = deobfuscation.ngrams(Texts.of([text]))
@@ -85,7 +91,9 @@ def test_unseen_and_disguised_insults_go_and_clean_rows_stay(spark, model):
 
 def test_odd_rows_score_as_clean(spark, model):
     scores = toxicity.score_toxicity(frame(spark, odd_rows()), model).collect()
-    assert bag((row.doc_id, 0 <= row.score < 0.5) for row in scores) == bag((i, True) for i, _ in odd_rows())
+    assert bag((row.doc_id, 0 <= row.score < 0.5) for row in scores) == bag(
+        (i, True) for i, _ in odd_rows()
+    )
 
 
 def test_junk_is_told_from_prose(spark):
@@ -114,7 +122,9 @@ def test_votes_equal_those_of_a_full_sort():
 
 def test_examples_are_one_per_document_with_the_commoner_label(spark):
     docs = frame(spark, [(1, "a"), (1, "b"), (2, None), (3, "c"), (4, "d"), (None, "e")])
-    labels = label_frame(spark, [(1, 0), (1, 0), (1, 1), (2, 0), (2, 1), (3, None), (None, 1), (9, 1)])
+    labels = label_frame(
+        spark, [(1, 0), (1, 0), (1, 1), (2, 0), (2, 1), (3, None), (None, 1), (9, 1)]
+    )
     with Workspace(spark) as work:
         assert bag(labelled.examples(docs, labels, 10, work)) == bag([(1, 0, "b"), (2, 1, "")])
 
@@ -122,4 +132,6 @@ def test_examples_are_one_per_document_with_the_commoner_label(spark):
 def test_without_labels_nothing_is_toxic_and_quality_is_open(spark):
     docs, labels = frame(spark, [(1, "some text"), (2, None)]), label_frame(spark, [])
     assert toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, labels)).count() == 2
-    assert bag(quality.score_quality(docs, quality.fit_quality(docs, labels))) == bag([(1, 0.5), (2, 0.5)])
+    assert bag(quality.score_quality(docs, quality.fit_quality(docs, labels))) == bag(
+        [(1, 0.5), (2, 0.5)]
+    )

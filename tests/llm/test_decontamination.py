@@ -55,7 +55,9 @@ def benchmark(spark):
 
 
 @pytest.mark.parametrize("budget", [10**8, 2500])
-def test_hits_equal_a_plain_scan_also_if_the_benchmark_takes_several_broadcasts(spark, benchmark, budget):
+def test_hits_equal_a_plain_scan_also_if_the_benchmark_takes_several_broadcasts(
+    spark, benchmark, budget
+):
     with configured(spark, {BROADCAST_SETTING: str(budget)}):
         found = decontamination.contamination(frame(spark, ROWS), benchmark)
     assert bag(found) == bag(scan(*row) for row in ROWS)

@@ -43,7 +43,9 @@ def test_every_place_of_every_phrase_is_found(spark):
         ]
         expected.append((doc_id, len(words), places, float(bool(places))))
     found = scan_licenses(frame(spark, rows)).collect()
-    assert bag((r.doc_id, r.n_words, [*map(tuple, r.places)], r.score) for r in found) == bag(expected)
+    assert (
+        bag((r.doc_id, r.n_words, [*map(tuple, r.places)], r.score) for r in found) == bag(expected)
+    )
 
 
 def test_an_altered_licence_is_chained_into_one_span():
@@ -56,7 +58,9 @@ def test_an_altered_licence_is_chained_into_one_span():
 
 def test_pieces_out_of_order_or_far_apart_are_no_licence():
     lines = MIT.splitlines()
-    texts = ["\n".join(reversed(lines)), f" {prose(3, 40)} ".join(lines), "Apache License, Version 1.0"]
+    texts = [
+        "\n".join(reversed(lines)), f" {prose(3, 40)} ".join(lines), "Apache License, Version 1.0"
+    ]
     for found in LicenseScanner().scan(Texts.of(texts)):
         assert found["spans"] == [] and found["score"] < 0.5
 

@@ -31,7 +31,9 @@ def fingerprint_bits(lines: list[str]) -> np.ndarray:
 @given(*[st.lists(st.sampled_from([*"abé", "a longer piece"]), max_size=14).map("".join)] * 2)
 def test_the_edit_test_is_exact(a, b):
     distance = levenshtein(a, b)
-    assert line_dedup.within_edits(a, b, distance) and not line_dedup.within_edits(a, b, distance - 1)
+    assert line_dedup.within_edits(a, b, distance) and not line_dedup.within_edits(
+        a, b, distance - 1
+    )
 
 
 def test_a_fingerprint_is_the_weighted_majority_of_its_distinct_words():
@@ -46,7 +48,10 @@ def test_removed_lines_equal_those_of_all_pairs(spark):
     rows = [
         *odd_rows(),
         (1, "Posted 2019-03-04, by Admin\n\n---\nposted 2021/11/30 by admin.\r\n---\n"),
-        *((10 + i, f"{prose(50 + i, 12)}\n{edited(prose(1, 40), i + 1, i % 4)}") for i in range(40)),
+        *(
+            (10 + i, f"{prose(50 + i, 12)}\n{edited(prose(1, 40), i + 1, i % 4)}")
+            for i in range(40)
+        ),
         (60, " ".join(reversed(words(1, 40)))),
     ]
     docs = frame(spark, rows)
@@ -64,9 +69,13 @@ def test_removed_lines_equal_those_of_all_pairs(spark):
         differing = (bits[a] != bits[b]).reshape(8, 32).sum(axis=1)
         if differing.min() > 0 or differing.sum() > 64:
             return False
-        return lines[a] == lines[b] or 5 * levenshtein(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
+        return lines[a] == lines[b] or 5 * levenshtein(lines[a], lines[b]) <= max(
+            len(lines[a]), len(lines[b])
+        )
 
-    gone = {places[i][:2] for i, first in enumerate(first_connected(len(lines), linked)) if first != i}
+    gone = {
+        places[i][:2] for i, first in enumerate(first_connected(len(lines), linked)) if first != i
+    }
     expected = []
     for row in ordered:
         numbered = list(enumerate(row[1].split("\n")))

@@ -7,7 +7,16 @@ import pytest
 
 from tagtide.llm import linking, near_dedup
 from tagtide.storage.scratch import Workspace
-from tests.llm.corpora import assert_filtered, bag, edited, first_connected, frame, in_order, odd_rows, prose
+from tests.llm.corpora import (
+    assert_filtered,
+    bag,
+    edited,
+    first_connected,
+    frame,
+    in_order,
+    odd_rows,
+    prose,
+)
 
 
 def corpus_rows() -> list:
@@ -41,7 +50,9 @@ def classes_by_all_pairs(rows: list) -> list[int]:
     totals = [sum(vector.values()) for vector in vectors]
 
     def similar(a: int, b: int) -> bool:
-        common = sum(min(vectors[a][s], vectors[b][s]) for s in vectors[a].keys() & vectors[b].keys())
+        common = sum(
+            min(vectors[a][s], vectors[b][s]) for s in vectors[a].keys() & vectors[b].keys()
+        )
         return common / (totals[a] + totals[b] - common) >= 0.8
 
     return first_connected(len(rows), similar)
@@ -52,11 +63,17 @@ def test_classes_equal_those_of_all_pairs(spark):
     rows = in_order(docs)
     firsts = classes_by_all_pairs(rows)
     expected = [
-        (row[0], rows[first][0], firsts.count(first), row == rows[first]) for row, first in zip(rows, firsts)
+        (
+            row[0], rows[first][0], firsts.count(first), row == rows[first]
+        ) for row, first in zip(rows, firsts)
     ]
-    assert {(42, 42, 9, True), (304, 303, 2, False), (305, 305, 1, True), (201, 201, 1, True)} <= set(expected)
+    assert {
+        (42, 42, 9, True), (304, 303, 2, False), (305, 305, 1, True), (201, 201, 1, True)
+    } <= set(expected)
     assert bag(near_dedup.near_duplicate_classes(docs)) == bag(expected)
-    assert_filtered(near_dedup.drop_near_duplicates(docs), docs, [rows[first][0] for first in set(firsts)])
+    assert_filtered(
+        near_dedup.drop_near_duplicates(docs), docs, [rows[first][0] for first in set(firsts)]
+    )
 
 
 @pytest.mark.parametrize("size", [3, 40, 1500])
@@ -74,7 +91,9 @@ def test_no_link_inside_a_bucket_is_lost_to_pivots_or_tiles(spark, monkeypatch,
     monkeypatch.setattr(linking, "SIDE_BYTES", side_bytes)
     choose = random.Random(0)
     values = [choose.choice([0, choose.randrange(250)]) for _ in range(240)]
-    buckets = [[choose.randrange(3), 10 + choose.randrange(4), 20 + choose.randrange(90)] for _ in values]
+    buckets = [
+        [choose.randrange(3), 10 + choose.randrange(4), 20 + choose.randrange(90)] for _ in values
+    ]
     rows = [(node, buckets[node], bytes([value])) for node, value in enumerate(values)]
     items = spark.createDataFrame(rows, "node long, buckets array<long>, payload binary")
 
@@ -86,6 +105,8 @@ def test_no_link_inside_a_bucket_is_lost_to_pivots_or_tiles(spark, monkeypatch,
         component = dict(linking.link_similar(items, comparer, work).collect())
     labels = [component[node] for node in range(len(values))]
     expected = first_connected(
-        len(values), lambda a, b: abs(values[a] - values[b]) <= 2 and bool({*buckets[a]} & {*buckets[b]})
+        len(values), lambda a, b: abs(values[a] - values[b]) <= 2 and bool(
+            {*buckets[a]} & {*buckets[b]}
+        )
     )
     assert [labels.index(label) for label in labels] == expected

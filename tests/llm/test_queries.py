@@ -72,7 +72,9 @@ def test_held_out_labels_are_predicted(spark, data_dir, label):
 def test_held_out_labels_do_not_reach_the_scores(spark, folder, tmp_path, label):
     shutil.copy(f"{folder}/documents.parquet", tmp_path)
     flipped = F.when(in_fold(*queries.HELD_OUT[label]), 1 - F.col(label)).otherwise(F.col(label))
-    read_table(spark, folder, "labels").withColumn(label, flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    read_table(spark, folder, "labels").withColumn(label, flipped).write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
     honest, misled = (
         dict(CLASSIFIERS[label](spark, tables).select("doc_id", "score").collect())
         for tables in (folder, str(tmp_path))
@@ -98,4 +100,6 @@ def test_the_pipeline_takes_odd_rows(spark, folder, tmp_path):
     for name in TABLES[1:]:
         shutil.copy(f"{folder}/{name}.parquet", tmp_path)
     kept = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id")
-    assert bag(kept) == bag((i,) for i in (1001, 1003, 1004, 1005, 1006, 1006, None, -7, 2**62, 1007, 1008))
+    assert bag(kept) == bag(
+        (i,) for i in (1001, 1003, 1004, 1005, 1006, 1006, None, -7, 2**62, 1007, 1008)
+    )

@@ -13,7 +13,9 @@ from tests.llm.corpora import bag, frame, in_order, odd_rows, prose
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from([b"\x00", b"a", b"ab", b"aab", b"\xff"]), max_size=80).map(b"".join))
+@given(
+    st.lists(st.sampled_from([b"\x00", b"a", b"ab", b"aab", b"\xff"]), max_size=80).map(b"".join)
+)
 def test_suffixes_and_common_prefixes_equal_a_plain_sort(text):
     data = np.frombuffer(text, np.uint8)
     order = sorted(range(len(text)), key=lambda i: text[i:])
@@ -65,5 +67,8 @@ def test_crowded_anchors_and_many_shards_and_hops_change_nothing(spark, monkeypa
     monkeypatch.setattr(repeats, "CHUNK_RECORDS", 300)
     monkeypatch.setattr(repeats, "FAN_OUT", 3)
     choose = random.Random(width)
-    rows = [(i, "".join(choose.choices(["ab", "ba", "aab", "é"], k=choose.randint(0, 90)))) for i in range(200)]
+    rows = [
+        (i, "".join(choose.choices(["ab", "ba", "aab", "é"], k=choose.randint(0, 90))))
+        for i in range(200)
+    ]
     assert_equals_plain_scan(frame(spark, rows, partitions=5), width)

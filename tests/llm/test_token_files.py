@@ -24,7 +24,9 @@ def bits_per_id(ids: np.ndarray) -> float:
 
 @pytest.mark.parametrize("name", SEQUENCES)
 def test_blocks_decode_to_their_ids(name):
-    assert range_coder.decode(range_coder.encode(SEQUENCES[name])).tolist() == SEQUENCES[name].tolist()
+    assert (
+        range_coder.decode(range_coder.encode(SEQUENCES[name])).tolist() == SEQUENCES[name].tolist()
+    )
 
 
 def test_blocks_are_independent():
