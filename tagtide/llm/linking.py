@@ -1,7 +1,7 @@
 """Groups of similar items from the buckets of a locality-sensitive hash, without listing pairs.
 
 Two items are linked if they share a bucket and pass an exact comparison. The result is exactly the
-connected components of those links, reached in two rounds:
+connected components of those links, reached in two phases:
 
 1. Each item is compared with the pivot of each of its buckets. That is linear, and already connects
    a flood of near copies.
@@ -24,7 +24,7 @@ from tagtide.storage.scratch import Workspace
 Comparer = Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 
 # A tile has two sides, each of about this many bytes. An item counts as its payload and this much.
-SIDE_BYTES = 4 << 20
+SIDE_BYTES = 1 << 20
 _ITEM_BYTES = 4096
 
 
@@ -105,7 +105,9 @@ def _tile_edges(seats: DataFrame, comparer: Comparer) -> DataFrame:
         for tile in _tiles(batches):
             if edges := list(_spanning_edges(tile, comparer)):
                 a, b = np.array(edges).T
-                yield pa.record_batch({"a": tile["component"].take(a), "b": tile["component"].take(b)})
+                yield pa.record_batch(
+                    {"a": tile["component"].take(a), "b": tile["component"].take(b)}
+                )
 
     kind = seats.schema["component"].dataType.simpleString()
     return (
