@@ -11,8 +11,9 @@ After every id, the weight of each order moves towards the share of that id's pr
 supplied. Coding is sequential within a block, so many blocks are coded side by side as the lanes of
 one array, an id of each per step.
 
-A block is a header (number of ids, bytes of the alphabet, CRC-32 of the ids), the alphabet (the gaps
-between its distinct ids, compressed) and the coder's 32-bit words. All numbers are little-endian.
+A block is a header (number of ids, bytes of the alphabet, CRC-32 of the ids), the alphabet (the
+gaps between its distinct ids, compressed) and the coder's 32-bit words. All numbers are
+little-endian.
 """
 
 import struct
@@ -22,25 +23,29 @@ from collections.abc import Sequence
 import numpy as np
 import zstandard
 
-from tagtide.llm.arrays import distinct, offsets_of
+from tagtide.llm.arrays import distinct, offsets_of, ranges
 
 BLOCK_IDS = 4096
 
 _HEADER = "<HHI"
 
-# Probabilities are parts of 2^22. The range stays between 2^28 and 2^60, and grows a word at a time.
+# Probabilities are parts of 2^22. The range stays between 2^28 and 2^60, and grows a word at a
+# time.
 _PRECISION = 22
 _TOTAL = 1 << _PRECISION
 _FLOOR_BITS = 28
 _WORD_BITS = 32
 
-_PAIR_SLOTS = 4096
+_PAIR_SLOTS = 2048
 _PAIR_MULTIPLIER = 2531
 _LEARNING_RATE = np.float32(1 / 64)
 _MOST_PREDICTED = np.float32(_TOTAL * 0.95)
 _LEAST_PREDICTED = np.float32(_TOTAL * 0.005)
 # Order 0 takes in the ids so far at these steps, often at first and then more rarely.
-_RECOUNTS = frozenset((32, 128, 320, 640, 1152, 1920, 2944))
+_RECOUNTS = frozenset((0, 32, 128, 320, 640, 1152, 1920, 2944))
+# All that is known of a symbol, to be fetched in one access: its count and that of the smaller
+# symbols at the last recount, its count by now, and the symbol that last followed it.
+_ENTRY = np.dtype([(name, np.int16) for name in ("count", "below", "seen", "follower")])
 
 
 class CorruptBlockError(ValueError):
@@ -48,73 +53,82 @@ class CorruptBlockError(ValueError):
 
 
 class _Mixer:
-    """The models of all lanes. A symbol is an id's place in the lanes' alphabets, end to end.
+    """The models of all lanes. A symbol is an id's place in the alphabet of its lane.
 
     A symbol's interval holds the weights of the orders that predict it, then its order-0 share.
+    A shift by 31 turns a sign into a mask, which selects faster than a boolean does.
     """
 
-    def __init__(self, alphabet_sizes: np.ndarray, symbols: np.ndarray):
-        """Row ``step`` of ``symbols`` must be filled in before ``learn`` is called for that step."""
-        self._symbols = symbols
+    def __init__(self, alphabet_sizes: np.ndarray):
+        n_lanes = len(alphabet_sizes)
         self._alphabet_sizes = alphabet_sizes.astype(np.int32)
-        self._first_symbols = offsets_of(alphabet_sizes)[:-1].astype(np.int32)
-        n_lanes, n_symbols = len(alphabet_sizes), int(alphabet_sizes.sum())
-        self._counts = np.ones(n_symbols, np.int32)
-        self._counted = 0
-        self._recount(0)
-
-        # One table holds what followed each symbol and, after that, each lane's hashed pairs.
-        self._followers = np.full(n_symbols + n_lanes * _PAIR_SLOTS, -1, np.int16)
-        self._pair_tables = n_symbols + _PAIR_SLOTS * np.arange(n_lanes)
-        self._contexts = np.stack([self._first_symbols, self._pair_tables])
-        self._previous = np.zeros(n_lanes, np.int32)
+        self._highest_symbols = (alphabet_sizes - 1).astype(np.int16)
+        self._first_entries = offsets_of(alphabet_sizes)[:-1]
+        self._symbol_of_entry = ranges(0, alphabet_sizes).astype(np.int16)
+        self._entries = np.zeros(len(self._symbol_of_entry), _ENTRY)
+        self._entries["seen"], self._entries["follower"] = 1, -1
+        self._packed_entries = self._entries.view(np.int64)
+
+        self._pair_followers = np.full(n_lanes * _PAIR_SLOTS, -1, np.int16)
+        self._first_pairs = _PAIR_SLOTS * np.arange(n_lanes)
+        self._last_entry, self._last_pair = self._first_entries, self._first_pairs
+        self._last_symbol = np.zeros(n_lanes, np.int16)
+        self._guesses = np.full((2, n_lanes), -1, np.int32)
         self._weights = np.full((2, n_lanes), _TOTAL / 8, np.float32)
 
     def predict(self, step: int) -> None:
         if step in _RECOUNTS:
             self._recount(step)
-        followers = self._followers.take(self._contexts)
-        self._is_known = followers >= 0
-        self._guesses = followers + self._first_symbols
-        self._masses = self._weights.astype(np.int32) * self._is_known
-        self._unit = (_TOTAL - self._masses[0] - self._masses[1]) // self._lane_counts
+        self._is_known = ~(self._guesses >> 31)
+        self._masses = self._weights.astype(np.int32) & self._is_known
+        rest = (_TOTAL - self._masses[0] - self._masses[1]).astype(np.float32)
+        self._unit = (rest / self._lane_counts).astype(np.int32)
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold these points."""
         if self._symbol_of_count is None:
-            self._symbol_of_count = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._counts)
-        beyond = point - (self._below.take(self._guesses) - self._lane_below) * self._unit
-        in_order = self._guesses[0] <= self._guesses[1]
-        beyond[0] -= self._masses[1] * ~in_order
-        beyond[1] -= self._masses[0] * in_order
-        passed = np.minimum(np.maximum(beyond, 0), self._masses)
-        count = np.minimum((point - passed[0] - passed[1]) // self._unit, self._lane_counts - 1)
-        return self._symbol_of_count.take(self._lane_below + np.maximum(count, 0))
+            self._symbol_of_count = np.repeat(self._symbol_of_entry, self._entries["count"])
+        guessed = self._packed_entries.take(self._first_entries + self._guesses, mode="clip")
+        beyond = point - guessed.view(_ENTRY)["below"] * self._unit
+        second_is_smaller = (self._guesses[1] - self._guesses[0]) >> 31
+        beyond[0] -= self._masses[1] & second_is_smaller
+        beyond[1] -= self._masses[0] & ~second_is_smaller
+        passed = np.minimum(beyond, self._masses) & ~(beyond >> 31)
+        count = ((point - passed[0] - passed[1]) / self._unit).astype(np.intp)
+        symbol = self._symbol_of_count.take(self._first_counts + count, mode="clip")
+        return np.minimum(symbol, self._highest_symbols)
 
     def learn(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Take in the symbols that came, and return the start and size that their intervals had."""
-        place = symbol.astype(np.intp)
-        before, own = self._masses * (self._guesses < symbol), self._masses * (self._guesses == symbol)
-        below = self._below.take(place)
-        start = (below - self._lane_below) * self._unit + before[0] + before[1]
-        size = (self._below[1:].take(place) - below) * self._unit + own[0] + own[1]
+        at = self._first_entries + symbol
+        pair = self._first_pairs + (self._last_symbol * _PAIR_MULTIPLIER + symbol & _PAIR_SLOTS - 1)
+        self._entries["follower"][self._last_entry] = symbol
+        self._pair_followers[self._last_pair] = symbol
+        self._last_entry, self._last_pair, self._last_symbol = at, pair, symbol
+        packed = self._packed_entries.take(at, mode="clip")
+        entry = packed.view(_ENTRY)
+        entry["seen"] += 1
+        self._packed_entries[at] = packed
+
+        lead = self._guesses - symbol.astype(np.int32)
+        before = self._masses & (lead >> 31)
+        own = (self._masses & (lead - 1 >> 31)) - before
+        start = entry["below"] * self._unit + before[0] + before[1]
+        size = entry["count"] * self._unit + own[0] + own[1]
 
         deserved = own.astype(np.float32) * (_MOST_PREDICTED / size.astype(np.float32))
-        self._weights += (deserved + _LEAST_PREDICTED - self._weights) * _LEARNING_RATE * self._is_known
-        local = symbol - self._first_symbols
-        self._followers.put(self._contexts, local.astype(np.int16))
-        self._contexts[0] = place
-        self._contexts[1] = self._pair_tables + (self._previous * _PAIR_MULTIPLIER + local & _PAIR_SLOTS - 1)
-        self._previous = local
+        rate = (_LEARNING_RATE.view(np.int32) & self._is_known).view(np.float32)
+        self._weights += (deserved + _LEAST_PREDICTED - self._weights) * rate
+        self._guesses[0] = entry["follower"]
+        self._guesses[1] = self._pair_followers.take(pair, mode="clip")
         return start, size
 
     def _recount(self, step: int) -> None:
-        fresh = self._symbols[self._counted : step].ravel()
-        self._counts += np.bincount(fresh, minlength=len(self._counts)).astype(np.int32)
-        self._counted = step
-        self._below = offsets_of(self._counts).astype(np.int32)
-        self._lane_below = self._below[self._first_symbols]
-        self._lane_counts = self._alphabet_sizes + step
+        self._entries["count"] = self._entries["seen"]
+        below = offsets_of(self._entries["count"])[:-1]
+        self._first_counts = below[self._first_entries]
+        self._entries["below"] = below - np.repeat(self._first_counts, self._alphabet_sizes)
+        self._lane_counts = (self._alphabet_sizes + step).astype(np.float32)
         self._symbol_of_count = None
 
 
@@ -132,12 +146,12 @@ def encode(ids: np.ndarray) -> list[bytes]:
         alphabet = distinct(block)
         place_of_id[alphabet] = np.arange(len(alphabet))
         lane[: len(block)] = place_of_id.take(block)
-        gaps = compress(np.diff(alphabet, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes())
+        gaps = compress(
+            np.diff(alphabet, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+        )
         heads.append(struct.pack(_HEADER, len(block), len(gaps), zlib.crc32(block)) + gaps)
         sizes.append(len(alphabet))
-    symbols = places.T.astype(np.int32, order="C")
-    symbols += offsets_of(sizes)[:-1].astype(np.int32)
-    words = _encode_lanes(symbols, np.array(sizes), len(blocks[-1]))
+    words = _encode_lanes(_transposed(places), np.array(sizes), len(blocks[-1]))
     return [head + lane.astype("<u4").tobytes() for head, lane in zip(heads, words)]
 
 
@@ -147,15 +161,23 @@ def decode(blocks: Sequence[bytes]) -> np.ndarray:
         return np.zeros(0, "<u4")
     sizes, checksums, alphabets, words = zip(*map(_parse, blocks))
     symbols = _decode_lanes(words, np.array([len(alphabet) for alphabet in alphabets]), max(sizes))
-    id_of_symbol, offsets = np.concatenate(alphabets), offsets_of(sizes)
+    offsets = offsets_of(sizes)
     ids = np.empty(offsets[-1], "<u4")
-    for lane, (start, stop) in enumerate(zip(offsets, offsets[1:])):
-        ids[start:stop] = id_of_symbol.take(symbols[: stop - start, lane])
+    for lane, (places, start, stop) in enumerate(zip(_transposed(symbols), offsets, offsets[1:])):
+        ids[start:stop] = alphabets[lane].take(places[: stop - start], mode="clip")
         if zlib.crc32(ids[start:stop]) != checksums[lane]:
             raise CorruptBlockError(f"block {lane} fails its checksum")
     return ids
 
 
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """A transposed copy, made in strips that fit the processor's cache."""
+    result = np.empty(matrix.shape[::-1], matrix.dtype)
+    for row in range(0, len(matrix), 16):
+        result[:, row : row + 16] = matrix[row : row + 16].T
+    return result
+
+
 def _parse(block: bytes) -> tuple[int, int, np.ndarray, np.ndarray]:
     try:
         n_ids, gap_bytes, checksum = struct.unpack_from(_HEADER, block)
@@ -170,10 +192,12 @@ def _parse(block: bytes) -> tuple[int, int, np.ndarray, np.ndarray]:
     return n_ids, checksum, np.cumsum(gaps, dtype=np.uint32), words
 
 
-def _encode_lanes(symbols: np.ndarray, alphabet_sizes: np.ndarray, last_size: int) -> list[np.ndarray]:
+def _encode_lanes(
+    symbols: np.ndarray, alphabet_sizes: np.ndarray, last_size: int
+) -> list[np.ndarray]:
     """The words of each column of ``symbols``, of which the last has only ``last_size``."""
     n_steps, n_lanes = symbols.shape
-    mixer = _Mixer(alphabet_sizes, symbols)
+    mixer = _Mixer(alphabet_sizes)
     low, width = np.zeros(n_lanes, np.int64), np.full(n_lanes, 1 << _FLOOR_BITS + _WORD_BITS)
     # Row i holds each lane's i-th word, at first with a carry above its 32 bits.
     words = np.zeros((n_steps * _PRECISION // _WORD_BITS + 4, n_lanes), np.int64)
@@ -204,10 +228,12 @@ def _encode_lanes(symbols: np.ndarray, alphabet_sizes: np.ndarray, last_size: in
     return [words[:size, lane] for lane, size in enumerate(n_words)]
 
 
-def _decode_lanes(words: Sequence[np.ndarray], alphabet_sizes: np.ndarray, n_steps: int) -> np.ndarray:
+def _decode_lanes(
+    words: Sequence[np.ndarray], alphabet_sizes: np.ndarray, n_steps: int
+) -> np.ndarray:
     """A column of symbols per lane. What follows a lane's last symbol has no meaning."""
-    symbols = np.empty((n_steps, len(words)), np.int32)
-    mixer = _Mixer(alphabet_sizes, symbols)
+    symbols = np.empty((n_steps, len(words)), np.int16)
+    mixer = _Mixer(alphabet_sizes)
     stream = np.concatenate([*words, np.zeros(1, np.uint32)])
     next_word = offsets_of([len(lane) for lane in words])[:-1] + 1
     # The first 60 bits are read at once, so all later reads straddle two words.

@@ -55,11 +55,17 @@ class ChunkTokenizer:
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         splitter = self._tokenizer.pre_tokenizer
-        if self._tokenizer.normalizer or not getattr(splitter, "use_regex", False) or splitter.add_prefix_space:
-            raise ValueError("the tokenizer must be byte-level, and must not change or prefix the text")
+        if self._tokenizer.normalizer or not getattr(
+            splitter, "use_regex", False
+        ) or splitter.add_prefix_space:
+            raise ValueError(
+                "the tokenizer must be byte-level, and must not change or prefix the text"
+            )
         # A text that spells out a special token must not be able to forge it.
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.post_processor = None
+        # Chunks come only once, so the library's cache of words would be all cost.
+        self._tokenizer.model._resize_cache(0)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
@@ -134,7 +140,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 if offsets[-1] != len(ids):
                     raise range_coder.CorruptBlockError("a segment's index does not fit its blocks")
                 starts = shard_starts[shard.as_py()] + offset.as_py() + offsets[:-1]
-                columns = {"doc_id": doc_ids.values, "start": starts, "packed_ids": pack_ids(ids, offsets)}
+                columns = {
+                    "doc_id": doc_ids.values, "start": starts, "packed_ids": pack_ids(ids, offsets)
+                }
                 yield from pa.table(columns).to_batches(512)
 
     return segments.mapInArrow(unpack, "doc_id long, start long, packed_ids binary")
@@ -143,7 +151,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 Documents = tuple[pa.Array, np.ndarray, np.ndarray]
 
 
-def _tokenized(batches: Iterable[pa.RecordBatch], definition: str, end_id: int) -> Iterator[Documents]:
+def _tokenized(
+    batches: Iterable[pa.RecordBatch], definition: str, end_id: int
+) -> Iterator[Documents]:
     """Some documents at a time: their ``doc_id``, their sizes and their ids."""
     # A task has one core. The library would start a thread, and a heap, for each of the machine's.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -153,7 +163,9 @@ def _tokenized(batches: Iterable[pa.RecordBatch], definition: str, end_id: int)
         for rows, lists in encode_by_chunk(Texts.of(batch["text"]), tokenizer.encode):
             ids, offsets = from_lists(lists)
             ids = np.insert(ids, offsets[1:], end_id)
-            yield batch["doc_id"][rows], np.diff(offsets) + 1, ids.astype(np.min_scalar_type(ids.max()))
+            yield batch["doc_id"][rows], np.diff(offsets) + 1, ids.astype(
+                np.min_scalar_type(ids.max())
+            )
 
 
 def _segments(parts: Iterable[Documents], segment_ids: int) -> Iterator[Documents]:
