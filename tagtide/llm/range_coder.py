@@ -7,9 +7,9 @@ read alone and damage stays inside it. Three predictions are mixed linearly:
 - order 1: the id that last followed the previous id;
 - order 2: the id that last followed the previous two.
 
-After every id, the weight of each order moves towards the share of that id's probability that it
-supplied. Coding is sequential within a block, so many blocks are coded side by side as the lanes of
-one array, an id of each per step.
+After every seventh id, the weight of each order moves towards the share of that id's probability
+that it supplied. Coding is sequential within a block, so many blocks are coded side by side as the
+lanes of one array, an id of each per step.
 
 A block is a header (number of ids, bytes of the alphabet, CRC-32 of the ids), the alphabet (the
 gaps between its distinct ids, compressed) and the coder's 32-bit words. All numbers are
@@ -38,11 +38,12 @@ _WORD_BITS = 32
 
 _PAIR_SLOTS = 2048
 _PAIR_MULTIPLIER = 2531
-_LEARNING_RATE = np.float32(1 / 64)
+_STEPS_PER_WEIGHING = 7
+_INERTIA = 24
 _MOST_PREDICTED = np.float32(_TOTAL * 0.95)
-_LEAST_PREDICTED = np.float32(_TOTAL * 0.005)
+_LEAST_PREDICTED = _TOTAL // 200
 # Order 0 takes in the ids so far at these steps, often at first and then more rarely.
-_RECOUNTS = frozenset((0, 32, 128, 320, 640, 1152, 1920, 2944))
+_RECOUNTS = frozenset((0, 48, 192, 512, 1152, 2304))
 # All that is known of a symbol, to be fetched in one access: its count and that of the smaller
 # symbols at the last recount, its count by now, and the symbol that last followed it.
 _ENTRY = np.dtype([(name, np.int16) for name in ("count", "below", "seen", "follower")])
@@ -74,13 +75,13 @@ class _Mixer:
         self._last_entry, self._last_pair = self._first_entries, self._first_pairs
         self._last_symbol = np.zeros(n_lanes, np.int16)
         self._guesses = np.full((2, n_lanes), -1, np.int32)
-        self._weights = np.full((2, n_lanes), _TOTAL / 8, np.float32)
+        self._weights = np.full((2, n_lanes), _TOTAL // 8, np.int32)
 
     def predict(self, step: int) -> None:
         if step in _RECOUNTS:
             self._recount(step)
         self._is_known = ~(self._guesses >> 31)
-        self._masses = self._weights.astype(np.int32) & self._is_known
+        self._masses = self._weights & self._is_known
         rest = (_TOTAL - self._masses[0] - self._masses[1]).astype(np.float32)
         self._unit = (rest / self._lane_counts).astype(np.int32)
 
@@ -98,7 +99,7 @@ class _Mixer:
         symbol = self._symbol_of_count.take(self._first_counts + count, mode="clip")
         return np.minimum(symbol, self._highest_symbols)
 
-    def learn(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def learn(self, step: int, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Take in the symbols that came, and return the start and size that their intervals had."""
         at = self._first_entries + symbol
         pair = self._first_pairs + (self._last_symbol * _PAIR_MULTIPLIER + symbol & _PAIR_SLOTS - 1)
@@ -116,9 +117,10 @@ class _Mixer:
         start = entry["below"] * self._unit + before[0] + before[1]
         size = entry["count"] * self._unit + own[0] + own[1]
 
-        deserved = own.astype(np.float32) * (_MOST_PREDICTED / size.astype(np.float32))
-        rate = (_LEARNING_RATE.view(np.int32) & self._is_known).view(np.float32)
-        self._weights += (deserved + _LEAST_PREDICTED - self._weights) * rate
+        if step % _STEPS_PER_WEIGHING == 0:
+            deserved = own.astype(np.float32) * (_MOST_PREDICTED / size.astype(np.float32))
+            wanted = deserved.astype(np.int32) + _LEAST_PREDICTED
+            self._weights += (wanted - self._weights) // _INERTIA & self._is_known
         self._guesses[0] = entry["follower"]
         self._guesses[1] = self._pair_followers.take(pair, mode="clip")
         return start, size
@@ -212,7 +214,7 @@ def _encode_lanes(
 
     for step in range(n_steps):
         mixer.predict(step)
-        start, size = mixer.learn(symbols[step])
+        start, size = mixer.learn(step, symbols[step])
         if step >= last_size:
             start[-1], size[-1] = 0, _TOTAL
         width >>= _PRECISION
@@ -245,7 +247,7 @@ def _decode_lanes(
         mixer.predict(step)
         width >>= _PRECISION
         symbols[step] = mixer.symbol_at((above_low // width).astype(np.int32))
-        start, size = mixer.learn(symbols[step])
+        start, size = mixer.learn(step, symbols[step])
         above_low -= width * start
         width *= size
         lanes = (width < 1 << _FLOOR_BITS).nonzero()[0]
