@@ -42,6 +42,7 @@ _STEPS_PER_WEIGHING = 7
 _INERTIA = 24
 _MOST_PREDICTED = np.float32(_TOTAL * 0.95)
 _LEAST_PREDICTED = _TOTAL // 200
+_MOST_TOGETHER = _TOTAL * 31 // 32
 # Order 0 takes in the ids so far at these steps, often at first and then more rarely.
 _RECOUNTS = frozenset((0, 48, 192, 512, 1152, 2304))
 # All that is known of a symbol, to be fetched in one access: its count and that of the smaller
@@ -121,6 +122,8 @@ class _Mixer:
             deserved = own.astype(np.float32) * (_MOST_PREDICTED / size.astype(np.float32))
             wanted = deserved.astype(np.int32) + _LEAST_PREDICTED
             self._weights += (wanted - self._weights) // _INERTIA & self._is_known
+            # A silent order keeps its weight while the other's grows, so their sum needs a bound.
+            np.minimum(self._weights[0], _MOST_TOGETHER - self._weights[1], out=self._weights[0])
         self._guesses[0] = entry["follower"]
         self._guesses[1] = self._pair_followers.take(pair, mode="clip")
         return start, size

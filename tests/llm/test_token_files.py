@@ -14,6 +14,10 @@ SEQUENCES = {
     "one": np.array([7]),
     "constant": np.full(BLOCK_IDS, 3),
     "all different": RANDOM.permutation(200_000)[: BLOCK_IDS + 1],
+    # Short cycles, in which the two orders gain weight in turn.
+    "stuttering": np.concatenate(
+        [np.tile(np.random.default_rng(n).integers(0, 300, 1 + n % 8), n % 59) for n in range(3000)]
+    ),
     "long tail": np.minimum(RANDOM.zipf(1.3, 5 * BLOCK_IDS - 9), 50_000),
 }
 
