@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from tagtide.llm import corpus
 from tagtide.llm.arrays import from_lists, offsets_of, owners, ranges, slices, to_lists
 from tagtide.llm.batches import Texts
-from tagtide.llm.pretokens import SPLIT_PATTERN, encode_by_chunk, pack_ids
+from tagtide.llm.pretokens import SPLIT_PATTERN, ChunkCache, pack_ids
 
 # A row holds its token and the next one, so that one join finds the pairs that can merge. Of a
 # contracted pair the right row stays. A word without such a pair leaves the recursion as finished.
@@ -69,6 +69,7 @@ class Vocabulary:
         with open(path, "rb") as lines:
             entries = [line.split() for line in lines if line.strip()]
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+        self.n_ids = max(self.ranks.values()) + 1
         self.byte_ids = np.array([self.ranks[bytes([byte])] for byte in range(256)], np.int32)
         merges = [
             (self.ranks[token[:cut]], self.ranks[token[cut:]], rank)
@@ -216,8 +217,9 @@ def _map_ids(
 ) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(Codec(vocabulary)) as codec:
+            cache = ChunkCache(codec.encode, vocabulary.n_ids)
             for batch in batches:
-                for rows, ids in encode_by_chunk(Texts.of(batch["text"]), codec.encode):
+                for rows, ids in cache.encode(Texts.of(batch["text"])):
                     yield pa.record_batch({"doc_id": batch["doc_id"][rows]} | columns(codec, ids))
 
     return corpus.texts(docs).mapInArrow(run, f"doc_id long, {schema}")

@@ -1,4 +1,4 @@
-"""Tokenization of each distinct chunk of a batch, in place of each of its occurrences.
+"""Tokenization of each distinct chunk of text, in place of each of its occurrences.
 
 Byte-level BPE splits a text by a pattern and encodes each match on its own. Two kinds of place are
 a boundary between matches whatever surrounds them: white space after a character that is none, and
@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from tagtide.llm.arrays import from_lists, to_lists
+from tagtide.llm.arrays import GOLDEN, from_lists, offsets_of, ranges, to_lists
 from tagtide.llm.batches import Texts, byte_set
 
 # The split pattern of the byte-level vocabularies.
@@ -23,7 +23,12 @@ _VISIBLE = byte_set(string.ascii_letters + string.digits + string.punctuation, b
 _BEFORE_CUT = (_VISIBLE + 2 * byte_set(string.ascii_letters)).astype(np.uint8)
 _AFTER_CUT = (byte_set(string.whitespace) + 2 * byte_set(string.punctuation)).astype(np.uint8)
 
-_SHARED_BYTES = 32 << 20
+# A chunk is remembered under its own bytes and their number, which fill two 64-bit words.
+_KEY_BYTES = 15
+_MOST_IDS = 8
+_SLOT_BITS = 21
+
+_SLICE_BYTES = 2 << 20
 _ENCODED_BYTES = 256 << 10
 
 
@@ -37,21 +42,59 @@ def pack_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return Texts(ids.astype("<u4").view(np.uint8), 4 * offsets).to_arrow(pa.binary())
 
 
-def encode_by_chunk(
-    texts: Texts, encode: Callable[[Texts], pa.ListArray]
-) -> Iterator[tuple[slice, pa.ListArray]]:
-    """The ids of the texts, some rows at a time. ``encode`` gives the ids of distinct chunks."""
-    for outer, shared in texts.parts(_SHARED_BYTES):
-        rows, chunks, firsts = zip(*((rows, *_chunks(part)) for rows, part in shared.parts()))
-        coded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
-        known = [encode(part) for _, part in Texts.of(coded.dictionary).parts(_ENCODED_BYTES)]
-        known = pa.chunked_array(known, pa.list_(pa.int32())).combine_chunks()
-        done = 0
-        for inner, first_chunks in zip(rows, firsts):
-            ids, offsets = from_lists(known.take(coded.indices[done : done + first_chunks[-1]]))
-            done += first_chunks[-1]
-            placed = slice(outer.start + inner.start, outer.start + inner.stop)
-            yield placed, to_lists(ids, offsets[first_chunks])
+class ChunkCache:
+    """The ids of short chunks in a table of fixed size, where each takes over its hash's slot."""
+
+    def __init__(self, encode: Callable[[Texts], pa.ListArray], n_ids: int):
+        """``encode`` gives the ids, all below ``n_ids``, of chunks that are not in the table."""
+        self._encode = encode
+        self._id_type = np.min_scalar_type(n_ids)
+        # A row is a key and then the ids, each raised by 1 so that 0 stands for none.
+        self._rows = np.zeros((1 << _SLOT_BITS, 2 + self._id_type.itemsize), np.uint64)
+
+    def encode(self, texts: Texts) -> Iterator[tuple[slice, pa.ListArray]]:
+        """The ids of the texts, some rows at a time."""
+        for rows, part in texts.parts(_SLICE_BYTES):
+            is_cut = boundaries(part)
+            is_cut[part.offsets] = True
+            cuts = np.flatnonzero(is_cut)
+            ids, offsets = self._look_up(Texts(part.data, cuts))
+            yield rows, to_lists(ids, offsets[np.searchsorted(cuts, part.offsets)])
+
+    def _look_up(self, chunks: Texts) -> tuple[np.ndarray, np.ndarray]:
+        head, tail, slots = _keys(chunks)
+        found = self._rows.take(slots, axis=0)
+        missed = np.flatnonzero((found[:, 0] != head) | (found[:, 1] != tail))
+        found[:, 0] = found[:, 1] = found[missed] = 0
+        held = found.view(self._id_type)
+        is_id = held != 0
+        sizes = np.bitwise_count(is_id[:, -_MOST_IDS:].view(np.uint64)[:, 0]).astype(np.int64)
+
+        new_ids, new_offsets = self._learn(chunks.to_arrow().take(missed))
+        sizes[missed] = np.diff(new_offsets)
+        offsets = offsets_of(sizes)
+        is_known = np.ones(offsets[-1], dtype=bool)
+        new_places = ranges(offsets[missed], sizes[missed])
+        is_known[new_places] = False
+        ids = np.empty(offsets[-1], np.int32)
+        ids[new_places], ids[is_known] = new_ids, held.take(np.flatnonzero(is_id)) - np.int32(1)
+        return ids, offsets
+
+    def _learn(self, chunks: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and offsets of some chunks. Those that fit are remembered."""
+        coded = chunks.dictionary_encode()
+        different = Texts.of(coded.dictionary)
+        lists = [self._encode(part) for _, part in different.parts(_ENCODED_BYTES)]
+        lists = pa.chunked_array(lists, pa.list_(pa.int32())).combine_chunks()
+        ids, offsets = from_lists(lists)
+
+        head, tail, slots = _keys(different)
+        sizes = np.diff(offsets)
+        fit = np.flatnonzero((np.diff(different.offsets) <= _KEY_BYTES) & (sizes <= _MOST_IDS))
+        held = np.zeros((len(fit), _MOST_IDS), self._id_type)
+        held[np.arange(_MOST_IDS) < sizes[fit, None]] = ids[ranges(offsets[fit], sizes[fit])] + 1
+        self._rows[slots[fit]] = np.column_stack([head[fit], tail[fit], held.view(np.uint64)])
+        return from_lists(lists.take(coded.indices))
 
 
 def boundaries(texts: Texts) -> np.ndarray:
@@ -64,9 +107,15 @@ def boundaries(texts: Texts) -> np.ndarray:
     return is_cut
 
 
-def _chunks(texts: Texts) -> tuple[pa.StringArray, np.ndarray]:
-    """The chunks of the texts, and the offsets of each text's chunks among them."""
-    is_cut = boundaries(texts)
-    is_cut[texts.offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    return Texts(texts.data, cuts).to_arrow(), np.searchsorted(cuts, texts.offsets)
+def _keys(chunks: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The two words of each chunk's key, and its slot. A longer chunk's key is never stored."""
+    sizes = np.minimum(np.diff(chunks.offsets), _KEY_BYTES + 1)
+    padded = np.concatenate([chunks.data, np.zeros(16, np.uint8)])
+    windows = np.ndarray(len(chunks.data), "V16", padded, strides=(1,))
+    keys = windows[chunks.offsets[:-1]].view(np.uint8).reshape(-1, 16)
+    keys &= (255 * np.tri(17, 16, -1, np.uint8)).take(sizes, axis=0)
+    keys[:, _KEY_BYTES] = sizes
+    head, tail = keys.view(np.uint64).T
+    spread = head * GOLDEN
+    spread = ((spread ^ (spread >> np.uint64(32))) + tail) * GOLDEN
+    return head, tail, (spread >> np.uint64(64 - _SLOT_BITS)).view(np.int64)

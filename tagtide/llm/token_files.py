@@ -28,16 +28,17 @@ from tokenizers import Tokenizer
 from tagtide.llm import corpus, range_coder
 from tagtide.llm.arrays import from_lists, offsets_of, to_lists
 from tagtide.llm.batches import Texts
-from tagtide.llm.pretokens import boundaries, encode_by_chunk, pack_ids
+from tagtide.llm.pretokens import ChunkCache, boundaries, pack_ids
 
 SEGMENT_IDS = 8 << 20
 SHARD_BYTES = 32 << 20
 
 SCHEMA = (
-    "shard int, offset long, n_ids long, doc_ids array<long>, sizes array<long>, blocks array<binary>"
+    "shard int, offset long, n_ids long, "
+    "doc_ids array<long>, sizes array<long>, blocks array<binary>"
 )
 
-_JOINED_CHUNKS = 256
+_JOINED_CHUNKS = 32
 
 # Rows take megabytes and do not compress further. Each becomes a row group, and is read alone.
 _WRITE_OPTIONS = {
@@ -67,7 +68,8 @@ class ChunkTokenizer:
         # Chunks come only once, so the library's cache of words would be all cost.
         self._tokenizer.model._resize_cache(0)
         vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.n_ids = max(vocabulary.values()) + 1
+        self._token_bytes = np.zeros(self.n_ids, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def encode(self, chunks: Texts) -> pa.ListArray:
@@ -98,11 +100,11 @@ def write_token_files(
     null id come last, and other columns are ignored.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        definition = file.read()
+        shared = docs.sparkSession.sparkContext.broadcast({"definition": file.read()})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        offset = 0
-        for doc_ids, sizes, ids in _segments(_tokenized(batches, definition, end_id), segment_ids):
+        offset, cache = 0, _cache_of_worker(shared.value)
+        for doc_ids, sizes, ids in _segments(_tokenized(batches, cache, end_id), segment_ids):
             blocks = pa.array(range_coder.encode(ids), pa.binary())
             lists = {"doc_ids": doc_ids, "sizes": sizes, "blocks": blocks}
             columns = {name: to_lists(values, [0, len(values)]) for name, values in lists.items()}
@@ -151,16 +153,22 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 Documents = tuple[pa.Array, np.ndarray, np.ndarray]
 
 
+def _cache_of_worker(shared: dict) -> ChunkCache:
+    """A Python worker keeps a broadcast value from task to task, and with it this cache."""
+    if "cache" not in shared:
+        # A task has one core, but the library would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = ChunkTokenizer(shared["definition"])
+        shared["cache"] = ChunkCache(tokenizer.encode, tokenizer.n_ids)
+    return shared["cache"]
+
+
 def _tokenized(
-    batches: Iterable[pa.RecordBatch], definition: str, end_id: int
+    batches: Iterable[pa.RecordBatch], cache: ChunkCache, end_id: int
 ) -> Iterator[Documents]:
     """Some documents at a time: their ``doc_id``, their sizes and their ids."""
-    # A task has one core. The library would start a thread, and a heap, for each of the machine's.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = None
     for batch in batches:
-        tokenizer = tokenizer or ChunkTokenizer(definition)
-        for rows, lists in encode_by_chunk(Texts.of(batch["text"]), tokenizer.encode):
+        for rows, lists in cache.encode(Texts.of(batch["text"])):
             ids, offsets = from_lists(lists)
             ids = np.insert(ids, offsets[1:], end_id)
             yield batch["doc_id"][rows], np.diff(offsets) + 1, ids.astype(

@@ -5,9 +5,9 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
-from tagtide.llm import bpe
+from tagtide.llm import bpe, pretokens
 from tagtide.llm.batches import Texts
-from tagtide.llm.pretokens import SPLIT_PATTERN, encode_by_chunk, tokenizer_file
+from tagtide.llm.pretokens import SPLIT_PATTERN, ChunkCache, tokenizer_file
 from tagtide.llm.queries import MULTILINGUAL_RANKS
 from tests.llm.corpora import bag, frame, odd_rows, scrambled_texts
 
@@ -25,14 +25,18 @@ def library(vocabulary):
     )
 
 
-def test_ids_equal_the_library_s_at_every_kind_of_boundary(vocabulary, library):
+@pytest.mark.parametrize(("slot_bits", "n_ids"), [(21, 50_256), (5, 200_000)])
+def test_ids_equal_the_library_s_at_every_kind_of_boundary(
+    vocabulary, library, monkeypatch, slot_bits, n_ids
+):
+    monkeypatch.setattr(pretokens, "_SLOT_BITS", slot_bits)
     choose = random.Random(0)
     long_words = ["".join(choose.choices("aebn", k=size)) for size in (127, 128, 129, 3000)]
     texts = [*scrambled_texts(3000), *long_words, "=" * 100, "=" * 1000]
-    encoded = encode_by_chunk(Texts.of(texts), bpe.Codec(vocabulary).encode)
-    assert [
-        row for _, ids in encoded for row in ids.to_pylist()
-    ] == library.encode_ordinary_batch(texts)
+    cache = ChunkCache(bpe.Codec(vocabulary).encode, n_ids)
+    for batch in (texts[:1000], texts, [""], ["the"], ["the"]):
+        found = [row for _, ids in cache.encode(Texts.of(batch)) for row in ids.to_pylist()]
+        assert found == library.encode_ordinary_batch(batch)
 
 
 def test_odd_rows_are_encoded_and_decoded(spark, vocabulary, library):
