@@ -8,7 +8,7 @@ from tagtide.operators import series, tokens
 from tagtide.operators.counts import count_by, span_by, sum_by
 from tagtide.operators.lookup import Lookup
 from tagtide.operators.once import with_column_once
-from tagtide.operators.posts import ALL_HOURS, as_posts, dated, with_slot
+from tagtide.operators.posts import ALL_HOURS, dated, with_slot
 from tagtide.operators.ranking import sort_by_count, top_k_per
 from tagtide.operators.stop_list import StopList
 from tagtide.operators.watchlist import Watchlist
@@ -29,8 +29,8 @@ def event_timeframe(
 
     Occurrences are hash-counted per time string, and only the winner's two ends are sorted.
     """
-    counts = count_by(tokens.hashtag_uses(posts, stop), "hashtag", "created_at", name="uses")
-    counts = materialize(dated(as_posts(counts)))
+    uses = tokens.dated_hashtag_uses(posts, stop)
+    counts = materialize(count_by(uses, "hashtag", "created_at", "ts", "local_ts", name="uses"))
     ends = counts.join(F.broadcast(_leading_span(counts, hours, "uses")), "hashtag")
     started, ended = (
         f"min(created_at) FILTER (WHERE ts = {end})" for end in ("first_ts", "last_ts")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tagtide.analyses import dump_quality, events
 from tagtide.jobs import lists
 from tagtide.jobs.reports import require_inputs
-from tagtide.operators.posts import ALL_HOURS
+from tagtide.operators.posts import ALL_HOURS, as_posts
 from tagtide.sinks.reports import write_field_count, write_lines
 from tagtide.sources import dumps
 from tagtide.sources.stop_files import read_stop_list
@@ -51,7 +51,7 @@ def investigate_event(
     lines = dumps.with_keys(dumps.read_lines(spark, dump_paths))
     decoded = dumps.posts_from_lines(lines, ["created_at", "text", "place"])
     with Workspace(spark) as work:
-        posts = work.store(decoded.select("created_at", "text", "country", "keys"))
+        posts = as_posts(work.store(decoded.select("created_at", "text", "country", "keys")))
         n_fields = dump_quality.count_top_level_fields(posts)
         write_field_count(n_fields, SharedPath(spark, output))
         reported = [_field_row(spark, n_fields)]
