@@ -1,10 +1,11 @@
 """Toxicity scores for texts whose disguises have been undone.
 
-A few words make a text toxic, however long it is. So the features are the presence of each restored
-word and of its stems, and the model is a noisy OR: each feature has its own chance of making a text
-toxic, which for nearly all is 0. Harmless text around an insult cannot lower its score. The
-language model that restores is counted over the whole corpus, and the chances are fitted on a
-bounded sample of labelled rows.
+A few words make a text toxic, however long it is. So the model is a noisy OR: each feature has its
+own chance of making a text toxic, which for nearly all is 0. The terms of a text are its restored
+words and their stems, and a term gives two features: that it is present, and that it recurs. A
+clear insult counts wherever it is present; a term with harmless uses counts where a text dwells on
+it. The language model that restores is counted over the whole corpus, and the chances are fitted on
+a bounded sample of labelled rows.
 
 A score depends on the text alone. A null or empty text gets the score of a text without any cue.
 Without toxic examples, every score is below one half.
@@ -14,20 +15,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.llm import corpus, labelled
-from tagtide.llm.arrays import GOLDEN, distinct, from_lists, mix, octets_of, owners, to_lists
+from tagtide.llm.arrays import GOLDEN, from_lists, mix, octets_of, owners, to_lists
 from tagtide.llm.batches import Texts, map_texts, text_function
 from tagtide.llm.deobfuscation import Restorer
 from tagtide.storage.scratch import Workspace
 
 THRESHOLD = 0.5
 
-# A feature's slot is a hash above three bits of rank, which rises from short stems to whole words.
+# A feature's slot is a hash above four bits of rank, which rises from short stems to whole words,
+# and from a term's recurrence to its mere presence.
 _SLOT_BITS = 31
-_RANKS = 8
+_RANKS = 16
+_PRESENT = 8
+# A term recurs if it has two uses or more, and at least one in this many words.
+_RECURRENCE_WORDS = 256
 _STEM_BYTES = range(4, 9)
 _FILTER_SIZE = 1 << 20
 # Larger slices share more of their words, each of which is decoded once.
@@ -35,29 +40,47 @@ _SLICE_BYTES = 2 << 20
 
 # Examples that agree in this many of their smallest slots are near copies, and count once.
 _SKETCH_SLOTS = 6
-# A feature is a possible cue if its G statistic for occurring in toxic texts exceeds this.
-_MIN_EVIDENCE = 8.0
-# In each iteration, every cue is credited with this much of an example less than it earned.
-_DISCOUNT = 0.125
-_ITERATIONS = 30
-
-
-def features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The hash slots of each text's distinct words and stems, and their offsets."""
+# The G statistics for favouring toxic texts that make a term a possible cue: of its uses, and of
+# either the texts that hold it or those in which it recurs.
+_MIN_EVIDENCE = {"uses": 16.0, "present": 8.0, "recurring": 3.0}
+# A cue is credited with this much of an example less than it earned. So a rare word is not blamed
+# for the one toxic text that nothing else explains.
+_PRESENCE_DISCOUNT = 1.0
+_RECURRENCE_DISCOUNT = 0.25
+_ITERATIONS = 40
+# Insults come together, so a few of them can take all the credit. A word in this many toxic
+# examples and no clean one keeps this chance at least: three such words make a text toxic.
+_CLEAR_EXAMPLES = 5
+_CLEAR_CHANCE = 0.25
+
+
+def features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash slots of each text's features, their uses (0 for a recurrence), and their offsets.
+
+    A word is used once for each different word that it follows, so copied lines add nothing.
+    """
     hashes, words = texts.word_hashes()
-    rows, sizes = owners(words.offsets) << _SLOT_BITS, words.ends - words.starts
-    heads = octets_of(texts.data)[words.starts]
+    rows = owners(words.offsets)
+    before = np.roll(hashes, 1) * (np.diff(rows, prepend=-1) == 0)
+    _, fresh = np.unique(mix(before + rows.view(np.uint64)) + hashes, return_index=True)
+    fresh.sort()
+    rows, hashes, starts = rows[fresh], hashes[fresh], words.starts[fresh]
+    heads, sizes = octets_of(texts.data)[starts], words.ends[fresh] - starts
     stems = [
         (rows[sizes >= size], mix(heads[sizes >= size] << np.uint64(64 - 8 * size)))
         for size in _STEM_BYTES
     ]
-    slots = [
-        row | hashed.view(np.int64) & (1 << _SLOT_BITS) - _RANKS | rank
+    terms = [
+        row << _SLOT_BITS | hashed.view(np.int64) & (1 << _SLOT_BITS) - _RANKS | _PRESENT | rank
         for rank, (row, hashed) in enumerate([*stems, (rows, hashes)])
     ]
-    present = distinct(np.concatenate(slots))
-    offsets = np.searchsorted(present, np.arange(len(texts) + 1) << _SLOT_BITS)
-    return (present % (1 << _SLOT_BITS)).astype(np.int32), offsets
+    slots, uses = np.unique(np.concatenate(terms), return_counts=True)
+    n_words = np.bincount(rows)[slots >> _SLOT_BITS]
+    recurring = np.flatnonzero((uses > 1) & (uses * _RECURRENCE_WORDS >= n_words))
+    slots = np.insert(slots, recurring, slots[recurring] - _PRESENT)
+    uses = np.insert(uses, recurring, 0)
+    offsets = np.searchsorted(slots >> _SLOT_BITS, np.arange(len(texts) + 1))
+    return (slots % (1 << _SLOT_BITS)).astype(np.int32), uses.astype(np.int32), offsets
 
 
 class ToxicityModel(NamedTuple):
@@ -69,7 +92,8 @@ class ToxicityModel(NamedTuple):
     leak: float
 
     def scores(self, texts: Texts) -> pa.DoubleArray:
-        numbers, offsets = _find(self.cues, *features(self.restorer.restore(texts)))
+        slots, _, offsets = features(self.restorer.restore(texts))
+        numbers, offsets = _find(self.cues, slots, offsets)
         return pa.array(_noisy_or(self.chances[numbers], owners(offsets), len(texts), self.leak))
 
 
@@ -78,18 +102,23 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents with a ``label`` (1: toxic) in ``labels``."""
     restorer = Restorer.fit(docs)
+
+    def describe(texts: Texts) -> dict[str, pa.Array]:
+        slots, uses, offsets = features(restorer.restore(texts))
+        return {"slots": to_lists(slots, offsets), "uses": to_lists(uses, offsets)}
+
     with Workspace(docs.sparkSession) as work:
         described = map_texts(
             labelled.examples(docs, labels, max_examples, work),
-            lambda texts: {"slots": to_lists(*features(restorer.restore(texts)))},
-            "slots array<int>",
+            describe,
+            "slots array<int>, uses array<int>",
             _SLICE_BYTES,
         )
         copies = Window.partitionBy("label", F.slice("slots", 1, _SKETCH_SLOTS)).orderBy("doc_id")
         examples = work.store(
             described.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
         )
-        cues = _screen(examples)
+        cues = _screen(examples, work)
 
         @F.arrow_udf("array<int>")
         def cues_in(slots: pa.Array) -> pa.Array:
@@ -99,17 +128,17 @@ def fit_toxicity(
     table = table.sort_by("doc_id")
     numbers, offsets = from_lists(table["cues"].combine_chunks())
     rows, numbers = _most_specific(owners(offsets), numbers, cues % _RANKS)
-    chances, leak = _fit_chances(rows, numbers, table["label"].to_numpy(), len(cues))
+    discounts = np.where(cues & _PRESENT, _PRESENCE_DISCOUNT, _RECURRENCE_DISCOUNT)
+    is_toxic = table["label"].to_numpy()
+    chances, leak = _fit_chances(rows, numbers, is_toxic, discounts)
+    chances = np.maximum(chances, _CLEAR_CHANCE * _clear_words(cues, numbers, is_toxic[rows]))
     return ToxicityModel(restorer, cues[chances > 0], chances[chances > 0], leak)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row, whatever its id: ``doc_id`` and a ``score``, 0 to 1. Other columns are ignored."""
-    return map_texts(
-        corpus.texts(docs), lambda texts: {
-            "score": model.scores(texts)
-        }, "score double", _SLICE_BYTES
-    )
+    rows = corpus.texts(docs)
+    return map_texts(rows, lambda part: {"score": model.scores(part)}, "score double", _SLICE_BYTES)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -119,21 +148,35 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     )
 
 
-def _screen(examples: DataFrame) -> np.ndarray:
+def _screen(examples: DataFrame, work: Workspace) -> np.ndarray:
     """The slots that toxic texts hold significantly more often than their share of all features."""
-    totals = examples.selectExpr("try_divide(sum(label * size(slots)), sum(size(slots)))").first()
-    share = min(totals[0] or 0.5, 0.5)
-    evidence = (
-        f"2 * (toxic * ln(toxic / n / {share}D) + nvl(clean * ln(clean / n / {1 - share}D), 0))"
+    measures = {"uses": "uses", "present": "int(uses > 0)", "recurring": "int(uses = 0)"}
+    terms = work.store(
+        examples.selectExpr("label", "inline(arrays_zip(slots, uses))")
+        .groupBy(F.expr(f"slots | {_PRESENT}").alias("slot"))
+        .agg(
+            *(F.expr(f"sum({sql}) AS {name}") for name, sql in measures.items()),
+            *(F.expr(f"sum(label * {sql}) AS toxic_{name}") for name, sql in measures.items()),
+        )
     )
-    cues = (
-        examples.selectExpr("explode(slots) AS slot", "label")
-        .groupBy("slot")
-        .agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
-        .selectExpr("*", "n - toxic AS clean")
-        .where(f"toxic > n * {share}D AND {evidence} > {_MIN_EVIDENCE}")
+    shares = terms.selectExpr(
+        *(f"try_divide(sum(toxic_{name}), sum({name})) AS {name}" for name in measures)
+    ).first()
+
+    def favours_toxic(name: str) -> Column:
+        toxic, n, share = F.col(f"toxic_{name}"), F.col(name), min(shares[name] or 0.5, 0.5)
+        evidence = 2 * sum(
+            F.zeroifnull(seen * F.ln(F.try_divide(seen, n * expected)))
+            for seen, expected in ((toxic, share), (n - toxic, 1 - share))
+        )
+        return (toxic > n * share) & (evidence > _MIN_EVIDENCE[name])
+
+    slots = F.array(
+        F.when(favours_toxic("present"), F.col("slot")),
+        F.when(favours_toxic("recurring"), F.col("slot") - _PRESENT),
     )
-    return np.sort(cues.select("slot").toArrow()["slot"].to_numpy())
+    cues = terms.where(favours_toxic("uses")).select(F.explode(F.array_compact(slots)))
+    return np.sort(cues.toArrow()[0].to_numpy())
 
 
 def _find(
@@ -160,23 +203,31 @@ def _most_specific(
     return rows[kept], cues[kept]
 
 
+def _clear_words(cues: np.ndarray, numbers: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """Which cues are whole words that occur in several toxic rows and in no clean one."""
+    clean, toxic = (np.bincount(numbers, is_toxic == label, len(cues)) for label in (0, 1))
+    is_word = cues % _RANKS == _PRESENT + len(_STEM_BYTES)
+    return is_word & (clean == 0) & (toxic >= _CLEAR_EXAMPLES)
+
+
 def _noisy_or(chances: np.ndarray, rows: np.ndarray, n_rows: int, leak: float) -> np.ndarray:
     return 1 - (1 - leak) * np.exp(np.bincount(rows, np.log1p(-chances), n_rows))
 
 
 def _fit_chances(
-    rows: np.ndarray, cues: np.ndarray, labels: np.ndarray, n_cues: int
+    rows: np.ndarray, cues: np.ndarray, labels: np.ndarray, discounts: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """Expectation maximisation over the (row, cue) pairs, from each cue's share of toxic rows.
 
     Cues that merely accompany true ones lose their credit to them, and the discount takes the rest.
+    It grows over the first half of the iterations, while the credit is still thinly spread.
     """
-    uses = np.maximum(np.bincount(cues, minlength=n_cues), 1)
-    chances, leak = np.bincount(cues, labels[rows], n_cues) / (uses + 1), 0.01
-    for _ in range(_ITERATIONS):
+    n_cues = len(discounts)
+    n_rows = np.maximum(np.bincount(cues, minlength=n_cues), 1)
+    chances, leak = np.bincount(cues, labels[rows], n_cues) / (n_rows + 1), 0.01
+    for step in range(1, _ITERATIONS + 1):
         surprise = labels / _noisy_or(chances[cues], rows, len(labels), leak)
-        chances = (
-            np.maximum(chances * np.bincount(cues, surprise[rows], n_cues) - _DISCOUNT, 0) / uses
-        )
+        earned = chances * np.bincount(cues, surprise[rows], n_cues)
+        chances = np.maximum(earned - discounts * min(2 * step / _ITERATIONS, 1), 0) / n_rows
         leak = (leak * surprise.sum() + 0.1) / (len(labels) + 1)
     return chances, float(leak)

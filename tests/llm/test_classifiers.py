@@ -89,6 +89,26 @@ def test_unseen_and_disguised_insults_go_and_clean_rows_stay(spark, model):
     assert_filtered(toxicity.drop_toxic(docs, model), docs, [doc_id for doc_id, _ in clean])
 
 
+def test_a_word_with_harmless_uses_counts_only_where_it_recurs(spark):
+    def text(seed: int, times: int) -> str:
+        return " ".join([sentence(seed), *(f"{word} trash" for word in VOCABULARY[:times])])
+
+    def times(i: int) -> int:
+        return {0: 4, 1: 1, 2: 1}.get(i % 8, 0)
+
+    docs = frame(spark, [(i, text(i, times(i))) for i in range(400)])
+    labels = label_frame(spark, [(i, int(times(i) > 1)) for i in range(400)])
+    fitted = toxicity.fit_toxicity(docs, labels)
+    unseen = [text(500, 3), text(501, 1), "\n".join([text(502, 1)] * 5), text(503, 0)]
+    assert (fitted.scores(Texts.of(unseen)).to_numpy() >= 0.5).tolist() == [True, *[False] * 3]
+
+
+def test_a_score_does_not_depend_on_the_neighbouring_texts(model):
+    texts = ["", "idiot idiot", sentence(1, 2), "!", sentence(2), "moron"]
+    alone = [model.scores(Texts.of([text]))[0].as_py() for text in texts]
+    assert model.scores(Texts.of(texts)).to_pylist() == alone
+
+
 def test_odd_rows_score_as_clean(spark, model):
     scores = toxicity.score_toxicity(frame(spark, odd_rows()), model).collect()
     assert bag((row.doc_id, 0 <= row.score < 0.5) for row in scores) == bag(

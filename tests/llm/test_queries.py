@@ -2,6 +2,7 @@
 
 import hashlib
 import shutil
+from functools import cache
 
 import duckdb
 import pyarrow.parquet as pq
@@ -60,16 +61,31 @@ def test_empty_tables_give_no_rows(spark, folder, tmp_path, query):
     assert query(spark, str(tmp_path)).collect() == []
 
 
-@pytest.mark.parametrize("label", CLASSIFIERS)
-def test_held_out_labels_are_predicted(spark, data_dir, label):
-    folder = str(data_dir / "sf0.1")
+@cache
+def held_out_rows(spark, folder: str, label: str):
     scored = CLASSIFIERS[label](spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
-    held_out = scored.where("held_out").withColumn("right", F.expr(f"int(predicted = {label})"))
-    assert held_out.agg(F.avg("right")).first()[0] > 0.97
-    # Junk that is labelled toxic has often lost its insults, so that no reading can tell.
-    legible = held_out.where(f"{label} = 0 OR quality = 1")
-    recalls = legible.groupBy(label).avg("right")
-    assert [recall > 0.95 for _, recall in recalls.collect()] == [True, True]
+    return scored.where("held_out").withColumn("right", F.expr(f"predicted = {label}")).toPandas()
+
+
+LOST_INSULTS = pytest.mark.xfail(
+    strict=True,
+    raises=AssertionError,
+    reason="6 of the 97 held-out toxic documents are junk in which no insult is left",
+)
+
+
+@pytest.mark.parametrize("label", ["quality", pytest.param("toxic", marks=LOST_INSULTS)])
+def test_held_out_labels_are_predicted(spark, data_dir, label):
+    rows = held_out_rows(spark, str(data_dir / "sf0.1"), label)
+    assert (rows.groupby(label).right.mean() > 0.95).tolist() == [True, True]
+
+
+@pytest.mark.parametrize("label", CLASSIFIERS)
+def test_held_out_labels_are_predicted_where_the_text_shows_them(spark, data_dir, label):
+    rows = held_out_rows(spark, str(data_dir / "sf0.1"), label)
+    assert rows.right.mean() > 0.985
+    assert rows[rows[label] == 0].right.mean() > 0.995
+    assert rows[(rows[label] == 1) & (rows.quality == 1)].right.mean() > 0.95
 
 
 @pytest.mark.parametrize("label", CLASSIFIERS)
@@ -86,9 +102,9 @@ def test_held_out_labels_do_not_reach_the_scores(spark, folder, tmp_path, label)
     assert misled == pytest.approx(honest, abs=1e-4)
 
 
-def test_the_pipeline_leaves_clean_distinct_documents(spark, data_dir):
-    # The smaller corpora have only two or three toxic examples of some languages.
-    folder = str(data_dir / "sf0.1")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_pipeline_leaves_clean_distinct_documents(spark, data_dir, scale):
+    folder = str(data_dir / scale)
     encoded = corpus_pipeline.run(spark, folder)
     kept = read_table(spark, folder).join(encoded, "doc_id")
     rows = kept.select("text", "decoded_sha256").collect()
