@@ -1,11 +1,12 @@
 """Lines that recur across a corpus, exactly or with small changes.
 
-A line is normalised to its words, with A-Z lowered and every digit 0. Its SimHash is taken over its
-distinct words, each weighted by its length, and is cut into blocks. By the pigeonhole principle,
-fingerprints that differ in fewer bits than there are blocks agree in a whole block, and many that
-are further apart do too. Lines that share a block are linked if their fingerprints are close
-overall and their edit similarity reaches the threshold. Of each connected group of lines, only the
-first occurrence in the corpus stays.
+A line is normalised to its words, with A-Z lowered and every digit 0. Its SimHash is a vote of its
+distinct words, each weighted by its length, and consists of blocks. By the pigeonhole principle,
+fingerprints that differ in fewer bits than there are blocks agree in a whole block. A word votes in
+only half of the blocks, so the bits that an edit flips crowd into some blocks and spare others.
+Lines that share a block are linked if their fingerprints are close overall and their edit
+similarity reaches the threshold. Of each connected group of lines, only the first occurrence in the
+corpus stays.
 
 Lines end at line feeds. A line without a word is never removed.
 """
@@ -55,12 +56,15 @@ class LineDedup:
     """Edit similarity is 1 minus the Levenshtein distance over the longer line's characters.
 
     More blocks find more pairs. Chance meetings stay rare while ``256 ** block_bytes`` exceeds the
-    number of distinct lines.
+    number of distinct lines; ``block_bytes`` is 7 at most. A word weighs half its bytes. Where the
+    voters of a block weigh less than ``quorum``, all words of the line vote in it, so that a few
+    common words cannot bring unlike lines together.
     """
 
     threshold: float = 0.8
     blocks: int = 8
     block_bytes: int = 4
+    quorum: int = 12
     max_differing_share: float = 0.25
 
 
@@ -88,22 +92,22 @@ class Lines:
         )
         return pc.binary_join(words, b" ").to_pylist()
 
-    def fingerprints(self, n_bytes: int) -> np.ndarray:
-        """One row of bytes per line. A bit is set if the words that have it weigh over half."""
+    def fingerprints(self, settings: LineDedup) -> np.ndarray:
+        """One row of bytes per line. A bit is set if the voters that have it weigh over half.
+
+        The longest words always vote: they are often ids, and all that parts a template's lines.
+        """
         if len(self.key) == 0:
-            return np.zeros((0, n_bytes), np.uint8)
-        features, weights, offsets = self._weighted_words()
-        n_pieces = -(-np.diff(offsets) // _PIECE_WORDS)
-        pieces = np.repeat(offsets[:-1], n_pieces) + _PIECE_WORDS * ranges(0, n_pieces)
-        counters = np.empty((len(pieces), n_bytes), np.uint64)
-        for column in range(n_bytes):
-            if column % 8 == 0:
-                features = mix(features + GOLDEN)
-            votes = (features >> np.uint64(column % 8) & _LOW_BIT_OF_BYTES) * weights
-            counters[:, column] = np.add.reduceat(votes, pieces)
-        ayes = np.add.reduceat(counters.view(np.uint8), offsets_of(n_pieces)[:-1], dtype=np.int32)
-        half = np.add.reduceat(weights, offsets[:-1]).astype(np.int32) // 2
-        return np.packbits(ayes > half[:, None], axis=1)
+            return np.zeros((0, settings.blocks * settings.block_bytes), np.uint8)
+        hashes, weights, offsets = self._weighted_words()
+        is_longest, blocks = weights == _MAX_WEIGHT, []
+        for _ in range(settings.blocks):
+            hashes = mix(hashes + GOLDEN)
+            votes = (hashes.view(np.int64) < 0) | is_longest
+            too_light = np.add.reduceat(weights * votes, offsets[:-1]) < settings.quorum
+            votes |= np.repeat(too_light, np.diff(offsets))
+            blocks.append(_majority(hashes, weights * votes, offsets, settings.block_bytes))
+        return np.hstack(blocks)
 
     def _weighted_words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each line's distinct words, sorted as line number, 32 bits of hash and weight."""
@@ -114,6 +118,21 @@ class Lines:
         return (packed % (1 << 35)).view(np.uint64), (packed & 7).view(np.uint64), offsets
 
 
+def _majority(
+    hashes: np.ndarray, weights: np.ndarray, offsets: np.ndarray, n_bytes: int
+) -> np.ndarray:
+    """Per sequence of hashes, the weighted majority of the low ``n_bytes`` bits of their bytes."""
+    n_pieces = -(-np.diff(offsets) // _PIECE_WORDS)
+    pieces = np.repeat(offsets[:-1], n_pieces) + _PIECE_WORDS * ranges(0, n_pieces)
+    counters = np.empty((len(pieces), n_bytes), np.uint64)
+    for bit in range(n_bytes):
+        votes = (hashes >> np.uint64(bit) & _LOW_BIT_OF_BYTES) * weights
+        counters[:, bit] = np.add.reduceat(votes, pieces)
+    ayes = np.add.reduceat(counters.view(np.uint8), offsets_of(n_pieces)[:-1], dtype=np.int32)
+    half = np.add.reduceat(weights, offsets[:-1]).astype(np.int32) // 2
+    return np.packbits(ayes > half[:, None], axis=1)
+
+
 def block_keys(fingerprints: np.ndarray, settings: LineDedup) -> np.ndarray:
     """For each fingerprint and block, the block's number and bytes as one number."""
     keys = np.tile(np.arange(settings.blocks), (len(fingerprints), 1))
@@ -204,7 +223,7 @@ def _removed_lines(docs: DataFrame, settings: LineDedup) -> DataFrame:
 
 def _block_occurrences(texts: Texts, settings: LineDedup) -> tuple[np.ndarray, Records]:
     lines = Lines(texts)
-    keys = block_keys(lines.fingerprints(settings.blocks * settings.block_bytes), settings)
+    keys = block_keys(lines.fingerprints(settings), settings)
     row, node, number = np.repeat([lines.row, lines.key, lines.number], settings.blocks, axis=1)
     return row, {"key": keys.ravel(), "node": node, "number": number}
 
@@ -215,7 +234,7 @@ def _line_items(docs: DataFrame, places: DataFrame, settings: LineDedup) -> Data
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_slices(batches):
             lines = Lines(texts)
-            prints = lines.fingerprints(settings.blocks * settings.block_bytes)
+            prints = lines.fingerprints(settings)
             payloads = [bytes(bits) + text for bits, text in zip(prints, lines.normalised())]
             buckets = block_keys(prints, settings).tolist()
             yield pa.record_batch({"node": lines.key, "buckets": buckets, "payload": payloads})

@@ -1,6 +1,8 @@
 import re
+from itertools import product
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -23,8 +25,9 @@ def normalise(line: str) -> str:
     return b" ".join(found).decode()
 
 
-def fingerprint_bits(lines: list[str]) -> np.ndarray:
-    return np.unpackbits(line_dedup.Lines(Texts.of(lines)).fingerprints(32), axis=1)
+def fingerprint_bits(lines: list[str], **chosen: int) -> np.ndarray:
+    prints = line_dedup.Lines(Texts.of(lines)).fingerprints(line_dedup.LineDedup(**chosen))
+    return np.unpackbits(prints, axis=1)
 
 
 @settings(max_examples=400, deadline=None, database=None)
@@ -36,12 +39,36 @@ def test_the_edit_test_is_exact(a, b):
     )
 
 
-def test_a_fingerprint_is_the_weighted_majority_of_its_distinct_words():
+def test_without_a_quorum_a_fingerprint_is_the_weighted_majority_of_all_distinct_words():
     for count in (2, 36, 37, 500):
         vocabulary = sorted({*words(count, count), "x" * 40})
         weights = np.array([min((len(word.encode()) + 1) // 2, 7) for word in vocabulary])
         majority = 2 * weights @ fingerprint_bits(vocabulary) > weights.sum()
-        assert (fingerprint_bits([" ".join(vocabulary + vocabulary[:1] * 9)])[0] == majority).all()
+        line = " ".join(vocabulary + vocabulary[:1] * 9)
+        assert (fingerprint_bits([line], quorum=10**6)[0] == majority).all()
+
+
+def test_each_block_is_the_weighted_majority_of_words_that_reach_the_quorum():
+    vocabulary = words(3, 12)
+    weights = np.array([min((len(word.encode()) + 1) // 2, 7) for word in vocabulary])
+    voters = np.array(list(product((0, 1), repeat=len(vocabulary)))) * weights
+    voters = voters[voters.sum(axis=1) >= line_dedup.LineDedup.quorum]
+    majorities = 2 * voters @ fingerprint_bits(vocabulary) > voters.sum(axis=1, keepdims=True)
+    agrees = (majorities == fingerprint_bits([" ".join(vocabulary)])).reshape(-1, 8, 32).all(axis=2)
+    assert agrees.any(axis=0).all() and not agrees.all(axis=1).any()
+
+
+@pytest.mark.parametrize("n_words, share", [(10, 0.7), (20, 0.85), (80, 0.9)])
+def test_lines_that_differ_in_a_word_mostly_share_a_block(n_words, share):
+    lines = [prose(seed, n_words) for seed in range(1, 301)]
+    changed = [edited(line, seed, 1) for seed, line in enumerate(lines, 1000)]
+    bits = fingerprint_bits(lines)
+
+    def meeting(others: np.ndarray) -> float:
+        return (bits == others).reshape(-1, 8, 32).all(axis=2).any(axis=1).mean()
+
+    assert meeting(fingerprint_bits(changed)) > share
+    assert meeting(np.roll(bits, 1, axis=0)) == 0
 
 
 def test_removed_lines_equal_those_of_all_pairs(spark):
@@ -86,4 +113,4 @@ def test_removed_lines_equal_those_of_all_pairs(spark):
 
     removed = {row.doc_id: row.removed_lines for row in found}
     assert (removed[1], removed[10], removed[60]) == ([3], [], [])
-    assert sum(removed[10 + i] == [1] for i in range(40) if i % 4) >= 5
+    assert sum(removed[10 + i] == [1] for i in range(40) if i % 4) >= 15
