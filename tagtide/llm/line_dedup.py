@@ -31,6 +31,7 @@ from tagtide.llm.arrays import (
     owners,
     ranges,
     sequence_hashes,
+    slices,
     to_lists,
 )
 from tagtide.llm.batches import Spans, Texts, byte_map, text_slices
@@ -49,6 +50,8 @@ _ANCHOR = 8
 _MAX_WEIGHT = 7
 _PIECE_WORDS = 255 // _MAX_WEIGHT
 _LOW_BIT_OF_BYTES = np.uint64(0x0101010101010101)
+# The vote passes over its words many times, so it takes as many as fit the processor's cache.
+_CACHED_WORDS = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -97,17 +100,13 @@ class Lines:
 
         The longest words always vote: they are often ids, and all that parts a template's lines.
         """
-        if len(self.key) == 0:
-            return np.zeros((0, settings.blocks * settings.block_bytes), np.uint8)
+        prints = np.empty((len(self.key), settings.blocks * settings.block_bytes), np.uint8)
         hashes, weights, offsets = self._weighted_words()
-        is_longest, blocks = weights == _MAX_WEIGHT, []
-        for _ in range(settings.blocks):
-            hashes = mix(hashes + GOLDEN)
-            votes = (hashes.view(np.int64) < 0) | is_longest
-            too_light = np.add.reduceat(weights * votes, offsets[:-1]) < settings.quorum
-            votes |= np.repeat(too_light, np.diff(offsets))
-            blocks.append(_majority(hashes, weights * votes, offsets, settings.block_bytes))
-        return np.hstack(blocks)
+        for lines in slices(offsets, _CACHED_WORDS):
+            bounds = offsets[lines.start : lines.stop + 1]
+            words = slice(bounds[0], bounds[-1])
+            prints[lines] = _simhash(hashes[words], weights[words], bounds - bounds[0], settings)
+        return prints
 
     def _weighted_words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each line's distinct words, sorted as line number, 32 bits of hash and weight."""
@@ -118,19 +117,32 @@ class Lines:
         return (packed % (1 << 35)).view(np.uint64), (packed & 7).view(np.uint64), offsets
 
 
-def _majority(
-    hashes: np.ndarray, weights: np.ndarray, offsets: np.ndarray, n_bytes: int
+def _simhash(
+    hashes: np.ndarray, weights: np.ndarray, offsets: np.ndarray, settings: LineDedup
 ) -> np.ndarray:
-    """Per sequence of hashes, the weighted majority of the low ``n_bytes`` bits of their bytes."""
-    n_pieces = -(-np.diff(offsets) // _PIECE_WORDS)
-    pieces = np.repeat(offsets[:-1], n_pieces) + _PIECE_WORDS * ranges(0, n_pieces)
-    counters = np.empty((len(pieces), n_bytes), np.uint64)
-    for bit in range(n_bytes):
-        votes = (hashes >> np.uint64(bit) & _LOW_BIT_OF_BYTES) * weights
-        counters[:, bit] = np.add.reduceat(votes, pieces)
-    ayes = np.add.reduceat(counters.view(np.uint8), offsets_of(n_pieces)[:-1], dtype=np.int32)
-    half = np.add.reduceat(weights, offsets[:-1]).astype(np.int32) // 2
-    return np.packbits(ayes > half[:, None], axis=1)
+    """The fingerprints of sequences of weighted hashes, none of them empty."""
+    starts, sizes = offsets[:-1], np.diff(offsets)
+    n_pieces = -(-sizes // _PIECE_WORDS)
+    pieces = np.repeat(starts, n_pieces) + _PIECE_WORDS * ranges(0, n_pieces)
+    first_pieces = offsets_of(n_pieces)
+    is_longest, totals = weights == _MAX_WEIGHT, np.add.reduceat(weights, starts)
+    counters = np.zeros((len(pieces) + 1, settings.block_bytes), np.uint64)
+    blocks = []
+    for _ in range(settings.blocks):
+        hashes = mix(hashes + GOLDEN)
+        is_voter = (hashes.view(np.int64) < 0) | is_longest
+        turnout = np.add.reduceat(weights * is_voter, starts)
+        too_light = turnout < settings.quorum
+        votes = weights * (is_voter | np.repeat(too_light, sizes))
+        for bit in range(settings.block_bytes):
+            bits = hashes >> np.uint64(bit)
+            bits &= _LOW_BIT_OF_BYTES
+            bits *= votes
+            counters[1:, bit] = np.add.reduceat(bits, pieces)
+        running = counters.view(np.uint8).cumsum(axis=0, dtype=np.int32)
+        half = np.where(too_light, totals, turnout).astype(np.int32) // 2
+        blocks.append(np.packbits(np.diff(running[first_pieces], axis=0) > half[:, None], axis=1))
+    return np.hstack(blocks)
 
 
 def block_keys(fingerprints: np.ndarray, settings: LineDedup) -> np.ndarray:
@@ -205,13 +217,24 @@ def _removed_lines(docs: DataFrame, settings: LineDedup) -> DataFrame:
                 [("node", np.int64), ("number", np.int32)],
                 settings.blocks * corpus.total(docs, _N_LINES),
                 counting,
+                with_counts=False,
             )
-            occurrences = work.store(shared.select("node", *corpus.KEY, "number").distinct())
-        examples = occurrences.groupBy("node").agg(F.min(place).alias("first")).select("first.*")
-        items = work.store(_line_items(docs, examples, settings))
+            # A line that shares its blocks only with its own copies needs no comparison.
+            blocks = shared.groupBy("key").agg(F.expr("min(node) < max(node) AS has_rival"))
+            occurrences = work.store(
+                shared.join(counting.store(blocks.where("has_rival")), "key", "left")
+                .groupBy("node", *corpus.KEY, "number")
+                .agg(F.expr("any(has_rival) AS has_rival"))
+            )
+        examples = occurrences.where("has_rival").groupBy("node").agg(F.min(place).alias("first"))
+        items = work.store(_line_items(docs, examples.select("first.*"), settings))
         groups = link_similar(items, lambda payloads: _comparer(payloads, settings), work)
 
-        members = work.store(occurrences.join(groups, "node"))
+        members = work.store(
+            occurrences.join(groups, "node", "left").select(
+                *corpus.KEY, "number", F.coalesce("component", "node").alias("component")
+            )
+        )
         firsts = work.store(members.groupBy("component").agg(F.min(place).alias("first")))
         return materialize_table(
             members.join(firsts, "component")

@@ -40,11 +40,13 @@ def repeated_keys(
     fields: Sequence[tuple[str, type]],
     expected: int,
     work: Workspace,
+    with_counts: bool = True,
 ) -> DataFrame:
     """``key``, ``doc``, ``version``, ``fields`` and ``n``, the key's count, where ``n`` is over 1.
 
     ``extract`` returns for some texts the row number of each occurrence, and its 64-bit ``key`` and
     ``fields``, which are 32-bit or 64-bit numbers. ``expected`` estimates their total number.
+    Without ``with_counts`` there is no ``n``, which saves a join.
     """
     columns = {"key": np.int64, "doc": np.int64, "version": np.int64, **dict(fields), "n": np.int32}
     layout = columns | {"bucket": np.int32}
@@ -79,6 +81,8 @@ def repeated_keys(
         blobs = gathered.mapInArrow(partial(forward, stride), _BLOBS)
     schema = ", ".join(f"{name} long" for name in columns)
     counted = work.store(numbered_groups(blobs, "address", n_buckets).applyInArrow(count, schema))
+    if not with_counts:
+        return counted.where("n >= 0").drop("n")
     totals = counted.where("n < 0").selectExpr("key", "-n AS n")
     return counted.where("n > 0").unionByName(counted.where("n = 0").drop("n").join(totals, "key"))
 
