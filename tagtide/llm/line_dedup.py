@@ -4,9 +4,14 @@ A line is normalised to its words, with A-Z lowered and every digit 0. Its SimHa
 distinct words, each weighted by its length, and consists of blocks. By the pigeonhole principle,
 fingerprints that differ in fewer bits than there are blocks agree in a whole block. A word votes in
 only half of the blocks, so the bits that an edit flips crowd into some blocks and spare others.
-Lines that share a block are linked if their fingerprints are close overall and their edit
-similarity reaches the threshold. Of each connected group of lines, only the first occurrence in the
-corpus stays.
+
+Several edits seldom spare a block, so a line has further keys (see ``edit_keys``): many ordered
+samples of its character n-grams and, if it is short, all that a few deletions leave of it. Lines
+that share any key are linked if their edit similarity reaches the threshold. Of each connected
+group of lines, only the first occurrence in the corpus stays.
+
+Equal lines and similar short ones always meet. Longer ones nearly always do where their edits lie
+in some of the words, and less often where small edits are scattered over most words.
 
 Lines end at line feeds. A line without a word is never removed.
 """
@@ -14,6 +19,7 @@ Lines end at line feeds. A line without a word is never removed.
 import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from os.path import commonprefix
 
 import numpy as np
@@ -35,6 +41,7 @@ from tagtide.llm.arrays import (
     to_lists,
 )
 from tagtide.llm.batches import Spans, Texts, byte_map, text_slices
+from tagtide.llm.edit_keys import TABLES, deletion_keys, sample_keys
 from tagtide.llm.linking import link_similar
 from tagtide.llm.repeats import Records, repeated_keys
 from tagtide.operators.once import with_column_once
@@ -43,8 +50,9 @@ from tagtide.storage.scratch import Workspace, materialize_table
 _NORMAL_BYTE = byte_map(
     (string.ascii_uppercase + string.digits).encode(), (string.ascii_lowercase + "0" * 10).encode()
 )
-_N_LINES = "1 + octet_length(text) - octet_length(replace(text, chr(10)))"
 _ANCHOR = 8
+# A short line has up to about this many keys.
+_SHORT_KEYS = 1024
 
 # Eight counters of one byte are added at once, so a piece of a line may weigh 255 at most.
 _MAX_WEIGHT = 7
@@ -62,13 +70,24 @@ class LineDedup:
     number of distinct lines; ``block_bytes`` is 7 at most. A word weighs half its bytes. Where the
     voters of a block weigh less than ``quorum``, all words of the line vote in it, so that a few
     common words cannot bring unlike lines together.
+
+    Each of the ``sample_passes`` adds 24 samples of ``sample_grams`` n-grams of ``gram_chars``
+    characters. More passes find more pairs; so do fewer or shorter n-grams, with more chance
+    meetings. Among lines of up to ``short_chars`` characters the search is exhaustive.
     """
 
     threshold: float = 0.8
     blocks: int = 8
     block_bytes: int = 4
     quorum: int = 12
-    max_differing_share: float = 0.25
+    sample_passes: int = 6
+    sample_grams: int = 5
+    gram_chars: int = 6
+    short_chars: int = 19
+
+    def edits(self, longer: int) -> int:
+        """How many edits may part two lines, of which the longer has this many characters."""
+        return int(round((1 - self.threshold) * longer, 6))
 
 
 class Lines:
@@ -169,13 +188,18 @@ def within_edits(a: str, b: str, limit: int) -> bool:
     # Bit i says whether the present column of the distance table rises, or falls, at row i.
     all_rows = (1 << len(a)) - 1
     rises, falls = all_rows, 0
-    for character in b:
+    for column, character in enumerate(b, 1):
         equal = places.get(character, 0) | falls
         level = (((equal & rises) + rises) ^ rises) | equal
         grown = (falls | ~(level | rises)) << 1 | 1
         rises, falls = (
             ((level & rises) << 1 | ~(level | grown)) & all_rows, grown & level & all_rows
         )
+        # Distances never fall along a diagonal, so the one that ends in the result bounds it.
+        if column % 16 == 0 and (row := column + len(a) - len(b)) >= 0:
+            above = (1 << row) - 1
+            if column + (rises & above).bit_count() - (falls & above).bit_count() > limit:
+                return False
     return len(b) + rises.bit_count() - falls.bit_count() <= limit
 
 
@@ -210,25 +234,19 @@ def _removed_lines(docs: DataFrame, settings: LineDedup) -> DataFrame:
     spark = docs.sparkSession
     place = F.struct(*corpus.KEY, "number")
     with Workspace(spark) as work:
-        with Workspace(spark) as counting:
-            shared = repeated_keys(
-                docs,
-                lambda texts: _block_occurrences(texts, settings),
-                [("node", np.int64), ("number", np.int32)],
-                settings.blocks * corpus.total(docs, _N_LINES),
-                counting,
-                with_counts=False,
-            )
-            # A line that shares its blocks only with its own copies needs no comparison.
-            blocks = shared.groupBy("key").agg(F.expr("min(node) < max(node) AS has_rival"))
-            occurrences = work.store(
-                shared.join(counting.store(blocks.where("has_rival")), "key", "left")
-                .groupBy("node", *corpus.KEY, "number")
-                .agg(F.expr("any(has_rival) AS has_rival"))
+        with Workspace(spark) as reading:
+            found = reading.store(_occurrences(docs))
+            occurrences = work.store(found.drop("text"))
+            lines = work.store(found.select("node", "text").distinct())
+        buckets = _shared_keys(lines, settings, work).groupBy("node").agg(
+            F.collect_set("key").alias("buckets")
+        )
+        items = work.store(
+            lines.join(work.store(buckets), "node").selectExpr(
+                "node", "buckets", "binary(text) AS payload"
             )
-        examples = occurrences.where("has_rival").groupBy("node").agg(F.min(place).alias("first"))
-        items = work.store(_line_items(docs, examples.select("first.*"), settings))
-        groups = link_similar(items, lambda payloads: _comparer(payloads, settings), work)
+        )
+        groups = link_similar(items, partial(_comparer, settings), work, by_table=False)
 
         members = work.store(
             occurrences.join(groups, "node", "left").select(
@@ -244,47 +262,73 @@ def _removed_lines(docs: DataFrame, settings: LineDedup) -> DataFrame:
         )
 
 
-def _block_occurrences(texts: Texts, settings: LineDedup) -> tuple[np.ndarray, Records]:
-    lines = Lines(texts)
-    keys = block_keys(lines.fingerprints(settings), settings)
-    row, node, number = np.repeat([lines.row, lines.key, lines.number], settings.blocks, axis=1)
-    return row, {"key": keys.ravel(), "node": node, "number": number}
-
-
-def _line_items(docs: DataFrame, places: DataFrame, settings: LineDedup) -> DataFrame:
-    """The lines at some places, each with its blocks, and its fingerprint and text as payload."""
+def _occurrences(docs: DataFrame) -> DataFrame:
+    """Each line with words: its document, ``number``, hash as ``node`` and normalised ``text``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_slices(batches):
+        for ids, texts in text_slices(batches):
             lines = Lines(texts)
-            prints = lines.fingerprints(settings)
-            payloads = [bytes(bits) + text for bits, text in zip(prints, lines.normalised())]
-            buckets = block_keys(prints, settings).tolist()
-            yield pa.record_batch({"node": lines.key, "buckets": buckets, "payload": payloads})
-
-    wanted = places.groupBy(corpus.KEY).agg(F.expr("collect_list(int(number)) AS numbers"))
-    rows = corpus.keyed(docs).join(wanted, corpus.KEY)
-    return (
-        with_column_once(rows, "lines", F.split("text", "\n"))
-        .selectExpr("explode(transform(numbers, i -> lines[i])) AS text")
-        .distinct()
-        .mapInArrow(describe, "node long, buckets array<long>, payload binary")
-    )
+            text = pa.array(lines.normalised(), pa.string())
+            yield pa.record_batch(
+                {name: ids[name].take(lines.row) for name in corpus.KEY}
+                | {"number": lines.number, "node": lines.key, "text": text}
+            )
+
+    rows = corpus.keyed(docs).select(*corpus.KEY, "text")
+    return rows.mapInArrow(describe, "doc long, version long, number long, node long, text string")
+
+
+def _shared_keys(lines: DataFrame, settings: LineDedup, work: Workspace) -> DataFrame:
+    """``node`` and ``key`` where distinct lines share a key. One pass is on disk at a time."""
+
+    def search(texts: DataFrame, extract: Callable, expected: int) -> DataFrame:
+        with Workspace(lines.sparkSession) as counting:
+            shared = repeated_keys(
+                texts, partial(extract, settings), [], expected, counting, with_counts=False
+            )
+            return work.store(shared.selectExpr("doc AS node", "key"))
+
+    texts = lines.selectExpr("node AS doc_id", "text")
+    short = work.store(texts.where(F.length("text") <= settings.short_chars))
+    # Tasks take texts by their bytes, so the padding bounds the keys that are made at once.
+    padded = short.withColumn("text", F.concat("text", F.lit(" " * _SHORT_KEYS)))
+    n_lines = lines.count()
+    passes = [
+        search(texts, _blocks, settings.blocks * n_lines),
+        search(padded, _remnants, _SHORT_KEYS * short.count()),
+        *(
+            search(texts, partial(_samples, seed), TABLES * n_lines)
+            for seed in range(settings.sample_passes)
+        ),
+    ]
+    return reduce(DataFrame.union, passes)
+
+
+def _blocks(settings: LineDedup, texts: Texts) -> tuple[np.ndarray, Records]:
+    return _by_row(block_keys(Lines(texts).fingerprints(settings), settings))
+
+
+def _samples(seed: int, settings: LineDedup, texts: Texts) -> tuple[np.ndarray, Records]:
+    lines = texts.to_arrow().to_pylist()
+    return _by_row(sample_keys(lines, settings.gram_chars, settings.sample_grams, seed))
+
+
+def _remnants(settings: LineDedup, texts: Texts) -> tuple[np.ndarray, Records]:
+    rows, keys = deletion_keys(pc.ascii_rtrim(texts.to_arrow(), " ").to_pylist(), settings.edits)
+    return rows, {"key": keys}
+
+
+def _by_row(keys: np.ndarray) -> tuple[np.ndarray, Records]:
+    return np.repeat(np.arange(len(keys)), keys.shape[1]), {"key": keys.ravel()}
 
 
 def _comparer(
-    payloads: list[bytes], settings: LineDedup
+    settings: LineDedup, payloads: list[bytes]
 ) -> Callable[[int, np.ndarray], np.ndarray]:
-    n_bytes = settings.blocks * settings.block_bytes
-    prints = [int.from_bytes(payload[:n_bytes]) for payload in payloads]
-    lines = [payload[n_bytes:].decode(errors="replace") for payload in payloads]
+    lines = [payload.decode() for payload in payloads]
 
     def alike(one: int, other: int) -> bool:
-        if (prints[one] ^ prints[other]).bit_count() > settings.max_differing_share * 8 * n_bytes:
-            return False
         longer = max(len(lines[one]), len(lines[other]))
-        return within_edits(
-            lines[one], lines[other], int(round((1 - settings.threshold) * longer, 6))
-        )
+        return within_edits(lines[one], lines[other], settings.edits(longer))
 
     return lambda row, others: np.array([alike(row, other) for other in others.tolist()], bool)

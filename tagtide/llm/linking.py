@@ -28,11 +28,14 @@ SIDE_BYTES = 1 << 20
 _ITEM_BYTES = 4096
 
 
-def link_similar(items: DataFrame, comparer: Comparer, work: Workspace) -> DataFrame:
+def link_similar(
+    items: DataFrame, comparer: Comparer, work: Workspace, by_table: bool = True
+) -> DataFrame:
     """``node`` and ``component`` of every item.
 
     ``items`` is a stored table of a unique ``node``, its ``buckets`` as one number for each of the
-    hash's tables, and a binary ``payload``.
+    hash's tables, and a binary ``payload``. Without ``by_table`` an item may list any distinct
+    buckets in any order, and a pair may be compared in each bucket that it shares.
     """
     members = items.selectExpr(
         "node", "explode(buckets) AS bucket", f"octet_length(payload) + {_ITEM_BYTES}L AS weight"
@@ -45,7 +48,10 @@ def link_similar(items: DataFrame, comparer: Comparer, work: Workspace) -> DataF
     groups = work.store(label_components(items.select("node"), edges))
 
     seats = _seats(work.store(followers.where("n > 2").join(groups, "node")), work)
-    edges = work.store(_tile_edges(seats.join(items, "node"), comparer))
+    seated = seats.join(items, "node")
+    if not by_table:
+        seated = seated.withColumn("buckets", F.array("bucket"))
+    edges = work.store(_tile_edges(seated, comparer))
     if edges.isEmpty():
         return groups
     merged = label_components(groups.selectExpr("node AS item", "component AS node"), edges)

@@ -1,5 +1,7 @@
+import random
 import re
-from itertools import product
+from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -90,15 +92,16 @@ def test_removed_lines_equal_those_of_all_pairs(spark):
         if normalise(line)
     ]
     lines = [line for _, _, line in places]
-    bits = fingerprint_bits(lines)
+    letter_pairs = [Counter(pairwise(line)) for line in lines]
 
     def linked(a: int, b: int) -> bool:
-        differing = (bits[a] != bits[b]).reshape(8, 32).sum(axis=1)
-        if differing.min() > 0 or differing.sum() > 64:
+        limit = max(len(lines[a]), len(lines[b])) // 5
+        if abs(len(lines[a]) - len(lines[b])) > limit:
+            return False
+        # An edit breaks two pairs of neighbouring letters at most.
+        if (letter_pairs[a] - letter_pairs[b]).total() > 2 * limit:
             return False
-        return lines[a] == lines[b] or 5 * levenshtein(lines[a], lines[b]) <= max(
-            len(lines[a]), len(lines[b])
-        )
+        return lines[a] == lines[b] or levenshtein(lines[a], lines[b]) <= limit
 
     gone = {
         places[i][:2] for i, first in enumerate(first_connected(len(lines), linked)) if first != i
@@ -113,4 +116,36 @@ def test_removed_lines_equal_those_of_all_pairs(spark):
 
     removed = {row.doc_id: row.removed_lines for row in found}
     assert (removed[1], removed[10], removed[60]) == ([3], [], [])
-    assert sum(removed[10 + i] == [1] for i in range(40) if i % 4) >= 15
+    assert sum(removed[10 + i] == [1] for i in range(40) if i % 4) == 30
+
+
+def missed(spark, pairs: list[tuple[str, str]]) -> int:
+    """Of some pairs of similar lines, each a document, how many keep their second line."""
+    assert all(line_dedup.within_edits(a, b, max(len(a), len(b)) // 5) for a, b in pairs)
+    docs = frame(spark, list(enumerate(map("\n".join, pairs))))
+    found = line_dedup.remove_repeated_lines(docs).collect()
+    return sum(1 not in row.removed_lines for row in found)
+
+
+def test_lines_with_as_many_edited_words_as_the_threshold_allows_are_removed(spark):
+    pairs = []
+    for seed, n_words in enumerate([10, 20, 40, 80] * 75, 1):
+        line = prose(seed, n_words)
+        copies = (edited(line, 1000 + seed, edits) for edits in range(n_words // 3, 0, -1))
+        similar = (copy for copy in copies if line_dedup.within_edits(line, copy, len(line) // 5))
+        pairs.append((line, next(similar)))
+    assert missed(spark, pairs) <= 0.05 * len(pairs)
+
+
+def test_similar_short_lines_and_lines_without_spaces_are_all_removed(spark):
+    # Made-up strings of Latin and Chinese characters, corrupted on purpose for this test.
+    choose, pairs = random.Random(1), []
+    latin, chinese = "abcdefghijklmnopqrstuvwxy", [chr(0x4E00 + i) for i in range(500)]
+    shapes = [*((latin, size, size // 5) for size in range(5, 20)), (chinese, 80, 2)]
+    for alphabet, size, edits in shapes * 10:
+        letters = choose.choices(alphabet, k=size)
+        line = "".join(letters)
+        for place in choose.sample(range(size), edits):
+            letters[place] = choose.choice(["", "z"])
+        pairs.append((line, "".join(letters)))
+    assert missed(spark, pairs) == 0
