@@ -8,7 +8,7 @@ from tagtide.operators import tokens
 from tagtide.operators.counts import count_by
 from tagtide.operators.ranking import top_k_per
 from tagtide.operators.stop_list import StopList
-from tagtide.storage.scratch import materialize, materialize_table
+from tagtide.storage.scratch import Workspace, materialize_table
 
 # With many small classes, adding one for every rare word can drown the telling ones.
 LIGHTER_SMOOTHINGS = (0.3, 0.1)
@@ -18,25 +18,16 @@ def classify_texts(rows: DataFrame, stop: StopList) -> DataFrame:
     """Add ``split`` and ``predicted`` to rows of ``id``, ``text`` and a nullable ``label``.
 
     Labelled rows whose id is divisible by 5 are held out as 'test'. Naive Bayes learns from all
-    words of all other labelled rows, and scores each distinct text once.
+    words of all other labelled rows, and scores every row by its words alone.
     """
     split = "CASE WHEN label IS NULL THEN 'unlabelled' WHEN id % 5 = 0 THEN 'test' ELSE 'train' END"
-    keyed = materialize_table(
-        rows.selectExpr("*", f"{split} AS split", "sha2(text, 256) AS digest")
-    )
-    examples = _worded(keyed.where("split = 'train'"), "label", stop)
-    texts = _worded(keyed.select("digest", "text").distinct(), "digest", stop)
-    smoothing = choose_smoothing(examples, LIGHTER_SMOOTHINGS)
-    scored = NaiveBayes(examples).predict(texts, [smoothing])
-    predictions = materialize_table(scored.selectExpr("digest", "predicted_0 AS predicted"))
-    return keyed.join(predictions, "digest").drop("digest")
-
-
-def _worded(rows: DataFrame, column: str, stop: StopList) -> DataFrame:
-    listed = tokens.extract_words(rows, stop)
-    return materialize(
-        listed.selectExpr(column, "words", "monotonically_increasing_id() AS text_id")
-    )
+    listed = tokens.extract_words(rows.selectExpr("*", f"{split} AS split"), stop)
+    with Workspace(rows.sparkSession) as work:
+        texts = work.store(listed.withColumn("text_id", F.monotonically_increasing_id()))
+        examples = work.store(texts.where("split = 'train'").select("label", "words", "text_id"))
+        smoothing = choose_smoothing(examples, LIGHTER_SMOOTHINGS)
+        scored = NaiveBayes(examples).predict(texts, [smoothing])
+    return scored.drop("text_id").withColumnRenamed("predicted_0", "predicted")
 
 
 def predict_country(posts: DataFrame, stop: StopList) -> DataFrame:

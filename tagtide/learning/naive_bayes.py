@@ -5,18 +5,23 @@ With smoothing ``a``, a text of ``m`` known words scores for a label
     ln(texts of the label) - m * ln(words of the label / a + vocabulary) + sum of ln(1 + count / a)
 
 where the sum runs over the text's words that the label has seen. So only those pairs are stored and
-joined. Among labels that share no word with a text, the best depends on ``m`` alone.
+looked up. Among labels that share no word with a text, the best depends on ``m`` alone.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.functions.sparse import first_highest, summed_weights
 from tagtide.operators.counts import count_by
+from tagtide.operators.list_lookup import RARE, Matches, look_up_elements, owners_of
 from tagtide.operators.lookup import Lookup
 from tagtide.operators.ranking import number_rows, shuffle_partitions
+from tagtide.storage.scratch import Workspace, materialize_table
 
 
 class NaiveBayes:
@@ -26,51 +31,55 @@ class NaiveBayes:
             F.expr("count(1) AS n_texts"), F.expr("sum(size(words)) AS n_words")
         )
         self._labels = Lookup(number_rows(sizes, [F.asc("label")], "code"), "label")
-        uses = self._labels.join(examples).selectExpr("code", "explode(words) AS word")
-        seen = F.expr("collect_list(struct(code, n)) AS seen")
-        self._words = Lookup(count_by(uses, "word", "code").groupBy("word").agg(seen), "word")
+        uses = self._labels.join(examples).selectExpr("code", "explode(words) AS key")
+        seen = F.expr("collect_list(struct(int(code) AS code, n)) AS value")
+        self._words = count_by(uses, "key", "code").repartition("key").groupBy("key").agg(seen)
 
     def predict(self, texts: DataFrame, smoothings: Sequence[float]) -> DataFrame:
-        """For rows of a unique ``text_id`` and ``words``: ``predicted_<i>`` under each smoothing.
+        """For stored rows of a unique ``text_id`` and ``words``: ``predicted_<i>`` per smoothing.
 
-        Unknown words are ignored, ties go to the smaller label, and no examples give null.
+        Unknown words are ignored, ties go to the smaller label, and no examples give null. A text
+        is scored inside one task, so nothing is shuffled or stored per text and label. Its other
+        columns stay, but for ``words``.
         """
         names = self._labels.keyed_by("code")
-        vocabulary, tie_break = max(self._words.n_rows, 1), 1e-7 / (names.n_rows + 1)
-        gains, winners = [], []
-        for i, a in enumerate(smoothings):
-            gains.append(F.expr(f"sum(ln(1 + n / {a!r}D)) AS gain_{i}"))
-            score = f"ln(n_texts) - n_known * ln(n_words / {a!r}D + {vocabulary}) + gain_{i}"
-            winners.append(F.expr(f"max_by(code, {score} - code * {tie_break!r}D) AS code_{i}"))
-        summed = self._evidence(texts).groupBy("text_id", "n_known", "code").agg(*gains)
-        best = names.join(summed).groupBy("text_id").agg(*winners)
-        for i in range(len(smoothings)):
-            named = names.join(best, code=f"code_{i}", label=f"predicted_{i}")
-            best = named.drop(f"code_{i}", "n_texts", "n_words")
-        return texts.join(best, "text_id", "left")
-
-    def _evidence(self, texts: DataFrame) -> DataFrame:
-        """A row per word of a text and label that has seen it ``n`` times, and per fallback."""
-        # While the model fits a broadcast, a text stays in one task and these rows are not
-        # shuffled.
-        uses = texts.repartition(shuffle_partitions(texts), "text_id").selectExpr(
-            "text_id", "posexplode_outer(words) AS (place, word)"
-        )
-        counted = (
-            self._words.join(uses, "left")
-            .selectExpr("* EXCEPT (seen)", "seen IS NOT NULL AS is_known")
-            .selectExpr("*", "count_if(is_known) OVER (PARTITION BY text_id) AS n_known")
-        )
-        labels = "coalesce(seen, array())"
-        return (
-            self._words.join(counted, "left")
-            .withColumn("fallbacks", self._fallbacks().scalar())
-            .selectExpr("text_id", "n_known", f"inline(IF(place > 0, seen, {labels} || fallbacks))")
-        )
+        with Workspace(texts.sparkSession) as work:
+            best = self._best_codes(texts, smoothings, work)
+            for i in range(len(smoothings)):
+                named = names.join(best, "left", code=f"code_{i}", label=f"predicted_{i}")
+                best = named.drop(f"code_{i}", "n_texts", "n_words")
+            return materialize_table(best)
+
+    def _best_codes(
+        self, texts: DataFrame, smoothings: Sequence[float], work: Workspace
+    ) -> DataFrame:
+        words, found = work.store_measured(self._words, vocabulary="greatest(count(1), 1)")
+        rows, match = look_up_elements(texts, "text_id", "words", words, "12L * size(value)", work)
+        sizes = self._labels.table.select("code", "n_texts", "n_words").toArrow().sort_by("code")
+        labels = texts.sparkSession.sparkContext.broadcast(sizes)
+        fallbacks = np.array([row.code for row in self._fallbacks().collect()], np.int64)
+        codes = [f"code_{i}" for i in range(len(smoothings))]
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                winners = _winners(
+                    match(batch), len(batch), labels.value, fallbacks, smoothings, **found
+                )
+                scored = batch.drop_columns(["words", RARE])
+                for name, best in zip(codes, winners):
+                    scored = scored.append_column(name, pa.array(best, mask=best == 0))
+                yield scored
+
+        kept = rows.drop("words", RARE)
+        schema = kept.withColumns(dict.fromkeys(codes, F.lit(None).cast("long"))).schema
+        return rows.repartition(shuffle_partitions(rows), "text_id").mapInArrow(score, schema)
 
     def _fallbacks(self) -> DataFrame:
-        """One list of the labels that can win without a shared word: no other has at least as many
-        texts in fewer words. Their numbers of texts differ, so N examples give under sqrt(2N)."""
+        """The codes of the labels that can win without a shared word.
+
+        No other has at least as many texts in fewer words. Their numbers of texts differ, so N
+        examples give under sqrt(2N).
+        """
         leanest = F.expr("min(struct(n_words, code)) AS leanest")
         larger = "OVER (ORDER BY n_texts DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         return (
@@ -78,10 +87,43 @@ class NaiveBayes:
             .agg(leanest)
             .selectExpr("n_texts", "leanest.*", f"min(leanest.n_words) {larger} AS rival_words")
             .where("rival_words IS NULL OR n_words < rival_words")
-            .selectExpr("collect_list(struct(code, 0L AS n))")
+            .select("code")
         )
 
 
+def _winners(
+    known: Matches,
+    n_rows: int,
+    labels: pa.Table,
+    fallbacks: np.ndarray,
+    smoothings: Sequence[float],
+    vocabulary: int,
+) -> np.ndarray:
+    """Per smoothing and text, the code of the best label. Codes start at 1, and 0 is none."""
+    seen_codes, seen_counts = (field.to_numpy() for field in known.values.flatten().flatten())
+    # Every text ends in one more word, which the fallbacks have seen 0 times.
+    last_word, texts = len(known.values), np.arange(n_rows)
+    ends = np.searchsorted(known.rows, texts, "right")
+    counts = np.append(seen_counts, np.zeros_like(fallbacks))
+    pieces = summed_weights(
+        np.insert(known.rows, ends, texts),
+        np.insert(known.places, ends, last_word),
+        np.append(owners_of(known.values), np.full_like(fallbacks, last_word)),
+        np.append(seen_codes, fallbacks) - 1,
+        [np.log(1 + counts / a) for a in smoothings],
+    )
+    codes, n_texts, n_words = (column.to_numpy() for column in labels.columns)
+    priors = np.log(n_texts) - codes * (1e-7 / (len(codes) + 1))
+    costs = [np.log(n_words / a + vocabulary) for a in smoothings]
+    n_known = np.bincount(known.rows, minlength=n_rows)
+    winners = np.zeros((len(smoothings), n_rows), np.int64)
+    for rows, met, gains in pieces:
+        for best, cost, gain in zip(winners, costs, gains):
+            leaders = first_highest(rows, priors[met] - n_known[rows] * cost[met] + gain)
+            best[rows[leaders]] = codes[met[leaders]]
+    return winners
+
+
 def choose_smoothing(examples: DataFrame, candidates: Sequence[float], folds: int = 5) -> float:
     """Add-one, unless a candidate clearly beats it on a part of the examples that is left out."""
     left_out = f"pmod(xxhash64(words), {folds:d}) = 0"

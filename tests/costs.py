@@ -1,7 +1,7 @@
 """What a block of code makes Spark do: its physical plans, its shuffles and its writes."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -9,6 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from tagtide.storage import scratch
+from tests import samples
+
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -62,3 +65,25 @@ def measured_cost(spark: SparkSession, folder: Path) -> Iterator[Cost]:
             cost.shuffled_bytes += file.stat().st_size
         else:
             cost.written_rows += pq.read_metadata(file).num_rows
+
+
+@contextmanager
+def disk_limit(spark: SparkSession, megabytes: float) -> Iterator[None]:
+    """Expect the block's shuffle files, checkpoints and remaining tables to fit a limit."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    roots = [*disk.localDirsString(), scratch.checkpoint_root(spark)]
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in (f for root in roots for f in Path(root).rglob("*")):
+            with suppress(FileNotFoundError):
+                if file.suffix == ".data" or file.name.startswith("part-"):
+                    found[file] = file.stat().st_size
+        return found
+
+    before, unused = sizes(), "spark.tagtide.unused"
+    with pytest.MonkeyPatch.context() as patch, samples.configured(spark, {unused: "false"}):
+        patch.setattr(scratch, "_SHUFFLE_CLEANUP_SETTING", unused)
+        yield
+    used = sum(size for file, size in sizes().items() if file not in before) / 1e6
+    assert used <= megabytes, f"{used:.1f} MB on disk"
