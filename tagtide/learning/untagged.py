@@ -1,18 +1,23 @@
 """Posts that discuss an event without its hashtag."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.functions.sparse import first_highest, run_starts, summed_weights
 from tagtide.functions.text import hashtag_stem, is_repost
 from tagtide.functions.times import HOUR
 from tagtide.learning.terms import extract_terms
 from tagtide.operators import tokens
 from tagtide.operators.counts import count_by, sum_by
+from tagtide.operators.list_lookup import Matches, as_lists, look_up_elements, owners_of
 from tagtide.operators.lookup import Lookup
 from tagtide.operators.posts import dated, with_slot
-from tagtide.operators.ranking import top_k_per
+from tagtide.operators.ranking import shuffle_partitions
 from tagtide.operators.stop_list import StopList
-from tagtide.storage.scratch import materialize, materialize_measured
+from tagtide.storage.scratch import Workspace, materialize_table
 
 # A term is in an event's vocabulary if at least this many of the event's posts hold it, if it is
 # this many times likelier there than in other tagged posts, and if the log-likelihood ratio of that
@@ -21,6 +26,9 @@ _MIN_TERM_POSTS = 3
 _MIN_LIFT = 3
 _MIN_EVIDENCE = 8
 
+# An hour's posts are scored in shares of about this many.
+_SHARE_POSTS = 50_000
+
 
 def attach_untagged_posts(
     posts: DataFrame, stop: StopList, min_posts: int = 10, min_probability: float = 0.5
@@ -34,44 +42,100 @@ def attach_untagged_posts(
     """
     distinct = dated(posts.where("text IS NOT NULL")).select("id", "ts", "text").distinct()
     listed = extract_terms(tokens.extract_hashtags(with_slot(distinct, HOUR), stop), stop)
-    described = materialize(
-        listed.withColumns(
-            {
-                "post": F.monotonically_increasing_id(),
-                "hashtags": F.array_distinct(F.transform("hashtags", hashtag_stem)),
-                "terms": F.expr("filter(terms, term -> NOT startswith(term, '#'))"),
-            }
+    stemmed = listed.withColumns(
+        {
+            "post": F.monotonically_increasing_id(),
+            "hashtags": F.array_distinct(F.transform("hashtags", hashtag_stem)),
+            "terms": F.expr("filter(terms, term -> NOT startswith(term, '#'))"),
+        }
+    )
+    with Workspace(posts.sparkSession) as work:
+        described = work.store(stemmed)
+        tagged = described.where("size(hashtags) > 0")
+        untagged = described.where("size(hashtags) = 0")
+        vocabulary = work.store(_vocabulary(tagged, min_posts, work))
+        odds = _starting_odds(tagged, vocabulary)
+        best = _likeliest_events(untagged, vocabulary, odds, work).where(
+            f"probability >= {min_probability:f}"
         )
+        attached = best.withColumn("evidence", F.sort_array("evidence")).join(untagged, "post")
+        return materialize_table(
+            attached.select("id", "ts", "text", "event", "probability", "evidence")
+        )
+
+
+def _likeliest_events(
+    untagged: DataFrame, vocabulary: DataFrame, odds: DataFrame, work: Workspace
+) -> DataFrame:
+    """Per ``post`` with a term of an event of its hour: ``event``, ``probability``, ``evidence``.
+
+    A term belongs to ever more events as the feed grows. So a post meets them only inside the task
+    that has its share of the hour, and only the best one leaves it.
+    """
+    told = F.expr("collect_list(struct(event, weight)) AS value")
+    rows, match = look_up_elements(
+        untagged.select("post", "slot", "terms"),
+        "post",
+        "terms",
+        vocabulary.groupBy(F.col("term").alias("key")).agg(told),
+        "12L * size(value) + octet_length(array_join(value.event, ''))",
+        work,
     )
-    tagged = described.where("size(hashtags) > 0")
-    vocabulary = materialize(_vocabulary(tagged, min_posts))
-    untagged = described.where("size(hashtags) = 0")
-    candidates = (
-        untagged.selectExpr("post", "slot", "explode(terms) AS term")
-        .join(vocabulary.hint("merge"), "term")
-        .groupBy("post", "slot", "event")
-        .agg(F.expr("sum(weight) AS weight"), F.expr("sort_array(collect_list(term)) AS evidence"))
+
+    def score(share: pa.Table, events: pa.Table) -> pa.Table:
+        if not len(share) or not len(events):
+            return pa.table({})
+        batch = pa.concat_batches(share.to_batches())
+        return _weigh_events(batch["post"], match(batch), events.sort_by("event"))
+
+    n_shares = F.expr(f"ceil(count(1) / {_SHARE_POSTS}) AS n_shares")
+    hours = Lookup(untagged.groupBy("slot").agg(n_shares), "slot")
+    shares, events = (
+        hours.join(side)
+        .withColumn("share", F.expr(share))
+        .repartition(shuffle_partitions(side), "slot", "share")
+        for side, share in (
+            (rows, "pmod(xxhash64(post), n_shares)"),
+            (work.store(odds), "explode(sequence(0L, n_shares - 1))"),
+        )
     )
-    likely = (
-        _starting_odds(tagged, vocabulary)
-        .join(candidates)
-        .selectExpr("*", "log_odds + weight AS score")
-        .selectExpr("*", "max(greatest(score, 0)) OVER (PARTITION BY post) AS top")
-        .selectExpr("*", "exp(-top) + sum(exp(score - top)) OVER (PARTITION BY post) AS total")
-        .selectExpr("*", "exp(score - top) / total AS probability")
-        .where(f"probability >= {min_probability:f}")
+    return (
+        shares.groupBy("slot", "share")
+        .cogroup(events.groupBy("slot", "share"))
+        .applyInArrow(score, "post long, event string, probability double, evidence array<string>")
     )
-    best = top_k_per(likely, ["post"], "event", 1, by="probability").join(untagged, "post")
-    return best.select("id", "ts", "text", "event", "probability", "evidence")
 
 
-def _vocabulary(tagged: DataFrame, min_posts: int) -> DataFrame:
+def _weigh_events(posts: pa.Array, terms: Matches, events: pa.Table) -> pa.Table:
+    """The likeliest of an hour's ``events`` for its posts. Ties go to the earlier row."""
+    names, weights = terms.values.flatten().flatten()
+    numbers = pc.index_in(names, events["event"].combine_chunks()).fill_null(-1).to_numpy()
+    active = numbers >= 0
+    owners, numbers = owners_of(terms.values)[active], numbers[active]
+    pieces = summed_weights(terms.rows, terms.places, owners, numbers, [weights.to_numpy()[active]])
+    log_odds = events["log_odds"].to_numpy()
+    best, top, probability = np.full(len(posts), -1), np.zeros(len(posts)), np.zeros(len(posts))
+    for rows, met, (weight,) in pieces:
+        scores = log_odds[met] + weight
+        leaders = first_highest(rows, scores)
+        led = rows[leaders]
+        best[led], top[led] = met[leaders], np.maximum(scores[leaders], 0)
+        scaled = np.exp(scores - top[rows])
+        total = np.exp(-top[led]) + np.add.reduceat(scaled, run_starts(rows))
+        probability[led] = scaled[leaders] / total
+    telling = np.isin(terms.places * len(events) + best[terms.rows], owners * len(events) + numbers)
+    evidence = as_lists(terms.rows[telling], terms.keys.take(terms.places[telling]), len(posts))
+    found = pa.table({"post": posts, "probability": probability, "evidence": evidence})
+    return found.filter(best >= 0).add_column(1, "event", events["event"].take(best[best >= 0]))
+
+
+def _vocabulary(tagged: DataFrame, min_posts: int, work: Workspace) -> DataFrame:
     """Per event and term, the log odds that its presence adds: ``weight``, and ``if_absent``.
 
     Reposts are left out and equal posts count once, so that a viral post teaches nothing.
     """
     wordings = tagged.where(~is_repost("text")).select("hashtags", "terms").distinct()
-    wordings, found = materialize_measured(wordings, n="count(1)")
+    wordings, found = work.store_measured(wordings, n="count(1)")
     uses = wordings.selectExpr("terms", "explode(hashtags) AS event")
     events = count_by(uses, "event", name="n_event").where(f"n_event >= {min_posts:d}")
     event_posts = Lookup(events, "event").join(uses)
@@ -93,11 +157,10 @@ def _vocabulary(tagged: DataFrame, min_posts: int) -> DataFrame:
     )
 
 
-def _starting_odds(tagged: DataFrame, vocabulary: DataFrame) -> Lookup:
+def _starting_odds(tagged: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per event and active hour, the ``log_odds`` of a post with none of its terms."""
     hours = Lookup(count_by(tagged, "slot", name="n_hour"), "slot")
     silence = Lookup(sum_by(vocabulary, "event", of="if_absent", name="if_silent"), "event")
     uses = tagged.selectExpr("slot", "explode(hashtags) AS event")
     active = silence.join(hours.join(count_by(uses, "event", "slot")))
-    odds = active.selectExpr("event", "slot", "ln(n / (n_hour - n + 1)) + if_silent AS log_odds")
-    return Lookup(odds, "event", "slot")
+    return active.selectExpr("event", "slot", "ln(n / (n_hour - n + 1)) + if_silent AS log_odds")
