@@ -1,17 +1,26 @@
 """The one post that best stands for a hashtag on a day."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators import tokens
 from tagtide.operators.counts import count_by, sum_by
+from tagtide.operators.list_lookup import RARE, as_lists, look_up_elements
 from tagtide.operators.lookup import Lookup
+from tagtide.operators.ranking import shuffle_partitions
 from tagtide.operators.stop_list import StopList
 from tagtide.storage.scratch import Workspace, materialize_table
 
 _GROUP = ["batch", "hashtag"]
 # Scores this close differ only by rounding, and the first text in code-point order wins.
 _TIE = 1e-9
+# A group is scored in shares of about this many words, and a task takes about this many.
+_SHARE_WORDS = 500_000
+_TASK_WORDS = 2_000_000
 
 
 def typical_posts(posts: DataFrame, stop: StopList) -> DataFrame:
@@ -20,24 +29,15 @@ def typical_posts(posts: DataFrame, stop: StopList) -> DataFrame:
     A cosine with the sum is the mean similarity to all texts of the group, up to a factor, so no
     two texts are ever compared. The group's products also add up to the squared length of its sum.
     """
-    named = posts.where("text IS NOT NULL").withColumn(
-        "digest", F.expr("left(sha2(text, 256), 32)")
+    batches = F.expr("collect_set(batch) AS batches")
+    distinct = posts.where("text IS NOT NULL").groupBy("text").agg(batches)
+    listed = tokens.extract_hashtags(tokens.extract_words(distinct, stop), stop)
+    numbered = listed.where("size(words) > 0").withColumns(
+        {"hashtags": F.array_distinct("hashtags"), "text_id": F.monotonically_increasing_id()}
     )
     with Workspace(posts.sparkSession) as work:
-        worded = tokens.extract_words(named.select("digest", "text").distinct(), stop)
-        texts, found = work.store_measured(worded.where("size(words) > 0"), n="count(1)")
-        members = tokens.hashtag_uses(named, stop, once=True).select(*_GROUP, "digest").distinct()
-        entries = work.store(members.join(_unit_vectors(texts, found["n"]), "digest"))
-        sums = work.store(sum_by(entries, *_GROUP, "word", of="weight", name="total"))
-        products = work.store(
-            sum_by(
-                entries.join(sums, [*_GROUP, "word"]),
-                *_GROUP,
-                "digest",
-                of="weight * total",
-                name="product",
-            )
-        )
+        texts, found = work.store_measured(numbered, n="count(1)")
+        products = work.store(_products(work.store(_vectors(texts, found["n"], work)), found["n"]))
         groups = products.groupBy(_GROUP).agg(
             F.expr("count(1) AS n_texts"), F.expr("max(product) AS best"), F.expr(
                 "sqrt(sum(product)) AS norm"
@@ -46,21 +46,73 @@ def typical_posts(posts: DataFrame, stop: StopList) -> DataFrame:
         return materialize_table(
             products.join(work.store(groups), _GROUP)
             .where(f"(best - product) / norm <= {_TIE}")
-            .join(texts, "digest")
+            .join(texts.where("size(hashtags) > 0"), "text_id")
             .groupBy(*_GROUP, "n_texts")
             .agg(F.expr("min(text) AS text"), F.expr("max(best / norm) AS score"))
         )
 
 
-def _unit_vectors(texts: DataFrame, n_texts: int) -> DataFrame:
-    """``digest``, ``word`` and ``weight`` for the tagged texts, with frequencies from all texts."""
+def _vectors(texts: DataFrame, n_texts: int, work: Workspace) -> DataFrame:
+    """The tagged texts with ``holders``, how many of all texts hold each of their ``words``, and
+    the ``length`` of their TF-IDF vector."""
     holders = count_by(
-        texts.selectExpr("explode(array_distinct(words)) AS word"), "word", name="n_holding"
+        texts.selectExpr("explode(array_distinct(words)) AS key"), "key", name="value"
+    )
+    tagged = texts.where("size(hashtags) > 0").drop("text")
+    rows, match = look_up_elements(tagged, "text_id", "words", holders, "8", work)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = match(batch)
+            n_holding = words.values.to_numpy()
+            uses = words.rows * len(n_holding) + words.places
+            cells, n_uses = np.unique(uses, return_counts=True)
+            owners, places = np.divmod(cells, len(n_holding))
+            raw = n_uses * np.log1p(n_texts / n_holding[places])
+            yield (
+                batch.drop_columns(RARE)
+                .append_column("holders", as_lists(words.rows, n_holding[words.places], len(batch)))
+                .append_column("length", pa.array(np.sqrt(np.bincount(owners, raw * raw))))
+            )
+
+    kept = [f"{name} {kind}" for name, kind in rows.drop(RARE).dtypes]
+    return rows.mapInArrow(weigh, ", ".join([*kept, "holders array<long>, length double"]))
+
+
+def _products(vectors: DataFrame, n_texts: int) -> DataFrame:
+    """Per group and ``text_id``, the ``product`` of its unit vector with the sum of the group's.
+
+    A vector is shuffled whole, to a share of its group, and is taken apart only there. The shares
+    of a large group tell each other their sums, in rows without a ``text_id``.
+    """
+    members = vectors.withColumn("batch", F.explode("batches")).withColumn(
+        "hashtag", F.explode("hashtags")
     )
-    uses = Lookup(holders, "word").join(
-        tokens.tagged(texts).selectExpr("digest", "explode(words) AS word")
+    n_shares = F.expr(f"ceil(sum(size(holders)) / {_SHARE_WORDS}) AS n_shares")
+    large = Lookup(members.groupBy(_GROUP).agg(n_shares).where("n_shares > 1"), *_GROUP)
+    dealt = large.join(members, "left").selectExpr(
+        *_GROUP,
+        "nvl(pmod(xxhash64(text_id), n_shares), 0) AS share",
+        *("n_shares", "text_id", "words", "holders", "length"),
+    )
+    share = [*_GROUP, "share"]
+    weights = f"transform(holders, n -> log1p({n_texts:d} / n) / length)"
+
+    def entries(rows: DataFrame, values: str) -> DataFrame:
+        zipped = f"inline(arrays_zip(words, {values})) AS (word, weight)"
+        return rows.selectExpr(*share, "text_id", zipped)
+
+    sums = sum_by(entries(dealt.where("n_shares > 1"), weights), *share, "word", of="weight")
+    elsewhere = (
+        sums.selectExpr("*", "sum(n) OVER (PARTITION BY batch, hashtag, word) - n AS rest")
+        .where("rest > 0")
+        .selectExpr(*share, "array(word) AS words", "array(rest) AS rests")
     )
-    idf = f"log1p({n_texts:d} / n_holding)"
-    return sum_by(uses.repartition("digest"), "digest", "word", of=idf, name="raw").selectExpr(
-        "digest", "word", "raw / sqrt(sum(raw * raw) OVER (PARTITION BY digest)) AS weight"
+    n_words = members.selectExpr("nvl(sum(size(holders)), 0)").first()[0]
+    n_tasks = max(shuffle_partitions(vectors), n_words // _TASK_WORDS)
+    gathered = dealt.unionByName(elsewhere, allowMissingColumns=True).repartition(n_tasks, *share)
+    totalled = entries(gathered, f"nvl(rests, {weights})").selectExpr(
+        "*", "sum(weight) OVER (PARTITION BY word, hashtag, batch, share) AS total"
     )
+    own = totalled.where("text_id IS NOT NULL")
+    return sum_by(own, *share, "text_id", of="weight * total", name="product").drop("share")
