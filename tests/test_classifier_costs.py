@@ -8,6 +8,7 @@ import pytest
 from tagtide.learning import classifiers
 from tagtide.operators.lookup import BROADCAST_SETTING
 from tests import samples
+from tests.compare import rows
 from tests.costs import disk_limit
 
 
@@ -24,3 +25,23 @@ def test_nothing_is_kept_per_post_and_country(spark, stop):
     with disk_limit(spark, megabytes=4):
         found = classifiers.predict_country(posts, stop)
         assert found.where("predicted = country").count() == 6030
+
+
+@pytest.fixture
+def rated(spark):
+    """Long posts of small talk, each with a hashtag that gives its mood away, and their ratings."""
+    rng, talk = random.Random(1), [f"w{n}" for n in range(8)]
+    moods = [("#sun " * 5, "positive"), ("#hail " * 5, "negative")] * 1000
+    given = [
+        (n, f"{tags}own{n} {' '.join(rng.choices(talk, k=150))}", n, mood)
+        for n, (tags, mood) in enumerate(moods)
+    ]
+    table = samples.frame(spark, "id long, text string, post_id long, sentiment string", given)
+    return table.select("id", "text"), table.select("post_id", "sentiment")
+
+
+def test_nothing_is_kept_per_use_of_a_common_word(spark, stop, rated):
+    posts, verdicts = rated
+    with disk_limit(spark, megabytes=12):
+        found = rows(classifiers.predict_sentiment(posts, stop, verdicts))
+    assert len(found) == 2000 and all(label == guess for _, _, label, _, guess in found)
