@@ -45,3 +45,11 @@ def test_nothing_is_kept_per_use_of_a_common_word(spark, stop, rated):
     with disk_limit(spark, megabytes=12):
         found = rows(classifiers.predict_sentiment(posts, stop, verdicts))
     assert len(found) == 2000 and all(label == guess for _, _, label, _, guess in found)
+
+
+def test_the_mood_of_long_posts_takes_little_disk(spark, stop, rated):
+    posts, verdicts = rated
+    with disk_limit(spark, megabytes=12):
+        scored = classifiers.predict_sentiment(posts, stop, verdicts)
+        moods = sorted(rows(classifiers.hashtag_mood(scored, stop)))
+    assert moods == [("#hail", 1000, 0, 1000, -1.0), ("#sun", 1000, 1000, 0, 1.0)]
