@@ -1,21 +1,32 @@
 """How content spreads: posts through their reposts, and hashtags from account to account."""
 
+import math
+from collections.abc import Iterator
+from typing import Self
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions import text
+from tagtide.functions.sparse import spans_in_pieces
 from tagtide.graphs.forests import find_roots
 from tagtide.operators import tokens
-from tagtide.operators.counts import count_by
-from tagtide.operators.lookup import Lookup
 from tagtide.operators.posts import dated
-from tagtide.operators.ranking import number_rows, top_k_per
+from tagtide.operators.ranking import number_rows, shuffle_partitions, top_k_per
 from tagtide.operators.stop_list import StopList
 from tagtide.storage.scratch import Workspace
 
 # The feed cuts a longer repost to this many characters, of which the last is an ellipsis.
 REPOST_LENGTH = 140
 
+# Mentions and adoptions meet in tiles of at most about this many rows.
+_TILE_ROWS = 2_000_000
+_MIN_SHARES = 3
+
 
 def most_reposted(posts: DataFrame) -> DataFrame:
     """The originals that were reposted, ranked by their number of distinct reposts.
@@ -54,14 +65,12 @@ def hashtag_cascades(posts: DataFrame, stop: StopList) -> DataFrame:
     with Workspace(posts.sparkSession) as work:
         uses = tokens.hashtag_uses(authored, stop)
         adoptions = work.store(uses.groupBy("hashtag", "node").agg(F.expr("min(ts) AS first_ts")))
-        mentions = (
+        mentions = work.store(
             tokens.filter_mentions(tokens.piece_uses(authored.where("contains(text, '@')")))
             .groupBy("node", text.mentioned_handle("token").alias("parent"))
             .agg(F.expr("min(ts) AS since"))
         )
-        sources = _shared_hashtags(mentions, adoptions).where(
-            "parent_ts < first_ts AND since <= first_ts"
-        )
+        sources = _latest_sources(mentions, adoptions)
         parents = top_k_per(sources, ["hashtag", "node"], "parent", 1, by="parent_ts")
         links = adoptions.join(
             parents.select("hashtag", "node", "parent"), ["hashtag", "node"], "left"
@@ -69,22 +78,83 @@ def hashtag_cascades(posts: DataFrame, stop: StopList) -> DataFrame:
         return find_roots(links, "hashtag").withColumnRenamed("node", "handle")
 
 
-def _shared_hashtags(mentions: DataFrame, adoptions: DataFrame) -> DataFrame:
-    """Each mention with every hashtag that both its accounts adopted, and when they did.
+def _latest_sources(mentions: DataFrame, adoptions: DataFrame) -> DataFrame:
+    """For a ``hashtag`` and ``node``, the best ``parent`` within each share of the accounts.
 
-    The hashtags of the account that has fewer are looked up for the other. So an automated account
-    with very many hashtags and very many mentions does not produce their product.
+    Mentions times hashtags grow much faster than the feed, so they never become rows. Accounts and
+    hashtags are hashed into shares instead. A tile holds one share each of the mentioning accounts,
+    the mentioned ones and the hashtags, which also divides a busy account and a popular hashtag.
     """
-    sizes = Lookup(count_by(adoptions, "node"), "node")
-    sized = sizes.join(sizes.join(mentions), node="parent", n="parent_n").selectExpr(
-        "*", "IF(n <= parent_n, node, parent) AS lean", "IF(n <= parent_n, parent, node) AS rich"
+    n_rows = mentions.count() + 2 * adoptions.count()
+    n_shares = max(_MIN_SHARES, math.ceil(math.sqrt(n_rows / _TILE_ROWS)))
+    # Each row names two of the three, and goes to every share of the one that it lacks.
+    links = (
+        mentions.selectExpr("string(NULL) AS hashtag", "node", "parent", "unix_micros(since) AS at")
+        .union(adoptions.selectExpr("hashtag", "node", "NULL", "unix_micros(first_ts)"))
+        .union(adoptions.selectExpr("hashtag", "NULL", "node", "unix_micros(first_ts)"))
+    )
+    tile = " + ".join(
+        f"{n_shares**digit} * IF({name} IS NULL, share, pmod(xxhash64({name}), {n_shares}))"
+        for digit, name in enumerate(["hashtag", "node", "parent"])
     )
     return (
-        sized.join(adoptions.toDF("hashtag", "lean", "lean_ts"), "lean")
-        .join(adoptions.toDF("hashtag", "rich", "rich_ts"), ["hashtag", "rich"])
-        .selectExpr(
-            "*",
-            "IF(lean = node, lean_ts, rich_ts) AS first_ts",
-            "IF(lean = node, rich_ts, lean_ts) AS parent_ts",
-        )
+        links.selectExpr("*", f"explode(sequence(0, {n_shares - 1})) AS share")
+        .selectExpr("* EXCEPT (share)", f"int({tile}) AS tile")
+        .repartitionById(min(n_shares**3, 4 * shuffle_partitions(links)), "tile")
+        .groupBy("tile")
+        .applyInArrow(_tile_sources, "hashtag string, node string, parent string, parent_ts long")
     )
+
+
+def _tile_sources(tile: pa.Table) -> pa.Table:
+    """The latest source in a tile of each of its adoptions, ties by code point.
+
+    For a mention, the hashtags of the account that has fewer are looked up for the other. So an
+    automated account with very many hashtags and very many mentions does not produce their product.
+    """
+    tile = tile.sort_by([("at", "descending"), ("parent", "ascending")])
+    hashtag, node, parent = (
+        pc.index_in(tile[name], tile[name].drop_null().unique()).fill_null(-1).to_numpy()
+        for name in ("hashtag", "node", "parent")
+    )
+    at, mentions = tile["at"].to_numpy(), np.flatnonzero(hashtag < 0)
+    takers, givers = _Adoptions(node, hashtag), _Adoptions(parent, hashtag)
+    takes_fewer = takers.sizes[node[mentions]] <= givers.sizes[parent[mentions]]
+    best = np.full(len(tile), len(tile))
+
+    def offer(mention: np.ndarray, taken: np.ndarray, given: np.ndarray) -> None:
+        in_time = (at[given] < at[taken]) & (at[mention] <= at[taken])
+        np.minimum.at(best, taken[in_time], given[in_time])
+
+    for mention, taken, given in takers.shared_with(givers, mentions[takes_fewer]):
+        offer(mention, taken, given)
+    for mention, given, taken in givers.shared_with(takers, mentions[~takes_fewer]):
+        offer(mention, taken, given)
+    found = np.flatnonzero(best < len(tile))
+    adopters, sources = tile.select(["hashtag", "node"]).take(found), tile.take(best[found])
+    named = adopters.append_column("parent", sources["parent"])
+    return named.append_column("parent_ts", sources["at"])
+
+
+class _Adoptions:
+    """The rows of a tile that have both an account and a hashtag, each a number or -1."""
+
+    def __init__(self, account: np.ndarray, hashtag: np.ndarray):
+        self._account, self._hashtag = account.astype(np.int64), hashtag
+        rows = np.flatnonzero((account >= 0) & (hashtag >= 0))
+        self._rows = rows[np.argsort(self._key(rows, rows))]
+        self._keys = pd.Index(self._key(self._rows, self._rows))
+        self.sizes = np.bincount(account[rows], minlength=account.max() + 1)
+
+    def _key(self, account_rows: np.ndarray, hashtag_rows: np.ndarray) -> np.ndarray:
+        return self._account[account_rows] * len(self._hashtag) + self._hashtag[hashtag_rows]
+
+    def shared_with(self, other: Self, mentions: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The rows of a mention, and of one hashtag's adoption on this side and on the other."""
+        accounts = self._account[mentions]
+        starts, sizes = (np.cumsum(self.sizes) - self.sizes)[accounts], self.sizes[accounts]
+        for piece, positions in spans_in_pieces(mentions, starts, sizes):
+            mention, own = np.repeat(mentions[piece], sizes[piece]), self._rows[positions]
+            places = other._keys.get_indexer(other._key(mention, own))
+            shared = places >= 0
+            yield mention[shared], own[shared], other._rows[places[shared]]

@@ -10,26 +10,28 @@ def find_roots(links: DataFrame, *scope: str) -> DataFrame:
 
     Nodes are unique within the columns ``scope``, and their links form no cycle. In each step a
     node takes over the pointer of the ancestor that it points at. Spark splits the join of a
-    popular one.
+    popular one. Roots take no part in the steps: a pointer that meets no ancestor has arrived.
     """
-    state = links.selectExpr(
-        "*",
-        "coalesce(parent, node) AS root",
-        "int(parent IS NOT NULL) AS depth",
-        "parent IS NULL AS arrived",
-    )
-    stored = None
     with Workspace(links.sparkSession) as work:
+        links = work.store(links)
+        roots = links.where("parent IS NULL").selectExpr("*", "node AS root", "0 AS depth")
+        state = links.where("parent IS NOT NULL").selectExpr(
+            "*", "parent AS root", "1 AS depth", "false AS arrived"
+        )
+        stored = None
         while True:
             stored, found = work.store_measured(state, stored, n_open="count_if(NOT arrived)")
             if found["n_open"] == 0:
-                return materialize_table(stored.drop("arrived"))
+                return materialize_table(roots.union(stored.drop("arrived")))
             ancestors = stored.selectExpr(
                 *scope, "node AS root", "struct(root, depth, arrived) AS onward"
             )
-            jumped = stored.where("NOT arrived").join(ancestors, [*scope, "root"])
+            jumped = stored.where("NOT arrived").join(ancestors, [*scope, "root"], "left")
             state = stored.where("arrived").union(
                 jumped.selectExpr(
-                    *links.columns, "onward.root", "depth + onward.depth", "onward.arrived"
+                    *links.columns,
+                    "nvl(onward.root, root)",
+                    "depth + nvl(onward.depth, 0)",
+                    "nvl(onward.arrived, true)",
                 )
             )
