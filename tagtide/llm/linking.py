@@ -11,6 +11,7 @@ connected components of those links, reached in two phases:
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from tagtide.storage.scratch import Workspace
 
 # Takes some items' payloads, and gives a test of which of several of them are similar to one.
 Comparer = Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]
+# Takes a tile, and gives a test of which of several rows are to be compared with one there.
+Meeting = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
 
 # A tile has two sides, each of about this many bytes. An item counts as its payload and this much.
 SIDE_BYTES = 1 << 20
@@ -35,7 +38,8 @@ def link_similar(
 
     ``items`` is a stored table of a unique ``node``, its ``buckets`` as one number for each of the
     hash's tables, and a binary ``payload``. Without ``by_table`` an item may list any distinct
-    buckets in any order, and a pair may be compared in each bucket that it shares.
+    buckets in any order. Near copies share many of them, so those with the same pivot are then
+    searched together, and a pair is compared once for all of them.
     """
     members = items.selectExpr(
         "node", "explode(buckets) AS bucket", f"octet_length(payload) + {_ITEM_BYTES}L AS weight"
@@ -47,11 +51,15 @@ def link_similar(
     edges = work.store(_pivot_edges(followers, items, comparer))
     groups = work.store(label_components(items.select("node"), edges))
 
-    seats = _seats(work.store(followers.where("n > 2").join(groups, "node")), work)
-    seated = seats.join(items, "node")
+    rivals = followers.where("n > 2")
     if not by_table:
-        seated = seated.withColumn("buckets", F.array("bucket"))
-    edges = work.store(_tile_edges(seated, comparer))
+        rivals = rivals.groupBy("node", "weight", F.col("pivot").alias("bucket")).agg(
+            F.collect_list("bucket").alias("buckets")
+        )
+        items = items.drop("buckets")
+    seats = _seats(work.store(rivals.join(groups, "node")), work)
+    meeting = _first_meeting if by_table else _any_meeting
+    edges = work.store(_tile_edges(seats.join(items, "node"), comparer, meeting))
     if edges.isEmpty():
         return groups
     merged = label_components(groups.selectExpr("node AS item", "component AS node"), edges)
@@ -96,20 +104,21 @@ def _seats(followers: DataFrame, work: Workspace) -> DataFrame:
     side = """if(component = major AND n_major > 0,
                  n_minor + pmod(xxhash64(node), n_major), pmod(xxhash64(node), n_minor))"""
     facing = "sequence(0, n_minor - 1 + if(side < n_minor, n_major, 0))"
+    kept = [name for name in followers.columns if name not in ("weight", "pivot", "n")]
     return (
         followers.join(work.store(buckets), "bucket")
         .selectExpr("*", f"{side} AS side")
-        .selectExpr("node", "component", "bucket", "side", f"explode({facing}) AS facing")
+        .selectExpr(*kept, "side", f"explode({facing}) AS facing")
         .selectExpr("*", "shiftleft(least(side, facing), 32) + greatest(side, facing) AS tile")
     )
 
 
-def _tile_edges(seats: DataFrame, comparer: Comparer) -> DataFrame:
+def _tile_edges(seats: DataFrame, comparer: Comparer, meeting: Meeting) -> DataFrame:
     """Links between components."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in _tiles(batches):
-            if edges := list(_spanning_edges(tile, comparer)):
+            if edges := list(_spanning_edges(tile, comparer, meeting)):
                 a, b = np.array(edges).T
                 yield pa.record_batch(
                     {"a": tile["component"].take(a), "b": tile["component"].take(b)}
@@ -135,16 +144,36 @@ def _tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from open_tile
 
 
-def _spanning_edges(tile: pa.RecordBatch, comparer: Comparer) -> Iterator[tuple[int, int]]:
-    """Pairs of similar rows. A pair is left to the first bucket that its two items share."""
+def _first_meeting(tile: pa.RecordBatch) -> Callable[[int, np.ndarray], np.ndarray]:
+    """With one bucket for each table, a pair is left to the first that its two items share."""
     buckets = tile["buckets"].flatten().to_numpy().reshape(len(tile), -1)
     earlier = buckets[:, : np.argmax(buckets[0] == tile["bucket"][0].as_py())]
+    return lambda row, others: (earlier[others] != earlier[row]).all(axis=1)
+
+
+def _any_meeting(tile: pa.RecordBatch) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Two followers of a pivot are compared if they follow it in the same bucket."""
+    lists = tile["buckets"]
+    buckets = cache(lambda row: set(lists[row].values.to_numpy().tolist()))
+
+    def meet(row: int, others: np.ndarray) -> np.ndarray:
+        apart = [buckets(row).isdisjoint(buckets(other)) for other in others.tolist()]
+        return ~np.array(apart, bool)
+
+    return meet
+
+
+def _spanning_edges(
+    tile: pa.RecordBatch, comparer: Comparer, meeting: Meeting
+) -> Iterator[tuple[int, int]]:
+    """Pairs of similar rows that meet in this tile."""
+    meet = meeting(tile)
     group = tile["component"].dictionary_encode().indices.to_numpy().copy()
     side, facing = tile["side"].to_numpy(), tile["facing"].to_numpy()
     similar = None
     for row in np.flatnonzero(side <= facing):
         others = row + np.flatnonzero((side[row:] == facing[row]) & (group[row:] != group[row]))
-        others = others[(earlier[others] != earlier[row]).all(axis=1)]
+        others = others[meet(row, others)]
         if len(others) == 0:
             continue
         similar = similar or comparer(tile["payload"].to_pylist())
