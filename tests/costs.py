@@ -1,5 +1,6 @@
 """What a block of code makes Spark do: its physical plans, its shuffles and its writes."""
 
+import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
@@ -71,7 +72,9 @@ def measured_cost(spark: SparkSession, folder: Path) -> Iterator[Cost]:
 def disk_limit(spark: SparkSession, megabytes: float) -> Iterator[None]:
     """Expect the block's shuffle files, checkpoints and remaining tables to fit a limit."""
     disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
-    roots = [*disk.localDirsString(), scratch.checkpoint_root(spark)]
+    # Other sessions may write to the shared checkpoint folder, so the block gets its own.
+    shared, own = scratch.checkpoint_root(spark), tempfile.mkdtemp(prefix="tagtide-")
+    roots = [*disk.localDirsString(), own]
 
     def sizes() -> dict[Path, int]:
         found = {}
@@ -84,6 +87,11 @@ def disk_limit(spark: SparkSession, megabytes: float) -> Iterator[None]:
     before, unused = sizes(), "spark.tagtide.unused"
     with pytest.MonkeyPatch.context() as patch, samples.configured(spark, {unused: "false"}):
         patch.setattr(scratch, "_SHUFFLE_CLEANUP_SETTING", unused)
-        yield
+        patch.setattr(scratch, "checkpoint_root", lambda _: own)
+        spark.sparkContext.setCheckpointDir(own)
+        try:
+            yield
+        finally:
+            spark.sparkContext.setCheckpointDir(shared)
     used = sum(size for file, size in sizes().items() if file not in before) / 1e6
     assert used <= megabytes, f"{used:.1f} MB on disk"
