@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.functions import text
 from tagtide.learning.naive_bayes import NaiveBayes, choose_smoothing
 from tagtide.operators import tokens
 from tagtide.operators.counts import count_by
@@ -21,12 +22,14 @@ def classify_texts(rows: DataFrame, stop: StopList) -> DataFrame:
     words of all other labelled rows, and scores every row by its words alone.
     """
     split = "CASE WHEN label IS NULL THEN 'unlabelled' WHEN id % 5 = 0 THEN 'test' ELSE 'train' END"
-    listed = tokens.extract_words(rows.selectExpr("*", f"{split} AS split"), stop)
+    rows = rows.selectExpr("*", f"{split} AS split")
     with Workspace(rows.sparkSession) as work:
-        texts = work.store(listed.withColumn("text_id", F.monotonically_increasing_id()))
-        examples = work.store(texts.where("split = 'train'").select("label", "words", "text_id"))
+        texts = work.store(rows.withColumn("text_id", F.monotonically_increasing_id()))
+        listed = tokens.extract_words(texts.where("split = 'train'"), stop)
+        examples = work.store(listed.select("label", "words", "text_id"))
         smoothing = choose_smoothing(examples, LIGHTER_SMOOTHINGS)
-        scored = NaiveBayes(examples).predict(texts, [smoothing])
+        # The model knows no link or stop word, so it ignores them like any unknown piece.
+        scored = NaiveBayes(examples).predict(texts, [smoothing], text.pieces(F.lower("text")))
     return scored.drop("text_id").withColumnRenamed("predicted_0", "predicted")
 
 

@@ -13,14 +13,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.sparse import first_highest, summed_weights
 from tagtide.operators.counts import count_by
 from tagtide.operators.list_lookup import RARE, Matches, look_up_elements, owners_of
 from tagtide.operators.lookup import Lookup
-from tagtide.operators.ranking import number_rows, shuffle_partitions
+from tagtide.operators.ranking import number_rows
 from tagtide.storage.scratch import Workspace, materialize_table
 
 
@@ -35,26 +35,32 @@ class NaiveBayes:
         seen = F.expr("collect_list(struct(int(code) AS code, n)) AS value")
         self._words = count_by(uses, "key", "code").repartition("key").groupBy("key").agg(seen)
 
-    def predict(self, texts: DataFrame, smoothings: Sequence[float]) -> DataFrame:
+    def predict(
+        self, texts: DataFrame, smoothings: Sequence[float], words: Column | None = None
+    ) -> DataFrame:
         """For stored rows of a unique ``text_id`` and ``words``: ``predicted_<i>`` per smoothing.
 
         Unknown words are ignored, ties go to the smaller label, and no examples give null. A text
         is scored inside one task, so nothing is shuffled or stored per text and label. Its other
-        columns stay, but for ``words``.
+        columns stay, but for ``words``. Given as an expression over those columns, the words are
+        made where they are needed, and take no disk at all.
         """
+        words = F.col("words") if words is None else words
         names = self._labels.keyed_by("code")
         with Workspace(texts.sparkSession) as work:
-            best = self._best_codes(texts, smoothings, work)
+            best = self._best_codes(texts, words, smoothings, work)
             for i in range(len(smoothings)):
                 named = names.join(best, "left", code=f"code_{i}", label=f"predicted_{i}")
                 best = named.drop(f"code_{i}", "n_texts", "n_words")
             return materialize_table(best)
 
     def _best_codes(
-        self, texts: DataFrame, smoothings: Sequence[float], work: Workspace
+        self, texts: DataFrame, words: Column, smoothings: Sequence[float], work: Workspace
     ) -> DataFrame:
-        words, found = work.store_measured(self._words, vocabulary="greatest(count(1), 1)")
-        rows, match = look_up_elements(texts, "text_id", "words", words, "12L * size(value)", work)
+        model, found = work.store_measured(self._words, vocabulary="greatest(count(1), 1)")
+        rows, match = look_up_elements(
+            texts.withColumn("words", words), "text_id", "words", model, "12L * size(value)", work
+        )
         sizes = self._labels.table.select("code", "n_texts", "n_words").toArrow().sort_by("code")
         labels = texts.sparkSession.sparkContext.broadcast(sizes)
         fallbacks = np.array([row.code for row in self._fallbacks().collect()], np.int64)
@@ -72,7 +78,7 @@ class NaiveBayes:
 
         kept = rows.drop("words", RARE)
         schema = kept.withColumns(dict.fromkeys(codes, F.lit(None).cast("long"))).schema
-        return rows.repartition(shuffle_partitions(rows), "text_id").mapInArrow(score, schema)
+        return rows.withColumn("words", words).mapInArrow(score, schema)
 
     def _fallbacks(self) -> DataFrame:
         """The codes of the labels that can win without a shared word.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.counts import count_by, sum_by
 from tagtide.operators.lookup import broadcast_budget
+from tagtide.operators.ranking import partitions_for
 from tagtide.storage.scratch import Workspace
 
 RARE = "_rare"
@@ -42,15 +43,22 @@ def look_up_elements(
     """
     spark = rows.sparkSession
     uses = rows.selectExpr(row_id, f"explode(array_distinct({column})) AS key")
-    used = work.store(count_by(uses, "key", name="n_uses").join(table, "key", "left"))
-    most_rare = _most_uses_beyond_budget(used, value_bytes)
+    row_bytes = f"64L + octet_length(key) + IF(value IS NULL, 0, {value_bytes})"
+    used, sizes = work.store_measured(
+        count_by(uses, "key", name="n_uses").join(table, "key", "left"),
+        known=f"nvl(sum(IF(value IS NULL, 0, {row_bytes})), 0)",
+        lists="nvl(sum(n_uses * (16 + octet_length(key))), 0)",
+    )
+    # Keys without a value take room only to stay out of the shuffle, if there has to be one.
+    fits = sizes["known"] <= broadcast_budget(spark)
+    most_rare = 0 if fits else _most_uses_beyond_budget(used, row_bytes)
     common = used.where(f"n_uses > {most_rare:d}").select("key", "value")
     shared = spark.sparkContext.broadcast(common.where("value IS NOT NULL").toArrow())
     rare = used.where(f"n_uses <= {most_rare:d} AND value IS NOT NULL")
     carried = (
         uses.join(F.broadcast(common.select("key")), "key", "anti")
         .join(rare.hint("merge"), "key")
-        .repartition(row_id)
+        .repartition(partitions_for(rows, sizes["lists"]), row_id)
         .groupBy(row_id)
         .agg(F.expr(f"collect_list(struct(key, value)) AS {RARE}"))
     )
@@ -61,9 +69,8 @@ def look_up_elements(
     return rows, partial(_match, shared, column)
 
 
-def _most_uses_beyond_budget(used: DataFrame, value_bytes: str) -> int:
+def _most_uses_beyond_budget(used: DataFrame, row_bytes: str) -> int:
     """The uses of the first key that does not fit, or 0. N uses have under sqrt(2N) counts."""
-    row_bytes = f"64L + octet_length(key) + IF(value IS NULL, 0, {value_bytes})"
     room = broadcast_budget(used.sparkSession)
     for n_uses, size in sorted(sum_by(used, "n_uses", of=row_bytes).collect(), reverse=True):
         room -= size

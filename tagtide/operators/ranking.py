@@ -13,6 +13,7 @@ from tagtide.storage.scratch import materialize, materialize_measured
 # monotonically_increasing_id puts the partition above these bits and the row number in them.
 _ROW_BITS = 33
 _COPIES_PER_TASK = 100_000
+_BYTES_PER_TASK = 64 * 1024 * 1024
 
 
 def largest_first(item: str, by: str = "n") -> list[Column]:
@@ -111,3 +112,8 @@ def number_copies(
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's shuffle width, for small rows that expand later and must not be coalesced."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(rows: DataFrame, n_bytes: int) -> int:
+    """A shuffle width that uses all cores, and at which no task has enough rows to spill."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-n_bytes // _BYTES_PER_TASK))

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 
 from tagtide.learning import classifiers
-from tagtide.operators.lookup import BROADCAST_SETTING
+from tagtide.operators.lookup import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES
 from tests import samples
 from tests.compare import rows
 from tests.costs import disk_limit
@@ -53,3 +53,23 @@ def test_the_mood_of_long_posts_takes_little_disk(spark, stop, rated):
         scored = classifiers.predict_sentiment(posts, stop, verdicts)
         moods = sorted(rows(classifiers.hashtag_mood(scored, stop)))
     assert moods == [("#hail", 1000, 0, 1000, -1.0), ("#sun", 1000, 1000, 0, 1.0)]
+
+
+@pytest.fixture
+def wordy(spark):
+    """Posts of 3 MB in all. A tenth are rated, and only those have a word of their own."""
+    rng, talk = random.Random(1), [f"{n * 7919**3:x}" for n in range(1, 101)]
+    moods = [("#sun " * 20, "positive"), ("#hail " * 20, "negative")] * 1500
+    given = [
+        (n, tags + " ".join(rng.choices(talk, k=80)) + f" own{n}" * (n < 300), mood)
+        for n, (tags, mood) in enumerate(moods)
+    ]
+    table = samples.frame(spark, "id long, text string, mood string", given)
+    return table.selectExpr("*", "if(id < 300, mood, NULL) AS label")
+
+
+@pytest.mark.parametrize(("budget", "megabytes"), [(DEFAULT_BROADCAST_BYTES, 1.8), (20000, 3.2)])
+def test_the_words_of_scored_posts_take_no_disk(spark, stop, wordy, budget, megabytes):
+    with samples.configured(spark, {BROADCAST_SETTING: str(budget)}), disk_limit(spark, megabytes):
+        found = classifiers.classify_texts(wordy, stop)
+        assert found.where("predicted = mood").count() == 3000
