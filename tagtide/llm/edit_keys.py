@@ -1,11 +1,11 @@
 """Keys that texts share when few edits part them, whether or not the edits spare whole words."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import combinations
 
 import numpy as np
 
-from tagtide.llm.arrays import GOLDEN, mix, offsets_of, ranges, slices
+from tagtide.llm.arrays import GOLDEN, mix, offsets_of, slices
 
 TABLES = 24
 
@@ -14,26 +14,44 @@ _CACHED_CHARS = 1 << 16
 _GOLDEN_32 = np.uint32(GOLDEN >> 32)
 
 
-def sample_keys(texts: list[str], gram_chars: int, n_grams: int, seed: int) -> np.ndarray:
-    """For each text and table, a hash of ``n_grams`` of its character n-grams in text order.
+def sample_keys(
+    texts: list[str], gram_chars: int, n_grams: int, seeds: Sequence[int]
+) -> np.ndarray:
+    """For each table and text, a hash of ``n_grams`` of its character n-grams in text order.
 
     Each is the text's lowest under a hash of its own. Two texts thus agree in a table with about
     the Jaccard similarity of their n-grams to the power of ``n_grams``, and far more rarely if they
     hold them in another order (Marçais et al., "Locality-sensitive hashing for the edit distance",
-    2019). Different seeds give independent tables.
+    2019). Each seed gives ``TABLES`` tables, independent of those of the others.
     """
     n_hashes = max(TABLES, 3 * n_grams)
-    draws = mix(np.arange((TABLES + 1) * n_hashes, dtype=np.uint64) + np.uint64(seed + 1 << 32))
-    factors = draws[:n_hashes].astype(np.uint32) | 1
-    chosen = draws[n_hashes:].reshape(TABLES, -1).argsort(axis=1)[:, :n_grams]
+    firsts = np.array(seeds, np.uint64)[:, None] + 1 << 32
+    draws = mix(firsts + np.arange((TABLES + 1) * n_hashes, dtype=np.uint64))
+    factors = draws[:, :n_hashes].astype(np.uint32) | 1
+    chosen = draws[:, n_hashes:].reshape(-1, n_hashes).argsort(axis=1)[:, :n_grams].T
+    chosen += np.repeat(n_hashes * np.arange(len(seeds)), TABLES)
 
+    lowest = _lowest_grams(texts, gram_chars, factors.ravel())
+    samples = list((lowest << 24 | lowest >> 8)[chosen])
+    for early, late in combinations(range(n_grams), 2):
+        both = samples[early], samples[late]
+        samples[early], samples[late] = np.minimum(*both), np.maximum(*both)
+    keys = np.repeat(draws[:, :TABLES].reshape(-1, 1), len(texts), axis=1)
+    for sample in samples:
+        keys += sample & 0xFFFFFF
+        keys *= GOLDEN
+    return keys.view(np.int64)
+
+
+def _lowest_grams(texts: list[str], gram_chars: int, factors: np.ndarray) -> np.ndarray:
+    """For each factor and text, the lowest hash of an n-gram."""
     margin = " " * (gram_chars - 1)
     all_sizes = np.array([len(margin) + len(text) for text in texts], np.int64)
-    keys = np.tile(draws[:TABLES], (len(texts), 1))
+    lowest = np.empty((len(factors), len(texts)), np.uint32)
     for rows in slices(offsets_of(all_sizes), _CACHED_CHARS):
         sizes = all_sizes[rows]
         offsets = offsets_of(sizes)
-        characters = _code_points(margin.join(["", *texts[rows], ""]))
+        characters = code_points(margin.join(["", *texts[rows], ""]))
         grams = np.zeros(offsets[-1], np.uint32)
         for shift in range(gram_chars):
             grams += characters[shift : shift + len(grams)]
@@ -44,15 +62,11 @@ def sample_keys(texts: list[str], gram_chars: int, n_grams: int, seed: int) -> n
         places -= np.repeat(places[offsets[:-1]], sizes)
         places *= np.repeat((0xFFFFFFFF // sizes).astype(np.uint32), sizes)
         places >>= 24
-        lowest = np.empty((len(sizes), n_hashes), np.uint32)
-        for number, factor in enumerate(factors):
+        for factor, found in zip(factors, lowest[:, rows]):
             np.multiply(hashes, factor, out=grams)
             grams |= places
-            lowest[:, number] = np.minimum.reduceat(grams, offsets[:-1])
-        in_order = np.sort((lowest << 24 | lowest >> 8)[:, chosen], axis=2) & 0xFFFFFF
-        for gram in range(n_grams):
-            keys[rows] = mix(keys[rows] + in_order[:, :, gram])
-    return keys.view(np.int64)
+            np.minimum.reduceat(grams, offsets[:-1], out=found)
+    return lowest
 
 
 def deletion_keys(texts: list[str], edits: Callable[[int], int]) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +79,7 @@ def deletion_keys(texts: list[str], edits: Callable[[int], int]) -> tuple[np.nda
     all_rows, all_keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for size in np.unique(sizes).tolist():
         rows = np.flatnonzero(sizes == size)
-        characters = _code_points("".join(texts[row] for row in rows)).reshape(len(rows), size)
+        characters = code_points("".join(texts[row] for row in rows)).reshape(len(rows), size)
         remnants = [
             list(kept)
             for n_kept in range(size - edits(size), size + 1)
@@ -83,5 +97,5 @@ def deletion_keys(texts: list[str], edits: Callable[[int], int]) -> tuple[np.nda
     return np.concatenate(all_rows), np.concatenate(all_keys).view(np.int64)
 
 
-def _code_points(text: str) -> np.ndarray:
+def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)

@@ -17,10 +17,10 @@ Lines end at line feeds. A line without a word is never removed.
 """
 
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from os.path import commonprefix
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -41,18 +41,22 @@ from tagtide.llm.arrays import (
     to_lists,
 )
 from tagtide.llm.batches import Spans, Texts, byte_map, text_slices
+from tagtide.llm.edit_distance import pairs_within_edits, within_edits
 from tagtide.llm.edit_keys import TABLES, deletion_keys, sample_keys
 from tagtide.llm.linking import link_similar
-from tagtide.llm.repeats import Records, repeated_keys
+from tagtide.llm.shared_keys import shared_buckets
 from tagtide.operators.once import with_column_once
 from tagtide.storage.scratch import Workspace, materialize_table
 
+__all__ = ["LineDedup", "Lines", "block_keys", "remove_repeated_lines", "within_edits"]
+
 _NORMAL_BYTE = byte_map(
     (string.ascii_uppercase + string.digits).encode(), (string.ascii_lowercase + "0" * 10).encode()
 )
-_ANCHOR = 8
 # A short line has up to about this many keys.
 _SHORT_KEYS = 1024
+# The keys of this many sample passes are made in one scan, and are on disk together.
+_PASSES_PER_SCAN = 2
 
 # Eight counters of one byte are added at once, so a piece of a line may weigh 255 at most.
 _MAX_WEIGHT = 7
@@ -108,11 +112,11 @@ class Lines:
         )
         self.key = sequence_hashes(self._hashes, offsets).view(np.int64)
 
-    def normalised(self) -> list[bytes]:
+    def normalised(self) -> pa.StringArray:
         words = to_lists(
             self._normal.cut(self._words.starts, self._words.ends), self._words.offsets
         )
-        return pc.binary_join(words, b" ").to_pylist()
+        return pc.binary_join(words, b" ").view(pa.string())
 
     def fingerprints(self, settings: LineDedup) -> np.ndarray:
         """One row of bytes per line. A bit is set if the voters that have it weigh over half.
@@ -172,48 +176,6 @@ def block_keys(fingerprints: np.ndarray, settings: LineDedup) -> np.ndarray:
     return keys
 
 
-def within_edits(a: str, b: str, limit: int) -> bool:
-    """Whether the Levenshtein distance is at most ``limit``, by Myers' bit-parallel method."""
-    if abs(len(a) - len(b)) > limit:
-        return False
-    for _ in range(2):
-        same = len(commonprefix([a, b]))
-        a, b = a[same:][::-1], b[same:][::-1]
-    if _greedy_edits(a, b) <= limit:
-        return True
-
-    places: dict[str, int] = {}
-    for place, character in enumerate(a):
-        places[character] = places.get(character, 0) | 1 << place
-    # Bit i says whether the present column of the distance table rises, or falls, at row i.
-    all_rows = (1 << len(a)) - 1
-    rises, falls = all_rows, 0
-    for column, character in enumerate(b, 1):
-        equal = places.get(character, 0) | falls
-        level = (((equal & rises) + rises) ^ rises) | equal
-        grown = (falls | ~(level | rises)) << 1 | 1
-        rises, falls = (
-            ((level & rises) << 1 | ~(level | grown)) & all_rows, grown & level & all_rows
-        )
-        # Distances never fall along a diagonal, so the one that ends in the result bounds it.
-        if column % 16 == 0 and (row := column + len(a) - len(b)) >= 0:
-            above = (1 << row) - 1
-            if column + (rises & above).bit_count() - (falls & above).bit_count() > limit:
-                return False
-    return len(b) + rises.bit_count() - falls.bit_count() <= limit
-
-
-def _greedy_edits(a: str, b: str) -> int:
-    """A number of edits that suffices: keep the pieces of ``a`` that are found nearby in ``b``."""
-    edits = done_a = done_b = 0
-    for start in range(0, len(a) - _ANCHOR + 1, _ANCHOR):
-        at = b.find(a[start : start + _ANCHOR], done_b, done_b + start - done_a + 4 * _ANCHOR)
-        if at >= 0:
-            edits += max(start - done_a, at - done_b)
-            done_a, done_b = start + _ANCHOR, at + _ANCHOR
-    return edits + max(len(a) - done_a, len(b) - done_b)
-
-
 def remove_repeated_lines(docs: DataFrame, settings: LineDedup = LineDedup()) -> DataFrame:
     """Per row: ``doc_id``, ``n_lines``, ``removed_lines`` as numbers from 0, and the ``text`` left.
 
@@ -235,18 +197,29 @@ def _removed_lines(docs: DataFrame, settings: LineDedup) -> DataFrame:
     place = F.struct(*corpus.KEY, "number")
     with Workspace(spark) as work:
         with Workspace(spark) as reading:
-            found = reading.store(_occurrences(docs))
-            occurrences = work.store(found.drop("text"))
-            lines = work.store(found.select("node", "text").distinct())
-        buckets = _shared_keys(lines, settings, work).groupBy("node").agg(
-            F.collect_set("key").alias("buckets")
+            found = reading.store(_occurrences(docs, settings))
+            occurrences = work.store(found.drop("text", "fingerprint"))
+            lines, counts = work.store_measured(
+                found.select("node", "text", "fingerprint")
+                .distinct()
+                .withColumn("serial", F.monotonically_increasing_id()),
+                n_lines="count(1)",
+                n_short=f"count_if({_is_short(settings)})",
+            )
+        buckets = (
+            _shared_keys(lines, settings, work, **counts)
+            .repartition("serial")
+            .distinct()
+            .groupBy("serial")
+            .agg(F.collect_list("bucket").alias("buckets"))
         )
         items = work.store(
-            lines.join(work.store(buckets), "node").selectExpr(
+            lines.join(work.store(buckets), "serial").selectExpr(
                 "node", "buckets", "binary(text) AS payload"
             )
         )
-        groups = link_similar(items, partial(_comparer, settings), work, by_table=False)
+        comparer = partial(_comparer, settings)
+        groups = link_similar(items, comparer, work, by_table=False, in_bulk=True)
 
         members = work.store(
             occurrences.join(groups, "node", "left").select(
@@ -262,73 +235,72 @@ def _removed_lines(docs: DataFrame, settings: LineDedup) -> DataFrame:
         )
 
 
-def _occurrences(docs: DataFrame) -> DataFrame:
-    """Each line with words: its document, ``number``, hash as ``node`` and normalised ``text``."""
+def _occurrences(docs: DataFrame, settings: LineDedup) -> DataFrame:
+    """Each line with words: document, ``number``, hash as ``node``, ``text``, ``fingerprint``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_slices(batches):
             lines = Lines(texts)
-            text = pa.array(lines.normalised(), pa.string())
+            prints = lines.fingerprints(settings)
+            packed = Texts(prints.ravel(), prints.shape[1] * np.arange(len(prints) + 1))
             yield pa.record_batch(
                 {name: ids[name].take(lines.row) for name in corpus.KEY}
-                | {"number": lines.number, "node": lines.key, "text": text}
+                | {"number": lines.number, "node": lines.key, "text": lines.normalised()}
+                | {"fingerprint": packed.to_arrow(pa.binary())}
             )
 
     rows = corpus.keyed(docs).select(*corpus.KEY, "text")
-    return rows.mapInArrow(describe, "doc long, version long, number long, node long, text string")
+    return rows.mapInArrow(
+        describe, "doc long, version long, number long, node long, text string, fingerprint binary"
+    )
 
 
-def _shared_keys(lines: DataFrame, settings: LineDedup, work: Workspace) -> DataFrame:
-    """``node`` and ``key`` where distinct lines share a key. One pass is on disk at a time."""
+def _is_short(settings: LineDedup) -> str:
+    return f"length(left(text, {settings.short_chars + 1:d})) <= {settings.short_chars:d}"
 
-    def search(texts: DataFrame, extract: Callable, expected: int) -> DataFrame:
-        with Workspace(lines.sparkSession) as counting:
-            shared = repeated_keys(
-                texts, partial(extract, settings), [], expected, counting, with_counts=False
-            )
-            return work.store(shared.selectExpr("doc AS node", "key"))
-
-    texts = lines.selectExpr("node AS doc_id", "text")
-    short = work.store(texts.where(F.length("text") <= settings.short_chars))
-    # Tasks take texts by their bytes, so the padding bounds the keys that are made at once.
-    padded = short.withColumn("text", F.concat("text", F.lit(" " * _SHORT_KEYS)))
-    n_lines = lines.count()
-    passes = [
-        search(texts, _blocks, settings.blocks * n_lines),
-        search(padded, _remnants, _SHORT_KEYS * short.count()),
+
+def _shared_keys(
+    lines: DataFrame, settings: LineDedup, work: Workspace, n_lines: int, n_short: int
+) -> DataFrame:
+    """``serial`` and ``bucket`` where distinct lines share a key. One scan is on disk at a time."""
+
+    def search(rows: DataFrame, extract: Callable, expected: int) -> DataFrame:
+        return work.store(shared_buckets(rows, partial(extract, settings), expected))
+
+    texts = lines.select("serial", "text")
+    scans = [
+        search(lines.select("serial", "fingerprint"), _blocks, settings.blocks * n_lines),
+        search(texts.where(_is_short(settings)), _remnants, _SHORT_KEYS * n_short),
         *(
-            search(texts, partial(_samples, seed), TABLES * n_lines)
-            for seed in range(settings.sample_passes)
+            search(texts, partial(_samples, seeds), TABLES * len(seeds) * n_lines)
+            for seeds in batched(range(settings.sample_passes), _PASSES_PER_SCAN)
         ),
     ]
-    return reduce(DataFrame.union, passes)
-
+    return reduce(DataFrame.union, scans)
 
-def _blocks(settings: LineDedup, texts: Texts) -> tuple[np.ndarray, Records]:
-    return _by_row(block_keys(Lines(texts).fingerprints(settings), settings))
 
+def _blocks(settings: LineDedup, lines: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    prints = Texts.of(lines["fingerprint"]).data.reshape(len(lines), -1)
+    return np.arange(len(lines))[:, None], block_keys(prints, settings)
 
-def _samples(seed: int, settings: LineDedup, texts: Texts) -> tuple[np.ndarray, Records]:
-    lines = texts.to_arrow().to_pylist()
-    return _by_row(sample_keys(lines, settings.gram_chars, settings.sample_grams, seed))
 
+def _samples(
+    seeds: Sequence[int], settings: LineDedup, lines: pa.RecordBatch
+) -> tuple[np.ndarray, np.ndarray]:
+    keys = sample_keys(lines["text"].to_pylist(), settings.gram_chars, settings.sample_grams, seeds)
+    return np.arange(len(lines)), keys
 
-def _remnants(settings: LineDedup, texts: Texts) -> tuple[np.ndarray, Records]:
-    rows, keys = deletion_keys(pc.ascii_rtrim(texts.to_arrow(), " ").to_pylist(), settings.edits)
-    return rows, {"key": keys}
 
-
-def _by_row(keys: np.ndarray) -> tuple[np.ndarray, Records]:
-    return np.repeat(np.arange(len(keys)), keys.shape[1]), {"key": keys.ravel()}
+def _remnants(settings: LineDedup, lines: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return deletion_keys(lines["text"].to_pylist(), settings.edits)
 
 
 def _comparer(
     settings: LineDedup, payloads: list[bytes]
-) -> Callable[[int, np.ndarray], np.ndarray]:
+) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     lines = [payload.decode() for payload in payloads]
-
-    def alike(one: int, other: int) -> bool:
-        longer = max(len(lines[one]), len(lines[other]))
-        return within_edits(lines[one], lines[other], settings.edits(longer))
-
-    return lambda row, others: np.array([alike(row, other) for other in others.tolist()], bool)
+    sizes, places = np.unique([len(line) for line in lines], return_inverse=True)
+    limits = np.array([settings.edits(size) for size in sizes.tolist()], np.int64)[places]
+    return lambda rows, others: pairs_within_edits(
+        lines, rows, others, np.maximum(limits[rows], limits[others])
+    )

@@ -11,28 +11,45 @@ connected components of those links, reached in two phases:
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tagtide.graphs.components import label_components
+from tagtide.llm.arrays import from_lists, offsets_of, owners
 from tagtide.storage.scratch import Workspace
 
 # Takes some items' payloads, and gives a test of which of several of them are similar to one.
-Comparer = Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]
+Comparer = Callable[[list[bytes]], Callable[[int | np.ndarray, np.ndarray], np.ndarray]]
 # Takes a tile, and gives a test of which of several rows are to be compared with one there.
-Meeting = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
+Meeting = Callable[[pa.RecordBatch], Callable[[int | np.ndarray, np.ndarray], np.ndarray]]
 
 # A tile has two sides, each of about this many bytes. An item counts as its payload and this much.
 SIDE_BYTES = 1 << 20
 _ITEM_BYTES = 4096
 
+# Tiles are compared in bulk once their open pairs and payloads have this many bytes.
+_BULK_BYTES = 1 << 23
+# Their rows take turns that end at these numbers. What one turn connects, the later ones skip.
+_TURNS = (1, 8, 64)
+
+
+class _OpenTile(NamedTuple):
+    components: list
+    payloads: list[bytes]
+    pairs: np.ndarray
+
 
 def link_similar(
-    items: DataFrame, comparer: Comparer, work: Workspace, by_table: bool = True
+    items: DataFrame,
+    comparer: Comparer,
+    work: Workspace,
+    by_table: bool = True,
+    in_bulk: bool = False,
 ) -> DataFrame:
     """``node`` and ``component`` of every item.
 
@@ -40,6 +57,9 @@ def link_similar(
     hash's tables, and a binary ``payload``. Without ``by_table`` an item may list any distinct
     buckets in any order. Near copies share many of them, so those with the same pivot are then
     searched together, and a pair is compared once for all of them.
+
+    With ``in_bulk`` the comparer's test takes an array of rows, one for each of the others, and
+    gets the pairs of many pivots or tiles at once.
     """
     members = items.selectExpr(
         "node", "explode(buckets) AS bucket", f"octet_length(payload) + {_ITEM_BYTES}L AS weight"
@@ -48,7 +68,7 @@ def link_similar(
     pivots = work.store(pivots.where("n > 1"))
     followers = work.store(members.join(pivots, "bucket").where("node != pivot"))
 
-    edges = work.store(_pivot_edges(followers, items, comparer))
+    edges = work.store(_pivot_edges(followers, items, comparer, in_bulk))
     groups = work.store(label_components(items.select("node"), edges))
 
     rivals = followers.where("n > 2")
@@ -59,14 +79,16 @@ def link_similar(
         items = items.drop("buckets")
     seats = _seats(work.store(rivals.join(groups, "node")), work)
     meeting = _first_meeting if by_table else _any_meeting
-    edges = work.store(_tile_edges(seats.join(items, "node"), comparer, meeting))
+    edges = work.store(_tile_edges(seats.join(items, "node"), comparer, meeting, in_bulk))
     if edges.isEmpty():
         return groups
     merged = label_components(groups.selectExpr("node AS item", "component AS node"), edges)
     return work.store(merged.selectExpr("item AS node", "component"))
 
 
-def _pivot_edges(followers: DataFrame, items: DataFrame, comparer: Comparer) -> DataFrame:
+def _pivot_edges(
+    followers: DataFrame, items: DataFrame, comparer: Comparer, in_bulk: bool
+) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         second = np.array([1])
         for batch in batches:
@@ -74,11 +96,17 @@ def _pivot_edges(followers: DataFrame, items: DataFrame, comparer: Comparer) ->
             similar = [comparer([a.as_py(), b.as_py()])(0, second)[0] for a, b in sides]
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
+    def verify_in_bulk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.arange(len(batch))
+            similar = comparer(batch["payload_a"].to_pylist() + batch["payload_b"].to_pylist())
+            yield batch.select(["a", "b"]).filter(pa.array(similar(rows, rows + len(batch))))
+
     pairs = followers.selectExpr("node AS a", "pivot AS b").distinct()
     return (
         pairs.join(items.selectExpr("node AS a", "payload AS payload_a"), "a")
         .join(items.selectExpr("node AS b", "payload AS payload_b"), "b")
-        .mapInArrow(verify, pairs.schema)
+        .mapInArrow(verify_in_bulk if in_bulk else verify, pairs.schema)
     )
 
 
@@ -113,7 +141,7 @@ def _seats(followers: DataFrame, work: Workspace) -> DataFrame:
     )
 
 
-def _tile_edges(seats: DataFrame, comparer: Comparer, meeting: Meeting) -> DataFrame:
+def _tile_edges(seats: DataFrame, comparer: Comparer, meeting: Meeting, in_bulk: bool) -> DataFrame:
     """Links between components."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,11 +152,17 @@ def _tile_edges(seats: DataFrame, comparer: Comparer, meeting: Meeting) -> DataF
                     {"a": tile["component"].take(a), "b": tile["component"].take(b)}
                 )
 
+    def verify_in_bulk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tiles in _open_tiles(batches, meeting):
+            if edges := list(_bulk_edges(tiles, comparer)):
+                yield pa.record_batch([pa.array(end, node_type) for end in zip(*edges)], ["a", "b"])
+
+    node_type = to_arrow_type(seats.schema["component"].dataType)
     kind = seats.schema["component"].dataType.simpleString()
     return (
         seats.repartition("bucket", "tile")
         .sortWithinPartitions("bucket", "tile", "side")
-        .mapInArrow(verify, f"a {kind}, b {kind}")
+        .mapInArrow(verify_in_bulk if in_bulk else verify, f"a {kind}, b {kind}")
     )
 
 
@@ -153,14 +187,12 @@ def _first_meeting(tile: pa.RecordBatch) -> Callable[[int, np.ndarray], np.ndarr
 
 def _any_meeting(tile: pa.RecordBatch) -> Callable[[int, np.ndarray], np.ndarray]:
     """Two followers of a pivot are compared if they follow it in the same bucket."""
-    lists = tile["buckets"]
-    buckets = cache(lambda row: set(lists[row].values.to_numpy().tolist()))
-
-    def meet(row: int, others: np.ndarray) -> np.ndarray:
-        apart = [buckets(row).isdisjoint(buckets(other)) for other in others.tolist()]
-        return ~np.array(apart, bool)
-
-    return meet
+    buckets, offsets = from_lists(tile["buckets"])
+    names, places = np.unique(buckets, return_inverse=True)
+    follows = np.zeros((len(tile), len(names)), np.float32)
+    follows[owners(offsets), places] = 1
+    n_shared = follows @ follows.T
+    return lambda row, others: n_shared[row, others] > 0
 
 
 def _spanning_edges(
@@ -181,3 +213,41 @@ def _spanning_edges(
             if group[other] != group[row]:
                 group[group == group[other]] = group[row]
                 yield row, other
+
+
+def _open_tiles(batches: Iterable[pa.RecordBatch], meeting: Meeting) -> Iterator[list[_OpenTile]]:
+    """Bounded lots of tiles, with the pairs of rows of different components that meet in them."""
+    waiting, size = [], 0
+    for tile in _tiles(batches):
+        components = tile["component"].to_numpy(zero_copy_only=False)
+        side, facing = tile["side"].to_numpy(), tile["facing"].to_numpy()
+        pairs = np.argwhere((facing[:, None] == side) & (components[:, None] != components)).T
+        pairs = pairs[:, (pairs[0] < pairs[1]) & meeting(tile)(*pairs)]
+        if pairs.size:
+            payloads = tile["payload"].to_numpy(zero_copy_only=False).tolist()
+            waiting.append(_OpenTile(components.tolist(), payloads, pairs))
+            size += pairs.nbytes + sum(map(len, payloads))
+        if size >= _BULK_BYTES:
+            yield waiting
+            waiting, size = [], 0
+    if waiting:
+        yield waiting
+
+
+def _bulk_edges(tiles: list[_OpenTile], comparer: Comparer) -> Iterator[tuple]:
+    """A spanning forest of the components that the similar pairs of some tiles connect."""
+    names, component = np.unique(
+        [name for tile in tiles for name in tile.components], return_inverse=True
+    )
+    similar = comparer([payload for tile in tiles for payload in tile.payloads])
+    starts = offsets_of([len(tile.payloads) for tile in tiles])
+    pairs = np.hstack([tile.pairs + start for tile, start in zip(tiles, starts)])
+    turns = np.searchsorted(_TURNS, np.concatenate([tile.pairs[0] for tile in tiles]), "right")
+    group = np.arange(len(names))
+    for turn in range(len(_TURNS) + 1):
+        due = pairs[:, turns == turn]
+        due = due[:, np.not_equal(*group[component[due]])]
+        for a, b in component[due[:, similar(*due)]].T.tolist():
+            if group[a] != group[b]:
+                group[group == group[b]] = group[a]
+                yield names[a].item(), names[b].item()

@@ -27,3 +27,23 @@ def test_a_pair_is_compared_once_for_all_buckets_of_a_pivot_and_only_if_it_share
         groups = {row.node: row.component for row in found.collect()}
     assert groups[4] == groups[5] and len(set(groups.values())) == 4
     assert compared.value == 4 + 2
+
+
+def test_in_bulk_few_calls_compare_many_tiles_and_skip_what_is_connected(spark):
+    calls, compared = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def comparer(payloads):
+        def alike(rows, others):
+            calls.add(1)
+            compared.add(len(others))
+            return np.array(payloads)[rows] == np.array(payloads)[others]
+
+        return alike
+
+    given = [(n, [n // 20], b"copy" if n % 20 else b"pivot") for n in range(4000)]
+    items = spark.createDataFrame(given, "node long, buckets array<long>, payload binary")
+    with Workspace(spark) as work:
+        found = link_similar(work.store(items), comparer, work, by_table=False, in_bulk=True)
+        groups = {(row.node // 20, row.node % 20 > 0, row.component) for row in found.collect()}
+    assert len(groups) == len({component for *_, component in groups}) == 400
+    assert compared.value == 200 * (19 + 18) and calls.value < 100
