@@ -7,7 +7,8 @@ from tagtide.functions import text
 from tagtide.learning.naive_bayes import NaiveBayes, choose_smoothing
 from tagtide.operators import tokens
 from tagtide.operators.counts import count_by
-from tagtide.operators.ranking import top_k_per
+from tagtide.operators.lookup import MAX_HOT_KEYS, commonest_keys, split_by_keys
+from tagtide.operators.ranking import partitions_for, top_k_per
 from tagtide.operators.stop_list import StopList
 from tagtide.storage.scratch import Workspace, materialize_table
 
@@ -43,8 +44,26 @@ def predict_sentiment(posts: DataFrame, stop: StopList, verdicts: DataFrame) ->
     """Score every distinct post's mood, learned from raters' ``post_id`` and ``sentiment``."""
     given = verdicts.selectExpr("post_id AS id", "sentiment AS label").where("label IS NOT NULL")
     majority = top_k_per(count_by(given, "id", "label"), ["id"], "label", 1).select("id", "label")
-    rows = _identified(posts).select("id", "text").distinct()
-    return classify_texts(rows.join(materialize_table(majority), "id", "left"), stop)
+    rows = _identified(posts).select("id", "text")
+    return classify_texts(_distinct_with_labels(rows, materialize_table(majority)), stop)
+
+
+def _distinct_with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each distinct ``id`` and ``text`` with the id's ``label``, if it has one.
+
+    One shuffle by id serves both steps, however many labels there are. The commonest ids could
+    fill a task there, so their copies are combined first.
+    """
+    n_bytes = rows.selectExpr("nvl(sum(64L + octet_length(text)), 0)").first()[0]
+    hot_ids = commonest_keys(rows, ["id"], MAX_HOT_KEYS)
+    hot_rows, other_rows = split_by_keys(rows, hot_ids)
+    hot_labels, other_labels = split_by_keys(labels, hot_ids)
+    return (
+        other_rows.repartition(partitions_for(rows, n_bytes), "id")
+        .distinct()
+        .join(other_labels, "id", "left")
+        .unionByName(hot_rows.distinct().join(hot_labels, "id", "left"))
+    )
 
 
 def hashtag_mood(scored: DataFrame, stop: StopList) -> DataFrame:

@@ -73,3 +73,19 @@ def test_the_words_of_scored_posts_take_no_disk(spark, stop, wordy, budget, mega
     with samples.configured(spark, {BROADCAST_SETTING: str(budget)}), disk_limit(spark, megabytes):
         found = classifiers.classify_texts(wordy, stop)
         assert found.where("predicted = mood").count() == 3000
+
+
+def test_posts_are_shuffled_once_when_their_ratings_exceed_a_broadcast(
+    spark, stop, wordy, monkeypatch
+):
+    monkeypatch.setattr(classifiers, "MAX_HOT_KEYS", 5, raising=False)
+    posts = wordy.union(wordy.where("id < 10")).select("id", "text")
+    verdicts = wordy.selectExpr("id AS post_id", "label AS sentiment")
+    settings = {
+        BROADCAST_SETTING: str(DEFAULT_BROADCAST_BYTES),
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with samples.configured(spark, settings), disk_limit(spark, megabytes=3.2):
+        scored = classifiers.predict_sentiment(posts, stop, verdicts)
+        moods = sorted(rows(classifiers.hashtag_mood(scored, stop)))
+    assert moods == [("#hail", 1500, 0, 1500, -1.0), ("#sun", 1500, 1500, 0, 1.0)]
