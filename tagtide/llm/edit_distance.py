@@ -1,23 +1,25 @@
 """Exact tests of whether few edits part two texts, for one pair or for many at once."""
 
-from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tagtide.llm.arrays import offsets_of, run_offsets
+from tagtide.llm.arrays import octets_of, offsets_of
 from tagtide.llm.edit_keys import code_points
 
 _ANCHOR = 8
+# After an edit, a piece of one text is looked for at this many places of the other.
+_NEARBY = 48
 
 # Pairs advance together in arrays of this many 64-bit words, which fit the processor's cache.
 _CACHED_WORDS = 4096
 # Fewer pairs than this, and those with bands of more words, are faster one by one.
 _MIN_PAIRS = 32
 _MAX_WORDS = 8
-# After this many characters, the pairs that are decided leave.
+# After this many characters, the pairs that are decided leave. The last few are left over.
 _STRIDE = 32
+_STRAGGLERS = 4
 _LOW_BITS = np.array([(1 << bits) - 1 for bits in range(65)], np.uint64)
 
 
@@ -70,29 +72,83 @@ def pairs_within_edits(
     sizes = np.array([len(text) for text in texts], np.int64)
     pairs = np.where(sizes[rows] >= sizes[others], [rows, others], [others, rows])
     possible = np.flatnonzero(sizes[pairs[0]] - sizes[pairs[1]] <= limits)
-    possible = possible[np.argsort(limits[possible], kind="stable")]
-    n_words = np.minimum(limits[possible] // 64, _MAX_WORDS) + 1
     within = np.zeros(len(limits), bool)
-    for first, stop in pairwise(run_offsets(n_words).tolist()):
-        n_lots = -(-(stop - first) * n_words[first] // _CACHED_WORDS)
-        for lot in np.array_split(possible[first:stop], n_lots):
-            if len(lot) >= _MIN_PAIRS and n_words[first] <= _MAX_WORDS:
-                within[lot] = _within_bands(texts, sizes, pairs[:, lot], limits[lot])
-            else:
-                tests = zip(*pairs[:, lot].tolist(), limits[lot].tolist())
-                within[lot] = [within_edits(texts[a], texts[b], limit) for a, b, limit in tests]
+    if len(possible) >= _MIN_PAIRS:
+        encoded = [text.encode() for text in texts]
+        offsets = offsets_of([len(text) for text in encoded])
+        octets = octets_of(np.frombuffer(b"".join([*encoded, bytes(_NEARBY)]), np.uint8))
+        for lot in np.array_split(possible, max(len(possible) // _CACHED_WORDS, 1)):
+            starts, ends = offsets[pairs[:, lot]], offsets[pairs[:, lot] + 1]
+            within[lot] = _greedily_within(octets, starts, ends, limits[lot])
+        possible = possible[~within[possible]]
+    # A lot is filled up with narrower bands, since a step costs much the same for few pairs.
+    waiting = possible[np.argsort(-limits[possible], kind="stable")]
+    n_wide = np.count_nonzero(limits[waiting] >= 64 * _MAX_WORDS)
+    singles, waiting = [waiting[:n_wide]], waiting[n_wide:]
+    while len(waiting) >= _MIN_PAIRS:
+        lot, waiting = np.split(waiting, [_CACHED_WORDS // (limits[waiting[0]] // 64 + 1)])
+        within[lot], undecided = _within_bands(texts, sizes, pairs[:, lot], limits[lot])
+        singles.append(lot[undecided])
+    rest = np.concatenate([*singles, waiting])
+    tests = zip(*pairs[:, rest].tolist(), limits[rest].tolist())
+    within[rest] = [within_edits(texts[a], texts[b], limit) for a, b, limit in tests]
+    return within
+
+
+def _greedily_within(
+    octets: np.ndarray, starts: np.ndarray, ends: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """Pairs of UTF-8 stretches that are surely within their limits. Others may be so too.
+
+    Both sides advance while they agree, and after an edit go on from a piece that both have nearby.
+    The gap between touches no more characters than it has bytes on its longer side.
+    """
+    nearby = sliding_window_view(octets, _NEARBY)
+    within, active = np.zeros(len(limits), bool), np.arange(len(limits))
+    done, spare, skipped = starts.copy(), limits.copy(), np.zeros_like(limits)
+    while len(active) >= _MIN_PAIRS:
+        going = np.flatnonzero(skipped == 0)
+        a, b = nearby[:, ::_ANCHOR][done[:, going]]
+        differs = np.ascontiguousarray(a ^ b).view(np.uint8) != 0
+        differs[:, -1] = True
+        same = differs.argmax(axis=1)
+        done[:, going] += np.minimum(same, (ends - done).min(axis=0)[going])
+        skipped[going] = same < _NEARBY - 1
+
+        lost = np.flatnonzero(skipped)
+        skipped[lost] += _ANCHOR // 2
+        at_a = np.minimum(done[0, lost] + skipped[lost], ends[0, lost])
+        at_b = np.clip(done[1, lost] + skipped[lost] - _NEARBY // 2, done[1, lost], ends[1, lost])
+        at_b += (nearby[at_b] == octets[at_a][:, None]).argmax(axis=1)
+        at = np.array([at_a, np.minimum(at_b, ends[1, lost])])
+        is_found = np.equal(*octets[at])
+        found, at = lost[is_found], at[:, is_found]
+        gaps = at - done[:, found]
+        same = np.equal(*(octets[side - _ANCHOR].byteswap().view(np.uint8) for side in at))
+        before = same.reshape(-1, _ANCHOR).argmin(axis=1) * (at.min(axis=0) >= _ANCHOR)
+        spare[found] -= gaps.max(axis=0) - np.minimum(before, gaps.min(axis=0))
+        done[:, found], skipped[found] = at, 0
+
+        left = (ends - done).max(axis=0)
+        within[active[spare >= left]] = True
+        hopeful = (done < ends).all(axis=0) & (skipped <= np.minimum(spare, _NEARBY))
+        kept = np.flatnonzero(hopeful & (spare < left))
+        active, done, ends, spare, skipped = (
+            values.take(kept, axis=-1) for values in (active, done, ends, spare, skipped)
+        )
     return within
 
 
 def _within_bands(
     texts: list[str], sizes: np.ndarray, pairs: np.ndarray, limits: np.ndarray
-) -> np.ndarray:
+) -> tuple[np.ndarray, np.ndarray]:
     """Follow, for a longer and a shorter text, the diagonal of the table that ends in the result.
 
     A path of ``limit`` edits stays in a band of ``limit + 1`` diagonals, and only those are filled
     (Hyyrö, "A bit-vector algorithm for computing Levenshtein and Damerau edit distances", 2003).
+    Returns which pairs are within their limits, and the last few, which are left undecided.
     """
-    width = (int(limits.max()) // 8 + 1) * 8
+    width = (int(limits.max()) // 64 + 1) * 64
     used, places = np.unique(pairs.ravel(), return_inverse=True)
     margin = " " * (width + _STRIDE)
     characters = code_points("".join([margin, *(texts[row] for row in used.tolist()), margin]))
@@ -113,8 +169,8 @@ def _within_bands(
     rises, diagonal = ~falls, before ^ through
 
     within, active = np.zeros(len(limits), bool), np.arange(len(limits))
-    while len(active):
-        levels = _matches(windows[at_longer].T.copy(), windows[at_shorter, :_STRIDE].T.copy())
+    while len(active) > _STRAGGLERS:
+        levels = _matches(windows[at_longer], windows[at_shorter, :_STRIDE])
         for level in levels:
             rises, falls = _advance(level, rises, falls)
         edited = (~levels & diagonal).any(axis=1) & (np.arange(_STRIDE)[:, None] < left)
@@ -125,20 +181,14 @@ def _within_bands(
             values.take(kept, axis=-1) for values in (active, spare, left, rises, falls, diagonal)
         )
         at_longer, at_shorter = at_longer[kept] + _STRIDE, at_shorter[kept] + _STRIDE
-    return within
+    return within, active
 
 
 def _matches(longer: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     """By column, word and pair: bit i says whether ``longer[column + i]`` is the character."""
-    n_bytes = (len(longer) - _STRIDE) // 8
-    matches = np.zeros((_STRIDE, -(-n_bytes // 8), shorter.shape[1], 8), np.uint8)
-    for byte in range(n_bytes):
-        bits = np.zeros(shorter.shape, np.uint8)
-        for shift in reversed(range(8 * byte, 8 * byte + 8)):
-            bits += bits
-            bits += (longer[shift : shift + _STRIDE] == shorter).view(np.uint8)
-        matches[:, byte // 8, :, byte % 8] = bits
-    return matches.view("<u8")[..., 0]
+    bands = sliding_window_view(longer[:, :-1], longer.shape[1] - _STRIDE, axis=1)
+    words = np.packbits(bands == shorter[:, :, None], bitorder="little").view("<u8")
+    return words.reshape(*shorter.shape, -1).transpose(1, 2, 0).copy()
 
 
 def _advance(
@@ -147,11 +197,11 @@ def _advance(
     """The next column's rises and falls. ``level`` turns from matches into the level diagonals."""
     level |= falls
     total = (level & rises) + rises
-    carries = total[:-1] < rises[:-1]
-    while carries.any():
+    if len(total) > 1:
+        carries, is_full = total[:-1] < rises[:-1], total[1:-1] == _LOW_BITS[64]
+        for below, carry, passes in zip(carries, carries[1:], is_full):
+            carry |= below & passes
         total[1:] += carries
-        carries[1:] = carries[:-1] & (total[1:-1] == 0)
-        carries[0] = False
     level |= total ^ rises
     grown = falls | ~(level | rises)
     lower = level >> 1

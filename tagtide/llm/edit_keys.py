@@ -1,16 +1,18 @@
 """Keys that texts share when few edits part them, whether or not the edits spare whole words."""
 
-from collections.abc import Callable, Sequence
-from itertools import combinations
+from collections.abc import Callable, Iterator, Sequence
+from itertools import combinations, pairwise, repeat
 
 import numpy as np
 
-from tagtide.llm.arrays import GOLDEN, mix, offsets_of, slices
+from tagtide.llm.arrays import GOLDEN, mix, offsets_of, run_offsets, slices
 
 TABLES = 24
 
 # Sampling passes over its characters many times, so it takes as many as fit the processor's cache.
-_CACHED_CHARS = 1 << 16
+_CACHED_CHARS = 3 << 16
+# The processor takes this many hashes at once, so texts are padded to a multiple of it.
+_LANES = 16
 _GOLDEN_32 = np.uint32(GOLDEN >> 32)
 
 
@@ -32,41 +34,61 @@ def sample_keys(
     chosen += np.repeat(n_hashes * np.arange(len(seeds)), TABLES)
 
     lowest = _lowest_grams(texts, gram_chars, factors.ravel())
-    samples = list((lowest << 24 | lowest >> 8)[chosen])
-    for early, late in combinations(range(n_grams), 2):
-        both = samples[early], samples[late]
-        samples[early], samples[late] = np.minimum(*both), np.maximum(*both)
     keys = np.repeat(draws[:, :TABLES].reshape(-1, 1), len(texts), axis=1)
-    for sample in samples:
-        keys += sample & 0xFFFFFF
-        keys *= GOLDEN
+    for table, rows in zip(keys, chosen.T):
+        samples = [lowest[row] for row in rows]
+        for early, late in combinations(range(n_grams), 2):
+            both = samples[early], samples[late]
+            samples[early], samples[late] = np.minimum(*both), np.maximum(*both)
+        for sample in samples:
+            table += sample & 0xFFFFFF
+            table *= GOLDEN
     return keys.view(np.int64)
 
 
 def _lowest_grams(texts: list[str], gram_chars: int, factors: np.ndarray) -> np.ndarray:
-    """For each factor and text, the lowest hash of an n-gram."""
-    margin = " " * (gram_chars - 1)
-    all_sizes = np.array([len(margin) + len(text) for text in texts], np.int64)
-    lowest = np.empty((len(factors), len(texts)), np.uint32)
-    for rows in slices(offsets_of(all_sizes), _CACHED_CHARS):
-        sizes = all_sizes[rows]
-        offsets = offsets_of(sizes)
-        characters = code_points(margin.join(["", *texts[rows], ""]))
-        grams = np.zeros(offsets[-1], np.uint32)
-        for shift in range(gram_chars):
-            grams += characters[shift : shift + len(grams)]
-            grams *= _GOLDEN_32
-        # The lowest byte is left to the n-gram's place in its text.
-        hashes = (grams ^ grams >> 15) << 8
-        places = np.arange(len(grams), dtype=np.uint32)
-        places -= np.repeat(places[offsets[:-1]], sizes)
-        places *= np.repeat((0xFFFFFFFF // sizes).astype(np.uint32), sizes)
-        places >>= 24
-        for factor, found in zip(factors, lowest[:, rows]):
-            np.multiply(hashes, factor, out=grams)
-            grams |= places
-            np.minimum.reduceat(grams, offsets[:-1], out=found)
-    return lowest
+    """For each factor and text, the lowest 24-bit hash of an n-gram, below a byte for its place."""
+    # Odd factors have inverses, so one product in place leads from each hash to the next.
+    steps = [
+        np.uint32(after * pow(before, -1, 2**32) % 2**32)
+        for before, after in pairwise([1, *factors.tolist()])
+    ]
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + gram_chars - 1
+    lowest = np.empty((len(texts), len(factors)), np.uint32)
+    for rows in _of_like_size(sizes):
+        hashes = _gram_hashes([texts[row] for row in rows.tolist()], sizes[rows], gram_chars)
+        products, places = hashes << 8, np.empty((len(factors), len(rows)), np.intp)
+        for step, found in zip(steps, places):
+            products *= step
+            products.argmin(axis=1, out=found)
+        least = hashes.take(places + hashes.shape[1] * np.arange(len(rows))) * factors[:, None]
+        shares = places.astype(np.uint32) * (0xFFFFFFFF // sizes[rows]).astype(np.uint32)
+        lowest[rows] = (shares & 0xFF000000 | least & 0xFFFFFF).T
+    return lowest.T.copy()
+
+
+def _of_like_size(sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """Rows that fit the cache together and need little padding, by ascending size."""
+    order = np.argsort(sizes)
+    classes = np.ceil(6 * np.log2(sizes[order] // _LANES + 1))
+    for first, stop in pairwise(run_offsets(classes).tolist()):
+        rows = order[first:stop]
+        yield from (rows[part] for part in slices(offsets_of(sizes[rows]), _CACHED_CHARS))
+
+
+def _gram_hashes(texts: list[str], sizes: np.ndarray, gram_chars: int) -> np.ndarray:
+    """A row of n-gram hashes for each text between spaces, filled up with its first one."""
+    margin, width = " " * (gram_chars - 1), -(-int(sizes[-1]) // _LANES) * _LANES
+    characters = code_points("".join([margin, *map(str.ljust, texts, repeat(width))]))
+    grams = characters[: len(texts) * width] * _GOLDEN_32
+    for shift in range(1, gram_chars):
+        grams += characters[shift : shift + len(grams)]
+        grams *= _GOLDEN_32
+    grams ^= grams >> 15
+    grams = grams.reshape(len(texts), width)
+    is_padding = np.arange(sizes[0], width) >= sizes[:, None]
+    np.copyto(grams[:, sizes[0] :], grams[:, :1].copy(), where=is_padding)
+    return grams
 
 
 def deletion_keys(texts: list[str], edits: Callable[[int], int]) -> tuple[np.ndarray, np.ndarray]:

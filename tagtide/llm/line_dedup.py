@@ -38,25 +38,30 @@ from tagtide.llm.arrays import (
     ranges,
     sequence_hashes,
     slices,
-    to_lists,
+    sums,
+    true_runs,
 )
-from tagtide.llm.batches import Spans, Texts, byte_map, text_slices
+from tagtide.llm.batches import IN_WORD, Spans, Texts, byte_map, text_slices
 from tagtide.llm.edit_distance import pairs_within_edits, within_edits
 from tagtide.llm.edit_keys import TABLES, deletion_keys, sample_keys
 from tagtide.llm.linking import link_similar
-from tagtide.llm.shared_keys import shared_buckets
+from tagtide.llm.repeats import CHUNK_RECORDS
+from tagtide.llm.shared_keys import bucket_lists, packed_buckets, rows_with_serials
 from tagtide.operators.once import with_column_once
 from tagtide.storage.scratch import Workspace, materialize_table
 
 __all__ = ["LineDedup", "Lines", "block_keys", "remove_repeated_lines", "within_edits"]
 
-_NORMAL_BYTE = byte_map(
+# Bytes outside words become zero.
+_NORMAL_BYTE = IN_WORD * byte_map(
     (string.ascii_uppercase + string.digits).encode(), (string.ascii_lowercase + "0" * 10).encode()
 )
 # A short line has up to about this many keys.
 _SHORT_KEYS = 1024
 # The keys of this many sample passes are made in one scan, and are on disk together.
-_PASSES_PER_SCAN = 2
+_PASSES_PER_SCAN = 3
+# The tables between the steps are mostly hashes and texts, which gain little from more effort.
+_LIGHT_PARQUET = {"parquet.compression.codec.zstd.level": "1", "parquet.enable.dictionary": "false"}
 
 # Eight counters of one byte are added at once, so a piece of a line may weigh 255 at most.
 _MAX_WEIGHT = 7
@@ -99,7 +104,8 @@ class Lines:
 
     def __init__(self, texts: Texts):
         self._normal = Texts(texts.classes(_NORMAL_BYTE), texts.offsets)
-        words = self._normal.runs()
+        bounds = true_runs(self._normal.data != 0, texts.offsets)
+        words = Spans(*bounds, np.searchsorted(bounds[0], texts.offsets))
         feeds = np.flatnonzero(texts.data == ord("\n"))
         offsets = distinct(np.concatenate([words.offsets, np.searchsorted(words.starts, feeds)]))
         self._words = Spans(words.starts, words.ends, offsets)
@@ -113,10 +119,11 @@ class Lines:
         self.key = sequence_hashes(self._hashes, offsets).view(np.int64)
 
     def normalised(self) -> pa.StringArray:
-        words = to_lists(
-            self._normal.cut(self._words.starts, self._words.ends), self._words.offsets
-        )
-        return pc.binary_join(words, b" ").view(pa.string())
+        starts, ends, offsets = self._words
+        spaced = self._normal.data.copy()
+        spaced[np.delete(ends, offsets[1:] - 1)] = ord(" ")
+        data = np.frombuffer(spaced.tobytes().replace(b"\0", b""), np.uint8)
+        return Texts(data, offsets_of(sums(ends - starts + 1, offsets) - 1)).to_arrow()
 
     def fingerprints(self, settings: LineDedup) -> np.ndarray:
         """One row of bytes per line. A bit is set if the voters that have it weigh over half.
@@ -148,24 +155,30 @@ def _simhash(
     n_pieces = -(-sizes // _PIECE_WORDS)
     pieces = np.repeat(starts, n_pieces) + _PIECE_WORDS * ranges(0, n_pieces)
     first_pieces = offsets_of(n_pieces)
-    is_longest, totals = weights == _MAX_WEIGHT, np.add.reduceat(weights, starts)
-    counters = np.zeros((len(pieces) + 1, settings.block_bytes), np.uint64)
-    blocks = []
-    for _ in range(settings.blocks):
+    totals = np.add.reduceat(weights, starts)
+    sure_votes = weights * (weights == _MAX_WEIGHT)
+    votes, bits = np.empty_like(weights), np.empty_like(hashes)
+    counters = np.zeros((len(pieces) + 1, settings.blocks, settings.block_bytes), np.uint64)
+    halves = np.empty((len(starts), settings.blocks, 1), np.min_scalar_type(totals.max()))
+    for block in range(settings.blocks):
         hashes = mix(hashes + GOLDEN)
-        is_voter = (hashes.view(np.int64) < 0) | is_longest
-        turnout = np.add.reduceat(weights * is_voter, starts)
-        too_light = turnout < settings.quorum
-        votes = weights * (is_voter | np.repeat(too_light, sizes))
+        np.right_shift(hashes.view(np.int64), 63, out=votes.view(np.int64))
+        votes &= weights
+        votes |= sure_votes
+        turnout = np.add.reduceat(votes, starts)
+        too_light = np.flatnonzero(turnout < settings.quorum)
+        called = ranges(starts[too_light], sizes[too_light])
+        votes[called], turnout[too_light] = weights[called], totals[too_light]
+        halves[:, block, 0] = turnout // 2
         for bit in range(settings.block_bytes):
-            bits = hashes >> np.uint64(bit)
+            np.right_shift(hashes, np.uint64(bit), out=bits)
             bits &= _LOW_BIT_OF_BYTES
             bits *= votes
-            counters[1:, bit] = np.add.reduceat(bits, pieces)
-        running = counters.view(np.uint8).cumsum(axis=0, dtype=np.int32)
-        half = np.where(too_light, totals, turnout).astype(np.int32) // 2
-        blocks.append(np.packbits(np.diff(running[first_pieces], axis=0) > half[:, None], axis=1))
-    return np.hstack(blocks)
+            np.add.reduceat(bits, pieces, out=counters[1:, block, bit])
+    # Several wider counters share a running sum. What they carry over cancels in the differences.
+    running = counters.view(np.uint8).astype(halves.dtype).view(np.uint64).cumsum(axis=0)
+    ayes = np.diff(running[first_pieces], axis=0).view(halves.dtype)
+    return np.packbits(ayes > halves).reshape(len(starts), -1)
 
 
 def block_keys(fingerprints: np.ndarray, settings: LineDedup) -> np.ndarray:
@@ -193,36 +206,37 @@ def remove_repeated_lines(docs: DataFrame, settings: LineDedup = LineDedup()) ->
 
 
 def _removed_lines(docs: DataFrame, settings: LineDedup) -> DataFrame:
-    spark = docs.sparkSession
     place = F.struct(*corpus.KEY, "number")
-    with Workspace(spark) as work:
-        with Workspace(spark) as reading:
-            found = reading.store(_occurrences(docs, settings))
-            occurrences = work.store(found.drop("text", "fingerprint"))
-            lines, counts = work.store_measured(
-                found.select("node", "text", "fingerprint")
-                .distinct()
-                .withColumn("serial", F.monotonically_increasing_id()),
-                n_lines="count(1)",
-                n_short=f"count_if({_is_short(settings)})",
+    with Workspace(docs.sparkSession, _LIGHT_PARQUET) as work:
+        found = work.store(
+            _occurrences(docs, settings).selectExpr(
+                "*",
+                "monotonically_increasing_id() AS serial",
+                f"if({_is_short(settings)}, text, NULL) AS short_text",
             )
-        buckets = (
-            _shared_keys(lines, settings, work, **counts)
-            .repartition("serial")
-            .distinct()
-            .groupBy("serial")
-            .agg(F.collect_list("bucket").alias("buckets"))
         )
+        lines, counts = work.store_measured(
+            found.groupBy("node").agg(
+                F.expr("min(serial) AS serial"),
+                F.expr("count(1) > 1 AS recurs"),
+                F.expr("count(short_text) > 0 AS is_short"),
+            ),
+            n_lines="count(1)",
+            n_short="count_if(is_short)",
+        )
+        each_once = rows_with_serials(found, lines, work)
+        buckets = work.store(_shared_keys(each_once, settings, work, **counts), replacing=each_once)
         items = work.store(
-            lines.join(work.store(buckets), "serial").selectExpr(
-                "node", "buckets", "binary(text) AS payload"
-            )
+            rows_with_serials(found, buckets, work)
+            .join(buckets, "serial")
+            .selectExpr("node", "buckets", "binary(text) AS payload")
         )
         comparer = partial(_comparer, settings)
         groups = link_similar(items, comparer, work, by_table=False, in_bulk=True)
 
+        recurring = lines.where("recurs").select("node").join(groups, "node", "full")
         members = work.store(
-            occurrences.join(groups, "node", "left").select(
+            found.join(recurring, "node").select(
                 *corpus.KEY, "number", F.coalesce("component", "node").alias("component")
             )
         )
@@ -256,27 +270,29 @@ def _occurrences(docs: DataFrame, settings: LineDedup) -> DataFrame:
 
 
 def _is_short(settings: LineDedup) -> str:
-    return f"length(left(text, {settings.short_chars + 1:d})) <= {settings.short_chars:d}"
+    chars = settings.short_chars
+    return f"octet_length(text) <= {4 * chars:d} AND length(text) <= {chars:d}"
 
 
 def _shared_keys(
     lines: DataFrame, settings: LineDedup, work: Workspace, n_lines: int, n_short: int
 ) -> DataFrame:
-    """``serial`` and ``bucket`` where distinct lines share a key. One scan is on disk at a time."""
+    """``serial`` and ``buckets`` of distinct lines that share keys, one scan on disk at a time."""
 
-    def search(rows: DataFrame, extract: Callable, expected: int) -> DataFrame:
-        return work.store(shared_buckets(rows, partial(extract, settings), expected))
+    def search(column: str, extract: Callable, n_rows: int, n_keys: int) -> DataFrame:
+        rows = lines.select("serial", column).dropna()
+        extract, slice_rows = partial(extract, settings), -(-CHUNK_RECORDS // n_keys)
+        return work.store(packed_buckets(rows, extract, n_rows * n_keys, slice_rows))
 
-    texts = lines.select("serial", "text")
     scans = [
-        search(lines.select("serial", "fingerprint"), _blocks, settings.blocks * n_lines),
-        search(texts.where(_is_short(settings)), _remnants, _SHORT_KEYS * n_short),
+        search("fingerprint", _blocks, n_lines, settings.blocks),
+        search("short_text", _remnants, n_short, _SHORT_KEYS),
         *(
-            search(texts, partial(_samples, seeds), TABLES * len(seeds) * n_lines)
+            search("text", partial(_samples, seeds), n_lines, TABLES * len(seeds))
             for seeds in batched(range(settings.sample_passes), _PASSES_PER_SCAN)
         ),
     ]
-    return reduce(DataFrame.union, scans)
+    return bucket_lists(reduce(DataFrame.union, scans))
 
 
 def _blocks(settings: LineDedup, lines: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -287,12 +303,13 @@ def _blocks(settings: LineDedup, lines: pa.RecordBatch) -> tuple[np.ndarray, np.
 def _samples(
     seeds: Sequence[int], settings: LineDedup, lines: pa.RecordBatch
 ) -> tuple[np.ndarray, np.ndarray]:
-    keys = sample_keys(lines["text"].to_pylist(), settings.gram_chars, settings.sample_grams, seeds)
+    texts = lines["text"].to_numpy(zero_copy_only=False).tolist()
+    keys = sample_keys(texts, settings.gram_chars, settings.sample_grams, seeds)
     return np.arange(len(lines)), keys
 
 
 def _remnants(settings: LineDedup, lines: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return deletion_keys(lines["text"].to_pylist(), settings.edits)
+    return deletion_keys(lines["short_text"].to_pylist(), settings.edits)
 
 
 def _comparer(

@@ -11,6 +11,7 @@ connected components of those links, reached in two phases:
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import combinations_with_replacement, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tagtide.graphs.components import label_components
-from tagtide.llm.arrays import from_lists, offsets_of, owners
+from tagtide.llm.arrays import from_lists, offsets_of, owners, run_offsets
 from tagtide.storage.scratch import Workspace
 
 # Takes some items' payloads, and gives a test of which of several of them are similar to one.
@@ -31,6 +32,13 @@ Meeting = Callable[[pa.RecordBatch], Callable[[int | np.ndarray, np.ndarray], np
 # A tile has two sides, each of about this many bytes. An item counts as its payload and this much.
 SIDE_BYTES = 1 << 20
 _ITEM_BYTES = 4096
+# An item is copied for each side that it faces. In bulk, sides stretch to keep their number low.
+_FEW_SIDES = 4
+_MAX_STRETCH = 16
+# A task lists the pairs of this many rows of each side at a time.
+_PIECE_ROWS = 256
+# An item whose home is a larger bucket outweighs this many whose home is the bucket itself.
+_PULL = 8
 
 # Tiles are compared in bulk once their open pairs and payloads have this many bytes.
 _BULK_BYTES = 1 << 23
@@ -55,31 +63,30 @@ def link_similar(
 
     ``items`` is a stored table of a unique ``node``, its ``buckets`` as one number for each of the
     hash's tables, and a binary ``payload``. Without ``by_table`` an item may list any distinct
-    buckets in any order. Near copies share many of them, so those with the same pivot are then
+    buckets in any order. Near copies share many of them, so those with much the same items are then
     searched together, and a pair is compared once for all of them.
 
     With ``in_bulk`` the comparer's test takes an array of rows, one for each of the others, and
     gets the pairs of many pivots or tiles at once.
     """
-    members = items.selectExpr(
-        "node", "explode(buckets) AS bucket", f"octet_length(payload) + {_ITEM_BYTES}L AS weight"
-    )
+    weight = f"octet_length(payload) + {_ITEM_BYTES}L AS weight"
+    members = items.selectExpr("node", "explode(buckets) AS bucket", weight)
     pivots = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
     pivots = work.store(pivots.where("n > 1"))
-    followers = work.store(members.join(pivots, "bucket").where("node != pivot"))
+    followers = members.join(pivots, "bucket").where("node != pivot")
+    if by_table:
+        followers = work.store(followers)
 
     edges = work.store(_pivot_edges(followers, items, comparer, in_bulk))
     groups = work.store(label_components(items.select("node"), edges))
 
-    rivals = followers.where("n > 2")
-    if not by_table:
-        rivals = rivals.groupBy("node", "weight", F.col("pivot").alias("bucket")).agg(
-            F.collect_list("bucket").alias("buckets")
-        )
-        items = items.drop("buckets")
-    seats = _seats(work.store(rivals.join(groups, "node")), work)
-    meeting = _first_meeting if by_table else _any_meeting
-    edges = work.store(_tile_edges(seats.join(items, "node"), comparer, meeting, in_bulk))
+    if by_table:
+        rivals, meeting = followers.where("n > 2").join(groups, "node"), _first_meeting
+    else:
+        labelled = work.store(items.selectExpr("node", "buckets", weight).join(groups, "node"))
+        rivals, meeting, items = _merged_rivals(labelled, work), _any_meeting, items.drop("buckets")
+    sides = _sides(work.store(rivals), _MAX_STRETCH if in_bulk else 1, work)
+    edges = work.store(_tile_edges(_seats(sides.join(items, "node")), comparer, meeting, in_bulk))
     if edges.isEmpty():
         return groups
     merged = label_components(groups.selectExpr("node AS item", "component AS node"), edges)
@@ -99,7 +106,7 @@ def _pivot_edges(
     def verify_in_bulk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = np.arange(len(batch))
-            similar = comparer(batch["payload_a"].to_pylist() + batch["payload_b"].to_pylist())
+            similar = comparer(_listed(batch["payload_a"]) + _listed(batch["payload_b"]))
             yield batch.select(["a", "b"]).filter(pa.array(similar(rows, rows + len(batch))))
 
     pairs = followers.selectExpr("node AS a", "pivot AS b").distinct()
@@ -110,12 +117,54 @@ def _pivot_edges(
     )
 
 
-def _seats(followers: DataFrame, work: Workspace) -> DataFrame:
-    """The tiles of each follower in a bucket of several components, and its side in them.
+def _merged_rivals(items: DataFrame, work: Workspace) -> DataFrame:
+    """The followers in buckets of several components: a row for all ``buckets`` searched together.
+
+    An item's home is the largest such bucket that it has. The items of a bucket vote for the home
+    that it is searched with, which is the row's ``bucket``. So an item is shuffled once for many
+    overlapping buckets, while buckets that share few items stay apart.
+    """
+    item = ["node", "component", "weight"]
+    each = "explode(buckets) AS bucket"
+    listed = F.expr("collect_list(bucket) AS buckets")
+    members = items.selectExpr(*item, each)
+    divided = (
+        members.groupBy("bucket")
+        .agg(
+            F.expr("min(node) AS pivot"),
+            F.expr("count(1) AS n"),
+            F.expr("min(component) != max(component) AS is_divided"),
+        )
+        .where("n > 2 AND is_divided")
+    )
+    rivals = work.store(
+        members.join(work.store(divided), "bucket")
+        .where("node != pivot")
+        .groupBy(item)
+        .agg(listed, F.expr("max(struct(n, bucket)).bucket AS home"))
+    ).selectExpr(*item, "home", each)
+    homes = (
+        rivals.groupBy("bucket", "home")
+        .agg(F.expr(f"sum(if(home = bucket, 1, {_PULL})) AS votes"))
+        .groupBy("bucket")
+        .agg(F.expr("max(struct(votes, home)).home AS home"))
+    )
+    merged = rivals.drop("home").join(work.store(homes), "bucket").groupBy(*item, "home")
+    return merged.agg(listed).withColumnRenamed("home", "bucket")
+
+
+def _sides(followers: DataFrame, stretch: int, work: Workspace) -> DataFrame:
+    """The side of each follower in a bucket of several components, and how many sides it faces.
 
     Sides below ``n_minor`` hold the items outside the largest component; a tile pairs one of those
-    sides with itself or any later side. A bucket that fits one side is a single tile.
+    sides with itself or any later side. A bucket that fits one side is a single tile. Beyond a few
+    sides of a kind, they grow up to ``stretch`` times their size before there are more of them.
     """
+
+    def n_sides(weight: str) -> str:
+        few = f"least(ceil({weight} / {SIDE_BYTES}), {_FEW_SIDES})"
+        return f"greatest({few}, ceil({weight} / {stretch * SIDE_BYTES}))"
+
     buckets = (
         followers.groupBy("bucket", "component")
         .agg(F.sum("weight").alias("weight"))
@@ -125,22 +174,27 @@ def _seats(followers: DataFrame, work: Workspace) -> DataFrame:
         .selectExpr(
             "bucket",
             "major.component AS major",
-            f"ceil((total - major.weight) / {SIDE_BYTES}) AS n_minor",
-            f"if(total > {SIDE_BYTES}, ceil(major.weight / {SIDE_BYTES}), 0) AS n_major",
+            f"{n_sides('(total - major.weight)')} AS n_minor",
+            f"if(total > {SIDE_BYTES}, {n_sides('major.weight')}, 0) AS n_major",
         )
     )
     side = """if(component = major AND n_major > 0,
                  n_minor + pmod(xxhash64(node), n_major), pmod(xxhash64(node), n_minor))"""
-    facing = "sequence(0, n_minor - 1 + if(side < n_minor, n_major, 0))"
     kept = [name for name in followers.columns if name not in ("weight", "pivot", "n")]
     return (
         followers.join(work.store(buckets), "bucket")
         .selectExpr("*", f"{side} AS side")
-        .selectExpr(*kept, "side", f"explode({facing}) AS facing")
-        .selectExpr("*", "shiftleft(least(side, facing), 32) + greatest(side, facing) AS tile")
+        .selectExpr(*kept, "side", "n_minor + if(side < n_minor, n_major, 0) AS n_facing")
     )
 
 
+def _seats(sides: DataFrame) -> DataFrame:
+    """A copy of each row for each of its tiles."""
+    return sides.selectExpr(
+        "* EXCEPT (n_facing)", "explode(sequence(0, n_facing - 1)) AS facing"
+    ).selectExpr("*", "shiftleft(least(side, facing), 32) + greatest(side, facing) AS tile")
+
+
 def _tile_edges(seats: DataFrame, comparer: Comparer, meeting: Meeting, in_bulk: bool) -> DataFrame:
     """Links between components."""
 
@@ -186,13 +240,15 @@ def _first_meeting(tile: pa.RecordBatch) -> Callable[[int, np.ndarray], np.ndarr
 
 
 def _any_meeting(tile: pa.RecordBatch) -> Callable[[int, np.ndarray], np.ndarray]:
-    """Two followers of a pivot are compared if they follow it in the same bucket."""
+    """Two items of buckets that are searched together are compared if they share one of them."""
     buckets, offsets = from_lists(tile["buckets"])
     names, places = np.unique(buckets, return_inverse=True)
-    follows = np.zeros((len(tile), len(names)), np.float32)
-    follows[owners(offsets), places] = 1
-    n_shared = follows @ follows.T
-    return lambda row, others: n_shared[row, others] > 0
+    words, bits = np.divmod(owners(offsets), 64)
+    members = np.zeros((len(names), -(-len(tile) // 64)), "<u8")
+    np.add.at(members.ravel(), places * members.shape[1] + words, 1 << bits.view(np.uint64))
+    met = np.bitwise_or.reduceat(members.take(places, axis=0), offsets[:-1])
+    meets = np.unpackbits(met.view(np.uint8), axis=1, bitorder="little").view(bool)
+    return lambda row, others: meets[row, others]
 
 
 def _spanning_edges(
@@ -218,13 +274,12 @@ def _spanning_edges(
 def _open_tiles(batches: Iterable[pa.RecordBatch], meeting: Meeting) -> Iterator[list[_OpenTile]]:
     """Bounded lots of tiles, with the pairs of rows of different components that meet in them."""
     waiting, size = [], 0
-    for tile in _tiles(batches):
+    for tile, is_pair in (piece for whole in _tiles(batches) for piece in _pieces(whole)):
         components = tile["component"].to_numpy(zero_copy_only=False)
-        side, facing = tile["side"].to_numpy(), tile["facing"].to_numpy()
-        pairs = np.argwhere((facing[:, None] == side) & (components[:, None] != components)).T
-        pairs = pairs[:, (pairs[0] < pairs[1]) & meeting(tile)(*pairs)]
+        pairs = np.array(np.nonzero(is_pair & (components[:, None] != components)))
+        pairs = pairs[:, meeting(tile)(*pairs)]
         if pairs.size:
-            payloads = tile["payload"].to_numpy(zero_copy_only=False).tolist()
+            payloads = _listed(tile["payload"])
             waiting.append(_OpenTile(components.tolist(), payloads, pairs))
             size += pairs.nbytes + sum(map(len, payloads))
         if size >= _BULK_BYTES:
@@ -234,6 +289,27 @@ def _open_tiles(batches: Iterable[pa.RecordBatch], meeting: Meeting) -> Iterator
         yield waiting
 
 
+def _pieces(tile: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Few rows of a tile at a time, and a mask of their pairs. Each pair of the tile comes once."""
+    side, facing = tile["side"].to_numpy(), tile["facing"].to_numpy()
+    runs = [
+        slice(start, min(start + _PIECE_ROWS, stop))
+        for first, stop in pairwise(run_offsets(side).tolist())
+        for start in range(first, stop, _PIECE_ROWS)
+    ]
+    for a, b in combinations_with_replacement(runs, 2):
+        if facing[a.start] == side[b.start]:
+            rows = tile[a] if a == b else pa.concat_batches([tile[a], tile[b]])
+            rank = np.arange(len(rows))
+            if a != b:
+                rank = rank >= a.stop - a.start
+            yield rows, rank[:, None] < rank
+
+
+def _listed(payloads: pa.Array) -> list[bytes]:
+    return payloads.to_numpy(zero_copy_only=False).tolist()
+
+
 def _bulk_edges(tiles: list[_OpenTile], comparer: Comparer) -> Iterator[tuple]:
     """A spanning forest of the components that the similar pairs of some tiles connect."""
     names, component = np.unique(

@@ -1,7 +1,8 @@
 """Which rows share a hashed key, where each row has many keys and nearly all of them occur once.
 
-An occurrence is shuffled as one number: 49 bits of its key above the row's place in a page of
-neighbouring rows. Plain sorting then groups the keys, and the page is named once for a whole array.
+An occurrence is one number: 49 bits of its key above the row's place in a page of neighbouring
+rows. Plain sorting then groups the keys, and the page is named once for a whole array. The sorted
+numbers' upper halves rise in small steps, so most occurrences are shuffled as 6 bytes.
 Equal keys always meet. Different ones meet by chance in one of 2 ** 49 pairs.
 
 A frequent key cannot fill a task. Of each chunk only a few of its occurrences go to the key's
@@ -9,16 +10,19 @@ address, which is enough to show the others there that it is shared. The crowd i
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tagtide.llm.arrays import GOLDEN, distinct, mix, offsets_of, run_offsets, sums
+from tagtide.llm.arrays import GOLDEN, distinct, mix, run_offsets, sums, to_lists
 from tagtide.llm.batches import Texts
-from tagtide.llm.repeats import BUCKET_RECORDS, CHUNK_RECORDS, numbered_groups
+from tagtide.llm.repeats import BUCKET_RECORDS, numbered_groups
+from tagtide.operators.lookup import broadcast_budget
+from tagtide.storage.scratch import Workspace
 
 # Takes some rows, and gives row numbers and 64-bit keys in two arrays that broadcast together.
 Extractor = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
@@ -27,36 +31,80 @@ _PLACE_BITS = 15
 _PLACE_MASK = (1 << _PLACE_BITS) - 1
 _SLICE_ROWS = 1024
 _CROWD = 16
-_SIEVE_MASK = (1 << 21) - 1
+_SIEVE_MASK = (1 << 20) - 1
+# The buckets of 2 ** this many neighbouring rows travel together, and are listed in one piece.
+_SHEET_BITS = 12
+_MEMBERSHIP = np.dtype([("place", "<u2"), ("bucket", "<i8")])
 
 
 def shared_buckets(rows: DataFrame, extract: Extractor, expected: int) -> DataFrame:
-    """``serial`` and ``bucket``, with repeats, such that rows with a common key share a bucket.
+    """``serial`` and ``bucket``, such that rows with a common key share a bucket.
 
     ``rows`` is stored, and numbered in ``serial`` by ``monotonically_increasing_id``. ``expected``
     estimates the number of all keys. Keys that the same few rows share are one bucket.
     """
+    lists = bucket_lists(packed_buckets(rows, extract, expected))
+    return lists.selectExpr("serial", "explode(buckets) AS bucket")
+
+
+def packed_buckets(
+    rows: DataFrame, extract: Extractor, expected: int, slice_rows: int = _SLICE_ROWS
+) -> DataFrame:
+    """``shared_buckets`` in blobs, with repeats. ``extract`` gets ``slice_rows`` rows at most."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_addresses = max(cores, math.ceil(expected / BUCKET_RECORDS))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for page, records in _chunks(_records(batches, extract)):
-            yield _pack(page, records, n_addresses)
+        for page, records in _chunks(_records(batches, extract, slice_rows)):
+            yield from _pack(page, records, n_addresses)
 
-    blobs = rows.mapInArrow(deal, "address int, page long, blob binary")
+    blobs = rows.mapInArrow(deal, "address int, page long, top long, steps binary, lows binary")
     groups = numbered_groups(blobs, "address", n_addresses)
-    return groups.applyInArrow(_buckets, "serial long, bucket long")
+    return groups.applyInArrow(_buckets, "sheet long, blob binary")
+
+
+def bucket_lists(packed: DataFrame) -> DataFrame:
+    """Each ``serial`` with its distinct ``buckets``, from any union of ``packed_buckets``."""
+    return packed.groupBy("sheet").applyInArrow(_lists, "serial long, buckets array<long>")
+
+
+def rows_with_serials(rows: DataFrame, chosen: DataFrame, work: Workspace) -> DataFrame:
+    """The stored rows whose ``serial`` is in ``chosen``, with neighbours together.
+
+    The choice is a bit for each row. While these fit the broadcast budget, no row is shuffled.
+    Beyond it, the chosen rows are shuffled once and stored.
+    """
+    page = F.shiftright("serial", _PLACE_BITS).alias("page")
+    places = chosen.select(page, F.expr(f"smallint(serial & {_PLACE_MASK}) AS place"))
+    marks, counts = work.store_measured(
+        places.groupBy("page").applyInArrow(_marks, "page long, marks array<long>"), n="count(1)"
+    )
+    fits = (counts["n"] << _PLACE_BITS) // 8 <= broadcast_budget(rows.sparkSession)
+    marked = (
+        rows.select("*", page)
+        .join(marks.hint("broadcast" if fits else "merge"), "page")
+        .where(f"getbit(marks[int((serial & {_PLACE_MASK}) DIV 64)], int(serial % 64)) = 1")
+        .select(rows.columns)
+    )
+    return marked if fits else work.store(marked)
+
+
+def _marks(places: pa.Table) -> pa.Table:
+    is_marked = np.zeros(_PLACE_MASK + 1, bool)
+    is_marked[places["place"].to_numpy()] = True
+    words = np.packbits(is_marked, bitorder="little").view("<i8")
+    return pa.table({"page": places["page"][:1], "marks": to_lists(words, [0, len(words)])})
 
 
 def _records(
-    batches: Iterable[pa.RecordBatch], extract: Extractor
+    batches: Iterable[pa.RecordBatch], extract: Extractor, slice_rows: int
 ) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
         serials = batch["serial"].to_numpy()
         pages, places = serials >> _PLACE_BITS, (serials & _PLACE_MASK).view(np.uint64)
         for first, stop in pairwise(run_offsets(pages).tolist()):
-            for start in range(first, stop, _SLICE_ROWS):
-                rows, keys = extract(batch[start : min(start + _SLICE_ROWS, stop)])
+            for start in range(first, stop, slice_rows):
+                rows, keys = extract(batch[start : min(start + slice_rows, stop)])
                 records = keys.view(np.uint64) * GOLDEN
                 records &= ~np.uint64(_PLACE_MASK)
                 records |= places[start + rows]
@@ -67,7 +115,7 @@ def _chunks(parts: Iterable[tuple[int, np.ndarray]]) -> Iterator[tuple[int, np.n
     """Join neighbouring parts of the same page, up to a bounded size."""
     open_page, waiting, size = 0, [], 0
     for page, records in parts:
-        if size and (page != open_page or size >= CHUNK_RECORDS):
+        if size and (page != open_page or size >= BUCKET_RECORDS):
             yield open_page, np.concatenate(waiting)
             waiting, size = [], 0
         waiting.append(records)
@@ -76,44 +124,98 @@ def _chunks(parts: Iterable[tuple[int, np.ndarray]]) -> Iterator[tuple[int, np.n
         yield open_page, np.concatenate(waiting)
 
 
-def _pack(page: int, records: np.ndarray, n_addresses: int) -> pa.RecordBatch:
+def _pack(page: int, records: np.ndarray, n_addresses: int) -> Iterator[pa.RecordBatch]:
     """A blob for each address's range of keys, and one of all crowds, which goes to any address."""
     records.sort()
-    keys = records >> _PLACE_BITS
-    surplus = _CROWD + np.flatnonzero(keys[_CROWD:] == keys[:-_CROWD])
-    heads = np.searchsorted(keys, distinct(keys[surplus]))[:, None] + np.arange(_CROWD)
-    crowds = records[np.append(heads, surplus)]
-    records = np.delete(records, surplus)
+    tops = records.view("<u4")[1::2]
+    likely = np.flatnonzero(tops[_CROWD:] == tops[:-_CROWD])
+    surplus = _CROWD + likely[records[likely] ^ records[likely + _CROWD] <= _PLACE_MASK]
+    if len(surplus):
+        keys = distinct(records[surplus] >> _PLACE_BITS)
+        heads = np.searchsorted(records, keys << _PLACE_BITS)[:, None] + np.arange(_CROWD)
+        crowds = records[np.append(heads, surplus)]
+        yield _blobs(page, crowds, [int(mix(crowds).sum()) % n_addresses], [0])
+        records = np.delete(records, surplus)
 
     lowest_keys = np.arange(n_addresses, dtype=np.uint64) * (2 ** (64 - _PLACE_BITS) // n_addresses)
     starts = np.searchsorted(records, lowest_keys << _PLACE_BITS)
-    offsets = np.append(starts, [len(records), len(records) + len(crowds)])
-    blobs = Texts(np.append(records, crowds).view(np.uint8), 8 * offsets).to_arrow(pa.binary())
-    addresses = np.append(np.arange(n_addresses), int(mix(crowds).sum()) % n_addresses)
-    packed = pa.record_batch(
-        {"address": addresses.astype(np.int32), "page": np.full(len(blobs), page), "blob": blobs}
+    addresses = np.flatnonzero(np.diff(starts, append=len(records)))
+    if len(addresses):
+        yield _blobs(page, records, addresses, starts[addresses])
+
+
+def _blobs(page: int, records: np.ndarray, addresses: Sequence, starts: Sequence) -> pa.RecordBatch:
+    """Each address's records: the first upper half, the steps from it, and the lower halves."""
+    lows, tops = records.astype("<u4"), records.view("<u4")[1::2]
+    steps = np.empty_like(lows)
+    np.subtract(tops[1:], tops[:-1], out=steps[1:])
+    steps[starts] = 0
+    steps = steps.astype(np.min_scalar_type(steps.max()))
+    offsets = np.append(starts, len(records))
+    return pa.record_batch(
+        {"address": np.array(addresses, np.int32), "page": np.full(len(starts), page)}
+        | {"top": tops[starts].astype(np.int64)}
+        | {"steps": _binaries(steps, offsets), "lows": _binaries(lows, offsets)}
     )
-    return packed.filter(pa.array(np.diff(offsets) > 0))
+
+
+def _binaries(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    return Texts(values.view(np.uint8), values.itemsize * offsets).to_arrow(pa.binary())
 
 
 def _buckets(blobs: pa.Table) -> pa.Table:
     """A key below a crowd has all its rows here, and is named after them. Others keep their own."""
-    parts = [np.frombuffer(blob.as_buffer(), np.int64) for blob in blobs["blob"]]
-    records, offsets = np.concatenate(parts), offsets_of([len(part) for part in parts])
-    keys = records >> _PLACE_BITS
-    ordered = np.sort(keys)
-    # Only the few records that pass this sieve need the slower sort that remembers their origin.
-    sieve = np.zeros(_SIEVE_MASK + 1, bool)
-    sieve[ordered[1:][ordered[1:] == ordered[:-1]] & _SIEVE_MASK] = True
-    passed = np.flatnonzero(sieve[np.bitwise_and(keys, _SIEVE_MASK, out=ordered)])
-    pages = blobs["page"].to_numpy()[np.searchsorted(offsets, passed, "right") - 1]
-    by_key = np.argsort(keys[passed])
-    serials = (pages << _PLACE_BITS | records[passed] & _PLACE_MASK)[by_key]
-    keys = keys[passed][by_key]
+    keys, serials = _sifted(blobs)
+    by_key = np.argsort(keys)
+    keys, serials = keys[by_key], serials[by_key]
 
     runs = run_offsets(keys)
     sizes = np.diff(runs)
     members = sums(mix(serials.view(np.uint64) + GOLDEN), runs, np.uint64).view(np.int64)
     names = np.repeat(np.where(sizes < _CROWD, members, keys[runs[:-1]]), sizes)
-    shared = np.repeat(sizes > 1, sizes)
-    return pa.table({"serial": serials[shared], "bucket": names[shared]})
+    shared = np.flatnonzero(np.repeat(sizes > 1, sizes))
+    shared = shared[np.argsort(serials[shared])]
+
+    found = np.empty(len(shared), _MEMBERSHIP)
+    sheets, found["place"] = np.divmod(serials[shared], 1 << _SHEET_BITS)
+    found["bucket"] = names[shared]
+    offsets = run_offsets(sheets)
+    return pa.table({"sheet": sheets[offsets[:-1]], "blob": _binaries(found, offsets)})
+
+
+def _sifted(blobs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and serials of the records that may share a key, going by 32 of its bits.
+
+    Only those few need the slower sort that remembers their origin.
+    """
+    packed = Texts.of(blobs["lows"].combine_chunks())
+    lows, offsets = packed.data.view("<u4"), packed.offsets // 4
+    steps = zip((blob.as_buffer() for blob in blobs["steps"]), np.diff(offsets).tolist())
+    tops = np.concatenate([np.frombuffer(s, f"<u{len(s) // n}") for s, n in steps], dtype=np.uint32)
+    firsts = blobs["top"].to_numpy().astype(np.uint32)
+    lasts = firsts + np.add.reduceat(tops, offsets[:-1], dtype=np.uint32)
+    tops[offsets[:-1]] = firsts - np.append(np.uint32(0), lasts[:-1])
+    np.cumsum(tops, dtype=np.uint32, out=tops)
+
+    tags = lows & ~np.uint32(_PLACE_MASK)
+    tags ^= tops
+    ordered = np.sort(tags)
+    sieve = np.zeros(_SIEVE_MASK + 1, bool)
+    sieve[ordered[1:][ordered[1:] == ordered[:-1]] & _SIEVE_MASK] = True
+    passed = np.flatnonzero(sieve[np.bitwise_and(tags, _SIEVE_MASK, out=tags)])
+    records = tops[passed].astype(np.int64) << 32 | lows[passed]
+    pages = np.repeat(blobs["page"].to_numpy(), np.diff(np.searchsorted(passed, offsets)))
+    return records >> _PLACE_BITS, pages << _PLACE_BITS | records & _PLACE_MASK
+
+
+def _lists(blobs: pa.Table) -> pa.Table:
+    found = Texts.of(blobs["blob"].combine_chunks()).data.view(_MEMBERSHIP)
+    places, buckets = found["place"].copy(), found["bucket"].copy()
+    order = np.argsort(buckets)
+    order = order[np.argsort(places[order], kind="stable")]
+    places, buckets = places[order], buckets[order]
+    is_new = np.append(True, (places[1:] != places[:-1]) | (buckets[1:] != buckets[:-1]))
+    serials = blobs["sheet"][0].as_py() << _SHEET_BITS | places[is_new].astype(np.int64)
+    offsets = run_offsets(serials)
+    lists = to_lists(buckets[is_new], offsets)
+    return pa.table({"serial": serials[offsets[:-1]], "buckets": lists})

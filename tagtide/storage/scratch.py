@@ -4,7 +4,7 @@ import hashlib
 import json
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -47,13 +47,13 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     return _write_table(rows, scratch_folder(rows.sparkSession, "table"))
 
 
-def _write_table(rows: DataFrame, folder: SharedPath) -> DataFrame:
+def _write_table(rows: DataFrame, folder: SharedPath, **options: str) -> DataFrame:
     """Write and reopen a table. The shuffle files behind it are of no further use, and go."""
     spark = rows.sparkSession
     before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        rows.write.option("compression", "zstd").parquet(folder.path)
+        rows.write.options(compression="zstd", **options).parquet(folder.path)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
     return spark.read.schema(rows.schema).parquet(folder.path)
@@ -66,7 +66,9 @@ class Workspace:
     along. That estimate multiplies with every join until planning stalls.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, options: Mapping[str, str] | None = None):
+        """``options`` go to the Parquet writer of the stored tables."""
+        self._options = options or {}
         self._folder = scratch_folder(spark, "work")
         self._tables: list[tuple[DataFrame, SharedPath]] = []
 
@@ -79,7 +81,7 @@ class Workspace:
     def store(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Compute ``rows`` once, into a table. Then remove an earlier table, ``replacing``."""
         folder = self._folder / uuid.uuid4().hex
-        table = _write_table(rows, folder)
+        table = _write_table(rows, folder, **self._options)
         self._tables.append((table, folder))
         for stored, earlier in self._tables:
             if stored is replacing:

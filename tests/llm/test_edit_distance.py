@@ -32,3 +32,19 @@ def test_many_pairs_at_once_are_judged_exactly(alphabet, longest):
     rows, margins = np.tile(np.arange(0, 300, 2), 4), np.repeat([-9, -1, 0, 70], 150)
     found = pairs_within_edits(texts, rows, rows + 1, np.tile(distances, 4) + margins)
     assert found.tolist() == (margins >= 0).tolist()
+
+
+@pytest.mark.parametrize("alphabet", ["abcdefgh ", "éèũŨ中丮席😀😁"], ids=["ascii", "shared bytes"])
+def test_near_copies_pass_at_their_distance_and_fail_just_below_it(alphabet):
+    # Made-up strings, corrupted on purpose for this test.
+    choose, texts = random.Random(2), []
+    for _ in range(400):
+        letters = choose.choices(alphabet, k=choose.randrange(10, 200))
+        texts.append("".join(letters))
+        for place in choose.sample(range(len(letters)), choose.randrange(5)):
+            letters[place] = "".join(choose.choices(alphabet, k=choose.randrange(3)))
+        texts.append("".join(letters))
+    distances = np.array([levenshtein(a, b) for a, b in zip(texts[::2], texts[1::2])])
+    rows = np.arange(0, 800, 2)
+    assert pairs_within_edits(texts, rows, rows + 1, distances).all()
+    assert not pairs_within_edits(texts, rows, rows + 1, distances - 1).any()

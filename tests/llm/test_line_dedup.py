@@ -1,3 +1,4 @@
+import base64
 import random
 import re
 from collections import Counter
@@ -10,7 +11,11 @@ from hypothesis import strategies as st
 
 from tagtide.llm import line_dedup
 from tagtide.llm.batches import Texts
+from tagtide.llm.edit_keys import sample_keys
+from tagtide.storage import scratch
+from tests.costs import measured_cost
 from tests.llm.corpora import bag, edited, first_connected, frame, in_order, odd_rows, prose, words
+from tests.samples import configured
 
 
 def levenshtein(a: str, b: str) -> int:
@@ -149,3 +154,38 @@ def test_similar_short_lines_and_lines_without_spaces_are_all_removed(spark):
             letters[place] = choose.choice(["", "z"])
         pairs.append((line, "".join(letters)))
     assert missed(spark, pairs) == 0
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.text("aZ7é中 .\0\n", max_size=12), max_size=5))
+def test_neighbouring_texts_are_normalised_line_by_line(texts):
+    lines = [normalise(line) for text in texts for line in text.split("\n")]
+    assert line_dedup.Lines(Texts.of(texts)).normalised().to_pylist() == list(filter(None, lines))
+
+
+def test_the_samples_of_a_line_do_not_depend_on_the_lines_beside_it():
+    lines = [prose(seed, seed) for seed in range(1, 120)]
+    alone = np.hstack([sample_keys([line], 6, 5, [2]) for line in lines])
+    assert (sample_keys(lines, 6, 5, [0, 1, 2])[-len(alone) :] == alone).all()
+
+
+def test_the_text_of_lines_without_a_rival_is_not_shuffled_in_the_search(
+    spark, monkeypatch, tmp_path
+):
+    costs, write_table, unused = [], scratch._write_table, "spark.tagtide.unused"
+
+    def measuring(*arguments, **options):
+        with measured_cost(spark, tmp_path) as cost:
+            costs.append(cost)
+            return write_table(*arguments, **options)
+
+    monkeypatch.setattr(scratch, "_write_table", measuring)
+    monkeypatch.setattr(scratch, "_SHUFFLE_CLEANUP_SETTING", unused)
+    # Made-up lines of random digits and letters, which no compression shortens much.
+    choose = random.Random(1)
+    lines = [base64.b64encode(choose.randbytes(7500)).decode() for _ in range(300)]
+    docs = scratch.materialize(frame(spark, list(enumerate([*lines, lines[0]]))))
+    with configured(spark, {unused: "false"}):
+        found = line_dedup.remove_repeated_lines(docs)
+    assert 0 < sum(cost.shuffled_bytes for cost in costs) < sum(map(len, lines)) / 3
+    assert [row.doc_id for row in found.collect() if row.removed_lines] == [300]

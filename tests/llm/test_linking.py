@@ -1,7 +1,11 @@
+import random
+
 import numpy as np
 
+from tagtide.llm import linking
 from tagtide.llm.linking import link_similar
 from tagtide.storage.scratch import Workspace
+from tests.llm.corpora import first_connected
 
 
 def test_a_pair_is_compared_once_for_all_buckets_of_a_pivot_and_only_if_it_shares_one(spark):
@@ -47,3 +51,33 @@ def test_in_bulk_few_calls_compare_many_tiles_and_skip_what_is_connected(spark):
         groups = {(row.node // 20, row.node % 20 > 0, row.component) for row in found.collect()}
     assert len(groups) == len({component for *_, component in groups}) == 400
     assert compared.value == 200 * (19 + 18) and calls.value < 100
+
+
+def test_a_crowd_in_many_overlapping_buckets_is_copied_a_few_times_and_loses_no_link(
+    spark, monkeypatch
+):
+    choose, n_seats, tile_edges = random.Random(0), [], linking._tile_edges
+    values = [choose.choice([0, choose.randrange(250)]) for _ in range(600)]
+    buckets = [choose.sample(range(40), 10) for _ in values]
+
+    def counting(seats, *others):
+        n_seats.append(seats.count())
+        return tile_edges(seats, *others)
+
+    def comparer(payloads):
+        numbers = np.array([payload[0] for payload in payloads])
+        return lambda rows, others: numbers[rows] == numbers[others]
+
+    monkeypatch.setattr(linking, "_tile_edges", counting)
+    monkeypatch.setattr(linking, "SIDE_BYTES", 100_000)
+    monkeypatch.setattr(linking, "_PIECE_ROWS", 32, raising=False)
+    given = [(node, buckets[node], bytes([value])) for node, value in enumerate(values)]
+    items = spark.createDataFrame(given, "node long, buckets array<long>, payload binary")
+    with Workspace(spark) as work:
+        found = link_similar(work.store(items), comparer, work, by_table=False, in_bulk=True)
+        labels = [component for _, component in sorted(found.collect())]
+    expected = first_connected(
+        len(values), lambda a, b: values[a] == values[b] and bool({*buckets[a]} & {*buckets[b]})
+    )
+    assert [labels.index(label) for label in labels] == expected
+    assert sum(n_seats) <= 8 * len(values)

@@ -1,8 +1,9 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
-from tagtide.llm.shared_keys import shared_buckets
+from tagtide.llm.shared_keys import rows_with_serials, shared_buckets
 from tagtide.storage.scratch import Workspace
 
 
@@ -30,3 +31,26 @@ def test_buckets_are_the_sets_of_rows_that_share_a_key_however_frequent(spark):
         expected = member_sets((serial, key) for serial, *keys in stored.collect() for key in keys)
     assert set(found) == set(expected)
     assert len(found) == len(expected) - 1000
+
+
+def test_rows_that_have_nothing_but_one_common_key_are_one_bucket(spark):
+    def extract(batch):
+        return np.arange(len(batch)), np.full(len(batch), -7)
+
+    given = spark.range(100, numPartitions=2).selectExpr("monotonically_increasing_id() AS serial")
+    with Workspace(spark) as work:
+        found = member_sets(shared_buckets(work.store(given), extract, 100).collect())
+    assert [len(serials) for serials in found] == [100]
+
+
+@pytest.mark.parametrize("fits", [True, False])
+def test_rows_are_chosen_by_serial_whether_or_not_the_marks_are_broadcast(spark, request, fits):
+    if not fits:
+        request.getfixturevalue("tight_broadcasts")
+    given = spark.range(80_000, numPartitions=2).selectExpr(
+        "id", "monotonically_increasing_id() AS serial"
+    )
+    with Workspace(spark) as work:
+        stored = work.store(given)
+        found = rows_with_serials(stored, stored.where("id % 7 < 2"), work).collect()
+    assert sorted(row.id for row in found) == [n for n in range(80_000) if n % 7 < 2]
