@@ -3,6 +3,8 @@
 Sequence ``i`` is ``values[offsets[i]:offsets[i + 1]]``, as in Arrow's lists and strings.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 
@@ -21,6 +23,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def aligned(shape: tuple[int, ...], dtype: type) -> np.ndarray:
+    """An empty array that starts at a cache line, as Arrow's do, and so is faster to write to."""
+    return np.ndarray(shape, dtype, pa.allocate_buffer(math.prod(shape) * np.dtype(dtype).itemsize))
+
+
 def octets_of(data: np.ndarray) -> np.ndarray:
     """At each position of some bytes, the eight from there as one number. Zeros follow the end."""
     padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])

@@ -135,6 +135,21 @@ def text_slices(
             yield others[rows], part
 
 
+def large_batches(
+    batches: Iterable[pa.RecordBatch], size: int = 16 * SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Neighbouring batches as one, as far as they fit ``size`` bytes together."""
+    waiting, n_bytes = [], 0
+    for batch in batches:
+        if waiting and n_bytes + batch.nbytes > size:
+            yield pa.concat_batches(waiting)
+            waiting, n_bytes = [], 0
+        waiting.append(batch)
+        n_bytes += batch.nbytes
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def map_texts(
     rows: DataFrame,
     compute: Callable[[Texts], dict[str, pa.Array | np.ndarray]],

@@ -30,38 +30,65 @@ def within_edits(a: str, b: str, limit: int) -> bool:
     for _ in range(2):
         same = len(commonprefix([a, b]))
         a, b = a[same:][::-1], b[same:][::-1]
-    if _greedy_edits(a, b) <= limit:
+    if _greedy_edits(a, b, limit) <= limit:
         return True
 
+    # A path of few edits stays near the diagonal, so only the rows from top to bottom are filled.
+    excess = len(a) - len(b)
+    above, below = (limit - excess) // 2, (limit + excess) // 2
     places: dict[str, int] = {}
-    for place, character in enumerate(a):
-        places[character] = places.get(character, 0) | 1 << place
-    # Bit i says whether the present column of the distance table rises, or falls, at row i.
-    all_rows = (1 << len(a)) - 1
-    rises, falls = all_rows, 0
-    for column, character in enumerate(b, 1):
-        equal = places.get(character, 0) | falls
-        level = (((equal & rises) + rises) ^ rises) | equal
-        grown = (falls | ~(level | rises)) << 1 | 1
-        rises, falls = (
-            ((level & rises) << 1 | ~(level | grown)) & all_rows, grown & level & all_rows
-        )
+    # Bit i says whether the present column of the distance table rises, or falls, at row top + i.
+    top = bottom = at_top = rises = falls = 0
+    for start in range(0, len(b), _STRIDE):
+        stop = min(start + _STRIDE, len(b))
+        n_gone = max(start - above, 0) - top
+        at_top += _net_rise(rises, falls, n_gone) + stop - start
+        top, rises, falls = top + n_gone, rises >> n_gone, falls >> n_gone
+        places = {letter: left for letter, rows in places.items() if (left := rows >> n_gone)}
+        for place, character in enumerate(a[bottom : stop + below], bottom - top):
+            places[character] = places.get(character, 0) | 1 << place
+        old_rows, bottom = (1 << bottom - top) - 1, min(stop + below, len(a))
+        all_rows = (1 << bottom - top) - 1
+        rises |= all_rows ^ old_rows
+        for character in b[start:stop]:
+            equal = places.get(character, 0) | falls
+            level = (((equal & rises) + rises) ^ rises) | equal
+            grown = (falls | all_rows ^ (level | rises)) << 1 | 1
+            rises = ((level & rises) << 1 | all_rows ^ (level | grown)) & all_rows
+            falls = grown & level & all_rows
         # Distances never fall along a diagonal, so the one that ends in the result bounds it.
-        if column % 16 == 0 and (row := column + len(a) - len(b)) >= 0:
-            above = (1 << row) - 1
-            if column + (rises & above).bit_count() - (falls & above).bit_count() > limit:
-                return False
-    return len(b) + rises.bit_count() - falls.bit_count() <= limit
+        if stop + excess >= 0 and at_top + _net_rise(rises, falls, stop + excess - top) > limit:
+            return False
+    return True
+
+
+def _net_rise(rises: int, falls: int, n_rows: int) -> int:
+    rows = (1 << n_rows) - 1
+    return (rises & rows).bit_count() - (falls & rows).bit_count()
 
 
-def _greedy_edits(a: str, b: str) -> int:
-    """A number of edits that suffices: keep the pieces of ``a`` that are found nearby in ``b``."""
-    edits = done_a = done_b = 0
-    for start in range(0, len(a) - _ANCHOR + 1, _ANCHOR):
+def _greedy_edits(a: str, b: str, limit: int) -> int:
+    """A number of edits that suffices: keep the pieces of ``a`` that are found nearby in ``b``.
+
+    One of twice the length seldom matches by chance, and may lie as far off as ``limit`` allows.
+    """
+    edits = done_a = done_b = start = 0
+    while start + _ANCHOR <= len(a) and edits + start - done_a <= limit + _ANCHOR:
         at = b.find(a[start : start + _ANCHOR], done_b, done_b + start - done_a + 4 * _ANCHOR)
-        if at >= 0:
-            edits += max(start - done_a, at - done_b)
-            done_a, done_b = start + _ANCHOR, at + _ANCHOR
+        if at < 0:
+            reach = done_b + limit - edits + 3 * _ANCHOR
+            at = b.find(a[start : start + 2 * _ANCHOR], done_b, reach)
+        if at < 0:
+            start += _ANCHOR
+            continue
+        gap_a, gap_b = start - done_a, at - done_b
+        while gap_a and gap_b and a[done_a + gap_a - 1] == b[done_b + gap_b - 1]:
+            gap_a, gap_b = gap_a - 1, gap_b - 1
+        edits += max(gap_a, gap_b)
+        for size in (4 * _ANCHOR, _ANCHOR, 1):
+            while start + size <= len(a) and b.startswith(a[start : start + size], at):
+                start, at = start + size, at + size
+        done_a, done_b = start, at
     return edits + max(len(a) - done_a, len(b) - done_b)
 
 
@@ -81,6 +108,9 @@ def pairs_within_edits(
             starts, ends = offsets[pairs[:, lot]], offsets[pairs[:, lot] + 1]
             within[lot] = _greedily_within(octets, starts, ends, limits[lot])
         possible = possible[~within[possible]]
+        tests = zip(*pairs[:, possible].tolist(), limits[possible].tolist())
+        within[possible] = [_greedy_edits(texts[a], texts[b], n) <= n for a, b, n in tests]
+        possible = possible[~within[possible]]
     # A lot is filled up with narrower bands, since a step costs much the same for few pairs.
     waiting = possible[np.argsort(-limits[possible], kind="stable")]
     n_wide = np.count_nonzero(limits[waiting] >= 64 * _MAX_WORDS)
@@ -205,5 +235,6 @@ def _advance(
     level |= total ^ rises
     grown = falls | ~(level | rises)
     lower = level >> 1
-    lower[:-1] |= level[1:] << 63
+    if len(level) > 1:
+        lower[:-1] |= level[1:] << 63
     return (level & rises) | ~(lower | grown), lower & grown

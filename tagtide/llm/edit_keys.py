@@ -5,7 +5,7 @@ from itertools import combinations, pairwise, repeat
 
 import numpy as np
 
-from tagtide.llm.arrays import GOLDEN, mix, offsets_of, run_offsets, slices
+from tagtide.llm.arrays import GOLDEN, aligned, mix, offsets_of, run_offsets, slices
 
 TABLES = 24
 
@@ -33,8 +33,12 @@ def sample_keys(
     chosen = draws[:, n_hashes:].reshape(-1, n_hashes).argsort(axis=1)[:, :n_grams].T
     chosen += np.repeat(n_hashes * np.arange(len(seeds)), TABLES)
 
-    lowest = _lowest_grams(texts, gram_chars, factors.ravel())
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + gram_chars - 1
+    order = np.argsort(sizes)
+    texts = [texts[row] for row in order.tolist()]
+    lowest = _lowest_grams(texts, sizes[order], gram_chars, factors.ravel())
     keys = np.repeat(draws[:, :TABLES].reshape(-1, 1), len(texts), axis=1)
+    ranks = np.argsort(order)
     for table, rows in zip(keys, chosen.T):
         samples = [lowest[row] for row in rows]
         for early, late in combinations(range(n_grams), 2):
@@ -43,47 +47,58 @@ def sample_keys(
         for sample in samples:
             table += sample & 0xFFFFFF
             table *= GOLDEN
+        table[:] = table.take(ranks)
     return keys.view(np.int64)
 
 
-def _lowest_grams(texts: list[str], gram_chars: int, factors: np.ndarray) -> np.ndarray:
+def _lowest_grams(
+    texts: list[str], sizes: np.ndarray, gram_chars: int, factors: np.ndarray
+) -> np.ndarray:
     """For each factor and text, the lowest 24-bit hash of an n-gram, below a byte for its place."""
     # Odd factors have inverses, so one product in place leads from each hash to the next.
     steps = [
-        np.uint32(after * pow(before, -1, 2**32) % 2**32)
+        np.array(after * pow(before, -1, 2**32) % 2**32, np.uint32).view(np.int32)
         for before, after in pairwise([1, *factors.tolist()])
     ]
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + gram_chars - 1
-    lowest = np.empty((len(texts), len(factors)), np.uint32)
+    lowest = np.empty((len(factors), len(texts)), np.uint32)
     for rows in _of_like_size(sizes):
-        hashes = _gram_hashes([texts[row] for row in rows.tolist()], sizes[rows], gram_chars)
-        products, places = hashes << 8, np.empty((len(factors), len(rows)), np.intp)
+        hashes = _gram_hashes(texts[rows], sizes[rows], gram_chars)
+        products = np.left_shift(hashes, 8, out=aligned(hashes.shape, np.uint32)).view(np.int32)
+        # Signed numbers are faster to compare. A flipped top bit stays so under an odd factor.
+        products ^= -(1 << 31)
+        places = np.empty((len(factors), len(hashes)), np.intp)
         for step, found in zip(steps, places):
             products *= step
-            products.argmin(axis=1, out=found)
-        least = hashes.take(places + hashes.shape[1] * np.arange(len(rows))) * factors[:, None]
+            products.argmin(1, found)
         shares = places.astype(np.uint32) * (0xFFFFFFFF // sizes[rows]).astype(np.uint32)
-        lowest[rows] = (shares & 0xFF000000 | least & 0xFFFFFF).T
-    return lowest.T.copy()
+        places += hashes.shape[1] * np.arange(len(hashes))
+        lowest[:, rows] = shares & 0xFF000000 | hashes.take(places) * factors[:, None] & 0xFFFFFF
+    return lowest
 
 
-def _of_like_size(sizes: np.ndarray) -> Iterator[np.ndarray]:
-    """Rows that fit the cache together and need little padding, by ascending size."""
-    order = np.argsort(sizes)
-    classes = np.ceil(6 * np.log2(sizes[order] // _LANES + 1))
+def _of_like_size(sizes: np.ndarray) -> Iterator[slice]:
+    """Of rows of ascending sizes, those that fit the cache together and need little padding."""
+    classes = np.ceil(6 * np.log2(np.maximum(-(-sizes // _LANES), 1)))
     for first, stop in pairwise(run_offsets(classes).tolist()):
-        rows = order[first:stop]
-        yield from (rows[part] for part in slices(offsets_of(sizes[rows]), _CACHED_CHARS))
+        for part in slices(offsets_of(sizes[first:stop]), _CACHED_CHARS):
+            yield slice(first + part.start, first + part.stop)
 
 
 def _gram_hashes(texts: list[str], sizes: np.ndarray, gram_chars: int) -> np.ndarray:
     """A row of n-gram hashes for each text between spaces, filled up with its first one."""
     margin, width = " " * (gram_chars - 1), -(-int(sizes[-1]) // _LANES) * _LANES
     characters = code_points("".join([margin, *map(str.ljust, texts, repeat(width))]))
-    grams = characters[: len(texts) * width] * _GOLDEN_32
-    for shift in range(1, gram_chars):
-        grams += characters[shift : shift + len(grams)]
-        grams *= _GOLDEN_32
+    # The hashes of two neighbouring stretches give that of both, so the length can double.
+    grams, n_hashed = characters * _GOLDEN_32, 1
+    for digit in f"{gram_chars:b}"[1:]:
+        later, grams = grams[n_hashed:], grams[:-n_hashed] * pow(int(_GOLDEN_32), n_hashed, 2**32)
+        grams += later
+        n_hashed *= 2
+        if digit == "1":
+            grams = grams[:-1]
+            grams += characters[n_hashed:]
+            grams *= _GOLDEN_32
+            n_hashed += 1
     grams ^= grams >> 15
     grams = grams.reshape(len(texts), width)
     is_padding = np.arange(sizes[0], width) >= sizes[:, None]
@@ -102,15 +117,9 @@ def deletion_keys(texts: list[str], edits: Callable[[int], int]) -> tuple[np.nda
     for size in np.unique(sizes).tolist():
         rows = np.flatnonzero(sizes == size)
         characters = code_points("".join(texts[row] for row in rows)).reshape(len(rows), size)
-        remnants = [
-            list(kept)
-            for n_kept in range(size - edits(size), size + 1)
-            for kept in combinations(range(size), n_kept)
-        ]
+        is_kept = np.vstack([_remnants(size, n_gone) for n_gone in range(edits(size) + 1)])
         by_place = mix(np.arange(size, dtype=np.uint64) + GOLDEN) | 1
-        factors = np.zeros((len(remnants), size), np.uint64)
-        for number, kept in enumerate(remnants):
-            factors[number, kept] = by_place[: len(kept)]
+        factors = by_place[is_kept.cumsum(axis=1) - 1] * is_kept
         keys = np.sort(mix(characters * GOLDEN) @ factors.T, axis=1)
         is_new = np.ones(keys.shape, bool)
         is_new[:, 1:] = keys[:, 1:] != keys[:, :-1]
@@ -119,5 +128,13 @@ def deletion_keys(texts: list[str], edits: Callable[[int], int]) -> tuple[np.nda
     return np.concatenate(all_rows), np.concatenate(all_keys).view(np.int64)
 
 
+def _remnants(size: int, n_gone: int) -> np.ndarray:
+    """For each way to delete some of a text's characters, which of them are kept."""
+    gone = np.array(list(combinations(range(size), n_gone)), np.intp)
+    is_kept = np.ones((len(gone), size), bool)
+    is_kept[np.arange(len(gone))[:, None], gone] = False
+    return is_kept
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)

@@ -18,6 +18,7 @@ Lines end at line feeds. A line without a word is never removed.
 
 import string
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import batched
@@ -25,7 +26,7 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.llm import corpus
@@ -45,7 +46,7 @@ from tagtide.llm.batches import IN_WORD, Spans, Texts, byte_map, text_slices
 from tagtide.llm.edit_distance import pairs_within_edits, within_edits
 from tagtide.llm.edit_keys import TABLES, deletion_keys, sample_keys
 from tagtide.llm.linking import link_similar
-from tagtide.llm.repeats import CHUNK_RECORDS
+from tagtide.llm.repeats import BUCKET_RECORDS
 from tagtide.llm.shared_keys import bucket_lists, packed_buckets, rows_with_serials
 from tagtide.operators.once import with_column_once
 from tagtide.storage.scratch import Workspace, materialize_table
@@ -61,14 +62,21 @@ _SHORT_KEYS = 1024
 # The keys of this many sample passes are made in one scan, and are on disk together.
 _PASSES_PER_SCAN = 3
 # The tables between the steps are mostly hashes and texts, which gain little from more effort.
-_LIGHT_PARQUET = {"parquet.compression.codec.zstd.level": "1", "parquet.enable.dictionary": "false"}
+_LIGHT_PARQUET = {
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+_HASH_JOIN_SETTING = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+_PARTITION_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 # Eight counters of one byte are added at once, so a piece of a line may weigh 255 at most.
 _MAX_WEIGHT = 7
 _PIECE_WORDS = 255 // _MAX_WEIGHT
 _LOW_BIT_OF_BYTES = np.uint64(0x0101010101010101)
 # The vote passes over its words many times, so it takes as many as fit the processor's cache.
-_CACHED_WORDS = 1 << 14
+_CACHED_WORDS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -207,7 +215,7 @@ def remove_repeated_lines(docs: DataFrame, settings: LineDedup = LineDedup()) ->
 
 def _removed_lines(docs: DataFrame, settings: LineDedup) -> DataFrame:
     place = F.struct(*corpus.KEY, "number")
-    with Workspace(docs.sparkSession, _LIGHT_PARQUET) as work:
+    with _hash_joins(docs.sparkSession), Workspace(docs.sparkSession, _LIGHT_PARQUET) as work:
         found = work.store(
             _occurrences(docs, settings).selectExpr(
                 "*",
@@ -216,7 +224,7 @@ def _removed_lines(docs: DataFrame, settings: LineDedup) -> DataFrame:
             )
         )
         lines, counts = work.store_measured(
-            found.groupBy("node").agg(
+            found.groupBy("line").agg(
                 F.expr("min(serial) AS serial"),
                 F.expr("count(1) > 1 AS recurs"),
                 F.expr("count(short_text) > 0 AS is_short"),
@@ -229,16 +237,19 @@ def _removed_lines(docs: DataFrame, settings: LineDedup) -> DataFrame:
         items = work.store(
             rows_with_serials(found, buckets, work)
             .join(buckets, "serial")
-            .selectExpr("node", "buckets", "binary(text) AS payload")
+            .selectExpr("serial AS node", "line", "buckets", "pivots", "binary(text) AS payload")
         )
         comparer = partial(_comparer, settings)
         groups = link_similar(items, comparer, work, by_table=False, in_bulk=True)
 
-        recurring = lines.where("recurs").select("node").join(groups, "node", "full")
+        groups = groups.join(items, "node").select("line", "component")
+        recurring = (
+            lines.where("recurs")
+            .join(groups, "line", "full")
+            .selectExpr("line", "coalesce(component, serial) AS component")
+        )
         members = work.store(
-            found.join(recurring, "node").select(
-                *corpus.KEY, "number", F.coalesce("component", "node").alias("component")
-            )
+            found.join(recurring, "line").select(*corpus.KEY, "number", "component")
         )
         firsts = work.store(members.groupBy("component").agg(F.min(place).alias("first")))
         return materialize_table(
@@ -249,8 +260,21 @@ def _removed_lines(docs: DataFrame, settings: LineDedup) -> DataFrame:
         )
 
 
+@contextmanager
+def _hash_joins(spark: SparkSession) -> Iterator[None]:
+    """Let Spark join without sorting where it finds that all partitions of one side are small."""
+    if spark.conf.get(_HASH_JOIN_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_HASH_JOIN_SETTING, spark.conf.get(_PARTITION_SETTING, "64m"))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_HASH_JOIN_SETTING)
+
+
 def _occurrences(docs: DataFrame, settings: LineDedup) -> DataFrame:
-    """Each line with words: document, ``number``, hash as ``node``, ``text``, ``fingerprint``."""
+    """Each line with words: document, ``number``, hash as ``line``, ``text``, ``fingerprint``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_slices(batches):
@@ -259,13 +283,13 @@ def _occurrences(docs: DataFrame, settings: LineDedup) -> DataFrame:
             packed = Texts(prints.ravel(), prints.shape[1] * np.arange(len(prints) + 1))
             yield pa.record_batch(
                 {name: ids[name].take(lines.row) for name in corpus.KEY}
-                | {"number": lines.number, "node": lines.key, "text": lines.normalised()}
+                | {"number": lines.number, "line": lines.key, "text": lines.normalised()}
                 | {"fingerprint": packed.to_arrow(pa.binary())}
             )
 
     rows = corpus.keyed(docs).select(*corpus.KEY, "text")
     return rows.mapInArrow(
-        describe, "doc long, version long, number long, node long, text string, fingerprint binary"
+        describe, "doc long, version long, number long, line long, text string, fingerprint binary"
     )
 
 
@@ -277,27 +301,34 @@ def _is_short(settings: LineDedup) -> str:
 def _shared_keys(
     lines: DataFrame, settings: LineDedup, work: Workspace, n_lines: int, n_short: int
 ) -> DataFrame:
-    """``serial`` and ``buckets`` of distinct lines that share keys, one scan on disk at a time."""
+    """The ``bucket_lists`` of distinct lines that share keys, one scan on disk at a time."""
 
-    def search(column: str, extract: Callable, n_rows: int, n_keys: int) -> DataFrame:
-        rows = lines.select("serial", column).dropna()
-        extract, slice_rows = partial(extract, settings), -(-CHUNK_RECORDS // n_keys)
-        return work.store(packed_buckets(rows, extract, n_rows * n_keys, slice_rows))
+    def search(extract: Callable, n_rows: int, n_keys: int, *columns: str) -> DataFrame:
+        rows = lines.select("serial", *columns).dropna()
+        extract, slice_rows = partial(extract, settings), -(-BUCKET_RECORDS // n_keys)
+        return work.store(
+            packed_buckets(rows, extract, n_rows * n_keys, slice_rows, n_lines, with_pivots=True)
+        )
 
+    first, *later = list(batched(range(settings.sample_passes), _PASSES_PER_SCAN)) or [()]
+    n_first = settings.blocks + TABLES * len(first)
     scans = [
-        search("fingerprint", _blocks, n_lines, settings.blocks),
-        search("short_text", _remnants, n_short, _SHORT_KEYS),
+        search(partial(_blocks_and_samples, first), n_lines, n_first, "fingerprint", "text"),
         *(
-            search("text", partial(_samples, seeds), n_lines, TABLES * len(seeds))
-            for seeds in batched(range(settings.sample_passes), _PASSES_PER_SCAN)
+            search(partial(_samples, seeds), n_lines, TABLES * len(seeds), "text")
+            for seeds in later
         ),
+        search(_remnants, n_short, _SHORT_KEYS, "short_text"),
     ]
     return bucket_lists(reduce(DataFrame.union, scans))
 
 
-def _blocks(settings: LineDedup, lines: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _blocks_and_samples(
+    seeds: Sequence[int], settings: LineDedup, lines: pa.RecordBatch
+) -> tuple[np.ndarray, np.ndarray]:
     prints = Texts.of(lines["fingerprint"]).data.reshape(len(lines), -1)
-    return np.arange(len(lines))[:, None], block_keys(prints, settings)
+    samples = [_samples(seeds, settings, lines)[1]] if seeds else []
+    return np.arange(len(lines)), np.vstack([block_keys(prints, settings).T.copy(), *samples])
 
 
 def _samples(

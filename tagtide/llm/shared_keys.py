@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.llm.arrays import GOLDEN, distinct, mix, run_offsets, sums, to_lists
-from tagtide.llm.batches import Texts
-from tagtide.llm.repeats import BUCKET_RECORDS, numbered_groups
+from tagtide.llm.arrays import GOLDEN, distinct, mix, offsets_of, run_offsets, sums, to_lists
+from tagtide.llm.batches import Texts, large_batches
+from tagtide.llm.repeats import BUCKET_RECORDS, CHUNK_RECORDS, numbered_groups
 from tagtide.operators.lookup import broadcast_budget
 from tagtide.storage.scratch import Workspace
 
@@ -34,7 +34,11 @@ _CROWD = 16
 _SIEVE_MASK = (1 << 20) - 1
 # The buckets of 2 ** this many neighbouring rows travel together, and are listed in one piece.
 _SHEET_BITS = 12
-_MEMBERSHIP = np.dtype([("place", "<u2"), ("bucket", "<i8")])
+# An entry names one of a row's buckets or, if its place has this bit, one of its pivots.
+_ENTRY = np.dtype([("place", "<u2"), ("name", "<i8")])
+_IS_PIVOT = 1 << _SHEET_BITS
+# Starting a Python task costs as much as sorting millions of keys, so each gets about this many.
+_TASK_RECORDS = 4 * BUCKET_RECORDS
 
 
 def shared_buckets(rows: DataFrame, extract: Extractor, expected: int) -> DataFrame:
@@ -48,24 +52,37 @@ def shared_buckets(rows: DataFrame, extract: Extractor, expected: int) -> DataFr
 
 
 def packed_buckets(
-    rows: DataFrame, extract: Extractor, expected: int, slice_rows: int = _SLICE_ROWS
+    rows: DataFrame,
+    extract: Extractor,
+    expected: int,
+    slice_rows: int = _SLICE_ROWS,
+    n_scanned: int = 0,
+    with_pivots: bool = False,
 ) -> DataFrame:
-    """``shared_buckets`` in blobs, with repeats. ``extract`` gets ``slice_rows`` rows at most."""
+    """``shared_buckets`` in blobs, with repeats. ``extract`` gets ``slice_rows`` rows at most.
+
+    ``n_scanned`` is the size of the table that ``rows`` are picked from. ``with_pivots`` gives each
+    row the first serial of each of its buckets, and that pivot leaves the bucket. Of a crowd that
+    was dealt out, every share has its own pivot, which stays in it.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_addresses = max(cores, math.ceil(expected / BUCKET_RECORDS))
+    n_tasks = max(cores, math.ceil(expected / _TASK_RECORDS))
+    rows = rows.coalesce(max(n_tasks, n_scanned // CHUNK_RECORDS))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page, records in _chunks(_records(batches, extract, slice_rows)):
             yield from _pack(page, records, n_addresses)
 
     blobs = rows.mapInArrow(deal, "address int, page long, top long, steps binary, lows binary")
-    groups = numbered_groups(blobs, "address", n_addresses)
-    return groups.applyInArrow(_buckets, "sheet long, blob binary")
+    groups = numbered_groups(blobs, "address", n_tasks)
+    return groups.applyInArrow(lambda part: _buckets(part, with_pivots), "sheet long, blob binary")
 
 
 def bucket_lists(packed: DataFrame) -> DataFrame:
-    """Each ``serial`` with its distinct ``buckets``, from any union of ``packed_buckets``."""
-    return packed.groupBy("sheet").applyInArrow(_lists, "serial long, buckets array<long>")
+    """Each ``serial`` with its ``buckets`` and ``pivots``, from any union of ``packed_buckets``."""
+    schema = "serial long, buckets array<long>, pivots array<long>"
+    return packed.groupBy("sheet").applyInArrow(_lists, schema)
 
 
 def rows_with_serials(rows: DataFrame, chosen: DataFrame, work: Workspace) -> DataFrame:
@@ -75,31 +92,27 @@ def rows_with_serials(rows: DataFrame, chosen: DataFrame, work: Workspace) -> Da
     Beyond it, the chosen rows are shuffled once and stored.
     """
     page = F.shiftright("serial", _PLACE_BITS).alias("page")
-    places = chosen.select(page, F.expr(f"smallint(serial & {_PLACE_MASK}) AS place"))
-    marks, counts = work.store_measured(
-        places.groupBy("page").applyInArrow(_marks, "page long, marks array<long>"), n="count(1)"
+    words = chosen.groupBy(page, F.expr(f"(serial & {_PLACE_MASK}) DIV 64 AS word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(serial % 64))) AS bits")
     )
+    pages = words.groupBy("page").agg(F.expr("sort_array(collect_list((word, bits))) AS words"))
+    gap = "array_repeat(0L, int(w.word - nvl(get(words, i - 1).word + 1, 0)))"
+    filled = f"flatten(transform(words, (w, i) -> concat({gap}, array(w.bits)))) AS marks"
+    marks, counts = work.store_measured(pages.selectExpr("page", filled), n="count(1)")
     fits = (counts["n"] << _PLACE_BITS) // 8 <= broadcast_budget(rows.sparkSession)
     marked = (
         rows.select("*", page)
         .join(marks.hint("broadcast" if fits else "merge"), "page")
-        .where(f"getbit(marks[int((serial & {_PLACE_MASK}) DIV 64)], int(serial % 64)) = 1")
+        .where(f"getbit(get(marks, int((serial & {_PLACE_MASK}) DIV 64)), int(serial % 64)) = 1")
         .select(rows.columns)
     )
     return marked if fits else work.store(marked)
 
 
-def _marks(places: pa.Table) -> pa.Table:
-    is_marked = np.zeros(_PLACE_MASK + 1, bool)
-    is_marked[places["place"].to_numpy()] = True
-    words = np.packbits(is_marked, bitorder="little").view("<i8")
-    return pa.table({"page": places["page"][:1], "marks": to_lists(words, [0, len(words)])})
-
-
 def _records(
     batches: Iterable[pa.RecordBatch], extract: Extractor, slice_rows: int
 ) -> Iterator[tuple[int, np.ndarray]]:
-    for batch in batches:
+    for batch in large_batches(batches):
         serials = batch["serial"].to_numpy()
         pages, places = serials >> _PLACE_BITS, (serials & _PLACE_MASK).view(np.uint64)
         for first, stop in pairwise(run_offsets(pages).tolist()):
@@ -163,22 +176,29 @@ def _binaries(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return Texts(values.view(np.uint8), values.itemsize * offsets).to_arrow(pa.binary())
 
 
-def _buckets(blobs: pa.Table) -> pa.Table:
-    """A key below a crowd has all its rows here, and is named after them. Others keep their own."""
+def _buckets(blobs: pa.Table, with_pivots: bool) -> pa.Table:
+    """A key without a crowd has all its rows here, and is named after them. Others keep theirs."""
     keys, serials = _sifted(blobs)
+    crowded = keys[_CROWD - 1 :][keys[_CROWD - 1 :] == keys[: 1 - _CROWD]]
     by_key = np.argsort(keys)
-    keys, serials = keys[by_key], serials[by_key]
+    sizes = np.diff(run_offsets(keys[by_key]))
+    by_key, sizes = by_key[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+    runs = offsets_of(sizes)
+    keys, serials = keys[by_key[runs[:-1]]], serials[by_key]
 
-    runs = run_offsets(keys)
-    sizes = np.diff(runs)
+    is_whole = ~np.isin(keys, distinct(crowded))
     members = sums(mix(serials.view(np.uint64) + GOLDEN), runs, np.uint64).view(np.int64)
-    names = np.repeat(np.where(sizes < _CROWD, members, keys[runs[:-1]]), sizes)
-    shared = np.flatnonzero(np.repeat(sizes > 1, sizes))
-    shared = shared[np.argsort(serials[shared])]
-
-    found = np.empty(len(shared), _MEMBERSHIP)
-    sheets, found["place"] = np.divmod(serials[shared], 1 << _SHEET_BITS)
-    found["bucket"] = names[shared]
+    names, n_pivots = np.repeat(np.where(is_whole, members, keys), sizes), 0
+    if with_pivots:
+        pivots, n_pivots = np.repeat(np.minimum.reduceat(serials, runs[:-1]), sizes), len(serials)
+        stays = np.repeat(sizes > 2, sizes) & ~(np.repeat(is_whole, sizes) & (serials == pivots))
+        serials, names = np.append(serials, serials[stays]), np.append(pivots, names[stays])
+
+    order = np.argsort(serials)
+    serials, found = serials[order], np.empty(len(order), _ENTRY)
+    found["place"] = serials & _IS_PIVOT - 1 | (order < n_pivots) * _IS_PIVOT
+    found["name"] = names[order]
+    sheets = serials >> _SHEET_BITS
     offsets = run_offsets(sheets)
     return pa.table({"sheet": sheets[offsets[:-1]], "blob": _binaries(found, offsets)})
 
@@ -202,20 +222,21 @@ def _sifted(blobs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     ordered = np.sort(tags)
     sieve = np.zeros(_SIEVE_MASK + 1, bool)
     sieve[ordered[1:][ordered[1:] == ordered[:-1]] & _SIEVE_MASK] = True
-    passed = np.flatnonzero(sieve[np.bitwise_and(tags, _SIEVE_MASK, out=tags)])
+    passed = np.flatnonzero(sieve.take(np.bitwise_and(tags, _SIEVE_MASK, out=tags)))
     records = tops[passed].astype(np.int64) << 32 | lows[passed]
     pages = np.repeat(blobs["page"].to_numpy(), np.diff(np.searchsorted(passed, offsets)))
     return records >> _PLACE_BITS, pages << _PLACE_BITS | records & _PLACE_MASK
 
 
 def _lists(blobs: pa.Table) -> pa.Table:
-    found = Texts.of(blobs["blob"].combine_chunks()).data.view(_MEMBERSHIP)
-    places, buckets = found["place"].copy(), found["bucket"].copy()
-    order = np.argsort(buckets)
-    order = order[np.argsort(places[order], kind="stable")]
-    places, buckets = places[order], buckets[order]
-    is_new = np.append(True, (places[1:] != places[:-1]) | (buckets[1:] != buckets[:-1]))
-    serials = blobs["sheet"][0].as_py() << _SHEET_BITS | places[is_new].astype(np.int64)
-    offsets = run_offsets(serials)
-    lists = to_lists(buckets[is_new], offsets)
-    return pa.table({"serial": serials[offsets[:-1]], "buckets": lists})
+    found = Texts.of(blobs["blob"].combine_chunks()).data.view(_ENTRY)
+    names = pa.array(found["name"].copy()).dictionary_encode()
+    entries = distinct(found["place"].astype(np.int64) << 32 | names.indices.to_numpy())
+    places, names = entries >> 32, names.dictionary.to_numpy()[entries & 0xFFFFFFFF]
+    serials = blobs["sheet"][0].as_py() << _SHEET_BITS | places & _IS_PIVOT - 1
+    listed, is_pivot = distinct(serials), places >= _IS_PIVOT
+    columns = {"serial": listed}
+    for column, chosen in {"buckets": ~is_pivot, "pivots": is_pivot & (names != serials)}.items():
+        ends = np.searchsorted(serials[chosen], listed, "right")
+        columns[column] = to_lists(names[chosen], np.append(0, ends))
+    return pa.table(columns)

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from tagtide.llm.edit_distance import pairs_within_edits
+from tagtide.llm.edit_distance import pairs_within_edits, within_edits
 
 
 def levenshtein(a: str, b: str) -> int:
@@ -48,3 +48,16 @@ def test_near_copies_pass_at_their_distance_and_fail_just_below_it(alphabet):
     rows = np.arange(0, 800, 2)
     assert pairs_within_edits(texts, rows, rows + 1, distances).all()
     assert not pairs_within_edits(texts, rows, rows + 1, distances - 1).any()
+
+
+@pytest.mark.parametrize("alphabet", ["ab", "abcdefgh é中😀"], ids=len)
+def test_a_long_pair_with_moved_and_added_passages_is_judged_exactly(alphabet):
+    # Made-up strings, corrupted on purpose for this test.
+    choose = random.Random(3)
+    for _ in range(100):
+        passages = ["".join(choose.choices(alphabet, k=choose.randrange(90))) for _ in range(12)]
+        a = "".join(passage for passage in passages if choose.random() < 0.8)
+        passages.insert(choose.randrange(12), passages.pop(choose.randrange(12)))
+        b = "".join(passage for passage in passages if choose.random() < 0.8)
+        distance = levenshtein(a, b)
+        assert within_edits(a, b, distance) and not within_edits(a, b, distance - 1)

@@ -189,3 +189,20 @@ def test_the_text_of_lines_without_a_rival_is_not_shuffled_in_the_search(
         found = line_dedup.remove_repeated_lines(docs)
     assert 0 < sum(cost.shuffled_bytes for cost in costs) < sum(map(len, lines)) / 3
     assert [row.doc_id for row in found.collect() if row.removed_lines] == [300]
+
+
+def test_lines_with_a_single_rival_are_settled_without_a_row_for_each_bucket(spark, monkeypatch):
+    memberships, link_similar = [], line_dedup.link_similar
+
+    def counting(items, *arguments, **options):
+        memberships.append(items.selectExpr("explode(buckets)").count())
+        return link_similar(items, *arguments, **options)
+
+    monkeypatch.setattr(line_dedup, "link_similar", counting)
+    # Made-up lines of random letters, each with a copy that is cut short on purpose.
+    choose = random.Random(1)
+    lines = ["".join(choose.choices("abcdefghijklmnopqrstuvwxyz", k=90)) for _ in range(200)]
+    before = spark.conf.getAll
+    assert missed(spark, [(line, line[:-3]) for line in lines]) == 0
+    assert memberships == [0]
+    assert [name for name in spark.conf.getAll if "Join" in name and name not in before] == []

@@ -81,3 +81,22 @@ def test_a_crowd_in_many_overlapping_buckets_is_copied_a_few_times_and_loses_no_
     )
     assert [labels.index(label) for label in labels] == expected
     assert sum(n_seats) <= 8 * len(values)
+
+
+def test_in_bulk_the_pairs_of_many_small_tiles_are_listed_together(spark, monkeypatch):
+    listings, tile_edges = spark.sparkContext.accumulator(0), linking._tile_edges
+
+    def counting(seats, comparer, meeting, in_bulk):
+        return tile_edges(seats, comparer, lambda tile: listings.add(1) or meeting(tile), in_bulk)
+
+    def comparer(payloads):
+        return lambda rows, others: np.array(payloads)[rows] == np.array(payloads)[others]
+
+    monkeypatch.setattr(linking, "_tile_edges", counting)
+    given = [(n, [n // 3], b"copy" if n % 3 else b"pivot") for n in range(3000)]
+    items = spark.createDataFrame(given, "node long, buckets array<long>, payload binary")
+    with Workspace(spark) as work:
+        found = link_similar(work.store(items), comparer, work, by_table=False, in_bulk=True)
+        groups = {(row.node // 3, row.node % 3 > 0, row.component) for row in found.collect()}
+    assert len(groups) == len({component for *_, component in groups}) == 2000
+    assert 0 < listings.value < 100

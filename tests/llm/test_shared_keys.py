@@ -1,9 +1,10 @@
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from tagtide.llm.shared_keys import rows_with_serials, shared_buckets
+from tagtide.llm.shared_keys import bucket_lists, packed_buckets, rows_with_serials, shared_buckets
 from tagtide.storage.scratch import Workspace
 
 
@@ -54,3 +55,39 @@ def test_rows_are_chosen_by_serial_whether_or_not_the_marks_are_broadcast(spark,
         stored = work.store(given)
         found = rows_with_serials(stored, stored.where("id % 7 < 2"), work).collect()
     assert sorted(row.id for row in found) == [n for n in range(80_000) if n % 7 < 2]
+
+
+def test_pivots_and_buckets_together_hold_exactly_the_pairs_that_share_a_key(spark):
+    def extract(batch):
+        return np.arange(len(batch)), np.array([batch[name].to_numpy() for name in "abcd"])
+
+    def pairs(memberships):
+        sets = member_sets(memberships)
+        return {pair for serials in sets for pair in combinations(sorted(serials), 2)}
+
+    given = spark.range(900, numPartitions=3).selectExpr(
+        "monotonically_increasing_id() AS serial",
+        "4 * (id % 800) AS a",
+        "4 * (id % 31) + 1 AS b",
+        "4 * if(id BETWEEN 550 AND 650 OR id % 97 = 0, 0, id) + 2 AS c",
+        "4 * bigint(sqrt(2 * id)) + 3 AS d",
+    )
+    with Workspace(spark) as work:
+        stored = work.store(given)
+        found = bucket_lists(packed_buckets(stored, extract, 3600, with_pivots=True)).collect()
+        expected = pairs((serial, key) for serial, *keys in stored.collect() for key in keys)
+    with_pivot = {(pivot, row.serial) for row in found for pivot in row.pivots}
+    in_bucket = pairs((row.serial, bucket) for row in found for bucket in row.buckets)
+    assert with_pivot | in_bucket == expected
+    assert {row.serial for row in found} == {serial for pair in expected for serial in pair}
+
+
+def test_rows_that_lie_far_apart_are_chosen_by_serial(spark):
+    given = spark.range(80_000, numPartitions=2).selectExpr(
+        "id", "monotonically_increasing_id() AS serial"
+    )
+    chosen = [63, 64, 700, 32_767, 33_000, 45_000]
+    with Workspace(spark) as work:
+        stored = work.store(given)
+        found = rows_with_serials(stored, stored.where(stored.id.isin(chosen)), work).collect()
+    assert sorted(row.id for row in found) == chosen
